@@ -1,0 +1,52 @@
+"""Feeding a stored table to a flow in several batches, as a backfill does."""
+
+from __future__ import annotations
+
+from collections.abc import Iterator, Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tellerlake.sources.scratch import scratch
+from tellerlake.sources.tables import file_stream
+from tellerlake.streaming.flow import Flow
+
+REPLAY_BATCHES = 3
+
+
+class Replay:
+    """A table cut into slices of ascending `ingest_datetime`. A new slice begins at each of the times in `cuts`.
+
+    The rows of one load always share a slice. Cutting takes one pass and no shuffle.
+    """
+
+    def __init__(self, table: DataFrame, cuts: Sequence[Column]):
+        self._root = scratch(table.sparkSession, "replay")
+        self._schema = table.schema
+        self._slice_count = len(cuts) + 1
+        number = sum(((F.col("ingest_datetime") >= cut).cast("int") for cut in cuts), F.lit(0))
+        table.withColumn("slice", number).write.partitionBy("slice").parquet((self._root / "waiting").uri)
+
+    @classmethod
+    def evenly(cls, table: DataFrame, batches: int = REPLAY_BATCHES) -> Replay:
+        """Cut into `batches` slices with about the same number of rows."""
+        shares = [index / batches for index in range(1, batches)]
+        seconds = table.select(F.unix_seconds("ingest_datetime").alias("at")).approxQuantile("at", shares, 0.01)
+        return cls(table, [F.timestamp_seconds(F.lit(int(cut))) for cut in seconds or [0] * len(shares)])
+
+    def slices(self) -> Iterator[DataFrame]:
+        """Yield one and the same file stream once per slice, each time after that slice has been added to it."""
+        released = self._root / "released"
+        stream = file_stream(released).schema(self._schema).parquet(released.uri)
+        waiting = (self._root / "waiting").partitions("slice")
+        for number in map(str, range(self._slice_count)):
+            if number in waiting:
+                waiting[number].move_to(released / number)
+            yield stream
+
+
+def replay_through(flow: Flow, table: DataFrame, batches: int = REPLAY_BATCHES) -> DataFrame:
+    """Run the flow once per slice of the table, each time resuming from its checkpoint, and return its result."""
+    for stream in Replay.evenly(table, batches).slices():
+        flow.run(stream)
+    return flow.read()
