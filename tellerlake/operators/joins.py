@@ -13,3 +13,8 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     renamed = {key: f"_right_{key}" for key in keys}
     condition = F.expr(" AND ".join(f"{key} <=> {other}" for key, other in renamed.items()))
     return left.join(right.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
+
+
+def having_keys_of(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows whose keys occur in `wanted`, where a key may repeat any number of times."""
+    return join_null_safe(rows, wanted.select(*keys).distinct(), keys, "left_semi")

@@ -9,9 +9,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def union_all(parts: Iterable[DataFrame]) -> DataFrame:
-    """Stack by column name. A part that lacks a column has nulls in it."""
-    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)
+def union_all(parts: Iterable[DataFrame | None]) -> DataFrame:
+    """Stack by column name. A part that lacks a column has nulls in it, and a part that is None is left out."""
+    present = (part for part in parts if part is not None)
+    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), present)
 
 
 def union_labelled(label: str, parts: Mapping[str, DataFrame]) -> DataFrame:

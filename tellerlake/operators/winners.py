@@ -28,17 +28,3 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column |
 def last_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Each key's last row in ascending `order`, nulls first: a latest-value table (SCD type 1)."""
     return first_per_key(rows, keys, [F.desc(name) for name in order])
-
-
-def unseen(rows: DataFrame, stored: DataFrame, key: str) -> DataFrame:
-    """The rows whose key is not in `stored`. Rows with a null key are kept.
-
-    `stored` may hold years of keys and `rows` one batch. Only the key column is read, only from row groups within
-    the batch's key range, and it is narrowed to the batch's keys first, so that the batch is the side that Spark may
-    broadcast or build a Bloom filter from. `rows` is read more than once and should be cached.
-    """
-    least, greatest = rows.agg(F.min(key), F.max(key)).first()
-    if least is None:
-        return rows
-    in_range = stored.select(key).where(F.col(key).between(least, greatest))
-    return rows.join(in_range.join(rows.select(key), key, "left_semi"), key, "left_anti")

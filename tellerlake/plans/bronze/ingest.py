@@ -13,7 +13,7 @@ from tellerlake.functions.text import quoted
 from tellerlake.jobs import job
 from tellerlake.operators.records import Schema, rescued_fields
 from tellerlake.operators.unions import union_labelled
-from tellerlake.plans.feeds import CUSTOMERS, FEEDS, TRANSACTIONS, Feed
+from tellerlake.plans.feeds import ACCOUNTS, BRANCHES, CUSTOMERS, FEEDS, TRANSACTIONS, Feed
 from tellerlake.plans.layout import bronze_folder
 from tellerlake.session import in_parallel
 from tellerlake.sources.archive import land, read_archive, restore_files
@@ -103,9 +103,21 @@ def ingest_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest_archive(spark, data_dir, [CUSTOMERS])[CUSTOMERS.name].read()
 
 
+@job
+def ingest_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the account files into bronze, one row per record, rescuing added columns and malformed ids."""
+    return ingest_archive(spark, data_dir, [ACCOUNTS])[ACCOUNTS.name].read()
+
+
+@job
+def ingest_branches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the branch files into bronze, one row per record, rescuing added columns."""
+    return ingest_archive(spark, data_dir, [BRANCHES])[BRANCHES.name].read()
+
+
 @job
 def ingest_inferred_schema(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Infer each feed's schema from its first delivery, load the later ones under it, and count how each column fared."""
+    """Infer each feed's schema from its first delivery, load the rest under it, and count how each column fared."""
     datasets = {feed.name: None for feed in FEEDS}
     base_path, deliveries = restore_files(read_archive(spark, data_dir), list(datasets))
     output_path = scratch(spark, "lake").uri

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tellerlake.jobs import job
 from tellerlake.operators.changes import history_changes, snapshot_diff, upsert_changes
+from tellerlake.operators.joins import having_keys_of
 from tellerlake.operators.records import LINEAGE
 from tellerlake.plans.bank import Bank, open_bank
 from tellerlake.plans.feeds import ACCOUNTS, BRANCHES, CUSTOMERS, Feed
@@ -29,10 +30,11 @@ class ChangeFeedFlow(MergeFlow):
         self.changes = AppendTable(location / "changes")
 
     def _stored_before(self, rows: DataFrame, commit: int) -> DataFrame:
-        """What the table held of these rows' keys. A repeated batch gets the same answer as the first time."""
-        if not self.table.exists(before=commit):
+        """What the table held of these rows' keys."""
+        stored = self.table.before(commit)
+        if stored is None:
             return rows.where("false")
-        return self.table.rows_of(rows, before=commit).select(*rows.columns)
+        return having_keys_of(stored, rows, [self.feed.key]).select(*rows.columns)
 
 
 class UpsertFeedFlow(ChangeFeedFlow):

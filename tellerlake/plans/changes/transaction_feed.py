@@ -31,7 +31,8 @@ class NumberedLoadsFlow(FirstSeenFlow):
         return stream
 
     def apply(self, batch: DataFrame, commit: int) -> None:
-        earlier = self.loads.read(without=commit).count() if self.loads.exists(without=commit) else 0
+        numbered = self.loads.before(commit)
+        earlier = 0 if numbered is None else numbered.count()
         load_times = batch.select("ingest_datetime").distinct()
         # The window sees one row per load of the batch.
         version = F.row_number().over(Window.orderBy("ingest_datetime")).cast("bigint") + earlier

@@ -32,7 +32,7 @@ class Feed:
         protect: columns that replace sensitive values before anything else sees them.
         required: an SQL condition; rows that miss it never reach the rules.
         derive: the classifying columns, given the date on which ages are taken.
-        rules: the quality rules whose results are counted.
+        rules: the quality rules whose results are counted; the first drops rows without a key.
         keep: which rows of a key silver stores, given the rows, the key and the delivery order.
         strict: fail on an unreadable value, instead of making it null.
     """

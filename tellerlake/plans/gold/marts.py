@@ -14,7 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from tellerlake.jobs import job
 from tellerlake.plans.bank import Bank, open_bank
 from tellerlake.plans.gold.rollups import (
+    HOLDING_COLUMNS,
     activity_per_account,
+    figures_per_owner,
     summarize_accounts,
     summarize_branches,
     summarize_customers,
@@ -109,3 +111,19 @@ def customer_360_as_of(spark: SparkSession, data_dir: str, cutoff: date = YEAR_S
     """Reproduce the customer mart from only what had been loaded before the cutoff, with the ages of the day before."""
     past = open_bank(spark, data_dir).known_before(cutoff, as_of=cutoff - timedelta(days=1))
     return build_mart("customer_360_current", past)
+
+
+def _owners(bank: Bank) -> DataFrame:
+    return figures_per_owner(bank.accounts, activity_per_account(bank.transactions))
+
+
+@job
+def customer_holdings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Total the accounts and balances of every owner, also of those that the customer mart lacks a record of."""
+    return _owners(open_bank(spark, data_dir)).select("customer_id", *HOLDING_COLUMNS)
+
+
+@job
+def customer_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Total the transactions of every owner who has any, also of those that the customer mart lacks a record of."""
+    return _owners(open_bank(spark, data_dir)).where("total_transactions > 0").drop(*HOLDING_COLUMNS)

@@ -6,22 +6,17 @@ from abc import abstractmethod
 
 from pyspark.sql import DataFrame
 
-from tellerlake.operators.winners import unseen
 from tellerlake.plans.feeds import TRANSACTIONS
-from tellerlake.session import cached
 from tellerlake.sources.location import Location
 from tellerlake.sources.tables import AppendTable
+from tellerlake.streaming.dedup import unseen
 from tellerlake.streaming.flow import Flow
 
 
 def admit_new(seen: AppendTable, valid: DataFrame, commit: int) -> DataFrame:
     """Add the transactions that `seen` lacks to it, and return them classified. A repeat returns the same rows."""
-    firsts = TRANSACTIONS.reduce(valid)
-    if seen.exists(without=commit):
-        with cached(firsts):
-            seen.append(commit, unseen(firsts, seen.read(without=commit), TRANSACTIONS.key))
-    else:
-        seen.append(commit, firsts)
+    with unseen(TRANSACTIONS.reduce(valid), seen.before(commit), TRANSACTIONS.key) as new_rows:
+        seen.append(commit, new_rows)
     return TRANSACTIONS.classify(seen.read_commit(commit))
 
 

@@ -122,8 +122,8 @@ class CustomerMartFlow(Flow):
     def _owners(self, account_ids: DataFrame, commit: int) -> DataFrame:
         """Who owns these accounts now, and who did before the batch."""
         table = self._latest[ACCOUNTS]
-        states = [table.read(), table.read(before=commit)] if table.exists(before=commit) else [table.read()]
-        return with_numeric_id(union_all(states)).join(account_ids, "account_id", "left_semi").select("customer_id")
+        states = union_all([table.read(), table.before(commit)])
+        return with_numeric_id(states).join(account_ids, "account_id", "left_semi").select("customer_id")
 
     def _mart_rows(self, affected: DataFrame) -> DataFrame:
         customers = CUSTOMERS.classify(self._latest[CUSTOMERS].rows_of(affected), self.as_of)

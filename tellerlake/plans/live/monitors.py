@@ -77,10 +77,11 @@ class DebitBurstFlow(TransactionFollower):
             F.sum("amount").alias("total_amount"),
         ]
         pieces = session_pieces(debits, "account_id", "txn_timestamp", self.gap, measures)
-        if not self.table.exists():
+        stored = self.table.before(commit)
+        if stored is None:
             self.table.upsert(commit, merge_sessions(pieces, "account_id", self.gap))
             return
-        with cached(pieces), cached(sessions_near(self.table.read(), pieces, "account_id", self.gap)) as near:
+        with cached(pieces), cached(sessions_near(stored, pieces, "account_id", self.gap)) as near:
             merged = merge_sessions(near.unionByName(pieces), "account_id", self.gap)
             # A stored session that an earlier one has swallowed comes out without measures, which deletes it.
             self.table.upsert(commit, merged.join(near.select(*self.table.keys), self.table.keys, "full"))

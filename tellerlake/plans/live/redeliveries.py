@@ -10,13 +10,14 @@ from pyspark.sql import functions as F
 
 from tellerlake.jobs import job
 from tellerlake.operators.unions import union_all
-from tellerlake.operators.winners import first_per_key, unseen
+from tellerlake.operators.winners import first_per_key
 from tellerlake.plans.bank import open_bank
 from tellerlake.plans.feeds import TRANSACTIONS
 from tellerlake.session import cached, in_parallel
 from tellerlake.sources.location import Location
 from tellerlake.sources.scratch import scratch
 from tellerlake.sources.tables import AppendTable, KeyedTable, SnapshotTable
+from tellerlake.streaming.dedup import unseen
 from tellerlake.streaming.flow import Flow
 from tellerlake.streaming.replay import replay_through
 
@@ -41,10 +42,9 @@ class BoundedDedupFlow(Flow):
     def apply(self, batch: DataFrame, commit: int) -> None:
         valid = TRANSACTIONS.validate(batch)
         sightings = first_per_key(valid, ["txn_id", "ingest_datetime"], TRANSACTIONS.delivery_order(valid))
-        remembered = [self.memory.read(before=commit)] if self.memory.exists(before=commit) else []
         seen_at, span = F.col("ingest_datetime"), F.lit(self.span)
         in_order = Window.partitionBy("txn_id").orderBy(seen_at, "is_new")
-        timeline = union_all([sightings.withColumn("is_new", F.lit(True)), *remembered]).withColumns(
+        timeline = union_all([sightings.withColumn("is_new", F.lit(True)), self.memory.before(commit)]).withColumns(
             {"seen_before": F.lag(seen_at).over(in_order), "seen_after": F.lead(seen_at).over(in_order)}
         )
 
@@ -70,12 +70,10 @@ class SettlementFlow(Flow):
         pending = TRANSACTIONS.reduce(valid.where("status = 'PENDING'")).selectExpr(
             "txn_id", "account_id", "amount", "channel", "ingest_datetime AS pending_at"
         )
-        with cached(pending):
-            waiting = pending
-            if self.table.exists():
-                stored = self.table.read()
-                still_open = stored.where("outcome = 'OPEN'").select(*pending.columns)
-                waiting = unseen(pending, stored, "txn_id").unionByName(still_open)
+        stored = self.table.before(commit)
+        with unseen(pending, stored, "txn_id") as waiting:
+            if stored is not None:
+                waiting = waiting.unionByName(stored.where("outcome = 'OPEN'").select(*pending.columns))
             self.table.upsert(commit, self._settle(waiting, valid.where("status != 'PENDING'"), _load_clock(batch)))
 
     def _settle(self, waiting: DataFrame, finals: DataFrame, now: Column) -> DataFrame:

@@ -15,7 +15,7 @@ from tellerlake.operators.unions import union_labelled
 from tellerlake.plans.bank import Bank, StoredBank
 from tellerlake.plans.bronze.ingest import TYPE_HINTS
 from tellerlake.plans.feeds import FEEDS, Feed
-from tellerlake.plans.gold.marts import MARTS, build_mart
+from tellerlake.plans.gold.marts import CURRENT_MARTS, MARTS, build_mart
 from tellerlake.plans.layout import bronze_folder, gold_folder, silver_folder
 from tellerlake.plans.silver.flows import silver_flow
 from tellerlake.session import in_parallel
@@ -42,7 +42,7 @@ class Lake:
     Args:
         as_of: the date on which ages are taken; by default the day on which a row is processed.
         wall_clock: stamp bronze rows with the time of loading, instead of their file's arrival time.
-        infer_schemas: type bronze by each feed's first files, instead of keeping values as text.
+        infer_schemas: type bronze by each feed's first files, which must be there for the first run.
         marts: the names of the gold marts to maintain.
     """
 
@@ -66,6 +66,12 @@ class Lake:
         self.silver = {feed: silver_flow(feed, silver_folder(self.root, feed), as_of) for feed in FEEDS}
         self.gold = {name: SnapshotTable(gold_folder(self.root, name) / "data") for name in marts}
 
+    @classmethod
+    def existing(cls, spark: SparkSession, path: str) -> Lake:
+        """Open a lake with whichever marts it holds."""
+        root = Location(spark, path)
+        return cls(spark, path, marts=[name for name in MARTS | CURRENT_MARTS if gold_folder(root, name).exists()])
+
     def load(self, base_path: str, after_silver_batch: BatchHook | None = None) -> Lake:
         """Carry the new files of the `<base_path>/<feed>` folders through bronze and silver, then refresh gold."""
 

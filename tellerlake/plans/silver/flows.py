@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 from abc import abstractmethod
 from datetime import date
 from functools import partial
@@ -11,13 +12,16 @@ from pyspark.sql import functions as F
 
 from tellerlake.operators.expectations import count_results, enforce
 from tellerlake.operators.totals import add_up
-from tellerlake.operators.winners import unseen
 from tellerlake.plans.feeds import Feed
 from tellerlake.session import cached, in_parallel
 from tellerlake.sources.location import Location
 from tellerlake.sources.tables import AppendTable, KeyedTable
+from tellerlake.streaming.dedup import unseen
 from tellerlake.streaming.flow import Flow
 
+# View names are shared by the session. Two flows of one feed that start at once must each resolve their own.
+_VIEW_LOCK = threading.Lock()
+
 
 class SilverFlow(Flow):
     """Cleans a feed's bronze stream, counts its rule results per batch, and stores the rows that pass.
@@ -34,8 +38,10 @@ class SilverFlow(Flow):
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         view = f"accepted_{self.feed.name}"
-        self.feed.accept(stream).createOrReplaceTempView(view)
-        accepted = self.spark.readStream.table(view)
+        cleaned = self.feed.accept(stream)
+        with _VIEW_LOCK:
+            cleaned.createOrReplaceTempView(view)
+            accepted = self.spark.readStream.table(view)
         self._stage(accepted).createOrReplaceTempView(f"staged_{self.feed.name}")
         return accepted
 
@@ -77,27 +83,19 @@ class StagingFlow(SilverFlow):
 
 
 class FirstSeenFlow(StagingFlow):
-    """Keeps the first row of each key, for all time. The rules see each key once, the null key included.
-
-    The table itself is the memory. Streaming `dropDuplicates` would hold a second copy of all keys in its state, and
-    would keep an arbitrary row when a batch has several.
-    """
+    """Keeps the first row of each key, for all time. The rules see each key once, the null key included."""
 
     def apply(self, batch: DataFrame, commit: int | str) -> None:
-        with cached(self.feed.reduce(batch)) as firsts:
-            if not self.table.exists(without=commit):
-                self._count_and_store(firsts, commit)
-                return
-            new_rows = unseen(firsts, self.table.read(without=commit), self.feed.key)
-            if self._null_key_was_seen(commit):
-                new_rows = new_rows.dropna(subset=self.feed.key)
-            with cached(new_rows):
-                self._count_and_store(new_rows, commit)
+        if self._null_key_was_seen(commit):
+            batch = batch.dropna(subset=self.feed.key)
+        with unseen(self.feed.reduce(batch), self.table.before(commit), self.feed.key) as new_rows:
+            self._count_and_store(new_rows, commit)
 
     def _null_key_was_seen(self, commit: int | str) -> bool:
         """Rows without a key are not stored, but the feed's first rule has counted them."""
-        failures = self.quality.read(without=commit).where("failed_count > 0")
-        return not failures.where(F.col("rule_name") == self.feed.rules[0].name).isEmpty()
+        counts = self.quality.before(commit)
+        is_key_failure = (F.col("rule_name") == self.feed.rules[0].name) & (F.col("failed_count") > 0)
+        return counts is not None and not counts.where(is_key_failure).isEmpty()
 
 
 class MergeFlow(SilverFlow):

@@ -29,6 +29,8 @@ STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     # Recording the Python call site of every column expression dominates the planning of short micro-batches.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A load generates a few hundred classes. The default cache of 100 would compile them anew for every batch.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
-from tellerlake.operators.joins import join_null_safe
+from tellerlake.operators.joins import having_keys_of, join_null_safe
 from tellerlake.session import cached
 from tellerlake.sources.location import Location
 
@@ -54,8 +54,8 @@ class Table:
 class AppendTable(Table):
     """A table that only grows. Any Parquet reader can read its folder."""
 
-    def _folders(self, without: int | str | None = None) -> dict[str, Location]:
-        return {name: folder for name, folder in self.location.partitions("commit").items() if name != str(without)}
+    def _folders(self) -> dict[str, Location]:
+        return self.location.partitions("commit")
 
     def commits(self) -> list[str]:
         return list(self._folders())
@@ -64,20 +64,24 @@ class AppendTable(Table):
         """A number that grows with every commit."""
         return len(self._folders())
 
-    def exists(self, without: int | str | None = None) -> bool:
-        return bool(self._folders(without))
+    def exists(self) -> bool:
+        return bool(self._folders())
 
     def append(self, commit: int | str, rows: DataFrame) -> None:
         """Add rows. A stream numbers its commits; other writers name theirs, so the two never collide."""
         self._publish(f"commit={commit}", rows)
 
-    def read(self, without: int | str | None = None) -> DataFrame:
-        """All rows. A batch that may be a repeat leaves its own commit out, and so sees what it saw the first time."""
-        folders = self._folders(without)
+    def read(self) -> DataFrame:
+        folders = self._folders()
         if not folders:
             raise FileNotFoundError(f"nothing has been committed to {self.location.uri}")
         return self._scan(*folders.values())
 
+    def before(self, commit: int | str) -> DataFrame | None:
+        """The rows of all other commits, if there are any. A repeated batch thus sees what it saw the first time."""
+        others = [folder for name, folder in self._folders().items() if name != str(commit)]
+        return self._scan(*others) if others else None
+
     def read_commit(self, commit: int | str) -> DataFrame:
         return self._scan(self.location / f"commit={commit}")
 
@@ -106,8 +110,8 @@ class SnapshotTable(Table):
         """A number that grows with every commit."""
         return max(self.commits(), default=-1) + 1
 
-    def exists(self, before: float = math.inf) -> bool:
-        return bool(self._numbered("snapshot", before))
+    def exists(self) -> bool:
+        return bool(self._numbered("snapshot"))
 
     def replace(self, commit: int, rows: DataFrame) -> None:
         self._publish(f"snapshot={commit}", rows)
@@ -117,8 +121,14 @@ class SnapshotTable(Table):
         self.replace(self.version(), rows)
         return self.read()
 
-    def read(self, before: float = math.inf) -> DataFrame:
-        """The content now, or as it was before the given commit."""
+    def read(self) -> DataFrame:
+        return self._content(math.inf)
+
+    def before(self, commit: int) -> DataFrame | None:
+        """The content before a commit, if there was any. A repeated batch thus sees what it saw the first time."""
+        return self._content(commit) if self._numbered("snapshot", commit) else None
+
+    def _content(self, before: float) -> DataFrame:
         return self._scan(self._last_snapshot(before)[1])
 
     def superseded(self) -> list[Location]:
@@ -157,7 +167,7 @@ class KeyedTable(SnapshotTable):
     def commits(self) -> list[int]:
         return sorted([*self._numbered("snapshot"), *self._numbered("patch")])
 
-    def read(self, before: float = math.inf) -> DataFrame:
+    def _content(self, before: float) -> DataFrame:
         base, patches = self._layers(before)
         rows = self._scan(base)
         if patches:
@@ -174,9 +184,9 @@ class KeyedTable(SnapshotTable):
             .drop("_commit", "_newest")
         )
 
-    def rows_of(self, wanted: DataFrame, before: float = math.inf) -> DataFrame:
+    def rows_of(self, wanted: DataFrame) -> DataFrame:
         """The stored rows of the keys that occur in `wanted`."""
-        return join_null_safe(self.read(before), wanted.select(*self.keys).distinct(), self.keys, "left_semi")
+        return having_keys_of(self.read(), wanted, self.keys)
 
     def upsert(self, commit: int, rows: DataFrame) -> None:
         """Let `rows` take the place of all stored rows of their keys."""
