@@ -24,6 +24,12 @@ def month_start(time: Column | str) -> Column:
     return F.trunc(time, "month")
 
 
+def month_name(time: Column) -> Column:
+    """The full English name. Spark works out the twelve names once, which spares it a formatter call per row."""
+    names = ", ".join(f"date_format(make_date(2000, {month}, 1), 'MMMM')" for month in range(1, 13))
+    return F.get(F.expr(f"array({names})"), F.month(time) - 1)
+
+
 def completed_years(start: Column | str, end: Column | str) -> Column:
     """Whole years between two dates, rounded down. In common years 29 February falls on the 28th."""
     return F.floor(F.months_between(end, start) / 12)

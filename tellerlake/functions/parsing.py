@@ -1,7 +1,8 @@
 """Reading typed values from text. Unreadable text gives null, whatever the session's ANSI mode.
 
 Spark's casts accept more than a feed should contain: `12:30` is a time today and `1d` is a double. Each cast is
-therefore guarded by the pattern of its type. Outer spaces are allowed everywhere.
+therefore guarded by the pattern of its type. A pattern costs more than the cast, so text of the usual shape is let
+through by cheaper tests first. Outer spaces are allowed everywhere.
 """
 
 from __future__ import annotations
@@ -18,6 +19,10 @@ def _is(text: Column, pattern: str) -> Column:
     return text.rlike(rf"^ *+(?:{pattern}) *+\z")
 
 
+def _holds_only(text: Column, characters: str) -> Column:
+    return F.ltrim(text, F.lit(characters)) == ""
+
+
 def is_number(text: Column) -> Column:
     """Whether the text is a decimal numeral with optional sign, point and exponent."""
     return _is(text, rf"{_MANTISSA}(?:[eE][+-]?\d++)?")
@@ -39,18 +44,21 @@ def read_double(text: Column) -> Column:
 def read_decimal(text: Column, data_type: str) -> Column:
     """A number, rounded half-up to the scale of `data_type`; null if it is too large for it."""
     # Rescaling 1e-999999999 exactly would stall a task. Numbers with such exponents go through a double.
-    has_modest_exponent = _is(text, rf"{_MANTISSA}(?:[eE][+-]?0*[12]?\d)?")
-    return F.when(has_modest_exponent, text.try_cast(data_type)).otherwise(read_double(text).try_cast(data_type))
+    is_modest = _holds_only(text, "0123456789.") | _is(text, rf"{_MANTISSA}(?:[eE][+-]?0*[12]?\d)?")
+    return F.when(is_modest, text.try_cast(data_type)).otherwise(read_double(text).try_cast(data_type))
 
 
 def read_time(text: Column) -> Column:
     """An ISO day, optionally with a time of day and an offset."""
-    return F.when(_is(text, f"{_DAY}(?:{_TIME_OF_DAY})?"), text.try_cast("timestamp"))
+    # With its separators where `yyyy-MM-dd HH:mm:ss` has them, the cast itself checks the rest.
+    is_usual = (F.octet_length(text) == 19) & (F.instr(text, "-") == 5) & (F.instr(text, ":") == 14) & (text > "1")
+    return F.when(is_usual | _is(text, f"{_DAY}(?:{_TIME_OF_DAY})?"), text.try_cast("timestamp"))
 
 
 def read_date(text: Column) -> Column:
     """The day of a readable time, as written: an offset does not move it."""
-    return F.when(read_time(text).isNotNull(), text.try_cast("date"))
+    is_usual = (F.octet_length(text) == 10) & _holds_only(text, "0123456789-") & (text > "1")
+    return F.when(is_usual | read_time(text).isNotNull(), text.try_cast("date"))
 
 
 def read_as(text: Column, data_type: str) -> Column:

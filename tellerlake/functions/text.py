@@ -11,6 +11,11 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def literal(text: str) -> str:
+    """The text as an SQL string constant."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def upper_code(text: Column) -> Column:
     return F.upper(F.trim(text))
 

@@ -8,6 +8,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tellerlake.functions.text import literal
+
 WARN = "warn"
 DROP = "drop"
 
@@ -45,13 +47,10 @@ def failed_rule_names(rules: Sequence[Rule]) -> Column:
 
 def count_results(rows: DataFrame, rules: Sequence[Rule], by: Sequence[str] = ()) -> DataFrame:
     """Passed and failed counts per rule, and per `by` group, from one pass over the rows."""
-    failures = [F.count_if(rule.fails()) for rule in rules]
-    totals = rows.groupBy(*by).agg(F.count("*").alias("seen"), F.array(*failures).alias("failures"))
-    per_rule = totals.select(*by, "seen", F.posexplode("failures").alias("index", "failed_count"))
-    return per_rule.select(
-        *by,
-        F.get(F.lit([rule.name for rule in rules]), "index").alias("rule_name"),
-        F.get(F.lit([rule.action for rule in rules]), "index").alias("rule_action"),
-        F.expr("seen - failed_count AS passed_count"),
-        "failed_count",
-    )
+    results = [
+        f"({literal(rule.name)} AS rule_name, {literal(rule.action)} AS rule_action,"
+        f" count_if({rule.condition}) AS passed_count, count(*) - count_if({rule.condition}) AS failed_count)"
+        for rule in rules
+    ]
+    totals = rows.groupBy(*by).agg(F.expr(f"array({', '.join(results)}) AS results"))
+    return totals.selectExpr(*by, "inline(results)")

@@ -18,9 +18,9 @@ VALIDITY = ("valid_from", "valid_to", "is_current")
 
 def with_validity(versions: DataFrame, keys: Sequence[str], sequence: str) -> DataFrame:
     """Make each version valid from its sequence value until the key's next one."""
-    successor = F.lead(sequence).over(Window.partitionBy(*keys).orderBy(sequence))
-    periods = versions.withColumns({"valid_from": F.col(sequence), "valid_to": successor})
-    return periods.withColumn("is_current", F.isnull("valid_to"))
+    successor = f"lead({sequence}) OVER (PARTITION BY {', '.join(keys)} ORDER BY {sequence})"
+    validity = {"valid_from": sequence, "valid_to": successor, "is_current": f"{successor} IS NULL"}
+    return versions.withColumns({name: F.expr(value) for name, value in validity.items()})
 
 
 def version_history(changes: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:

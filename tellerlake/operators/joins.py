@@ -8,10 +8,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """An inner or left join in which null equals null, as it does in a grouping. The keys are those of `left`."""
+def join_null_safe(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner", where: str = "true"
+) -> DataFrame:
+    """An inner or left join in which null equals null, as it does in a grouping. The keys are those of `left`.
+
+    `where` is a further SQL condition that a pair of rows must meet.
+    """
     renamed = {key: f"_right_{key}" for key in keys}
-    condition = F.expr(" AND ".join(f"{key} <=> {other}" for key, other in renamed.items()))
+    condition = F.expr(" AND ".join([*(f"{key} <=> {other}" for key, other in renamed.items()), f"({where})"]))
     return left.join(right.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tellerlake.operators.joins import join_null_safe
@@ -14,7 +14,7 @@ ROWS_PER_SALT = 100_000
 # Bounds the broadcast. A key that misses the list holds under a ten-thousandth of the rows, and joins unsalted.
 MAX_HOT_KEYS = 10_000
 
-_SALT = "_salt"
+SALT = "_salt"
 
 
 @dataclass(frozen=True)
@@ -59,31 +59,23 @@ class HotKeys:
         """
         row_hash = f"xxhash64({', '.join(rows.columns)})"
         salt = f"if({key} IS NULL, {row_hash}, pmod({row_hash}, _salt_count))"
-        return self._with_salt_count(rows, key).selectExpr(*rows.columns, f"{salt} AS {_SALT}")
+        return self._with_salt_count(rows, key).selectExpr(*rows.columns, f"{salt} AS {SALT}")
 
     def replicate(self, rows: DataFrame, key: str) -> DataFrame:
         """Copy each row to every salt of its key."""
-        salts = f"explode(sequence(0L, _salt_count - 1)) AS {_SALT}"
+        salts = f"explode(sequence(0L, _salt_count - 1)) AS {SALT}"
         return self._with_salt_count(rows.where(f"{key} IS NOT NULL"), key).selectExpr(*rows.columns, salts)
 
 
 def lookup(
-    rows: DataFrame, dimension: DataFrame, key: str, hot: HotKeys, how: str = "left", also_on: Sequence[str] = ()
+    rows: DataFrame,
+    dimension: DataFrame,
+    key: str,
+    hot: HotKeys,
+    how: str = "left",
+    also_on: Sequence[str] = (),
+    where: str = "true",
 ) -> DataFrame:
     """Left or inner join of `rows` to a dimension on `key`, and on the columns `also_on`, in which null equals null."""
     salted, copies = hot.scatter(rows, key), hot.replicate(dimension, key)
-    return join_null_safe(salted, copies, [key, _SALT, *also_on], how).drop(_SALT)
-
-
-def as_of_join(rows: DataFrame, time: str, versions: DataFrame, since: str, key: str, hot: HotKeys) -> DataFrame:
-    """Give each row the other columns of its key's last version whose `since` is at or before the row's `time`.
-
-    They are null where there is no such version, or no time. Rows and versions are sorted into one timeline and each
-    row looks back along it, so the cost does not grow with rows times versions.
-    """
-    values = [name for name in versions.columns if name not in (key, since)]
-    marks = hot.replicate(versions.select(key, F.col(since).alias(time), F.struct(*values).alias("_version")), key)
-    timeline = hot.scatter(rows, key).unionByName(marks, allowMissingColumns=True)
-    versions_first = Window.partitionBy(key, _SALT).orderBy(time, F.isnull("_version"))
-    in_force = F.last("_version", ignorenulls=True).over(versions_first.rowsBetween(Window.unboundedPreceding, 0))
-    return timeline.withColumn("_in_force", in_force).where("_version IS NULL").select(*rows.columns, "_in_force.*")
+    return join_null_safe(salted, copies, [key, SALT, *also_on], how, where).drop(SALT)

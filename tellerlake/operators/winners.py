@@ -1,30 +1,29 @@
 """Choosing whole rows per key.
 
 Spark plans a filter on `row_number` as a group limit, which every task applies before the shuffle. A key with a
-billion rows therefore sends only a few from each task.
+billion rows therefore sends only a few from each task. An `order` is a list of SQL sort terms, such as `amount DESC`.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 
 def top_per_key(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], count: int, rank: str = "rank"
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], count: int, rank: str = "rank"
 ) -> DataFrame:
     """The first `count` rows of each key, numbered from 1 in the column `rank`."""
-    place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
-    return rows.withColumn(rank, place).where(f"{rank} <= {count}")
+    place = f"row_number() OVER (PARTITION BY {', '.join(keys)} ORDER BY {', '.join(order)}) AS {rank}"
+    return rows.selectExpr("*", place).where(f"{rank} <= {count}")
 
 
-def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
+def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Each key's first row in ascending `order`, nulls first."""
     return top_per_key(rows, keys, order, 1, "_place").drop("_place")
 
 
 def last_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Each key's last row in ascending `order`, nulls first: a latest-value table (SCD type 1)."""
-    return first_per_key(rows, keys, [F.desc(name) for name in order])
+    return first_per_key(rows, keys, [f"{name} DESC" for name in order])

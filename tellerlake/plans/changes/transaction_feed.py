@@ -26,10 +26,6 @@ class NumberedLoadsFlow(FirstSeenFlow):
         super().__init__(TRANSACTIONS, location)
         self.loads = AppendTable(location / "loads")
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        """Cleaning waits until the loads are numbered, since it may leave nothing of one."""
-        return stream
-
     def apply(self, batch: DataFrame, commit: int) -> None:
         numbered = self.loads.before(commit)
         earlier = 0 if numbered is None else numbered.count()
@@ -37,7 +33,7 @@ class NumberedLoadsFlow(FirstSeenFlow):
         # The window sees one row per load of the batch.
         version = F.row_number().over(Window.orderBy("ingest_datetime")).cast("bigint") + earlier
         self.loads.append(commit, load_times.withColumn("commit_version", version))
-        super().apply(self.feed.accept(batch), commit)
+        super().apply(batch, commit)
 
     def store(self, staged: DataFrame, commit: int) -> None:
         super().store(staged.join(self.loads.read_commit(commit), "ingest_datetime"), commit)

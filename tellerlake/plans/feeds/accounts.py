@@ -23,16 +23,12 @@ HAS_VALID_STATUS = "status IN ('ACTIVE', 'DORMANT', 'CLOSED')"
 IS_OPEN = "status != 'CLOSED'"
 
 
-def is_active() -> Column:
-    return flag(F.col("status") == "ACTIVE")
-
-
 def _derive(as_of: Column) -> dict[str, Column]:
     return {
         "account_category": category(F.col("account_type"), ACCOUNT_CATEGORIES, "Other"),
         "balance_segment": band(F.col("balance"), BALANCE_SEGMENTS, "Premium"),
         "account_age_years": completed_years("opened_date", as_of),
-        "is_active": is_active(),
+        "is_active": flag(F.col("status") == "ACTIVE"),
     }
 
 

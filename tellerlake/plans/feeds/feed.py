@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
+from functools import cached_property, lru_cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 from tellerlake.functions.dates import day_or_today
 from tellerlake.functions.parsing import or_fail
 from tellerlake.functions.text import quoted
-from tellerlake.operators.expectations import Rule, survival_condition
+from tellerlake.operators.expectations import Rule, enforce, survival_condition
 from tellerlake.operators.history import VALIDITY
 from tellerlake.operators.records import LINEAGE, RESCUE_COLUMNS, Schema
 from tellerlake.operators.winners import first_per_key, last_per_key
@@ -71,31 +72,53 @@ class Feed:
         """The SQL condition under which a standardized row may enter silver."""
         return f"({self.required}) AND {survival_condition(self.rules)}"
 
-    def unmasked(self, raw: DataFrame) -> DataFrame:
-        """Type and clean every row. Extra bronze columns pass through; rescued text, which no mask covers, does not."""
+    # Every step of building a Column is a call to the JVM. A stream needs the same ones for each batch, so they are kept.
+
+    @cached_property
+    def _standard_columns(self) -> dict[str, Column]:
         text = {name: F.expr(f"CAST({name} AS STRING)") for name in (*self.readers, *self.cleaners)}
         typed = {name: F.expr(f"try_cast({name} AS {data_type})") for name, data_type in self.id_types.items()}
         typed |= {name: read(text[name]) for name, read in self.readers.items()}
         if self.strict:
             typed = {name: or_fail(value, F.col(name), name) for name, value in typed.items()}
-        cleaned = {name: clean(text[name]) for name, clean in self.cleaners.items()}
-        return raw.drop(*RESCUE_COLUMNS).withColumns(typed | cleaned)
+        return typed | {name: clean(text[name]) for name, clean in self.cleaners.items()}
+
+    @cached_property
+    def _protected_columns(self) -> dict[str, Column]:
+        return self.protect()
+
+    @lru_cache(maxsize=64)
+    def _derived_columns(self, as_of: date | None) -> dict[str, Column]:
+        return self.derive(day_or_today(as_of))
+
+    def unmasked(self, raw: DataFrame) -> DataFrame:
+        """Type and clean every row. Extra bronze columns pass through; rescued text, which no mask covers, does not."""
+        return raw.drop(*RESCUE_COLUMNS).withColumns(self._standard_columns)
+
+    def keys_of(self, raw: DataFrame) -> DataFrame:
+        """The key column alone, as silver types it, of valid and invalid rows."""
+        return raw.select(self._standard_columns[self.key].alias(self.key))
 
     def standardize(self, raw: DataFrame) -> DataFrame:
         """Type, clean and mask every row."""
-        return self.unmasked(raw).withColumns(self.protect())
+        return self.unmasked(raw).withColumns(self._protected_columns)
 
     def accept(self, raw: DataFrame) -> DataFrame:
         """The standardized rows that the quality rules get to see."""
-        return self.standardize(raw).where(self.required)
+        rows = self.standardize(raw)
+        # Spark would copy a reader into the filter and parse each value twice. No filter passes through `explode`.
+        for name in self.readers:
+            if name in self.required.split():
+                rows = rows.withColumn(name, F.expr(f"explode(array({name}))"))
+        return rows.where(self.required)
 
     def validate(self, raw: DataFrame) -> DataFrame:
         """The standardized rows that may enter silver."""
-        return self.standardize(raw).where(self.validity)
+        return enforce(self.accept(raw), self.rules)
 
     def classify(self, rows: DataFrame, as_of: date | None = None) -> DataFrame:
         """Add the derived columns ahead of the lineage. Ages are taken on `as_of`, or else today."""
-        derived = self.derive(day_or_today(as_of))
+        derived = self._derived_columns(as_of)
         trailing = [name for name in (*LINEAGE, *VALIDITY) if name in rows.columns]
         leading = [quoted(name) for name in rows.columns if name not in (*derived, *trailing)]
         return rows.withColumns(derived).selectExpr(*leading, *derived, *trailing)

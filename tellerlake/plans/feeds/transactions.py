@@ -7,6 +7,7 @@ from functools import partial
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tellerlake.functions.dates import month_name
 from tellerlake.functions.labels import band, category, flag
 from tellerlake.functions.parsing import read_decimal, read_time
 from tellerlake.functions.text import upper_code
@@ -42,7 +43,7 @@ def _derive(as_of: Column) -> dict[str, Column]:
         "transaction_day_type": category(F.dayofweek(time), DAY_TYPES, "Weekday"),
         "transaction_year": F.year(time),
         "transaction_month": F.month(time),
-        "transaction_month_name": F.date_format(time, "MMMM"),
+        "transaction_month_name": month_name(time),
         "channel_category": category(F.col("channel"), CHANNEL_CATEGORIES, "Other"),
         "is_successfull": flag(F.col("status") == "SUCCESS"),
     }

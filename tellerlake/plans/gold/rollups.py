@@ -15,6 +15,7 @@ from tellerlake.plans.feeds.accounts import with_numeric_id
 
 TRANSACTION_GROUP = ("transaction_year", "transaction_month", "transaction_type", "channel_category")
 CUSTOMER_COLUMNS = ("customer_id", "full_name", "customer_age", "kyc_status")
+ACTIVITY_INPUTS = ("account_id", "is_successfull", "amount", "txn_timestamp")
 HOLDING_COLUMNS = ("account_count", "total_balance", "active_account_count")
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from abc import abstractmethod
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
@@ -13,11 +14,15 @@ from tellerlake.streaming.dedup import unseen
 from tellerlake.streaming.flow import Flow
 
 
-def admit_new(seen: AppendTable, valid: DataFrame, commit: int) -> DataFrame:
-    """Add the transactions that `seen` lacks to it, and return them classified. A repeat returns the same rows."""
-    with unseen(TRANSACTIONS.reduce(valid), seen.before(commit), TRANSACTIONS.key) as new_rows:
-        seen.append(commit, new_rows)
-    return TRANSACTIONS.classify(seen.read_commit(commit))
+def admit_new(seen: AppendTable, raw: DataFrame, columns: Sequence[str], commit: int) -> DataFrame:
+    """Add the valid transactions that `seen` lacks to it, and return them. A repeat returns the same rows.
+
+    Only `txn_id` and the given silver columns are kept.
+    """
+    first_deliveries = TRANSACTIONS.reduce(TRANSACTIONS.validate(raw))
+    new_rows = unseen(first_deliveries, seen.before(commit), TRANSACTIONS.keys_of(raw))
+    seen.append(commit, TRANSACTIONS.classify(new_rows).selectExpr(TRANSACTIONS.key, *columns))
+    return seen.read_commit(commit)
 
 
 class TransactionFollower(Flow):
@@ -26,15 +31,15 @@ class TransactionFollower(Flow):
     No watermark is used: rows come months late, and one dated in 2035 would close every window for good.
     """
 
+    columns: Sequence[str]
+    """The silver columns that `update` needs, apart from `txn_id`."""
+
     def __init__(self, location: Location):
         super().__init__(location)
         self._seen = AppendTable(location / "seen")
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        return TRANSACTIONS.validate(stream)
-
     def apply(self, batch: DataFrame, commit: int) -> None:
-        self.update(admit_new(self._seen, batch, commit), commit)
+        self.update(admit_new(self._seen, batch, self.columns, commit), commit)
 
     @abstractmethod
     def update(self, transactions: DataFrame, commit: int) -> None:

@@ -10,13 +10,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tellerlake.jobs import job
+from tellerlake.operators.joins import having_keys_of
 from tellerlake.operators.skew import HotKeys, lookup
 from tellerlake.operators.totals import add_up
 from tellerlake.operators.unions import union_all
 from tellerlake.plans.bank import Bank, open_bank
 from tellerlake.plans.feeds import ACCOUNTS, CUSTOMERS, TRANSACTIONS, Feed
-from tellerlake.plans.feeds.accounts import is_active, with_numeric_id
+from tellerlake.plans.feeds.accounts import with_numeric_id
 from tellerlake.plans.gold.rollups import (
+    ACTIVITY_INPUTS,
     TRANSACTION_GROUP,
     activity_per_account,
     summarize_customers,
@@ -25,10 +27,10 @@ from tellerlake.plans.gold.rollups import (
 )
 from tellerlake.plans.live.follower import TransactionFollower, admit_new
 from tellerlake.plans.periods import REPORT_DATE
-from tellerlake.session import cached, in_parallel
+from tellerlake.session import in_parallel
 from tellerlake.sources.location import Location
 from tellerlake.sources.scratch import materialize, scratch
-from tellerlake.sources.tables import AppendTable, KeyedTable
+from tellerlake.sources.tables import AppendTable, KeyedTable, SnapshotTable
 from tellerlake.streaming.flow import Flow
 from tellerlake.streaming.replay import Replay, replay_through
 
@@ -36,6 +38,16 @@ from tellerlake.streaming.replay import Replay, replay_through
 class TransactionSummaryFlow(TransactionFollower):
     """Adds each batch's counts and sums to the groups of the transaction mart, and derives the average anew."""
 
+    columns = (
+        "transaction_year",
+        "transaction_month",
+        "txn_type",
+        "channel_category",
+        "is_successfull",
+        "amount",
+        "ingest_datetime",
+    )
+
     def __init__(self, location: Location):
         super().__init__(location)
         self.table = KeyedTable(location / "data", TRANSACTION_GROUP)
@@ -65,21 +77,24 @@ def account_attributes(bank: Bank) -> DataFrame:
 class EnrichmentFlow(TransactionFollower):
     """Appends each new transaction with its row of `attributes`: one join per batch for all three dimensions."""
 
+    columns = ("account_id", "txn_timestamp", "amount", "status", "channel_category")
+
     def __init__(self, location: Location, attributes: DataFrame):
         super().__init__(location)
         self.table = AppendTable(location / "data")
         self._attributes = attributes
 
     def update(self, transactions: DataFrame, commit: int) -> None:
-        facts = transactions.select("txn_id", "account_id", "txn_timestamp", "amount", "status", "channel_category")
-        self.table.append(commit, lookup(facts, self._attributes, "account_id", HotKeys.count(facts, "account_id")))
+        hot = HotKeys.count(transactions, "account_id")
+        self.table.append(commit, lookup(transactions, self._attributes, "account_id", hot))
 
 
 class CustomerMartFlow(Flow):
     """Keeps one mart row per customer current from the customer, account and transaction streams.
 
     Activity is stored per account id, not per owner. It can therefore wait for an account that has not come yet,
-    and it moves with an account that changes hands. Each batch recomputes the rows of the customers it affects.
+    and it moves with an account that changes hands. Stored rows name the commit that last changed them, in
+    `changed_in`, and each batch recomputes the mart rows of only the customers that those concern.
     """
 
     FEEDS = (CUSTOMERS, ACCOUNTS, TRANSACTIONS)
@@ -91,6 +106,7 @@ class CustomerMartFlow(Flow):
         self._latest = {feed: KeyedTable(location / feed.name, [feed.key]) for feed in (CUSTOMERS, ACCOUNTS)}
         self._seen = AppendTable(location / "seen")
         self._activity = KeyedTable(location / "activity", ["account_id"])
+        self._affected = SnapshotTable(location / "affected")
 
     @classmethod
     def combine(cls, streams: Mapping[Feed, DataFrame]) -> DataFrame:
@@ -98,38 +114,34 @@ class CustomerMartFlow(Flow):
         return union_all(streams[feed].select(F.struct("*").alias(feed.name)) for feed in cls.FEEDS)
 
     def apply(self, batch: DataFrame, commit: int) -> None:
-        def valid(feed: Feed) -> DataFrame:
-            return feed.validate(batch.where(F.isnotnull(feed.name)).select(f"{feed.name}.*"))
-
-        def upsert(feed: Feed) -> DataFrame:
-            rows = valid(feed)
-            self._latest[feed].merge(commit, rows, feed.latest)
-            return rows.select(feed.key)
-
-        def add_activity() -> DataFrame:
-            activity = activity_per_account(admit_new(self._seen, valid(TRANSACTIONS), commit))
-            add = partial(add_up, keys=["account_id"], greatest=["last_transaction_at"])
-            self._activity.merge(commit, activity, add)
-            return activity.select("account_id")
-
-        customers, accounts, used = in_parallel(
-            self.spark, [partial(upsert, CUSTOMERS), partial(upsert, ACCOUNTS), add_activity]
-        )
-        owners = self._owners(with_numeric_id(accounts).union(used).distinct(), commit)
-        with cached(customers.union(owners).distinct()) as affected:
-            self.table.upsert(commit, self._mart_rows(affected))
-
-    def _owners(self, account_ids: DataFrame, commit: int) -> DataFrame:
-        """Who owns these accounts now, and who did before the batch."""
-        table = self._latest[ACCOUNTS]
-        states = union_all([table.read(), table.before(commit)])
-        return with_numeric_id(states).join(account_ids, "account_id", "left_semi").select("customer_id")
-
-    def _mart_rows(self, affected: DataFrame) -> DataFrame:
-        customers = CUSTOMERS.classify(self._latest[CUSTOMERS].rows_of(affected), self.as_of)
-        accounts = self._latest[ACCOUNTS].read().select("account_id", "customer_id", "balance", "status")
-        owned = lookup(accounts, affected, "customer_id", HotKeys.count(accounts, "customer_id"), "inner")
-        return summarize_customers(customers, owned.withColumn("is_active", is_active()), self._activity.read())
+        def rows_of(feed: Feed) -> DataFrame:
+            return batch.where(f"{feed.name} IS NOT NULL").select(f"{feed.name}.*")
+
+        def upsert(feed: Feed) -> None:
+            valid = feed.validate(rows_of(feed))
+            self._latest[feed].merge(commit, valid.withColumn("changed_in", F.lit(commit)), feed.latest)
+
+        def add_activity() -> None:
+            new_rows = admit_new(self._seen, rows_of(TRANSACTIONS), ACTIVITY_INPUTS, commit)
+            add = partial(add_up, keys=["account_id"], greatest=["last_transaction_at", "changed_in"])
+            self._activity.merge(commit, activity_per_account(new_rows).withColumn("changed_in", F.lit(commit)), add)
+
+        in_parallel(self.spark, [partial(upsert, CUSTOMERS), partial(upsert, ACCOUNTS), add_activity])
+        self.table.upsert(commit, self._mart_rows(commit))
+
+    def _mart_rows(self, commit: int) -> DataFrame:
+        customers, accounts = self._latest[CUSTOMERS].read(), self._latest[ACCOUNTS].read()
+        activity = self._activity.read()
+        former_accounts = self._latest[ACCOUNTS].before(commit)
+        if former_accounts is not None:
+            is_changed = f"changed_in = {commit}"
+            touched = union_all(rows.where(is_changed) for rows in (with_numeric_id(accounts), activity))
+            owners = having_keys_of(with_numeric_id(accounts.union(former_accounts)), touched, ["account_id"])
+            affected = union_all([owners, customers.where(is_changed)]).select("customer_id").distinct()
+            self._affected.replace(commit, affected)
+            affected = self._affected.read()
+            customers, accounts = (rows.join(affected, "customer_id", "left_semi") for rows in (customers, accounts))
+        return summarize_customers(CUSTOMERS.classify(customers, self.as_of), ACCOUNTS.classify(accounts), activity)
 
 
 @job

@@ -8,7 +8,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tellerlake.functions.measures import ratio, total
+from tellerlake.functions.measures import ratio
 from tellerlake.jobs import job
 from tellerlake.operators.sessions import merge_sessions, session_pieces, sessions_near
 from tellerlake.operators.totals import add_up
@@ -30,23 +30,26 @@ class ChannelHealthFlow(TransactionFollower):
     the result is the same on every run, and no other row can make it late.
     """
 
+    columns = ("txn_timestamp", "channel_category", "status", "amount", "ingest_datetime")
+
     def __init__(self, location: Location, grace: timedelta = timedelta(hours=48)):
         super().__init__(location)
         self.table = KeyedTable(location / "data", ["window_start", "channel_category"])
         self.grace = grace
 
     def update(self, transactions: DataFrame, commit: int) -> None:
-        hourly = transactions.withColumn("window_start", F.date_trunc("hour", "txn_timestamp"))
         in_time = F.col("ingest_datetime") <= F.col("window_start") + F.lit(timedelta(hours=1) + self.grace)
         windows = (
-            hourly.dropna(subset="window_start")
+            transactions.where("txn_timestamp IS NOT NULL")
+            .withColumn("window_start", F.date_trunc("hour", "txn_timestamp"))
+            .withColumn("in_time", in_time)
             .groupBy(*self.table.keys)
             .agg(
-                F.count_if(in_time).alias("transaction_count"),
-                F.count_if(in_time & (F.col("status") == "FAILED")).alias("failed_count"),
-                F.count_if(in_time & (F.col("status") == "PENDING")).alias("pending_count"),
-                total("amount", where=in_time).alias("total_amount"),
-                F.count_if(~in_time).alias("late_count"),
+                F.expr("count_if(in_time) AS transaction_count"),
+                F.expr("count_if(in_time AND status = 'FAILED') AS failed_count"),
+                F.expr("count_if(in_time AND status = 'PENDING') AS pending_count"),
+                F.expr("sum(if(in_time, amount, 0.00)) AS total_amount"),
+                F.expr("count_if(NOT in_time) AS late_count"),
             )
         )
         self.table.merge(commit, windows, partial(add_up, keys=self.table.keys))
@@ -63,6 +66,8 @@ class DebitBurstFlow(TransactionFollower):
     sessions near its own rows.
     """
 
+    columns = ("account_id", "txn_timestamp", "transaction_direction", "status", "amount")
+
     def __init__(self, location: Location, gap: timedelta = timedelta(minutes=5), least_debits: int = 5):
         super().__init__(location)
         self.table = KeyedTable(location / "data", ["account_id", "session_start"], deleted="debit_count IS NULL")

@@ -71,10 +71,10 @@ class SettlementFlow(Flow):
             "txn_id", "account_id", "amount", "channel", "ingest_datetime AS pending_at"
         )
         stored = self.table.before(commit)
-        with unseen(pending, stored, "txn_id") as waiting:
-            if stored is not None:
-                waiting = waiting.unionByName(stored.where("outcome = 'OPEN'").select(*pending.columns))
-            self.table.upsert(commit, self._settle(waiting, valid.where("status != 'PENDING'"), _load_clock(batch)))
+        waiting = unseen(pending, stored, TRANSACTIONS.keys_of(batch))
+        if stored is not None:
+            waiting = waiting.unionByName(stored.where("outcome = 'OPEN'").select(*pending.columns))
+        self.table.upsert(commit, self._settle(waiting, valid.where("status != 'PENDING'"), _load_clock(batch)))
 
     def _settle(self, waiting: DataFrame, finals: DataFrame, now: Column) -> DataFrame:
         per_load = first_per_key(finals, ["txn_id", "ingest_datetime"], TRANSACTIONS.delivery_order(finals))

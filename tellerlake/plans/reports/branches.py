@@ -76,7 +76,7 @@ def largest_customers(bank: Bank, count: int = 10) -> DataFrame:
         .join(bank.branches.select("branch_code"), "branch_code")
     )
     return (
-        top_per_key(owners, ["branch_code"], [F.desc("total_balance"), "customer_id"], count, "branch_rank")
+        top_per_key(owners, ["branch_code"], ["total_balance DESC", "customer_id"], count, "branch_rank")
         .join(branch_totals, "branch_code")
         .join(bank.customers.select("customer_id", "full_name"), "customer_id", "left")
         .select(

@@ -5,40 +5,41 @@ from __future__ import annotations
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tellerlake.jobs import job
-from tellerlake.operators.skew import HotKeys, as_of_join
+from tellerlake.operators.history import collapse_runs
+from tellerlake.operators.skew import HotKeys
+from tellerlake.operators.timelines import as_of_join, overlay
 from tellerlake.plans.bank import Bank, open_bank
 from tellerlake.plans.feeds import ACCOUNTS
 from tellerlake.plans.feeds.accounts import with_numeric_id
 from tellerlake.session import in_parallel
 
 
-def _busy_holders(bank: Bank, key: str) -> HotKeys:
-    """An owner or a branch receives at most the transactions of all the accounts that it has ever had."""
-    ever = with_numeric_id(ACCOUNTS.standardize(bank.raw(ACCOUNTS))).select("account_id", key).distinct()
-    return HotKeys.from_sizes(ever.join(bank.account_traffic, "account_id").groupBy(key).agg(F.sum("count")))
+def account_timeline(bank: Bank) -> DataFrame:
+    """Per account, each period in which its owner, status, branch, owner's KYC status and region all stayed the same."""
+    states = bank.per_load(ACCOUNTS).withColumnRenamed("status", "account_status")
+    tracked = ["customer_id", "account_status", "branch_code"]
+    periods = collapse_runs(states, ["account_id"], tracked, "ingest_datetime").drop("is_current", "version_count")
+    delivered = ACCOUNTS.standardize(bank.raw(ACCOUNTS))
+    large_owners, large_branches = in_parallel(
+        bank.spark, (partial(HotKeys.count, delivered, key) for key in ("customer_id", "branch_code"))
+    )
+    periods = overlay(periods, bank.customer_versions, "customer_id", "kyc_status", large_owners)
+    return overlay(periods, bank.branch_versions, "branch_code", "region", large_branches)
 
 
 def attach_records_in_force(bank: Bank) -> DataFrame:
-    """Each transaction with the account record, and that owner's and branch's records, in force at its time."""
-    timelines = {
-        "account_id": with_numeric_id(bank.per_load(ACCOUNTS)).selectExpr(
-            "account_id", "ingest_datetime AS valid_from", "customer_id", "status AS account_status", "branch_code"
-        ),
-        "customer_id": bank.customer_versions.select("customer_id", "valid_from", "kyc_status"),
-        "branch_code": bank.branch_versions.select("branch_code", "valid_from", "region"),
-    }
-    searches = [
-        partial(HotKeys.from_sizes, bank.account_traffic),
-        partial(_busy_holders, bank, "customer_id"),
-        partial(_busy_holders, bank, "branch_code"),
-    ]
+    """Each transaction with the account record, and that owner's and branch's records, in force at its time.
+
+    The three histories are merged first. The transactions, which far outnumber them, then take part in one join.
+    """
+    timeline, busy_accounts = in_parallel(
+        bank.spark, [partial(account_timeline, bank), partial(HotKeys.from_sizes, bank.account_traffic)]
+    )
     rows = bank.transactions.select("txn_id", "account_id", "txn_timestamp", "amount")
-    for (key, versions), hot in zip(timelines.items(), in_parallel(bank.spark, searches)):
-        rows = as_of_join(rows, "txn_timestamp", versions, "valid_from", key, hot)
-    return rows
+    versions = with_numeric_id(timeline).drop("valid_to")
+    return as_of_join(rows, "txn_timestamp", versions, "valid_from", "account_id", busy_accounts)
 
 
 @job

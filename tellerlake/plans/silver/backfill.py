@@ -21,7 +21,7 @@ def backfill_renamed_column(silver: FirstSeenFlow, bronze: DataFrame, column: st
     """
     repaired = bronze.where(F.isnull(column)).withColumn(column, rescued_fields()[sent_as]).dropna(subset=column)
     commit = f"backfill-{silver.table.version()}"
-    silver.apply(silver.feed.accept(repaired), commit)
+    silver.apply(repaired, commit)
     return silver.table.read_commit(commit)
 
 

@@ -5,7 +5,6 @@ from __future__ import annotations
 import threading
 from abc import abstractmethod
 from datetime import date
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -24,11 +23,7 @@ _VIEW_LOCK = threading.Lock()
 
 
 class SilverFlow(Flow):
-    """Cleans a feed's bronze stream, counts its rule results per batch, and stores the rows that pass.
-
-    Two streaming views are offered in the session: `accepted_<feed>`, the cleaned and masked rows before the rules,
-    which the flow itself reads, and `staged_<feed>`, the classified rows that pass them.
-    """
+    """Cleans a feed's bronze stream, counts its rule results per batch, and stores the rows that pass."""
 
     def __init__(self, feed: Feed, location: Location, as_of: date | None = None):
         super().__init__(location)
@@ -36,27 +31,17 @@ class SilverFlow(Flow):
         self.as_of = as_of
         self.quality = AppendTable(location / "quality")
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        view = f"accepted_{self.feed.name}"
-        cleaned = self.feed.accept(stream)
-        with _VIEW_LOCK:
-            cleaned.createOrReplaceTempView(view)
-            accepted = self.spark.readStream.table(view)
-        self._stage(accepted).createOrReplaceTempView(f"staged_{self.feed.name}")
-        return accepted
-
-    def apply(self, batch: DataFrame, commit: int) -> None:
-        with cached(batch):
-            self._count_and_store(batch, commit)
-
     def _stage(self, accepted: DataFrame) -> DataFrame:
         staged = self.feed.classify(enforce(accepted, self.feed.rules), self.as_of)
         return staged.withColumn("process_datetime", F.current_timestamp())
 
     def _count_and_store(self, accepted: DataFrame, commit: int | str) -> None:
         # The counts are an aggregation, not observed metrics, which would count the rows of a retried stage twice.
-        count = partial(self.quality.append, commit, count_results(accepted, self.feed.rules))
-        in_parallel(self.spark, [count, lambda: self.store(self._stage(accepted), commit)])
+        def count() -> None:
+            self.quality.append(commit, count_results(accepted, self.feed.rules))
+
+        with cached(accepted):
+            in_parallel(self.spark, [count, lambda: self.store(self._stage(accepted), commit)])
 
     @abstractmethod
     def store(self, staged: DataFrame, commit: int) -> None:
@@ -71,25 +56,22 @@ class SilverFlow(Flow):
         return add_up(self.quality.read(), ["rule_name", "rule_action"])
 
 
-class StagingFlow(SilverFlow):
-    """Keeps every staged row."""
+class FirstSeenFlow(SilverFlow):
+    """Keeps the first row of each key, for all time. The rules see each key once, the null key included."""
 
     def __init__(self, feed: Feed, location: Location, as_of: date | None = None):
         super().__init__(feed, location, as_of)
         self.table = AppendTable(location / "data")
 
-    def store(self, staged: DataFrame, commit: int | str) -> None:
-        self.table.append(commit, staged)
-
-
-class FirstSeenFlow(StagingFlow):
-    """Keeps the first row of each key, for all time. The rules see each key once, the null key included."""
-
     def apply(self, batch: DataFrame, commit: int | str) -> None:
+        accepted = self.feed.accept(batch)
         if self._null_key_was_seen(commit):
-            batch = batch.dropna(subset=self.feed.key)
-        with unseen(self.feed.reduce(batch), self.table.before(commit), self.feed.key) as new_rows:
-            self._count_and_store(new_rows, commit)
+            accepted = accepted.dropna(subset=self.feed.key)
+        new_rows = unseen(self.feed.reduce(accepted), self.table.before(commit), self.feed.keys_of(batch))
+        self._count_and_store(new_rows, commit)
+
+    def store(self, staged: DataFrame, commit: int | str) -> None:
+        self.table.append(commit, staged)
 
     def _null_key_was_seen(self, commit: int | str) -> bool:
         """Rows without a key are not stored, but the feed's first rule has counted them."""
@@ -98,7 +80,38 @@ class FirstSeenFlow(StagingFlow):
         return counts is not None and not counts.where(is_key_failure).isEmpty()
 
 
-class MergeFlow(SilverFlow):
+class DimensionFlow(SilverFlow):
+    """A flow that cleans rows in the stream itself, and offers them in the session as two streaming views.
+
+    `accepted_<feed>` has the cleaned and masked rows before the rules, and is what the flow reads. `staged_<feed>` has
+    the classified rows that pass them.
+    """
+
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        view = f"accepted_{self.feed.name}"
+        cleaned = self.feed.accept(stream)
+        with _VIEW_LOCK:
+            cleaned.createOrReplaceTempView(view)
+            accepted = self.spark.readStream.table(view)
+        self._stage(accepted).createOrReplaceTempView(f"staged_{self.feed.name}")
+        return accepted
+
+    def apply(self, batch: DataFrame, commit: int) -> None:
+        self._count_and_store(batch, commit)
+
+
+class StagingFlow(DimensionFlow):
+    """Keeps every staged row."""
+
+    def __init__(self, feed: Feed, location: Location, as_of: date | None = None):
+        super().__init__(feed, location, as_of)
+        self.table = AppendTable(location / "data")
+
+    def store(self, staged: DataFrame, commit: int) -> None:
+        self.table.append(commit, staged)
+
+
+class MergeFlow(DimensionFlow):
     """Merges each batch into a latest-value or a history table. Rows may come late and may repeat."""
 
     def __init__(self, feed: Feed, location: Location, as_of: date | None = None):

@@ -8,7 +8,7 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tellerlake.functions.text import quoted
+from tellerlake.functions.text import literal, quoted
 from tellerlake.sources.location import Location
 
 
@@ -18,16 +18,12 @@ class Description:
     tags: Mapping[str, str] = field(default_factory=dict)
 
 
-def _literal(text: str) -> str:
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
-
-
 def qualified(namespace: str, name: str) -> str:
     return f"{quoted(namespace)}.{quoted(name)}"
 
 
 def create_namespace(namespace: str, folder: Location) -> None:
-    folder.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {quoted(namespace)} LOCATION {_literal(folder.uri)}")
+    folder.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {quoted(namespace)} LOCATION {literal(folder.uri)}")
 
 
 def publish_table(table: str, rows: DataFrame, description: Description, folder: Location) -> None:
@@ -45,13 +41,13 @@ def publish_table(table: str, rows: DataFrame, description: Description, folder:
     rows.write.parquet(content.uri)
     if is_new:
         columns = ", ".join(f"{quoted(name)} {data_type}" for name, data_type in rows.dtypes)
-        spark.sql(f"CREATE TABLE {table} ({columns}) USING parquet LOCATION {_literal(content.uri)}")
+        spark.sql(f"CREATE TABLE {table} ({columns}) USING parquet LOCATION {literal(content.uri)}")
     else:
-        spark.sql(f"ALTER TABLE {table} SET LOCATION {_literal(content.uri)}")
+        spark.sql(f"ALTER TABLE {table} SET LOCATION {literal(content.uri)}")
 
     properties = {**description.tags, **({"comment": description.comment} if description.comment else {})}
     if properties:
-        settings = ", ".join(f"{_literal(key)} = {_literal(value)}" for key, value in properties.items())
+        settings = ", ".join(f"{literal(key)} = {literal(value)}" for key, value in properties.items())
         spark.sql(f"ALTER TABLE {table} SET TBLPROPERTIES ({settings})")
 
 

@@ -34,11 +34,17 @@ class Location:
         self._files.mkdirs(self._path)
         return self
 
+    def _matches(self, column: str):
+        return self._files.globStatus((self / f"{column}=*")._path)
+
     def partitions(self, column: str) -> dict[str, Location]:
         """The subfolders named `<column>=<value>`, by value."""
-        prefix = f"{column}="
-        names = [entry.getPath().getName() for entry in self._files.globStatus((self / f"{prefix}*")._path) or []]
-        return {name.removeprefix(prefix): self / name for name in names}
+        names = [entry.getPath().getName() for entry in self._matches(column)]
+        return {name.removeprefix(f"{column}="): self / name for name in names}
+
+    def count_partitions(self, column: str) -> int:
+        """How many there are. Unlike `partitions`, this does not ask the JVM about each."""
+        return len(self._matches(column))
 
     def size_in_bytes(self) -> int:
         return self._files.getContentSummary(self._path).getLength()

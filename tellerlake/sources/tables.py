@@ -11,13 +11,11 @@ import math
 import uuid
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from tellerlake.operators.joins import having_keys_of, join_null_safe
-from tellerlake.session import cached
 from tellerlake.sources.location import Location
 
 
@@ -45,7 +43,7 @@ class Table:
     def _scan(self, *folders: Location) -> DataFrame:
         reader = self.location.spark.read.option("recursiveFileLookup", True)
         if self._schema is not None:
-            reader = reader.schema(self._schema)
+            return reader.schema(self._schema).parquet(*(folder.uri for folder in folders))
         rows = reader.parquet(*(folder.uri for folder in folders))
         self._schema = rows.schema
         return rows
@@ -54,32 +52,27 @@ class Table:
 class AppendTable(Table):
     """A table that only grows. Any Parquet reader can read its folder."""
 
-    def _folders(self) -> dict[str, Location]:
-        return self.location.partitions("commit")
-
-    def commits(self) -> list[str]:
-        return list(self._folders())
-
     def version(self) -> int:
         """A number that grows with every commit."""
-        return len(self._folders())
+        return self.location.count_partitions("commit")
 
     def exists(self) -> bool:
-        return bool(self._folders())
+        return self.version() > 0
 
     def append(self, commit: int | str, rows: DataFrame) -> None:
         """Add rows. A stream numbers its commits; other writers name theirs, so the two never collide."""
         self._publish(f"commit={commit}", rows)
 
     def read(self) -> DataFrame:
-        folders = self._folders()
-        if not folders:
+        if not self.exists():
             raise FileNotFoundError(f"nothing has been committed to {self.location.uri}")
-        return self._scan(*folders.values())
+        return self._scan(self.location / "commit=*")
 
     def before(self, commit: int | str) -> DataFrame | None:
         """The rows of all other commits, if there are any. A repeated batch thus sees what it saw the first time."""
-        others = [folder for name, folder in self._folders().items() if name != str(commit)]
+        if not (self.location / f"commit={commit}").exists():
+            return self.read() if self.exists() else None
+        others = [folder for name, folder in self.location.partitions("commit").items() if name != str(commit)]
         return self._scan(*others) if others else None
 
     def read_commit(self, commit: int | str) -> DataFrame:
@@ -171,18 +164,16 @@ class KeyedTable(SnapshotTable):
         base, patches = self._layers(before)
         rows = self._scan(base)
         if patches:
+            commit = r"bigint(regexp_extract(_metadata.file_path, r'/patch=(\d+)/[^/]+$', 1)) AS _commit"
             patched = self._scan(*patches)
-            rows = join_null_safe(rows, patched, self.keys, "left_anti").unionByName(self._newest(patched))
+            newest = self._newest(patched.selectExpr("*", commit))
+            rows = join_null_safe(rows, patched, self.keys, "left_anti").unionByName(newest)
         return rows.where(f"({self.deleted}) IS NOT TRUE")
 
-    def _newest(self, patched: DataFrame) -> DataFrame:
-        commit = F.regexp_extract("_metadata.file_path", r"/patch=(\d+)/[^/]+$", 1).cast("bigint")
-        return (
-            patched.withColumn("_commit", commit)
-            .withColumn("_newest", F.max("_commit").over(Window.partitionBy(*self.keys)))
-            .where("_commit = _newest")
-            .drop("_commit", "_newest")
-        )
+    def _newest(self, rows: DataFrame) -> DataFrame:
+        """Of each key, the rows with its greatest `_commit`."""
+        newest = f"max(_commit) OVER (PARTITION BY {', '.join(self.keys)}) AS _newest"
+        return rows.selectExpr("*", newest).where("_commit = _newest").drop("_commit", "_newest")
 
     def rows_of(self, wanted: DataFrame) -> DataFrame:
         """The stored rows of the keys that occur in `wanted`."""
@@ -192,10 +183,10 @@ class KeyedTable(SnapshotTable):
         """Let `rows` take the place of all stored rows of their keys."""
 
         def rewritten() -> DataFrame:
-            return join_null_safe(self.read(), rows, self.keys, "left_anti").unionByName(rows)
+            stored, new = self.read().selectExpr("*", "0 AS _commit"), rows.selectExpr("*", "1 AS _commit")
+            return self._newest(stored.unionByName(new))
 
-        with cached(rows):
-            self._commit(commit, first=lambda: rows, patch=lambda: rows, rewritten=rewritten)
+        self._commit(commit, first=lambda: rows, patch=lambda: rows, rewritten=rewritten)
 
     def merge(self, commit: int, rows: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> None:
         """Store what `combine` makes of new and stored rows together.

@@ -6,27 +6,28 @@ batch has several of a key, and would not know of rows that a backfill has added
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from contextlib import contextmanager
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tellerlake.session import cached
+# A batch of at most this many rows has its keys broadcast.
+SMALL_BATCH_ROWS = 1_000_000
+# That pays only if the stored keys that it may repeat are this many times more.
+NARROWING_GAIN = 20
 
 
-@contextmanager
-def unseen(rows: DataFrame, stored: DataFrame | None, key: str) -> Iterator[DataFrame]:
-    """Of a batch with one row per key, the rows whose key is not in `stored`. Cheap to read again within the block.
+def unseen(rows: DataFrame, stored: DataFrame | None, offered: DataFrame) -> DataFrame:
+    """The rows, one per key, whose key is not in `stored`. `offered` is the numeric key column of their whole batch.
 
     `stored` may hold years of keys. Only its key column is read, and only from row groups within the batch's key
-    range. It is narrowed to the batch's keys first, so that the side Spark may broadcast is always the small one.
+    range. A small batch with a wide range picks out its own keys during that scan, so that history is not shuffled.
     """
-    with cached(rows):
-        if stored is None:
-            yield rows
-            return
-        least, greatest = rows.agg(F.min(key), F.max(key)).first()
-        in_range = stored.select(key).where(F.col(key).between(least, greatest))
-        with cached(in_range.join(rows.select(key), key, "left_semi")) as repeats:
-            yield rows.join(repeats, key, "left_anti")
+    if stored is None:
+        return rows
+    (key,) = offered.columns
+    size, least, greatest = offered.selectExpr(f"count({key})", f"min({key})", f"max({key})").first()
+    if not size:
+        return rows
+    known = stored.select(key).where(f"{key} BETWEEN {least} AND {greatest}")
+    if size <= SMALL_BATCH_ROWS and greatest - least > size * NARROWING_GAIN:
+        known = known.join(F.broadcast(offered), key, "left_semi")
+    return rows.join(known, key, "left_anti")
