@@ -75,7 +75,7 @@ def read_as(text: Column, data_type: str) -> Column:
         case "timestamp":
             return read_time(text)
         case "boolean":
-            return F.when(_is(text, "(?i:true|false)"), text.try_cast("boolean"))
+            return F.when(F.lower(F.trim(text)).isin("true", "false"), text.try_cast("boolean"))
         case _ if data_type.startswith("decimal"):
             return read_decimal(text, data_type)
     raise ValueError(f"text cannot be read as {data_type}")

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tellerlake.functions.parsing import read_as
+from tellerlake.functions.parsing import is_number, read_as, read_time, read_whole_number
 
 # The types to try, narrowest first, each with all the types that can hold its values. Anything fits a string.
 _HOLDERS = {
@@ -19,15 +19,19 @@ _HOLDERS = {
     "boolean": ("boolean",),
 }
 _BITS = {name: 1 << index for index, name in enumerate(_HOLDERS)}
+_FITS = {name: sum(_BITS[holder] for holder in holders) for name, holders in _HOLDERS.items()}
 
 
 def _fitting_types(text: Column) -> Column:
     """The set of types that the text fits, as bits."""
-    candidates = [
-        F.when(read_as(text, name).isNotNull(), sum(_BITS[holder] for holder in holders))
-        for name, holders in _HOLDERS.items()
-    ]
-    return F.coalesce(*candidates, F.lit(0))
+    boolean = F.when(read_as(text, "boolean").isNotNull(), _FITS["boolean"])
+    fits_int = read_whole_number(text).between(-(2**31), 2**31 - 1)
+    whole = F.get(F.lit([_FITS["bigint"], _FITS["int"]]), fits_int.cast("int"))
+    day_or_time = F.when(F.length(F.trim(text)) == 10, _FITS["date"]).otherwise(_FITS["timestamp"])
+    time = F.when(text.contains("-") & read_time(text).isNotNull(), day_or_time)
+    numeric = F.coalesce(time, whole, F.when(is_number(text), _FITS["double"]), boolean)
+    # Text that sorts after the digits starts with a letter, which spares it all the tests for numbers and times.
+    return F.coalesce(F.when(text >= ":", boolean).otherwise(numeric), F.lit(0))
 
 
 def _narrowest(types: Column) -> Column:

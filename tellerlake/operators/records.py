@@ -1,6 +1,7 @@
 """From the lines of CSV files to typed records, bound by each file's own header.
 
-Lines have the columns `line` and `position`, and some columns that identify their file.
+Lines have the columns `line` and `position`, and some columns that identify their file. Whatever follows from a
+header alone is worked out once per file, so that a record only has to pick its fields by index.
 """
 
 from __future__ import annotations
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tellerlake.functions.delimited import header_names, split_fields
 from tellerlake.functions.parsing import read_as
-from tellerlake.functions.text import is_blank
+from tellerlake.functions.text import literal
 
 LINEAGE = ("file_name", "ingest_datetime")
 RESCUE_COLUMNS = ("rescued_data", "ragged_line")
@@ -20,19 +21,17 @@ RESCUE_COLUMNS = ("rescued_data", "ragged_line")
 Schema = Mapping[str, str]
 """Column names in order, each with its Spark type."""
 
+_HAS_TEXT = "trim(line) != ''"
+
 
 def file_headers(lines: DataFrame, file_key: Sequence[str]) -> DataFrame:
     """Per file, the names in its first non-blank line as `header`, with `header_position` and `record_count`."""
     return (
-        lines.where(~is_blank(F.col("line")))
+        lines.where(_HAS_TEXT)
         .groupBy(*file_key)
-        .agg(F.min(F.struct("position", "line")).alias("first"), (F.count("*") - 1).alias("record_count"))
-        .select(
-            *file_key,
-            F.col("first.position").alias("header_position"),
-            split_fields(F.col("first.line")).alias("header"),
-            "record_count",
-        )
+        .agg(F.expr("min(struct(position, line)) AS first"), F.expr("count(*) - 1 AS record_count"))
+        .selectExpr(*file_key, "first.position AS header_position", "first.line AS header", "record_count")
+        .withColumn("header", split_fields(F.col("header")))
         .withColumn("header", header_names(F.col("header")))
     )
 
@@ -40,42 +39,54 @@ def file_headers(lines: DataFrame, file_key: Sequence[str]) -> DataFrame:
 def file_records(lines: DataFrame, headers: DataFrame, file_key: Sequence[str]) -> DataFrame:
     """Every non-blank line after a header, split into `fields`, with the columns of its file's row in `headers`."""
     return (
-        lines.where(~is_blank(F.col("line")))
+        lines.where(_HAS_TEXT)
         .join(headers, [*file_key])
         .where("position != header_position")
         .withColumn("fields", split_fields(F.col("line")))
     )
 
 
-def bind_records(records: DataFrame, schema: Schema, keep: Sequence[str]) -> DataFrame:
-    """Bind fields to the schema's columns by header name, losing nothing.
+def bind_records(
+    lines: DataFrame, headers: DataFrame, file_key: Sequence[str], schema: Schema, keep: Sequence[str]
+) -> DataFrame:
+    """Bind the fields of each record to the schema's columns by header name, losing nothing.
 
     Empty and absent fields are null. Fields under an unknown name, or unreadable as their column's type, go into the
     JSON object `rescued_data`. A record with more or fewer fields than its header keeps its line in `ragged_line`.
     """
-    texts = {name: f"_text_{index}" for index, name in enumerate(schema)}
-    picked = records.withColumns({text: _field_named(name) for name, text in texts.items()})
-    values = {name: read_as(F.col(texts[name]), data_type) for name, data_type in schema.items()}
-
-    unknown = F.array_except("header", F.lit(list(schema)))
-    unreadable = [F.when(values[name].isNull(), name) for name, data_type in schema.items() if data_type != "string"]
-    misfits = F.concat(unknown, F.array_compact(F.array(*unreadable))) if unreadable else unknown
-    entries = "filter(arrays_zip(header, fields), field -> field.fields != '' AND array_contains(_misfits, field.header))"
-    rescued = f"if(size(_misfits) > 0, to_json(map_from_entries(sort_array({entries}))), NULL)"
+    places = range(len(schema))
+    texts = [f"nullif(get(fields, _index_{place}), '') AS _text_{place}" for place in places]
+    values = {f"_value_{place}": read_as(F.col(f"_text_{place}"), kind) for place, kind in zip(places, schema.values())}
+    is_unreadable = [f"_text_{place} IS NOT NULL AND _value_{place} IS NULL" for place in places]
+    misfits = "filter(_suspects, it -> coalesce(get(_is_unreadable, it.place), get(fields, it.index) != ''))"
+    entries = f"transform({misfits}, it -> struct(it.name, get(fields, it.index)))"
+    rescued = f"if(_has_unknown OR array_contains(_is_unreadable, true), to_json(map_from_entries({entries})), NULL)"
     return (
-        picked.withColumn("_misfits", misfits)
-        .withColumn("_rescued", F.expr(rescued))
-        .select(
-            *(value.alias(name) for name, value in values.items()),
-            F.expr("nullif(_rescued, '{}') AS rescued_data"),
-            F.expr("if(size(fields) != size(header), line, NULL) AS ragged_line"),
-            *keep,
-        )
+        file_records(lines, _with_layout(headers, schema), file_key)
+        .selectExpr("*", *texts)
+        .withColumns(values)
+        .selectExpr("*", f"array({', '.join(is_unreadable)}) AS _is_unreadable")
+        .selectExpr(*values, f"nullif({rescued}, '{{}}')", "if(size(fields) != _width, line, NULL)", *keep)
+        .toDF(*schema, *RESCUE_COLUMNS, *keep)
     )
 
 
-def _field_named(name: str) -> Column:
-    return F.nullif(F.get("fields", F.array_position("header", name).cast("int") - 1), F.lit(""))
+def _with_layout(headers: DataFrame, schema: Schema) -> DataFrame:
+    """Add where each column of the schema lies in the file, and which of the file's columns may need rescuing.
+
+    Those `_suspects` are sorted by name. Each has its `index` in the file and its `place` in the schema, or -1.
+    """
+    names = [literal(name) for name in schema]
+    known = f"array({', '.join(names)})"
+    untyped = f"array({', '.join(name for name, kind in zip(names, schema.values()) if kind == 'string')})"
+    suspect = f"(name, int(array_position(header, name)) - 1 AS index, int(array_position({known}, name)) - 1 AS place)"
+    return headers.selectExpr(
+        "*",
+        *(f"int(array_position(header, {name})) - 1 AS _index_{place}" for place, name in enumerate(names)),
+        "size(header) AS _width",
+        f"size(array_except(header, {known})) > 0 AS _has_unknown",
+        f"transform(sort_array(array_except(header, {untyped})), name -> {suspect}) AS _suspects",
+    )
 
 
 def rescued_fields() -> Column:

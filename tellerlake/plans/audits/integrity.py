@@ -14,7 +14,6 @@ from tellerlake.operators.unions import union_all, union_labelled
 from tellerlake.plans.bank import Bank, open_bank
 from tellerlake.plans.feeds.accounts import with_numeric_id
 from tellerlake.plans.gold.rollups import (
-    activity_per_account,
     by_transaction_group,
     summarize_accounts,
     summarize_branches,
@@ -72,7 +71,7 @@ def reconcile_marts(bank: Bank) -> DataFrame:
     """Build the four marts, and work out from silver alone what each must have dropped and repeated."""
     transaction_mart, activity, accounts, customers, branches = materialize_all(
         transaction_mart=summarize_transactions(bank.transactions),
-        activity=activity_per_account(bank.transactions),
+        activity=bank.account_activity,
         accounts=bank.accounts,
         customers=bank.customer_versions,
         branches=bank.branch_versions,

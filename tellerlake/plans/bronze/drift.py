@@ -38,31 +38,34 @@ def _of_feed(rows: DataFrame, feed: Feed) -> DataFrame:
     return rows.where(F.col("dataset") == feed.name)
 
 
-def _records_and_headers(archive: DataFrame) -> tuple[DataFrame, DataFrame]:
+def _lines_and_headers(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    lines = read_archive(spark, data_dir)
     # Stored headers have a known size. Spark broadcasts them if they fit, and otherwise can split a large file's join.
-    headers = materialize(file_headers(archive, ARCHIVE_FILE), "headers")
-    return file_records(archive, headers, ARCHIVE_FILE), headers
+    return lines, materialize(file_headers(lines, ARCHIVE_FILE), "headers")
 
 
 @job
 def infer_file_schemas(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the narrowest type that fits each column of each landed file."""
-    return infer_types(*_records_and_headers(read_archive(spark, data_dir)), by=ARCHIVE_FILE)
+    lines, headers = _lines_and_headers(spark, data_dir)
+    return infer_types(file_records(lines, headers, ARCHIVE_FILE), headers, by=ARCHIVE_FILE)
 
 
 @job
 def schema_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which landed files add, lack or reorder columns, compared with their feed's schema."""
-    headers = materialize(file_headers(read_archive(spark, data_dir), ARCHIVE_FILE), "headers")
-    return union_labelled("dataset", {feed.name: compare_headers(_of_feed(headers, feed), feed.schema) for feed in FEEDS})
+    _, headers = _lines_and_headers(spark, data_dir)
+    reports = {feed.name: compare_headers(_of_feed(headers, feed), feed.schema) for feed in FEEDS}
+    return union_labelled("dataset", reports)
 
 
 @job
 def rescued_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the values in landed files that do not fit their feed's schema, so that the sender can repair them."""
-    records, _ = _records_and_headers(read_archive(spark, data_dir))
+    lines, headers = _lines_and_headers(spark, data_dir)
 
     def rescued(feed: Feed) -> DataFrame:
-        return count_rescued_values(bind_records(_of_feed(records, feed), feed.schema, ["file_name"]), feed.schema)
+        bronze = bind_records(_of_feed(lines, feed), headers, ARCHIVE_FILE, feed.schema, keep=["file_name"])
+        return count_rescued_values(bronze, feed.schema)
 
     return union_labelled("dataset", {feed.name: rescued(feed) for feed in FEEDS})

@@ -15,7 +15,6 @@ from tellerlake.jobs import job
 from tellerlake.plans.bank import Bank, open_bank
 from tellerlake.plans.gold.rollups import (
     HOLDING_COLUMNS,
-    activity_per_account,
     figures_per_owner,
     summarize_accounts,
     summarize_branches,
@@ -27,11 +26,11 @@ from tellerlake.sources.scratch import store_result
 
 
 def _branch_mart(bank: Bank, branches: DataFrame) -> DataFrame:
-    return summarize_branches(branches, bank.accounts, activity_per_account(bank.transactions))
+    return summarize_branches(branches, bank.accounts, bank.account_activity)
 
 
 def _customer_mart(bank: Bank, customers: DataFrame) -> DataFrame:
-    return summarize_customers(customers, bank.accounts, activity_per_account(bank.transactions))
+    return summarize_customers(customers, bank.accounts, bank.account_activity)
 
 
 MARTS: dict[str, Callable[[Bank], DataFrame]] = {
@@ -114,7 +113,7 @@ def customer_360_as_of(spark: SparkSession, data_dir: str, cutoff: date = YEAR_S
 
 
 def _owners(bank: Bank) -> DataFrame:
-    return figures_per_owner(bank.accounts, activity_per_account(bank.transactions))
+    return figures_per_owner(bank.accounts, bank.account_activity)
 
 
 @job

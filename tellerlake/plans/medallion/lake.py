@@ -18,7 +18,7 @@ from tellerlake.plans.feeds import FEEDS, Feed
 from tellerlake.plans.gold.marts import CURRENT_MARTS, MARTS, build_mart
 from tellerlake.plans.layout import bronze_folder, gold_folder, silver_folder
 from tellerlake.plans.silver.flows import silver_flow
-from tellerlake.session import in_parallel
+from tellerlake.session import cached, in_parallel
 from tellerlake.sources.landing import landing_stream
 from tellerlake.sources.location import Location
 from tellerlake.sources.tables import SnapshotTable
@@ -104,7 +104,10 @@ class Lake:
             self.gold[name].replace(commit, build_mart(name, silver))
 
         stale = [name for name, table in self.gold.items() if commit not in table.commits()]
-        in_parallel(self.spark, (partial(rebuild, name) for name in stale))
+        if stale:
+            # Several marts start from the same figures per account, so the transactions are read once for them all.
+            with cached(silver.account_activity):
+                in_parallel(self.spark, (partial(rebuild, name) for name in stale))
 
     def layers(self) -> dict[str, dict[str, DataFrame]]:
         """The stored tables, by layer and name."""

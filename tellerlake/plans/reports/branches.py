@@ -14,7 +14,7 @@ from tellerlake.operators.winners import top_per_key
 from tellerlake.plans.bank import Bank, open_bank
 from tellerlake.plans.feeds.accounts import with_numeric_id
 from tellerlake.plans.feeds.transactions import IS_POSTED
-from tellerlake.plans.gold.rollups import activity_per_account, with_activity
+from tellerlake.plans.gold.rollups import with_activity
 
 _PLACE = ("region", "state", "city")
 
@@ -44,7 +44,7 @@ def rank_branches(bank: Bank) -> DataFrame:
 def totals_by_place(bank: Bank) -> DataFrame:
     """Branches, accounts, distinct customers, balances and transactions per city, state, region and in all."""
     places = bank.branches.select("branch_code", *_PLACE)
-    accounts = with_activity(bank.accounts, activity_per_account(bank.transactions)).join(places, "branch_code")
+    accounts = with_activity(bank.accounts, bank.account_activity).join(places, "branch_code")
     level = F.get(F.lit(["city", "state", "region", "bank"]), F.bit_count(F.grouping_id()))
     totals = (
         union_all([accounts, places.withColumn("branches", F.lit(1))])

@@ -16,7 +16,7 @@ from tellerlake.plans.bank import Bank, open_bank
 from tellerlake.plans.feeds.accounts import IS_OPEN, with_numeric_id
 from tellerlake.plans.feeds.customers import age_group
 from tellerlake.plans.feeds.transactions import HAS_DIRECTION, IS_OUTBOUND, IS_POSTED
-from tellerlake.plans.gold.rollups import activity_per_account, figures_per_owner
+from tellerlake.plans.gold.rollups import figures_per_owner
 from tellerlake.plans.periods import REPORT_DATE
 from tellerlake.sources.scratch import materialize
 
@@ -45,7 +45,7 @@ def monthly_cash_flow(transactions: DataFrame, accounts: DataFrame) -> DataFrame
 
 def demographics(bank: Bank) -> DataFrame:
     """Customers, their verification, holdings and activity per home region and age group."""
-    figures = figures_per_owner(bank.accounts, activity_per_account(bank.transactions))
+    figures = figures_per_owner(bank.accounts, bank.account_activity)
     per_branch = (
         bank.customers.join(figures, "customer_id", "left")
         .groupBy("branch_code", "age_group")

@@ -70,31 +70,26 @@ def restore_files(
 
 def _cut_into_pieces(archive: DataFrame, lines_per_piece: int) -> DataFrame:
     """Arrange each file's records in pieces that start with its header, so that no task writes a large file alone."""
-    piece_key = [*ARCHIVE_FILE, "piece_no"]
+    piece_key, folders = [*ARCHIVE_FILE, "piece_no"], ["dataset", ARRIVAL_FOLDER, PIECE_FOLDER]
     lines = archive.withColumn("piece_no", F.expr(f"position DIV {lines_per_piece}"))
     has_text = ~is_blank(F.col("line"))
     whole_file = Window.partitionBy(*ARCHIVE_FILE)
-    headers = (
+    pieces = (
         lines.groupBy(*piece_key)
         .agg(F.min(F.when(has_text, F.struct("position", "line"))).alias("first"), F.max("arrived_at").alias("last"))
         .select(
             *piece_key,
             F.min("first").over(whole_file).alias("header"),
-            F.max("last").over(whole_file).alias("arrived_at"),
+            F.unix_micros(F.max("last").over(whole_file)).alias(ARRIVAL_FOLDER),
+            piece_label(F.col("piece_no"), F.col("file_name")).alias(PIECE_FOLDER),
         )
         .where("header IS NOT NULL")
-        .select(*piece_key, "header.line", F.col("header.position").alias("header_position"), "arrived_at")
     )
-    # The added header has no position, so it comes first and hands its file's facts to the lines after it.
-    piece = Window.partitionBy(*piece_key).orderBy("position").rowsBetween(Window.unboundedPreceding, 0)
+    records = lines.where(has_text).join(pieces, piece_key).where("position > header.position")
     return (
-        lines.where(has_text)
-        .drop("arrived_at")
-        .unionByName(headers, allowMissingColumns=True)
-        .withColumns({name: F.first(name).over(piece) for name in ("header_position", "arrived_at")})
-        .where("position IS DISTINCT FROM header_position")
-        .withColumn(ARRIVAL_FOLDER, F.unix_micros("arrived_at"))
-        .withColumn(PIECE_FOLDER, piece_label(F.col("piece_no"), F.col("file_name")))
-        .sortWithinPartitions("dataset", ARRIVAL_FOLDER, PIECE_FOLDER, "position")
-        .select("dataset", ARRIVAL_FOLDER, PIECE_FOLDER, "line")
+        records.select(*folders, "position", "line")
+        .union(pieces.select(*folders, "header.position", "header.line"))
+        .repartition(*folders)
+        .sortWithinPartitions(*folders, "position")
+        .drop("position")
     )

@@ -57,20 +57,19 @@ class IngestFlow(Flow):
         with cached(headers):
             # Filling the cache tells Spark the true size of the headers, so it broadcasts them where they fit.
             self.files.append(commit, headers.select("file_path", *LINEAGE, "header", "record_count"))
-            records = file_records(lines, headers, _FILE)
-            if schema := self.stored_schema() or self._store_schema(records, headers):
-                self.table.append(commit, bind_records(records, schema, keep=LINEAGE))
+            if schema := self.stored_schema() or self._store_schema(lines, headers):
+                self.table.append(commit, bind_records(lines, headers, _FILE, schema, keep=LINEAGE))
 
-    def _store_schema(self, records: DataFrame, headers: DataFrame) -> Schema:
-        schema = self._initial_schema or self._infer_schema(records, headers)
+    def _store_schema(self, lines: DataFrame, headers: DataFrame) -> Schema:
+        schema = self._initial_schema or self._infer_schema(lines, headers)
         if schema:
             self._schema_file.write_text(json.dumps(dict(schema), indent=2))
         return schema
 
-    def _infer_schema(self, records: DataFrame, headers: DataFrame) -> Schema:
-        columns = infer_types(records, headers).select("column_position", "column_name", "inferred_type")
+    def _infer_schema(self, lines: DataFrame, headers: DataFrame) -> Schema:
+        columns = infer_types(file_records(lines, headers, _FILE), headers)
         return {
             name: self._type_hints.get(name, inferred_type)
-            for _, name, inferred_type in sorted(columns.collect())
+            for _, name, inferred_type, _ in sorted(columns.collect())
             if name not in (*RESCUE_COLUMNS, *LINEAGE)
         }
