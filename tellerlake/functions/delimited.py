@@ -9,18 +9,17 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_QUOTED = r'"[^"]*+(?:""[^"]*+)*+"'
-
-
-def _unquote(field: Column) -> Column:
-    inner = field.substr(F.lit(2), F.length(field) - 2)
-    return F.when(field.rlike(rf"^{_QUOTED}\z"), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
+_BETWEEN_QUOTES = r'(?<=")[^"]*+(?:""[^"]*+)*+(?=",)'
+_BARE = r'(?<!")[^,]*+'
+# One field and the comma after it. The group leaves out the quotes around the field, if it has them.
+_FIELD = f'"?({_BETWEEN_QUOTES}|{_BARE})"?,'
 
 
 def split_fields(line: Column) -> Column:
-    """The fields of a line with quoting undone. Spaces are kept, and stray quotes are ordinary text."""
-    quoted_fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_QUOTED}|[^,]*+),"))
-    return F.when(line.contains('"'), F.transform(quoted_fields, _unquote)).otherwise(F.split(line, ","))
+    """The fields of a line with quoting undone. Spaces are kept, and a single stray quote is ordinary text."""
+    fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_FIELD))
+    unescaped = F.transform(fields, lambda field: F.replace(field, F.lit('""'), F.lit('"')))
+    return F.when(line.contains('"'), unescaped).otherwise(F.split(line, ","))
 
 
 def header_names(fields: Column) -> Column:

@@ -40,6 +40,11 @@ def enforce(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     return rows.where(survival_condition(rules))
 
 
+def dropped_by(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+    """The rows that `enforce` removes."""
+    return rows.where(f"({survival_condition(rules)}) IS NOT TRUE")
+
+
 def failed_rule_names(rules: Sequence[Rule]) -> Column:
     """The names of the rules that a row fails, in order and joined by commas; empty if it passes all."""
     return F.concat_ws(",", *(F.when(rule.fails(), rule.name) for rule in rules))

@@ -14,13 +14,15 @@ from tellerlake.operators.unions import union_all, union_labelled
 from tellerlake.plans.bank import Bank, open_bank
 from tellerlake.plans.feeds.accounts import with_numeric_id
 from tellerlake.plans.gold.rollups import (
+    MART_INPUTS,
+    activity_per_account,
     by_transaction_group,
     summarize_accounts,
     summarize_branches,
     summarize_customers,
-    summarize_transactions,
+    transaction_totals,
 )
-from tellerlake.sources.scratch import materialize_all
+from tellerlake.sources.scratch import materialize, materialize_all
 
 # A month's books close when this day of the next month begins.
 CLOSING_DAY = 3
@@ -69,13 +71,13 @@ def _explain_totals(mart: DataFrame, silver: DataFrame, times: Mapping[str, Colu
 
 def reconcile_marts(bank: Bank) -> DataFrame:
     """Build the four marts, and work out from silver alone what each must have dropped and repeated."""
-    transaction_mart, activity, accounts, customers, branches = materialize_all(
-        transaction_mart=summarize_transactions(bank.transactions),
-        activity=bank.account_activity,
+    transactions, accounts, customers, branches = materialize_all(
+        transactions=bank.transactions.select(*MART_INPUTS),
         accounts=bank.accounts,
         customers=bank.customer_versions,
         branches=bank.branch_versions,
     )
+    activity = materialize(activity_per_account(transactions), "activity")
     amounts = activity.selectExpr("account_id", "transaction_amount AS amount")
     values = with_numeric_id(accounts).join(amounts, "account_id", "full")
 
@@ -87,7 +89,7 @@ def reconcile_marts(bank: Bank) -> DataFrame:
     per_version = dict.fromkeys(_MART_COLUMNS, or_zero("versions"))
     at_least_once = F.coalesce("versions", F.lit(1))
     marts = {
-        "transaction_summary": (transaction_mart, amounts, {"amount": F.lit(1)}),
+        "transaction_summary": (transaction_totals(transactions), amounts, {"amount": F.lit(1)}),
         "account_summary": (summarize_accounts(accounts, branches), by_branch, {"balance": at_least_once}),
         "branch_summary": (summarize_branches(branches, accounts, activity), by_branch, per_version),
         "customer_360": (summarize_customers(customers, accounts, activity), by_customer, per_version),

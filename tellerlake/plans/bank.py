@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tellerlake.functions.dates import midnight
 from tellerlake.operators.records import LINEAGE
 from tellerlake.plans.feeds import ACCOUNTS, BRANCHES, CUSTOMERS, TRANSACTIONS, Feed
-from tellerlake.plans.gold.rollups import activity_per_account
+from tellerlake.plans.gold.rollups import activity_per_account, transaction_totals
 from tellerlake.plans.layout import bronze_folder, silver_folder
 from tellerlake.plans.periods import REPORT_DATE
 from tellerlake.plans.silver.flows import silver_flow
@@ -85,6 +85,11 @@ class Bank:
         """The silver transactions reduced to one row per account id."""
         return activity_per_account(self.transactions)
 
+    @cached_property
+    def transaction_totals(self) -> DataFrame:
+        """The silver transactions reduced to one row per group of the transaction mart."""
+        return transaction_totals(self.transactions)
+
     @cached_property
     def account_traffic(self) -> DataFrame:
         """The `count` of delivered transaction rows per `account_id`: a one-column way to size joins on accounts."""

@@ -19,7 +19,7 @@ from tellerlake.plans.gold.rollups import (
     summarize_accounts,
     summarize_branches,
     summarize_customers,
-    summarize_transactions,
+    with_average_amount,
 )
 from tellerlake.plans.periods import REPORT_DATE, YEAR_START
 from tellerlake.sources.scratch import store_result
@@ -34,7 +34,7 @@ def _customer_mart(bank: Bank, customers: DataFrame) -> DataFrame:
 
 
 MARTS: dict[str, Callable[[Bank], DataFrame]] = {
-    "transaction_summary": lambda bank: summarize_transactions(bank.transactions),
+    "transaction_summary": lambda bank: with_average_amount(bank.transaction_totals),
     "account_summary": lambda bank: summarize_accounts(bank.accounts, bank.branch_versions),
     "branch_summary": lambda bank: _branch_mart(bank, bank.branch_versions),
     "customer_360": lambda bank: _customer_mart(bank, bank.customer_versions),

@@ -15,8 +15,11 @@ from tellerlake.plans.feeds.accounts import with_numeric_id
 
 TRANSACTION_GROUP = ("transaction_year", "transaction_month", "transaction_type", "channel_category")
 CUSTOMER_COLUMNS = ("customer_id", "full_name", "customer_age", "kyc_status")
-ACTIVITY_INPUTS = ("account_id", "is_successfull", "amount", "txn_timestamp")
 HOLDING_COLUMNS = ("account_count", "total_balance", "active_account_count")
+# The silver columns that `transaction_totals` and `activity_per_account` read, and both together.
+TOTALS_INPUTS = ("transaction_year", "transaction_month", "txn_type", "channel_category", "is_successfull", "amount")
+ACTIVITY_INPUTS = ("account_id", "is_successfull", "amount", "txn_timestamp")
+MART_INPUTS = tuple(sorted({*TOTALS_INPUTS, *ACTIVITY_INPUTS}))
 
 
 def by_transaction_group(transactions: DataFrame, *measures: Column) -> DataFrame:
@@ -24,12 +27,13 @@ def by_transaction_group(transactions: DataFrame, *measures: Column) -> DataFram
 
 
 def with_average_amount(totals: DataFrame) -> DataFrame:
+    """Complete `transaction_totals` to the transaction mart."""
     average = mean_amount(F.col("total_transaction_amount"), F.col("transaction_count"))
     return totals.withColumn("average_transaction_amount", average.cast("decimal(14,6)"))
 
 
 def transaction_totals(transactions: DataFrame, *more_measures: Column) -> DataFrame:
-    """The measures of the transaction mart that can be added across batches."""
+    """Counts, outcomes and amounts per month, transaction type and channel category. All add up across batches."""
     return by_transaction_group(
         transactions,
         F.count("*").alias("transaction_count"),
@@ -40,11 +44,6 @@ def transaction_totals(transactions: DataFrame, *more_measures: Column) -> DataF
     )
 
 
-def summarize_transactions(transactions: DataFrame) -> DataFrame:
-    """Counts, outcomes and amounts per month, transaction type and channel category."""
-    return with_average_amount(transaction_totals(transactions))
-
-
 def activity_per_account(transactions: DataFrame) -> DataFrame:
     """One row per account id in the transactions, known or not."""
     return transactions.groupBy("account_id").agg(

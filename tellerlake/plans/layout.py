@@ -16,3 +16,7 @@ def silver_folder(lake: Location, feed: Feed) -> Location:
 
 def gold_folder(lake: Location, mart: str) -> Location:
     return lake / "gold" / mart
+
+
+def subtotals_folder(lake: Location) -> Location:
+    return lake / "subtotals"

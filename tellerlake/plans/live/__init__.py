@@ -1 +1,5 @@
-"""Marts and monitors that fold each batch of bronze rows into stored tables instead of being rebuilt."""
+"""Marts and monitors that fold each batch of bronze rows into stored tables instead of being rebuilt.
+
+Given a `table_path`, a job resumes there and takes the bronze files that are new since its last run. Without one it
+backfills a new table, replaying all stored loads in a few batches.
+"""

@@ -1,17 +1,28 @@
-"""The base of the flows that act on each transaction once."""
+"""What the flows over bronze transactions share: how they are run, and how they come to see each one once."""
 
 from __future__ import annotations
 
 from abc import abstractmethod
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
+from tellerlake.plans.bank import Bank
 from tellerlake.plans.feeds import TRANSACTIONS
 from tellerlake.sources.location import Location
+from tellerlake.sources.scratch import scratch
 from tellerlake.sources.tables import AppendTable
 from tellerlake.streaming.dedup import unseen
 from tellerlake.streaming.flow import Flow
+from tellerlake.streaming.replay import replay_through
+
+
+def fold_transactions(make_flow: Callable[[Location], Flow], bank: Bank, table_path: str | None) -> DataFrame:
+    """Bring the flow at `table_path` up to date with bronze, or else backfill a new one, and return its result."""
+    flow = make_flow(scratch(bank.spark, "backfill", table_path))
+    if table_path:
+        return flow.run(bank.raw_stream(TRANSACTIONS)).read()
+    return replay_through(flow, bank.raw(TRANSACTIONS))
 
 
 def admit_new(seen: AppendTable, raw: DataFrame, columns: Sequence[str], commit: int) -> DataFrame:

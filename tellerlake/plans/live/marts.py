@@ -19,34 +19,27 @@ from tellerlake.plans.feeds import ACCOUNTS, CUSTOMERS, TRANSACTIONS, Feed
 from tellerlake.plans.feeds.accounts import with_numeric_id
 from tellerlake.plans.gold.rollups import (
     ACTIVITY_INPUTS,
+    TOTALS_INPUTS,
     TRANSACTION_GROUP,
     activity_per_account,
     summarize_customers,
     transaction_totals,
     with_average_amount,
 )
-from tellerlake.plans.live.follower import TransactionFollower, admit_new
+from tellerlake.plans.live.follower import TransactionFollower, admit_new, fold_transactions
 from tellerlake.plans.periods import REPORT_DATE
 from tellerlake.session import in_parallel
 from tellerlake.sources.location import Location
 from tellerlake.sources.scratch import materialize, scratch
 from tellerlake.sources.tables import AppendTable, KeyedTable, SnapshotTable
 from tellerlake.streaming.flow import Flow
-from tellerlake.streaming.replay import Replay, replay_through
+from tellerlake.streaming.replay import Replay
 
 
 class TransactionSummaryFlow(TransactionFollower):
     """Adds each batch's counts and sums to the groups of the transaction mart, and derives the average anew."""
 
-    columns = (
-        "transaction_year",
-        "transaction_month",
-        "txn_type",
-        "channel_category",
-        "is_successfull",
-        "amount",
-        "ingest_datetime",
-    )
+    columns = (*TOTALS_INPUTS, "ingest_datetime")
 
     def __init__(self, location: Location):
         super().__init__(location)
@@ -145,25 +138,30 @@ class CustomerMartFlow(Flow):
 
 
 @job
-def stream_transaction_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_transaction_summary(spark: SparkSession, data_dir: str, table_path: str | None = None) -> DataFrame:
     """Keep the monthly transaction mart up to date from the bronze stream, without rebuilding it."""
-    flow = TransactionSummaryFlow(scratch(spark, "transaction_summary"))
-    return replay_through(flow, open_bank(spark, data_dir).raw(TRANSACTIONS))
+    return fold_transactions(TransactionSummaryFlow, open_bank(spark, data_dir), table_path)
 
 
 @job
-def stream_enriched_transactions(spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE) -> DataFrame:
+def stream_enriched_transactions(
+    spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE, table_path: str | None = None
+) -> DataFrame:
     """Deliver each new transaction with its account, customer and branch attributes, as a wide table."""
     bank = open_bank(spark, data_dir, as_of)
-    flow = EnrichmentFlow(scratch(spark, "enriched"), materialize(account_attributes(bank), "attributes"))
-    return replay_through(flow, bank.raw(TRANSACTIONS))
+    attributes = materialize(account_attributes(bank), "attributes")
+    return fold_transactions(partial(EnrichmentFlow, attributes=attributes), bank, table_path)
 
 
 @job
-def stream_customer_360(spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE) -> DataFrame:
+def stream_customer_360(
+    spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE, table_path: str | None = None
+) -> DataFrame:
     """Keep the customer mart up to date from three streams, through changes of owner and records that come early."""
     bank = open_bank(spark, data_dir)
-    flow = CustomerMartFlow(scratch(spark, "customer_360"), as_of)
+    flow = CustomerMartFlow(scratch(spark, "backfill", table_path), as_of)
+    if table_path:
+        return flow.run(flow.combine({feed: bank.raw_stream(feed) for feed in flow.FEEDS})).read()
     replays = in_parallel(spark, (partial(Replay.evenly, bank.raw(feed)) for feed in flow.FEEDS))
     for streams in zip(*(replay.slices() for replay in replays)):
         flow.run(flow.combine(dict(zip(flow.FEEDS, streams))))

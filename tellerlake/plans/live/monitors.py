@@ -13,14 +13,11 @@ from tellerlake.jobs import job
 from tellerlake.operators.sessions import merge_sessions, session_pieces, sessions_near
 from tellerlake.operators.totals import add_up
 from tellerlake.plans.bank import open_bank
-from tellerlake.plans.feeds import TRANSACTIONS
 from tellerlake.plans.feeds.transactions import IS_OUTBOUND
-from tellerlake.plans.live.follower import TransactionFollower
+from tellerlake.plans.live.follower import TransactionFollower, fold_transactions
 from tellerlake.session import cached
 from tellerlake.sources.location import Location
-from tellerlake.sources.scratch import scratch
 from tellerlake.sources.tables import KeyedTable
-from tellerlake.streaming.replay import replay_through
 
 
 class ChannelHealthFlow(TransactionFollower):
@@ -97,14 +94,12 @@ class DebitBurstFlow(TransactionFollower):
 
 
 @job
-def stream_channel_health(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_channel_health(spark: SparkSession, data_dir: str, table_path: str | None = None) -> DataFrame:
     """Monitor payment failures per channel category in hourly windows, and count the rows that come too late."""
-    flow = ChannelHealthFlow(scratch(spark, "channel_health"))
-    return replay_through(flow, open_bank(spark, data_dir).raw(TRANSACTIONS))
+    return fold_transactions(ChannelHealthFlow, open_bank(spark, data_dir), table_path)
 
 
 @job
-def stream_debit_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_debit_bursts(spark: SparkSession, data_dir: str, table_path: str | None = None) -> DataFrame:
     """Detect five or more debits on one account in quick succession, however late some of them arrive."""
-    flow = DebitBurstFlow(scratch(spark, "debit_bursts"))
-    return replay_through(flow, open_bank(spark, data_dir).raw(TRANSACTIONS))
+    return fold_transactions(DebitBurstFlow, open_bank(spark, data_dir), table_path)

@@ -13,13 +13,12 @@ from tellerlake.operators.unions import union_all
 from tellerlake.operators.winners import first_per_key
 from tellerlake.plans.bank import open_bank
 from tellerlake.plans.feeds import TRANSACTIONS
+from tellerlake.plans.live.follower import fold_transactions
 from tellerlake.session import cached, in_parallel
 from tellerlake.sources.location import Location
-from tellerlake.sources.scratch import scratch
 from tellerlake.sources.tables import AppendTable, KeyedTable, SnapshotTable
 from tellerlake.streaming.dedup import unseen
 from tellerlake.streaming.flow import Flow
-from tellerlake.streaming.replay import replay_through
 
 
 def _load_clock(batch: DataFrame) -> Column:
@@ -93,14 +92,12 @@ class SettlementFlow(Flow):
 
 
 @job
-def stream_bounded_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_bounded_dedup(spark: SparkSession, data_dir: str, table_path: str | None = None) -> DataFrame:
     """Deduplicate the transaction stream with a seven-day memory, so that its state stops growing with history."""
-    flow = BoundedDedupFlow(scratch(spark, "bounded_dedup"))
-    return replay_through(flow, open_bank(spark, data_dir).raw(TRANSACTIONS))
+    return fold_transactions(BoundedDedupFlow, open_bank(spark, data_dir), table_path)
 
 
 @job
-def stream_pending_settlement(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_pending_settlement(spark: SparkSession, data_dir: str, table_path: str | None = None) -> DataFrame:
     """Match pending payments with their later outcome, and report those that stay unresolved for a week."""
-    flow = SettlementFlow(scratch(spark, "settlement"))
-    return replay_through(flow, open_bank(spark, data_dir).raw(TRANSACTIONS))
+    return fold_transactions(SettlementFlow, open_bank(spark, data_dir), table_path)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 from datetime import date
-from functools import partial
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,11 +14,12 @@ from tellerlake.operators.records import LINEAGE, RESCUE_COLUMNS
 from tellerlake.operators.unions import union_labelled
 from tellerlake.plans.bank import Bank, StoredBank
 from tellerlake.plans.bronze.ingest import TYPE_HINTS
-from tellerlake.plans.feeds import FEEDS, Feed
+from tellerlake.plans.feeds import FEEDS, TRANSACTIONS, Feed
 from tellerlake.plans.gold.marts import CURRENT_MARTS, MARTS, build_mart
-from tellerlake.plans.layout import bronze_folder, gold_folder, silver_folder
+from tellerlake.plans.gold.subtotals import SubtotalsFlow
+from tellerlake.plans.layout import bronze_folder, gold_folder, silver_folder, subtotals_folder
 from tellerlake.plans.silver.flows import silver_flow
-from tellerlake.session import cached, in_parallel
+from tellerlake.session import in_parallel
 from tellerlake.sources.landing import landing_stream
 from tellerlake.sources.location import Location
 from tellerlake.sources.tables import SnapshotTable
@@ -36,6 +37,22 @@ CONTROL_COLUMNS = {
 }
 
 
+class _SubtotalledBank(StoredBank):
+    """Stored silver, with the transaction figures taken from their subtotals instead of from all transactions."""
+
+    def __init__(self, folder: Location, subtotals: SubtotalsFlow):
+        super().__init__(folder)
+        self._subtotals = subtotals
+
+    @cached_property
+    def account_activity(self) -> DataFrame:
+        return self._subtotals.per_account.read()
+
+    @cached_property
+    def transaction_totals(self) -> DataFrame:
+        return self._subtotals.read()
+
+
 class Lake:
     """The tables under `path`. Every run resumes where the last one ended, however that ended.
 
@@ -64,6 +81,7 @@ class Lake:
             for feed in FEEDS
         }
         self.silver = {feed: silver_flow(feed, silver_folder(self.root, feed), as_of) for feed in FEEDS}
+        self.subtotals = SubtotalsFlow(subtotals_folder(self.root))
         self.gold = {name: SnapshotTable(gold_folder(self.root, name) / "data") for name in marts}
 
     @classmethod
@@ -96,18 +114,20 @@ class Lake:
         return self
 
     def refresh_gold(self) -> None:
-        """Rebuild the marts, unless silver has not changed. A mart's commit is the sum of silver's versions."""
+        """Rebuild the marts from the dimensions and the new transactions, unless silver has not changed.
+
+        A mart's commit is the sum of silver's versions.
+        """
         commit = sum(flow.table.version() for flow in self.silver.values())
-        silver = StoredBank(self.root)
+        stale = [name for name, table in self.gold.items() if commit not in table.commits()]
+        if not stale:
+            return
+        silver = _SubtotalledBank(self.root, self.subtotals.run(self.silver[TRANSACTIONS].table.stream()))
 
         def rebuild(name: str) -> None:
             self.gold[name].replace(commit, build_mart(name, silver))
 
-        stale = [name for name, table in self.gold.items() if commit not in table.commits()]
-        if stale:
-            # Several marts start from the same figures per account, so the transactions are read once for them all.
-            with cached(silver.account_activity):
-                in_parallel(self.spark, (partial(rebuild, name) for name in stale))
+        in_parallel(self.spark, (partial(rebuild, name) for name in stale))
 
     def layers(self) -> dict[str, dict[str, DataFrame]]:
         """The stored tables, by layer and name."""
@@ -138,7 +158,8 @@ class Lake:
 
     def superseded(self) -> list[Location]:
         """The folders that no table needs any more. Removing them is left to the storage's retention job."""
-        tables = [flow.table for flow in self.silver.values()] + list(self.gold.values())
+        silver = [flow.table for flow in self.silver.values()]
+        tables = [*silver, self.subtotals.table, self.subtotals.per_account, *self.gold.values()]
         return [folder for table in tables if isinstance(table, SnapshotTable) for folder in table.superseded()]
 
 

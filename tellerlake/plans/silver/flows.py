@@ -5,12 +5,14 @@ from __future__ import annotations
 import threading
 from abc import abstractmethod
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tellerlake.operators.expectations import count_results, enforce
+from tellerlake.operators.expectations import count_results, dropped_by, enforce
 from tellerlake.operators.totals import add_up
+from tellerlake.operators.unions import union_all
 from tellerlake.plans.feeds import Feed
 from tellerlake.session import cached, in_parallel
 from tellerlake.sources.location import Location
@@ -35,13 +37,9 @@ class SilverFlow(Flow):
         staged = self.feed.classify(enforce(accepted, self.feed.rules), self.as_of)
         return staged.withColumn("process_datetime", F.current_timestamp())
 
-    def _count_and_store(self, accepted: DataFrame, commit: int | str) -> None:
+    def _count(self, rows: DataFrame, commit: int | str) -> None:
         # The counts are an aggregation, not observed metrics, which would count the rows of a retried stage twice.
-        def count() -> None:
-            self.quality.append(commit, count_results(accepted, self.feed.rules))
-
-        with cached(accepted):
-            in_parallel(self.spark, [count, lambda: self.store(self._stage(accepted), commit)])
+        self.quality.append(commit, count_results(rows, self.feed.rules))
 
     @abstractmethod
     def store(self, staged: DataFrame, commit: int) -> None:
@@ -64,20 +62,22 @@ class FirstSeenFlow(SilverFlow):
         self.table = AppendTable(location / "data")
 
     def apply(self, batch: DataFrame, commit: int | str) -> None:
-        accepted = self.feed.accept(batch)
-        if self._null_key_was_seen(commit):
-            accepted = accepted.dropna(subset=self.feed.key)
-        new_rows = unseen(self.feed.reduce(accepted), self.table.before(commit), self.feed.keys_of(batch))
-        self._count_and_store(new_rows, commit)
+        firsts = self.feed.reduce(self.feed.accept(batch))
+        self.store(self._stage(unseen(firsts, self.table.before(commit), self.feed.keys_of(batch))), commit)
+        # This is the largest feed. Reading a few of the stored columns back costs far less than caching the batch.
+        self._count(union_all([self.table.read_commit(commit), self._newly_dropped(firsts, commit)]), commit)
 
     def store(self, staged: DataFrame, commit: int | str) -> None:
         self.table.append(commit, staged)
 
-    def _null_key_was_seen(self, commit: int | str) -> bool:
-        """Rows without a key are not stored, but the feed's first rule has counted them."""
+    def _newly_dropped(self, firsts: DataFrame, commit: int | str) -> DataFrame:
+        """The rows that the rules remove. The null key is not stored, so earlier counts tell whether it is new."""
+        key_rule, *other_rules = self.feed.rules
         counts = self.quality.before(commit)
-        is_key_failure = (F.col("rule_name") == self.feed.rules[0].name) & (F.col("failed_count") > 0)
-        return counts is not None and not counts.where(is_key_failure).isEmpty()
+        is_key_failure = (F.col("rule_name") == key_rule.name) & (F.col("failed_count") > 0)
+        if counts is None or counts.where(is_key_failure).isEmpty():
+            return dropped_by(firsts, self.feed.rules)
+        return dropped_by(firsts.dropna(subset=self.feed.key), other_rules)
 
 
 class DimensionFlow(SilverFlow):
@@ -97,7 +97,9 @@ class DimensionFlow(SilverFlow):
         return accepted
 
     def apply(self, batch: DataFrame, commit: int) -> None:
-        self._count_and_store(batch, commit)
+        with cached(batch):
+            staged = self._stage(batch)
+            in_parallel(self.spark, [partial(self._count, batch, commit), partial(self.store, staged, commit)])
 
 
 class StagingFlow(DimensionFlow):

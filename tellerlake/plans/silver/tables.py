@@ -1,4 +1,7 @@
-"""Jobs that stream a bronze table into its silver table."""
+"""Jobs that stream a bronze table into its silver table.
+
+With a `table_path` a job can be run again and again, and takes only the bronze files that are new each time.
+"""
 
 from __future__ import annotations
 
@@ -7,60 +10,68 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from tellerlake.jobs import job
-from tellerlake.plans.bank import open_bank
+from tellerlake.plans.bank import Bank, open_bank
 from tellerlake.plans.feeds import ACCOUNTS, BRANCHES, CUSTOMERS, TRANSACTIONS, Feed
 from tellerlake.plans.periods import REPORT_DATE
 from tellerlake.plans.silver.flows import StagingFlow, silver_flow
 from tellerlake.sources.scratch import scratch
 
 
-def _stage(feed: Feed, spark: SparkSession, data_dir: str, as_of: date | None = None) -> DataFrame:
-    flow = StagingFlow(feed, scratch(spark, f"staged_{feed.name}"), as_of)
-    return flow.run(open_bank(spark, data_dir).raw_stream(feed)).read()
+def _stage(feed: Feed, bank: Bank, table_path: str | None) -> DataFrame:
+    flow = StagingFlow(feed, scratch(bank.spark, f"staged_{feed.name}", table_path), bank.as_of)
+    return flow.run(bank.raw_stream(feed)).read()
 
 
-def _clean(feed: Feed, spark: SparkSession, data_dir: str, as_of: date | None = None) -> DataFrame:
-    flow = silver_flow(feed, scratch(spark, feed.silver_name), as_of)
-    return flow.run(open_bank(spark, data_dir).raw_stream(feed)).read()
+def _clean(feed: Feed, bank: Bank, table_path: str | None) -> DataFrame:
+    flow = silver_flow(feed, scratch(bank.spark, feed.silver_name, table_path), bank.as_of)
+    return flow.run(bank.raw_stream(feed)).read()
 
 
 @job
-def stage_accounts(spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE) -> DataFrame:
+def stage_accounts(
+    spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE, table_path: str | None = None
+) -> DataFrame:
     """Type, validate and classify every delivered account record."""
-    return _stage(ACCOUNTS, spark, data_dir, as_of)
+    return _stage(ACCOUNTS, open_bank(spark, data_dir, as_of), table_path)
 
 
 @job
-def stage_customers(spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE) -> DataFrame:
+def stage_customers(
+    spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE, table_path: str | None = None
+) -> DataFrame:
     """Clean, mask and classify every delivered customer record."""
-    return _stage(CUSTOMERS, spark, data_dir, as_of)
+    return _stage(CUSTOMERS, open_bank(spark, data_dir, as_of), table_path)
 
 
 @job
-def stage_branches(spark: SparkSession, data_dir: str) -> DataFrame:
+def stage_branches(spark: SparkSession, data_dir: str, table_path: str | None = None) -> DataFrame:
     """Clean and classify every delivered branch record."""
-    return _stage(BRANCHES, spark, data_dir)
+    return _stage(BRANCHES, open_bank(spark, data_dir), table_path)
 
 
 @job
-def clean_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+def clean_transactions(spark: SparkSession, data_dir: str, table_path: str | None = None) -> DataFrame:
     """Append the first valid delivery of each transaction to silver, typed and classified."""
-    return _clean(TRANSACTIONS, spark, data_dir)
+    return _clean(TRANSACTIONS, open_bank(spark, data_dir), table_path)
 
 
 @job
-def clean_accounts(spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE) -> DataFrame:
+def clean_accounts(
+    spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE, table_path: str | None = None
+) -> DataFrame:
     """Keep the latest valid record of each account in silver (SCD type 1)."""
-    return _clean(ACCOUNTS, spark, data_dir, as_of)
+    return _clean(ACCOUNTS, open_bank(spark, data_dir, as_of), table_path)
 
 
 @job
-def clean_customers(spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE) -> DataFrame:
+def clean_customers(
+    spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE, table_path: str | None = None
+) -> DataFrame:
     """Keep every masked version of each customer in silver, with its period of validity (SCD type 2)."""
-    return _clean(CUSTOMERS, spark, data_dir, as_of)
+    return _clean(CUSTOMERS, open_bank(spark, data_dir, as_of), table_path)
 
 
 @job
-def clean_branches(spark: SparkSession, data_dir: str) -> DataFrame:
+def clean_branches(spark: SparkSession, data_dir: str, table_path: str | None = None) -> DataFrame:
     """Keep every version of each branch in silver, with its period of validity (SCD type 2)."""
-    return _clean(BRANCHES, spark, data_dir)
+    return _clean(BRANCHES, open_bank(spark, data_dir), table_path)

@@ -79,17 +79,19 @@ def _cut_into_pieces(archive: DataFrame, lines_per_piece: int) -> DataFrame:
         .agg(F.min(F.when(has_text, F.struct("position", "line"))).alias("first"), F.max("arrived_at").alias("last"))
         .select(
             *piece_key,
+            F.col("first.position").alias("first_position"),
             F.min("first").over(whole_file).alias("header"),
             F.unix_micros(F.max("last").over(whole_file)).alias(ARRIVAL_FOLDER),
             piece_label(F.col("piece_no"), F.col("file_name")).alias(PIECE_FOLDER),
         )
-        .where("header IS NOT NULL")
     )
-    records = lines.where(has_text).join(pieces, piece_key).where("position > header.position")
+    opens_later_piece = F.expr("position = first_position AND position != header.position")
+    text = F.concat_ws("\n", F.when(opens_later_piece, F.col("header.line")), "line")
     return (
-        records.select(*folders, "position", "line")
-        .union(pieces.select(*folders, "header.position", "header.line"))
-        .repartition(*folders)
+        lines.where(has_text)
+        .repartition(*piece_key)
+        .join(pieces, piece_key)
+        .select(*folders, "position", text.alias("text"))
         .sortWithinPartitions(*folders, "position")
         .drop("position")
     )

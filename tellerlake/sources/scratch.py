@@ -12,6 +12,10 @@ from tellerlake.session import in_parallel
 from tellerlake.sources.location import Location
 from tellerlake.sources.tables import SnapshotTable
 
+# Scratch tables are written once and read soon after, so they favour speed over size. Building dictionaries takes
+# about half of a Parquet write, and small row groups let many tasks share a file.
+SCRATCH_OPTIONS = {"parquet.enable.dictionary": "false", "parquet.block.size": str(4 * 2**20)}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by `spark.checkpoint.dir`. Only a local session may do without one."""
@@ -40,7 +44,7 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """Compute the rows once, into a scratch table, and read them back without their lineage."""
     spark = rows.sparkSession
     folder = scratch(spark, purpose)
-    rows.write.parquet(folder.uri)
+    rows.write.options(**SCRATCH_OPTIONS).parquet(folder.uri)
     return spark.read.schema(rows.schema).parquet(folder.uri)
 
 

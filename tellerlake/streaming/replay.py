@@ -7,7 +7,7 @@ from collections.abc import Iterator, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tellerlake.sources.scratch import scratch
+from tellerlake.sources.scratch import SCRATCH_OPTIONS, scratch
 from tellerlake.sources.tables import file_stream
 from tellerlake.streaming.flow import Flow
 
@@ -25,14 +25,16 @@ class Replay:
         self._schema = table.schema
         self._slice_count = len(cuts) + 1
         number = sum(((F.col("ingest_datetime") >= cut).cast("int") for cut in cuts), F.lit(0))
-        table.withColumn("slice", number).write.partitionBy("slice").parquet((self._root / "waiting").uri)
+        writer = table.withColumn("slice", number).write.options(**SCRATCH_OPTIONS)
+        writer.partitionBy("slice").parquet((self._root / "waiting").uri)
 
     @classmethod
     def evenly(cls, table: DataFrame, batches: int = REPLAY_BATCHES) -> Replay:
-        """Cut into `batches` slices with about the same number of rows."""
-        shares = [index / batches for index in range(1, batches)]
-        seconds = table.select(F.unix_seconds("ingest_datetime").alias("at")).approxQuantile("at", shares, 0.01)
-        return cls(table, [F.timestamp_seconds(F.lit(int(cut))) for cut in seconds or [0] * len(shares)])
+        """Cut into `batches` slices with about the same number of loads."""
+        shares = [index / batches for index in range(batches)]
+        loads = table.select(F.unix_micros("ingest_datetime").alias("at")).distinct()
+        starts = loads.agg(F.percentile_approx("at", shares)).first()[0] or [0] * batches
+        return cls(table, [F.timestamp_micros(F.lit(start)) for start in starts[1:]])
 
     def slices(self) -> Iterator[DataFrame]:
         """Yield one and the same file stream once per slice, each time after that slice has been added to it."""
