@@ -24,8 +24,8 @@ def change_images(transitions: DataFrame) -> DataFrame:
 def snapshot_diff(before: DataFrame, after: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The change rows that turn one snapshot into another. Keys are unique and not null; null values are equal."""
     values = F.struct(*(name for name in after.columns if name not in keys))
-    both = before.select(*keys, values.alias("before")).join(after.select(*keys, values.alias("after")), [*keys], "full")
-    return change_images(both.where("before IS DISTINCT FROM after"))
+    old, new = before.select(*keys, values.alias("before")), after.select(*keys, values.alias("after"))
+    return change_images(old.join(new, [*keys], "full").where("before IS DISTINCT FROM after"))
 
 
 def upsert_changes(stored: DataFrame, updates: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tellerlake.functions.dates import MICROS_PER_HOUR, micros_between
 from tellerlake.functions.measures import or_zero, ratio
 from tellerlake.jobs import job
 from tellerlake.operators.profiling import profile_columns
@@ -14,6 +15,9 @@ from tellerlake.plans.bank import open_bank
 from tellerlake.plans.feeds import ACCOUNTS, FEEDS, TRANSACTIONS, Feed
 from tellerlake.sources.scratch import materialize
 
+# A load is compared with this many loads before it.
+USUAL_LOADS = 7
+
 
 def account_for_files(feed: Feed, raw: DataFrame, silver: DataFrame) -> DataFrame:
     """Per source file, how many of its rows were rejected, superseded by other rows, or stored."""
@@ -34,6 +38,29 @@ def account_for_files(feed: Feed, raw: DataFrame, silver: DataFrame) -> DataFram
     )
 
 
+def load_cadence(raw: DataFrame) -> DataFrame:
+    """Per load, its size and the wait for it, beside the means of the `USUAL_LOADS` loads before.
+
+    A load `is_short` with under half the usual rows, and `is_delayed` after over one and a half times the usual wait.
+    """
+    loads = raw.groupBy("ingest_datetime").agg(
+        F.count_distinct("file_name").alias("file_count"), F.count("*").alias("row_count")
+    )
+    # These windows see one row per load.
+    in_order = Window.orderBy("ingest_datetime")
+    recent = in_order.rowsBetween(-USUAL_LOADS, -1)
+    waits = loads.withColumn("wait", micros_between(F.lag("ingest_datetime").over(in_order), "ingest_datetime"))
+    usual = {"usual_rows": F.avg("row_count").over(recent), "usual_wait": F.avg("wait").over(recent)}
+    return waits.withColumns(usual).select(
+        *loads.columns,
+        "usual_rows",
+        (F.col("wait") / MICROS_PER_HOUR).alias("wait_hours"),
+        (F.col("usual_wait") / MICROS_PER_HOUR).alias("usual_wait_hours"),
+        F.expr("(2 * row_count < usual_rows) IS TRUE AS is_short"),
+        F.expr("(2 * wait > 3 * usual_wait) IS TRUE AS is_delayed"),
+    )
+
+
 def delay_distribution(transactions: DataFrame) -> DataFrame:
     """Per channel category, the transactions by calendar days from event to load, with the cumulative share."""
     delay = F.datediff("ingest_datetime", "txn_timestamp")
@@ -107,6 +134,13 @@ def bronze_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return union_labelled("dataset", {feed.name: profile_columns(bank.raw(feed), list(feed.schema)) for feed in FEEDS})
 
 
+@job
+def load_cadence_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flag the loads of each feed that came late or unusually small, which no rule on single rows can see."""
+    bank = open_bank(spark, data_dir)
+    return union_labelled("dataset", {feed.name: load_cadence(bank.raw(feed)) for feed in FEEDS})
+
+
 @job
 def arrival_delay_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how late transactions reach silver, to decide how long reports must stay open."""

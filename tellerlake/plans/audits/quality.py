@@ -14,22 +14,30 @@ from tellerlake.jobs import job
 from tellerlake.operators.expectations import DROP, WARN, Rule, count_results, failed_rule_names
 from tellerlake.operators.totals import add_up
 from tellerlake.operators.unions import union_labelled
-from tellerlake.plans.bank import open_bank
-from tellerlake.plans.feeds import CUSTOMERS, FEEDS, TRANSACTIONS, Feed
-from tellerlake.plans.feeds.transactions import HAS_VALID_STATUS
+from tellerlake.plans.bank import Bank, open_bank
+from tellerlake.plans.feeds import ACCOUNTS, CUSTOMERS, FEEDS, TRANSACTIONS, Feed, accounts, transactions
 from tellerlake.session import in_parallel
 from tellerlake.sources.location import Location
 from tellerlake.sources.scratch import scratch, store_result
 from tellerlake.streaming.flow import AppendFlow
 
-# What a standardized transaction must meet to enter silver, named by the fault.
-QUARANTINE_RULES = (
-    Rule("missing_txn_id", "txn_id IS NOT NULL", DROP),
-    Rule("missing_account_id", "account_id IS NOT NULL", DROP),
-    Rule("bad_amount", "amount IS NOT NULL", DROP),
-    Rule("amount_not_positive", "amount IS NULL OR amount > 0", DROP),
-    Rule("bad_status", HAS_VALID_STATUS, DROP),
-)
+# What a standardized row must meet to enter silver, named by the fault.
+QUARANTINE_RULES = {
+    TRANSACTIONS: (
+        Rule("missing_txn_id", "txn_id IS NOT NULL", DROP),
+        Rule("missing_account_id", "account_id IS NOT NULL", DROP),
+        Rule("bad_amount", "amount IS NOT NULL", DROP),
+        Rule("amount_not_positive", "amount IS NULL OR amount > 0", DROP),
+        Rule("bad_status", transactions.HAS_VALID_STATUS, DROP),
+    ),
+    ACCOUNTS: (
+        Rule("missing_account_id", "account_id IS NOT NULL", DROP),
+        Rule("missing_customer_id", "customer_id IS NOT NULL", DROP),
+        Rule("bad_balance", "balance IS NOT NULL", DROP),
+        Rule("negative_balance", "balance IS NULL OR balance >= 0", DROP),
+        Rule("bad_status", accounts.HAS_VALID_STATUS, DROP),
+    ),
+}
 
 
 def silver_rule_counts(feed: Feed, raw: DataFrame) -> DataFrame:
@@ -125,11 +133,21 @@ def customer_warnings(spark: SparkSession, data_dir: str) -> DataFrame:
     return standing_violations(open_bank(spark, data_dir).customer_versions, "customer_id", warnings, ["branch_code"])
 
 
+def _quarantine(feed: Feed, bank: Bank, table_path: str | None) -> DataFrame:
+    rejected = rejected_rows(feed, bank.raw_stream(feed), QUARANTINE_RULES[feed])
+    return AppendFlow(scratch(bank.spark, "quarantine", table_path)).run(rejected).read()
+
+
 @job
 def transaction_quarantine(spark: SparkSession, data_dir: str, table_path: str | None = None) -> DataFrame:
     """Keep the transaction rows that validation rejects, unchanged and with their reasons."""
-    rejected = rejected_rows(TRANSACTIONS, open_bank(spark, data_dir).raw_stream(TRANSACTIONS), QUARANTINE_RULES)
-    return AppendFlow(scratch(spark, "quarantine", table_path)).run(rejected).read()
+    return _quarantine(TRANSACTIONS, open_bank(spark, data_dir), table_path)
+
+
+@job
+def account_quarantine(spark: SparkSession, data_dir: str, table_path: str | None = None) -> DataFrame:
+    """Keep the account rows that validation rejects, such as overdrafts, unchanged and with their reasons."""
+    return _quarantine(ACCOUNTS, open_bank(spark, data_dir), table_path)
 
 
 @job

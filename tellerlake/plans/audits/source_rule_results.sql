@@ -39,7 +39,7 @@ WITH checked AS (
     FROM raw_branches
 )
 SELECT
-    dataset, ingest_datetime, reaches_rules, names[1] AS drop_rule,
+    dataset, ingest_datetime, reaches_rules,
     unnest(names) AS rule_name,
     coalesce(unnest(results), false) AS passed
 FROM checked

@@ -30,12 +30,12 @@ class Bank:
         self.as_of = as_of
 
     def raw(self, feed: Feed) -> DataFrame:
-        return self.spark.read.schema(_bronze_ddl(feed)).parquet((self.folder / f"{feed.bronze_name}.parquet").uri)
+        return self.spark.read.schema(feed.bronze_ddl).parquet((self.folder / f"{feed.bronze_name}.parquet").uri)
 
     def raw_stream(self, feed: Feed) -> DataFrame:
         # A stream takes a folder or a pattern. The braces make a pattern, so that the table may also be one file.
         pattern = self.folder / f"{{{feed.bronze_name}.parquet}}"
-        return self.spark.readStream.schema(_bronze_ddl(feed)).parquet(pattern.uri)
+        return self.spark.readStream.schema(feed.bronze_ddl).parquet(pattern.uri)
 
     def silver(self, feed: Feed) -> DataFrame:
         return self._derived(feed, feed.reduce)
@@ -126,11 +126,6 @@ class _PastBank(Bank):
         return self._present.raw_stream(feed).where(self._was_known)
 
 
-def _bronze_ddl(feed: Feed) -> str:
-    columns = {**feed.schema, "file_name": "string", "ingest_datetime": "timestamp"}
-    return ", ".join(f"{name} {data_type}" for name, data_type in columns.items())
-
-
 def open_bank(spark: SparkSession, data_dir: str, as_of: date | None = REPORT_DATE) -> Bank:
     """Open a lake, or a folder of `raw_<feed>.parquet` tables."""
     folder = Location(spark, data_dir)

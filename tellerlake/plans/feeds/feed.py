@@ -58,6 +58,12 @@ class Feed:
     def bronze_name(self) -> str:
         return f"raw_{self.name}"
 
+    @property
+    def bronze_ddl(self) -> str:
+        """The columns of the bronze table, lineage included, as a Spark schema string."""
+        columns = {**self.schema, "file_name": "string", "ingest_datetime": "timestamp"}
+        return ", ".join(f"{name} {data_type}" for name, data_type in columns.items())
+
     @property
     def silver_name(self) -> str:
         return f"clean_{self.name}"
@@ -72,7 +78,7 @@ class Feed:
         """The SQL condition under which a standardized row may enter silver."""
         return f"({self.required}) AND {survival_condition(self.rules)}"
 
-    # Every step of building a Column is a call to the JVM. A stream needs the same ones for each batch, so they are kept.
+    # Each step of building a Column is a call to the JVM. Every batch needs the same Columns, so they are kept.
 
     @cached_property
     def _standard_columns(self) -> dict[str, Column]:

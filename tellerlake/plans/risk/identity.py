@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tellerlake.functions.dates import MICROS_PER_SECOND, SECONDS_PER_DAY, micros_between, month_start
+from tellerlake.functions.dates import MICROS_PER_DAY, micros_between, month_start
 from tellerlake.functions.measures import total
 from tellerlake.jobs import job
 from tellerlake.operators.components import connected_components
@@ -48,7 +48,7 @@ def unverified_exposure(bank: Bank) -> DataFrame:
 def status_transitions(versions: DataFrame) -> DataFrame:
     """Moves between KYC statuses per month, and the mean time that customers had spent in the old status."""
     runs = collapse_runs(versions, ["customer_id"], ["kyc_status"])
-    days = micros_between("valid_from", "valid_to") / (MICROS_PER_SECOND * SECONDS_PER_DAY)
+    days = micros_between("valid_from", "valid_to") / MICROS_PER_DAY
     return (
         runs.withColumn("to_status", F.lead("kyc_status").over(Window.partitionBy("customer_id").orderBy("valid_from")))
         .where("NOT is_current")

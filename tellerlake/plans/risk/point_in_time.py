@@ -17,7 +17,7 @@ from tellerlake.session import in_parallel
 
 
 def account_timeline(bank: Bank) -> DataFrame:
-    """Per account, each period in which its owner, status, branch, owner's KYC status and region all stayed the same."""
+    """Per account, each period in which its owner, status, branch, owner's KYC status and region stayed the same."""
     states = bank.per_load(ACCOUNTS).withColumnRenamed("status", "account_status")
     tracked = ["customer_id", "account_status", "branch_code"]
     periods = collapse_runs(states, ["account_id"], tracked, "ingest_datetime").drop("is_current", "version_count")

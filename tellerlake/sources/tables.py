@@ -139,19 +139,13 @@ class KeyedTable(SnapshotTable):
     A row for which the SQL condition `deleted` holds takes its key out of the table.
     """
 
-    def __init__(
-        self,
-        location: Location,
-        keys: Sequence[str],
-        deleted: str = "false",
-        max_patches: int = 15,
-        patch_above_bytes: int = 64 * 2**20,
-    ):
+    max_patches = 15
+    patch_above_bytes = 64 * 2**20
+
+    def __init__(self, location: Location, keys: Sequence[str], deleted: str = "false"):
         super().__init__(location)
         self.keys = list(keys)
         self.deleted = deleted
-        self.max_patches = max_patches
-        self.patch_above_bytes = patch_above_bytes
 
     def _layers(self, before: float) -> tuple[Location, list[Location]]:
         base_commit, base = self._last_snapshot(before)

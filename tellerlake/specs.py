@@ -23,14 +23,23 @@ def has_spec(name: str) -> bool:
     return name in _texts()
 
 
-def spec_sql(name: str) -> str:
-    """The named specification as one statement over the source tables."""
+def with_specs(query: str) -> str:
+    """Complete a query that selects from specifications to one statement over the source tables."""
     texts = _texts()
+
+    def named_in(sql: str) -> list[str]:
+        return [table for table in _TABLE_NAME.findall(sql) if table in texts]
+
     uses: dict[str, list[str]] = {}
-    waiting = [name]
+    waiting = named_in(query)
     while waiting:
-        current = waiting.pop()
-        uses[current] = [table for table in _TABLE_NAME.findall(texts[current]) if table in texts]
-        waiting += [table for table in uses[current] if table not in uses]
+        name = waiting.pop()
+        uses[name] = named_in(texts[name])
+        waiting += [table for table in uses[name] if table not in uses]
     steps = ",\n".join(f"{step} AS (\n{texts[step]})" for step in TopologicalSorter(uses).static_order())
-    return f"WITH {steps}\nSELECT * FROM {name}"
+    return f"WITH {steps}\n{query}"
+
+
+def spec_sql(name: str) -> str:
+    """The named specification as one statement over the source tables."""
+    return with_specs(f"SELECT * FROM {name}")

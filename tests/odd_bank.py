@@ -119,14 +119,14 @@ def _bronze_rows(pick: random.Random, feed: str) -> list[list]:
     return rows
 
 
-def _csv_line(fields: Sequence, quoting: int = csv.QUOTE_MINIMAL) -> str:
+def csv_line(fields: Sequence, quoting: int = csv.QUOTE_MINIMAL) -> str:
     line = io.StringIO()
     csv.writer(line, quoting=quoting, lineterminator="").writerow(fields)
     return line.getvalue()
 
 
 def _file_lines(pick: random.Random, feed: str, columns: list[str], header: list[str], is_tidy: bool) -> list[str]:
-    lines = ["", "   ", _csv_line([pick.choice([name, f" {name.upper()} "]) for name in header])]
+    lines = ["", "   ", csv_line([pick.choice([name, f" {name.upper()} "]) for name in header])]
     for _ in range(ROW_COUNTS[feed] // 10 + 5):
         record = dict(zip(columns, ROW_MAKERS[feed](pick)))
         record |= {"txn_amount": record.get("amount"), "note": pick.choice([None, 'say "hé",\t\\ 😀']), "a.flag": "TRUE"}
@@ -136,12 +136,13 @@ def _file_lines(pick: random.Random, feed: str, columns: list[str], header: list
         if not is_tidy and pick.random() < 0.3:
             fields[0] = pick.choice(["A7", "007", " +12 ", "7.0", "9" * 20, " ", "2147483648"])
             fields = pick.choice([fields, fields, fields[:2], [*fields, "surplus"], header])
-        lines.append(_csv_line(fields, pick.choice([csv.QUOTE_MINIMAL, csv.QUOTE_ALL])))
+        lines.append(csv_line(fields, pick.choice([csv.QUOTE_MINIMAL, csv.QUOTE_ALL])))
     return lines if is_tidy else [*lines, "", lines[2]]
 
 
 def _landing_lines(pick: random.Random) -> list[list]:
-    files = {("loans", "loans_1.csv", 2): ["id,rate,ok,day,nothing", "1,2.5,true,2024-01-01,", "2,3, FALSE ,2024-01-02,"]}
+    loans = ["id,rate,ok,day,nothing", "1,2.5,true,2024-01-01,", "2,3, FALSE ,2024-01-02,"]
+    files = {("loans", "loans_1.csv", 2): loans}
     for feed in FEEDS:
         columns = list(feed.schema)
         headers = {
@@ -153,7 +154,7 @@ def _landing_lines(pick: random.Random) -> list[list]:
         }
         for (name, day), header in headers.items():
             files[feed.name, name, day] = _file_lines(pick, feed.name, columns, header, is_tidy=day == 2)
-        files[feed.name, "only_header.csv", 6] = [_csv_line([*columns, "unused"])]
+        files[feed.name, "only_header.csv", 6] = [csv_line([*columns, "unused"])]
         files[feed.name, "only_blanks.csv", 7] = ["", " "]
     rows = [
         [name, dataset, number, line, datetime(2025, 7, day, microsecond=min(number, 3))]

@@ -3,19 +3,36 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tellerlake.specs import spec_sql
+from tellerlake.plans.feeds import Feed
+from tellerlake.specs import with_specs
+from tellerlake.streaming.flow import Flow
 
 SOURCE_TABLES = ("raw_transactions", "raw_accounts", "raw_customers", "raw_branches", "landing_lines")
+# The least that a bronze row of any feed needs to be valid.
+VALID_VALUES = {
+    "txn_id": 1,
+    "account_id": 1,
+    "customer_id": 1,
+    "branch_code": "BR1",
+    "amount": "1",
+    "balance": "1",
+    "file_name": "a.csv",
+    "ingest_datetime": datetime(2025, 1, 1),
+}
+VALID_STATUS = {"transactions": "SUCCESS", "accounts": "ACTIVE"}
 
 
 def connect(data_dir: str | Path) -> duckdb.DuckDBPyConnection:
@@ -28,9 +45,36 @@ def connect(data_dir: str | Path) -> duckdb.DuckDBPyConnection:
     return connection
 
 
-def run_spec(name: str, data_dir: str | Path) -> pa.Table:
+def run_sql(query: str, data_dir: str | Path) -> pa.Table:
+    """Run a query that selects from SQL specifications."""
     with connect(data_dir) as connection:
-        return connection.sql(spec_sql(name)).to_arrow_table()
+        return connection.sql(with_specs(query)).to_arrow_table()
+
+
+def run_spec(name: str, data_dir: str | Path) -> pa.Table:
+    return run_sql(f"SELECT * FROM {name}", data_dir)
+
+
+def computed_together(request: pytest.FixtureRequest, compute: Callable) -> Iterator[Callable]:
+    """The body of a fixture that looks up `compute` of a test's parameters.
+
+    All selected tests are computed ahead, a few at a time, since on small tables one job cannot keep the cores busy.
+    """
+    cases = [item.callspec.params for item in request.session.items if request.fixturename in item.fixturenames]
+    pool = ThreadPoolExecutor(max_workers=5)
+    futures = {frozenset(case.items()): pool.submit(compute, **case) for case in cases}
+    yield lambda **case: futures[frozenset(case.items())].result()
+    pool.shutdown(cancel_futures=True)
+
+
+def stop_after_writing(commit: int) -> None:
+    raise InterruptedError("stopped by the test")
+
+
+def interrupt(flow: Flow, stream: DataFrame) -> None:
+    """Let the flow write its next batch, and stop it before Spark records that."""
+    with pytest.raises(StreamingQueryException, match="stopped by the test"):
+        flow.run(stream, stop_after_writing)
 
 
 def frame(spark: SparkSession, schema: str, rows: Iterable[Sequence]) -> DataFrame:
@@ -40,6 +84,13 @@ def frame(spark: SparkSession, schema: str, rows: Iterable[Sequence]) -> DataFra
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 
 
+def bronze_rows(spark: SparkSession, feed: Feed, *changes: dict) -> DataFrame:
+    """One bronze row per dictionary: a valid row, with the given columns changed."""
+    columns = StructType.fromDDL(feed.bronze_ddl).names
+    rows = ({**VALID_VALUES, "status": VALID_STATUS.get(feed.name), **change} for change in changes)
+    return frame(spark, feed.bronze_ddl, [[row.get(name) for name in columns] for row in rows])
+
+
 def tuples(table: DataFrame | pa.Table) -> list[tuple]:
     """The rows in their own order, with times in UTC and without a zone."""
     table = table.toArrow() if isinstance(table, DataFrame) else table

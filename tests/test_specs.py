@@ -1,39 +1,36 @@
-"""Every job that has an SQL specification returns exactly its rows."""
+"""Every job that has an SQL specification returns exactly its rows, and every job copes with empty tables."""
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
-
 import pytest
 
 from tellerlake.jobs import all_jobs
 from tellerlake.specs import has_spec
-from tests.support import assert_same_rows, run_spec
+from tests.support import assert_same_rows, computed_together, run_spec
 
-JOBS = {name: job for name, job in all_jobs().items() if has_spec(name)}
+JOBS = all_jobs()
 
 
 @pytest.fixture(scope="module")
-def banks(odd_bank, test_data) -> dict[str, str]:
-    return {"odd": odd_bank, "small": str(test_data / "sf0.001")}
+def banks(odd_bank, empty_bank, test_data) -> dict[str, str]:
+    return {"odd": odd_bank, "empty": empty_bank, "small": str(test_data / "sf0.001")}
 
 
 @pytest.fixture(scope="module")
-def results(request, spark, banks):
-    """The selected cases, computed a few at a time: on small tables one job cannot keep the cores busy."""
-
-    def run(name: str, bank: str):
-        return JOBS[name](spark, banks[bank]).toArrow()
-
-    cases = [item.callspec.params for item in request.session.items if "results" in item.fixturenames]
-    pool = ThreadPoolExecutor(max_workers=4)
-    yield {(case["name"], case["bank"]): pool.submit(run, **case) for case in cases}
-    pool.shutdown(cancel_futures=True)
+def result_of(request, spark, banks):
+    yield from computed_together(request, lambda name, bank: JOBS[name](spark, banks[bank]).toArrow())
 
 
-@pytest.mark.parametrize("bank", ["odd", "small"])
-@pytest.mark.parametrize("name", JOBS)
-def test_job_matches_its_specification(results, banks, name, bank):
+@pytest.mark.parametrize("bank", ["odd", "empty", "small"])
+@pytest.mark.parametrize("name", [name for name in JOBS if has_spec(name)])
+def test_job_matches_its_specification(result_of, banks, name, bank):
     expected = run_spec(name, banks[bank])
-    assert_same_rows(results[name, bank].result(), expected)
+    assert_same_rows(result_of(name=name, bank=bank), expected)
     assert bank != "odd" or expected.num_rows > 0, "the odd bank must give every job something to find"
+
+
+@pytest.mark.parametrize("bank", ["empty"])
+@pytest.mark.parametrize("name", [name for name in JOBS if not has_spec(name)])
+def test_job_finds_nothing_in_nothing(result_of, name, bank):
+    rows = result_of(name=name, bank=bank).to_pylist()
+    assert [row for row in rows if row.get("row_count") != 0] == []
