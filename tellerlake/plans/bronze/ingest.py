@@ -16,7 +16,7 @@ from tellerlake.operators.unions import union_labelled
 from tellerlake.plans.feeds import ACCOUNTS, BRANCHES, CUSTOMERS, FEEDS, TRANSACTIONS, Feed
 from tellerlake.plans.layout import bronze_folder
 from tellerlake.session import in_parallel
-from tellerlake.sources.archive import land, read_archive, restore_files
+from tellerlake.sources.archive import land, read_archive, restored_files
 from tellerlake.sources.landing import landing_stream
 from tellerlake.sources.location import Location
 from tellerlake.sources.scratch import scratch
@@ -79,9 +79,9 @@ def count_column_outcomes(flow: IngestFlow) -> DataFrame:
 def ingest_archive(spark: SparkSession, data_dir: str, feeds: Sequence[Feed]) -> dict[str, IngestFlow]:
     """Restore the archived files of the feeds and load them into new bronze tables."""
     datasets = {feed.name: feed.schema for feed in feeds}
-    base_path, deliveries = restore_files(read_archive(spark, data_dir), list(datasets))
-    land(deliveries)
-    return ingest_datasets(spark, base_path, scratch(spark, "lake").uri, datasets)
+    with restored_files(read_archive(spark, data_dir), list(datasets)) as (base_path, deliveries):
+        land(deliveries)
+        return ingest_datasets(spark, base_path, scratch(spark, "lake").uri, datasets)
 
 
 @job
@@ -119,12 +119,12 @@ def ingest_branches(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_inferred_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Infer each feed's schema from its first delivery, load the rest under it, and count how each column fared."""
     datasets = {feed.name: None for feed in FEEDS}
-    base_path, deliveries = restore_files(read_archive(spark, data_dir), list(datasets))
     output_path = scratch(spark, "lake").uri
-    first = {delivery.dataset: delivery for delivery in reversed(deliveries)}
-
-    land(first.values())
-    ingest_datasets(spark, base_path, output_path, datasets)
-    land(delivery for delivery in deliveries if delivery is not first[delivery.dataset])
-    flows = ingest_datasets(spark, base_path, output_path, datasets)
-    return union_labelled("dataset", {name: count_column_outcomes(flow) for name, flow in flows.items()})
+    with restored_files(read_archive(spark, data_dir), list(datasets)) as (base_path, deliveries):
+        first = {delivery.dataset: delivery for delivery in reversed(deliveries)}
+        land(first.values())
+        ingest_datasets(spark, base_path, output_path, datasets)
+        land(delivery for delivery in deliveries if delivery is not first[delivery.dataset])
+        flows = ingest_datasets(spark, base_path, output_path, datasets)
+    outcomes = in_parallel(spark, (partial(count_column_outcomes, flow) for flow in flows.values()))
+    return union_labelled("dataset", dict(zip(flows, outcomes)))

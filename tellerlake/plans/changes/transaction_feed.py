@@ -14,7 +14,7 @@ from tellerlake.plans.feeds import TRANSACTIONS
 from tellerlake.plans.periods import YEAR_START
 from tellerlake.plans.silver.flows import FirstSeenFlow
 from tellerlake.sources.location import Location
-from tellerlake.sources.scratch import scratch
+from tellerlake.sources.scratch import scratch, temporary
 from tellerlake.sources.tables import AppendTable, SnapshotTable
 from tellerlake.streaming.replay import Replay
 
@@ -72,9 +72,10 @@ class FeedConsumer:
 @job
 def transaction_change_feed(spark: SparkSession, data_dir: str, first_read: date = YEAR_START) -> DataFrame:
     """Let a consumer follow silver transactions by commit, reading once on `first_read` and once after all loads."""
-    replay = Replay(open_bank(spark, data_dir).raw(TRANSACTIONS), [midnight(first_read)])
+    bronze = open_bank(spark, data_dir).raw(TRANSACTIONS)
     source = NumberedLoadsFlow(scratch(spark, TRANSACTIONS.silver_name))
     consumer = FeedConsumer(scratch(spark, "consumer"))
-    for stream in replay.slices():
-        consumer.poll(source.run(stream))
+    with temporary(spark, "replay") as folder:
+        for stream in Replay(bronze, folder, [midnight(first_read)]).slices():
+            consumer.poll(source.run(stream))
     return consumer.received.read()

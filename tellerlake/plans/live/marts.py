@@ -30,7 +30,7 @@ from tellerlake.plans.live.follower import TransactionFollower, admit_new, fold_
 from tellerlake.plans.periods import REPORT_DATE
 from tellerlake.session import in_parallel
 from tellerlake.sources.location import Location
-from tellerlake.sources.scratch import materialize, scratch
+from tellerlake.sources.scratch import materialize, scratch, temporary
 from tellerlake.sources.tables import AppendTable, KeyedTable, SnapshotTable
 from tellerlake.streaming.flow import Flow
 from tellerlake.streaming.replay import Replay
@@ -162,7 +162,8 @@ def stream_customer_360(
     flow = CustomerMartFlow(scratch(spark, "backfill", table_path), as_of)
     if table_path:
         return flow.run(flow.combine({feed: bank.raw_stream(feed) for feed in flow.FEEDS})).read()
-    replays = in_parallel(spark, (partial(Replay.evenly, bank.raw(feed)) for feed in flow.FEEDS))
-    for streams in zip(*(replay.slices() for replay in replays)):
-        flow.run(flow.combine(dict(zip(flow.FEEDS, streams))))
+    with temporary(spark, "replay") as folder:
+        copying = (partial(Replay.evenly, bank.raw(feed), folder / feed.name) for feed in flow.FEEDS)
+        for streams in zip(*(replay.slices() for replay in in_parallel(spark, copying))):
+            flow.run(flow.combine(dict(zip(flow.FEEDS, streams))))
     return flow.read()

@@ -19,13 +19,15 @@ from tellerlake.sources.location import Location
 class ContinuousLoad:
     """Runs a bronze and a silver stream per feed, and refreshes gold whenever silver has changed.
 
-    The streams run for the length of a `with` block. Each layer looks for new input at the interval `every`.
+    Entering a `with` block loads the files that are already waiting, and the streams then run until the block ends.
+    They look for new input at the interval `every`, and so does gold unless it is given a longer one.
     """
 
-    def __init__(self, lake: Lake, base_path: str, every: timedelta):
+    def __init__(self, lake: Lake, base_path: str, every: timedelta, gold_every: timedelta | None = None):
         self._lake = lake
         self._landing = Location(lake.spark, base_path)
         self._every = every
+        self._gold_every = gold_every or every
         self._queries: list[StreamingQuery] = []
         self._stopping = threading.Event()
         self._gold_writer = threading.Lock()
@@ -33,6 +35,7 @@ class ContinuousLoad:
         self._watch: Future | None = None
 
     def __enter__(self) -> ContinuousLoad:
+        self._lake.load(self._landing.uri)
         try:
             in_parallel(self._lake.spark, (partial(self._start_streams, feed) for feed in FEEDS))
         except BaseException:
@@ -62,7 +65,7 @@ class ContinuousLoad:
         self._queries.append(self._lake.silver[feed].follow(bronze.table.stream(), self._every))
 
     def _keep_gold_fresh(self) -> None:
-        while not self._stopping.wait(self._every.total_seconds()):
+        while not self._stopping.wait(self._gold_every.total_seconds()):
             for query in self._queries:
                 if error := query.exception():
                     raise error

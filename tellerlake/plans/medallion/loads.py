@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import threading
+from contextlib import AbstractContextManager
 from datetime import date, timedelta
 
 from pyspark.errors import StreamingQueryException
@@ -14,14 +15,14 @@ from tellerlake.plans.feeds import FEEDS
 from tellerlake.plans.medallion.continuous import ContinuousLoad
 from tellerlake.plans.medallion.lake import Lake, load_lake
 from tellerlake.plans.periods import REPORT_DATE
-from tellerlake.sources.archive import Delivery, land, read_archive, restore_files
+from tellerlake.sources.archive import Delivery, land, read_archive, restored_files
 from tellerlake.sources.scratch import scratch
 
 DRILL_DAY = date(2025, 7, 5)
 
 
-def _restore(spark: SparkSession, data_dir: str) -> tuple[str, list[Delivery]]:
-    return restore_files(read_archive(spark, data_dir), [feed.name for feed in FEEDS])
+def _restored(spark: SparkSession, data_dir: str) -> AbstractContextManager[tuple[str, list[Delivery]]]:
+    return restored_files(read_archive(spark, data_dir), [feed.name for feed in FEEDS])
 
 
 def interrupt_load(lake: Lake, base_path: str) -> None:
@@ -42,18 +43,20 @@ def interrupt_load(lake: Lake, base_path: str) -> None:
 @job
 def medallion_full_load(spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE) -> DataFrame:
     """Build bronze, silver and gold from CSV files in one run, and return the stored customer mart."""
-    base_path, deliveries = _restore(spark, data_dir)
-    land(deliveries)
-    return load_lake(spark, base_path, scratch(spark, "lake").uri, as_of).gold["customer_360"].read()
+    with _restored(spark, data_dir) as (base_path, deliveries):
+        land(deliveries)
+        lake = load_lake(spark, base_path, scratch(spark, "lake").uri, as_of)
+    return lake.gold["customer_360"].read()
 
 
 @job
 def medallion_incremental_refresh(spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE) -> DataFrame:
     """Carry new CSV files through a lake built from the existing bronze tables, and return the stored branch mart."""
     lake = Lake(spark, scratch(spark, "lake").uri, as_of).adopt(open_bank(spark, data_dir))
-    base_path, deliveries = _restore(spark, data_dir)
-    land(deliveries)
-    return lake.load(base_path).gold["branch_summary"].read().orderBy("branch_code")
+    with _restored(spark, data_dir) as (base_path, deliveries):
+        land(deliveries)
+        lake.load(base_path)
+    return lake.gold["branch_summary"].read().orderBy("branch_code")
 
 
 @job
@@ -64,27 +67,28 @@ def medallion_restart(
 
     The broken load covers the files that arrived before `drill_day`. The totals must equal an undisturbed load's.
     """
-    base_path, deliveries = _restore(spark, data_dir)
     output_path = scratch(spark, "lake").uri
-
-    land(delivery for delivery in deliveries if delivery.arrived_at.date() < drill_day)
-    interrupt_load(Lake(spark, output_path, as_of), base_path)
-    load_lake(spark, base_path, output_path, as_of)
-    land(delivery for delivery in deliveries if delivery.arrived_at.date() >= drill_day)
-    return load_lake(spark, base_path, output_path, as_of).control_totals()
+    with _restored(spark, data_dir) as (base_path, deliveries):
+        land(delivery for delivery in deliveries if delivery.arrived_at.date() < drill_day)
+        interrupt_load(Lake(spark, output_path, as_of), base_path)
+        load_lake(spark, base_path, output_path, as_of)
+        land(delivery for delivery in deliveries if delivery.arrived_at.date() >= drill_day)
+        lake = load_lake(spark, base_path, output_path, as_of)
+    return lake.control_totals()
 
 
 @job
 def medallion_continuous(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run all layers as standing streams on the wall clock while files land, and return each table's control totals.
 
-    The files land in two waves, and the streams are stopped once gold has caught up with the second.
+    Half of the files are waiting at the start, and the others land while the streams run. The streams are stopped
+    once gold has caught up with those.
     """
-    base_path, deliveries = _restore(spark, data_dir)
     lake = Lake(spark, scratch(spark, "lake").uri, wall_clock=True)
-    half = len(deliveries) // 2
-    with ContinuousLoad(lake, base_path, every=timedelta(milliseconds=500)) as load:
-        for wave in (deliveries[:half], deliveries[half:]):
-            land(wave)
+    with _restored(spark, data_dir) as (base_path, deliveries):
+        half = len(deliveries) // 2
+        land(deliveries[:half])
+        with ContinuousLoad(lake, base_path, timedelta(milliseconds=250), gold_every=timedelta(minutes=1)) as load:
+            land(deliveries[half:])
             load.catch_up()
     return lake.control_totals()

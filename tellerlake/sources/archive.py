@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import UTC, datetime, timedelta
 
@@ -13,7 +14,7 @@ from tellerlake.functions.text import is_blank
 from tellerlake.session import configure
 from tellerlake.sources.landing import ARRIVAL_FOLDER, PIECE_FOLDER, piece_label
 from tellerlake.sources.location import Location
-from tellerlake.sources.scratch import scratch
+from tellerlake.sources.scratch import temporary
 
 ARCHIVE_SCHEMA = "dataset string, file_name string, line_no bigint, line_text string, arrived_at timestamp"
 ARCHIVE_FILE = ("dataset", "file_name")
@@ -44,28 +45,29 @@ def land(deliveries: Iterable[Delivery]) -> None:
         delivery.waiting.move_to(delivery.destination)
 
 
-def restore_files(
+@contextmanager
+def restored_files(
     archive: DataFrame, datasets: Sequence[str], lines_per_piece: int = LINES_PER_PIECE
-) -> tuple[str, list[Delivery]]:
-    """Write the archived files of the datasets out as CSV.
+) -> Iterator[tuple[str, list[Delivery]]]:
+    """Write the archived files of the datasets out as CSV, for the length of a `with` block.
 
-    Returns an empty base path with a landing folder per dataset, and the deliveries to `land` in it, oldest first.
+    Gives an empty base path with a landing folder per dataset, and the deliveries to `land` in it, oldest first.
     """
-    root = scratch(archive.sparkSession, "landing")
-    waiting, base = root / "waiting", root / "landed"
-    pieces = _cut_into_pieces(archive.where(F.col("dataset").isin(*datasets)), lines_per_piece)
-    pieces.write.partitionBy("dataset", ARRIVAL_FOLDER, PIECE_FOLDER).text(waiting.uri)
-    deliveries = [
-        Delivery(
-            dataset,
-            arrived_at=_EPOCH + timedelta(microseconds=int(micros)),
-            waiting=folder,
-            destination=base / dataset / f"{ARRIVAL_FOLDER}={micros}",
-        )
-        for dataset in datasets
-        for micros, folder in (waiting / f"dataset={dataset}").partitions(ARRIVAL_FOLDER).items()
-    ]
-    return base.uri, sorted(deliveries, key=lambda delivery: delivery.arrived_at)
+    with temporary(archive.sparkSession, "landing") as root:
+        waiting, base = root / "waiting", root / "landed"
+        pieces = _cut_into_pieces(archive.where(F.col("dataset").isin(*datasets)), lines_per_piece)
+        pieces.write.partitionBy("dataset", ARRIVAL_FOLDER, PIECE_FOLDER).text(waiting.uri)
+        deliveries = [
+            Delivery(
+                dataset,
+                arrived_at=_EPOCH + timedelta(microseconds=int(micros)),
+                waiting=folder,
+                destination=base / dataset / f"{ARRIVAL_FOLDER}={micros}",
+            )
+            for dataset in datasets
+            for micros, folder in (waiting / f"dataset={dataset}").partitions(ARRIVAL_FOLDER).items()
+        ]
+        yield base.uri, sorted(deliveries, key=lambda delivery: delivery.arrived_at)
 
 
 def _cut_into_pieces(archive: DataFrame, lines_per_piece: int) -> DataFrame:

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -11,7 +13,7 @@ from pyspark.sql import SparkSession
 
 @dataclass(frozen=True)
 class Location:
-    """A file or folder, reached through the session's Hadoop file systems. It offers no way to delete."""
+    """A file or folder, reached through the session's Hadoop file systems. It deletes only its temporary folders."""
 
     spark: SparkSession
     uri: str
@@ -34,6 +36,15 @@ class Location:
         self._files.mkdirs(self._path)
         return self
 
+    @contextmanager
+    def temporary_subfolder(self, purpose: str) -> Iterator[Location]:
+        """Make a subfolder under a new random name, and remove it when the block ends."""
+        made = (self / f"{purpose}-{uuid.uuid4().hex}").make_folder()
+        try:
+            yield made
+        finally:
+            made._files.delete(made._path, True)
+
     def _matches(self, column: str):
         return self._files.globStatus((self / f"{column}=*")._path)
 

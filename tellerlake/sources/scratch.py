@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from contextlib import AbstractContextManager
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -35,6 +36,11 @@ def scratch(spark: SparkSession, purpose: str, chosen_path: str | None = None) -
     return Location(spark, shared_folder(spark)) / f"{purpose}-{uuid.uuid4().hex}"
 
 
+def temporary(spark: SparkSession, purpose: str) -> AbstractContextManager[Location]:
+    """A new folder in the shared one that lasts for a `with` block, for copies of data that no result reads from."""
+    return Location(spark, shared_folder(spark)).temporary_subfolder(purpose)
+
+
 def store_result(rows: DataFrame, name: str, table_path: str | None = None) -> DataFrame:
     """Let the rows replace the table at `table_path`, or fill a new scratch table, and return them as stored."""
     return SnapshotTable(scratch(rows.sparkSession, name, table_path)).refresh(rows)

@@ -62,9 +62,8 @@ class Flow(ABC):
 
     def follow(self, stream: DataFrame, every: timedelta) -> StreamingQuery:
         """Keep processing in the background, looking for new input at the given interval."""
-        prepared = self.prepare(stream)
-        self._create_if_missing(prepared)
-        return self._start(prepared, {"processingTime": f"{every // timedelta(milliseconds=1)} milliseconds"})
+        interval = f"{every // timedelta(milliseconds=1)} milliseconds"
+        return self._start(self.prepare(stream), {"processingTime": interval})
 
     def _start(self, prepared: DataFrame, trigger: dict, after_batch: BatchHook | None = None) -> StreamingQuery:
         def write(batch: DataFrame, commit: int) -> None:

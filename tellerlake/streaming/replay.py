@@ -1,4 +1,8 @@
-"""Feeding a stored table to a flow in several batches, as a backfill does."""
+"""Feeding stored tables to a flow in several batches, as a backfill does.
+
+A file stream follows the order of files, and a stored table's files need not be in load order. The rows are therefore
+copied into slices of ascending `ingest_datetime`, in one pass and without a shuffle, and released one slice at a time.
+"""
 
 from __future__ import annotations
 
@@ -7,7 +11,8 @@ from collections.abc import Iterator, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tellerlake.sources.scratch import SCRATCH_OPTIONS, scratch
+from tellerlake.sources.location import Location
+from tellerlake.sources.scratch import SCRATCH_OPTIONS, temporary
 from tellerlake.sources.tables import file_stream
 from tellerlake.streaming.flow import Flow
 
@@ -15,40 +20,37 @@ REPLAY_BATCHES = 3
 
 
 class Replay:
-    """A table cut into slices of ascending `ingest_datetime`. A new slice begins at each of the times in `cuts`.
-
-    The rows of one load always share a slice. Cutting takes one pass and no shuffle.
-    """
+    """A copy of a table in `folder`. A new slice begins at each of the times in `cuts`, so no load is split."""
 
-    def __init__(self, table: DataFrame, cuts: Sequence[Column]):
-        self._root = scratch(table.sparkSession, "replay")
+    def __init__(self, table: DataFrame, folder: Location, cuts: Sequence[Column]):
+        self._waiting, self._released = folder / "waiting", folder / "released"
         self._schema = table.schema
         self._slice_count = len(cuts) + 1
         number = sum(((F.col("ingest_datetime") >= cut).cast("int") for cut in cuts), F.lit(0))
         writer = table.withColumn("slice", number).write.options(**SCRATCH_OPTIONS)
-        writer.partitionBy("slice").parquet((self._root / "waiting").uri)
+        writer.partitionBy("slice").parquet(self._waiting.uri)
 
     @classmethod
-    def evenly(cls, table: DataFrame, batches: int = REPLAY_BATCHES) -> Replay:
+    def evenly(cls, table: DataFrame, folder: Location, batches: int = REPLAY_BATCHES) -> Replay:
         """Cut into `batches` slices with about the same number of loads."""
         shares = [index / batches for index in range(batches)]
         loads = table.select(F.unix_micros("ingest_datetime").alias("at")).distinct()
         starts = loads.agg(F.percentile_approx("at", shares)).first()[0] or [0] * batches
-        return cls(table, [F.timestamp_micros(F.lit(start)) for start in starts[1:]])
+        return cls(table, folder, [F.timestamp_micros(F.lit(start)) for start in starts[1:]])
 
     def slices(self) -> Iterator[DataFrame]:
         """Yield one and the same file stream once per slice, each time after that slice has been added to it."""
-        released = self._root / "released"
-        stream = file_stream(released).schema(self._schema).parquet(released.uri)
-        waiting = (self._root / "waiting").partitions("slice")
+        stream = file_stream(self._released).schema(self._schema).parquet(self._released.uri)
+        waiting = self._waiting.partitions("slice")
         for number in map(str, range(self._slice_count)):
             if number in waiting:
-                waiting[number].move_to(released / number)
+                waiting[number].move_to(self._released / number)
             yield stream
 
 
 def replay_through(flow: Flow, table: DataFrame, batches: int = REPLAY_BATCHES) -> DataFrame:
     """Run the flow once per slice of the table, each time resuming from its checkpoint, and return its result."""
-    for stream in Replay.evenly(table, batches).slices():
-        flow.run(stream)
+    with temporary(table.sparkSession, "replay") as folder:
+        for stream in Replay.evenly(table, folder, batches).slices():
+            flow.run(stream)
     return flow.read()

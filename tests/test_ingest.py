@@ -11,7 +11,7 @@ import pytest
 
 from tellerlake.plans.bronze.ingest import ingest_datasets
 from tellerlake.plans.feeds import TRANSACTIONS
-from tellerlake.sources.archive import land, read_archive, restore_files
+from tellerlake.sources.archive import land, read_archive, restored_files
 from tellerlake.sources.landing import landing_stream
 from tellerlake.streaming.ingest import IngestFlow
 from tests.support import assert_same_rows, interrupt, run_spec
@@ -93,8 +93,9 @@ def test_a_batch_repeated_after_a_stop_is_stored_once(folder, inbox):
 
 
 def test_an_archived_file_restored_in_pieces_loads_as_one_file(spark, tmp_path, odd_bank):
-    base_path, deliveries = restore_files(read_archive(spark, odd_bank), ["transactions"], lines_per_piece=40)
-    land(deliveries)
-    flow = ingest_datasets(spark, base_path, str(tmp_path), {"transactions": TRANSACTIONS.schema})["transactions"]
+    with restored_files(read_archive(spark, odd_bank), ["transactions"], lines_per_piece=40) as (base_path, deliveries):
+        land(deliveries)
+        flow = ingest_datasets(spark, base_path, str(tmp_path), {"transactions": TRANSACTIONS.schema})["transactions"]
+    assert not Path(base_path).exists()
     assert flow.files.read().count() > 30
     assert_same_rows(flow.read(), run_spec("ingest_transactions", odd_bank))

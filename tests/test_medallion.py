@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
@@ -23,7 +24,7 @@ from tellerlake.plans.medallion.publishing import layer_table_catalog
 from tellerlake.plans.periods import REPORT_DATE
 from tellerlake.plans.silver.backfill import backfill_renamed_column
 from tellerlake.plans.silver.flows import FirstSeenFlow
-from tellerlake.sources.archive import land, read_archive, restore_files
+from tellerlake.sources.archive import land, read_archive, restored_files
 from tests.odd_bank import write_tables
 from tests.support import assert_same_rows, bronze_rows, run_spec, tuples
 
@@ -57,15 +58,15 @@ def landed_bronze(tmp_path_factory, odd_bank) -> Path:
 
 
 @pytest.fixture(scope="module")
-def loaded(spark, tmp_path_factory, odd_bank) -> tuple[Lake, str]:
+def loaded(spark, tmp_path_factory, odd_bank) -> Iterator[tuple[Lake, str]]:
     """A lake that took the odd bank's files in two runs, the second one broken off once; and its landing folder."""
-    base_path, deliveries = restore_files(read_archive(spark, odd_bank), [feed.name for feed in FEEDS])
     path = str(tmp_path_factory.mktemp("lake"))
-    land(deliveries[:7])
-    load_lake(spark, base_path, path, REPORT_DATE)
-    land(deliveries[7:])
-    loads.interrupt_load(Lake(spark, path, REPORT_DATE), base_path)
-    return load_lake(spark, base_path, path, REPORT_DATE), base_path
+    with restored_files(read_archive(spark, odd_bank), [feed.name for feed in FEEDS]) as (base_path, deliveries):
+        land(deliveries[:7])
+        load_lake(spark, base_path, path, REPORT_DATE)
+        land(deliveries[7:])
+        loads.interrupt_load(Lake(spark, path, REPORT_DATE), base_path)
+        yield load_lake(spark, base_path, path, REPORT_DATE), base_path
 
 
 @pytest.mark.parametrize("name", [*SILVER, *MARTS])

@@ -94,6 +94,14 @@ def test_a_move_never_overwrites(folder):
     assert (folder / "a.txt").read_text() == "é"
 
 
+def test_a_temporary_folder_goes_even_after_an_error_and_takes_nothing_else(folder, tmp_path):
+    (tmp_path / "kept.txt").touch()
+    with pytest.raises(InterruptedError), folder.temporary_subfolder("trial") as made:
+        (made / "a.txt").write_text("a")
+        raise InterruptedError
+    assert [path.name for path in tmp_path.iterdir()] == ["kept.txt"]
+
+
 def test_scratch_tables_go_to_the_folder_that_the_session_names(spark, rows):
     files = materialize(rows((1, 1)), "trial").inputFiles()
     assert files and all(spark.conf.get("spark.checkpoint.dir") in file for file in files)
