@@ -8,18 +8,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def join_null_safe(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner", where: str = "true"
+def join_on(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], null_safe: Sequence[str], how: str, where: str = "true"
 ) -> DataFrame:
-    """An inner or left join in which null equals null, as it does in a grouping. The keys are those of `left`.
+    """Join on `keys`, on the `null_safe` columns, in which null equals null, and on the SQL condition `where`.
 
-    `where` is a further SQL condition that a pair of rows must meet.
+    The result has the joined columns of `left` only.
     """
-    renamed = {key: f"_right_{key}" for key in keys}
-    condition = F.expr(" AND ".join([*(f"{key} <=> {other}" for key, other in renamed.items()), f"({where})"]))
+    renamed = {name: f"_right_{name}" for name in (*keys, *null_safe)}
+    matches = [f"{name} {'=' if name in keys else '<=>'} {other}" for name, other in renamed.items()]
+    condition = F.expr(" AND ".join([*matches, f"({where})"]))
     return left.join(right.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
 
 
+def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """An inner or left join in which null equals null, as it does in a grouping."""
+    return join_on(left, right, [], keys, how)
+
+
 def having_keys_of(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose keys occur in `wanted`, where a key may repeat any number of times."""
     return join_null_safe(rows, wanted.select(*keys).distinct(), keys, "left_semi")

@@ -6,7 +6,7 @@ header alone is worked out once per file, so that a record only has to pick its
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,6 +22,15 @@ Schema = Mapping[str, str]
 """Column names in order, each with its Spark type."""
 
 _HAS_TEXT = "trim(line) != ''"
+_RAGGED_LINE = "if(size(fields) != _width, line, NULL)"
+# A suspect field is rescued if its column cannot read it or, having no column, if it is not empty.
+_RESCUED_DATA = """
+    CASE WHEN _has_unknown OR array_contains(_is_unreadable, true) THEN
+        nullif(to_json(map_from_entries(transform(
+            filter(_suspects, it -> coalesce(get(_is_unreadable, it.place), get(fields, it.index) != '')),
+            it -> struct(it.name, get(fields, it.index))
+        ))), '{}')
+    END"""
 
 
 def file_headers(lines: DataFrame, file_key: Sequence[str]) -> DataFrame:
@@ -54,41 +63,47 @@ def bind_records(
     Empty and absent fields are null. Fields under an unknown name, or unreadable as their column's type, go into the
     JSON object `rescued_data`. A record with more or fewer fields than its header keeps its line in `ragged_line`.
     """
+    # Working columns are named by their place in the schema, since a header may bring any name at all.
     places = range(len(schema))
     texts = [f"nullif(get(fields, _index_{place}), '') AS _text_{place}" for place in places]
-    values = {f"_value_{place}": read_as(F.col(f"_text_{place}"), kind) for place, kind in zip(places, schema.values())}
+    values = {f"_value_{place}": read_as(F.col(f"_text_{place}"), kind) for place, kind in enumerate(schema.values())}
     is_unreadable = [f"_text_{place} IS NOT NULL AND _value_{place} IS NULL" for place in places]
-    misfits = "filter(_suspects, it -> coalesce(get(_is_unreadable, it.place), get(fields, it.index) != ''))"
-    entries = f"transform({misfits}, it -> struct(it.name, get(fields, it.index)))"
-    rescued = f"if(_has_unknown OR array_contains(_is_unreadable, true), to_json(map_from_entries({entries})), NULL)"
     return (
         file_records(lines, _with_layout(headers, schema), file_key)
         .selectExpr("*", *texts)
         .withColumns(values)
-        .selectExpr("*", f"array({', '.join(is_unreadable)}) AS _is_unreadable")
-        .selectExpr(*values, f"nullif({rescued}, '{{}}')", "if(size(fields) != _width, line, NULL)", *keep)
+        .selectExpr("*", f"{_array(is_unreadable)} AS _is_unreadable")
+        .selectExpr(*values, _RESCUED_DATA, _RAGGED_LINE, *keep)
         .toDF(*schema, *RESCUE_COLUMNS, *keep)
     )
 
 
 def _with_layout(headers: DataFrame, schema: Schema) -> DataFrame:
-    """Add where each column of the schema lies in the file, and which of the file's columns may need rescuing.
+    """Add what a file's records need to know of its header.
 
-    Those `_suspects` are sorted by name. Each has its `index` in the file and its `place` in the schema, or -1.
+    `_index_<place>` is where a column of the schema lies in the file, or -1. `_suspects` are the file's columns that
+    may need rescuing, sorted by name, each with its `index` in the file and its `place` in the schema, or -1.
     """
-    names = [literal(name) for name in schema]
-    known = f"array({', '.join(names)})"
-    untyped = f"array({', '.join(name for name, kind in zip(names, schema.values()) if kind == 'string')})"
-    suspect = f"(name, int(array_position(header, name)) - 1 AS index, int(array_position({known}, name)) - 1 AS place)"
+    known = _array(literal(name) for name in schema)
+    text_columns = _array(literal(name) for name, kind in schema.items() if kind == "string")
+    suspect = f"struct(name, {_index_of('name', 'header')} AS index, {_index_of('name', known)} AS place)"
     return headers.selectExpr(
         "*",
-        *(f"int(array_position(header, {name})) - 1 AS _index_{place}" for place, name in enumerate(names)),
+        *(f"{_index_of(literal(name), 'header')} AS _index_{place}" for place, name in enumerate(schema)),
         "size(header) AS _width",
         f"size(array_except(header, {known})) > 0 AS _has_unknown",
-        f"transform(sort_array(array_except(header, {untyped})), name -> {suspect}) AS _suspects",
+        f"transform(sort_array(array_except(header, {text_columns})), name -> {suspect}) AS _suspects",
     )
 
 
+def _array(items: Iterable[str]) -> str:
+    return f"array({', '.join(items)})"
+
+
+def _index_of(item: str, array: str) -> str:
+    return f"int(array_position({array}, {item})) - 1"
+
+
 def rescued_fields() -> Column:
     """A bound record's `rescued_data` as a map from header name to text."""
     return F.from_json("rescued_data", "map<string,string>")

@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tellerlake.operators.joins import join_null_safe
+from tellerlake.operators.joins import join_on
 
 ROWS_PER_SALT = 100_000
 # Bounds the broadcast. A key that misses the list holds under a ten-thousandth of the rows, and joins unsalted.
@@ -19,7 +19,7 @@ SALT = "_salt"
 
 @dataclass(frozen=True)
 class HotKeys:
-    """The keys with too many rows for one task, and over how many salts each is spread.
+    """The keys with too many rows for one task, null among them, and over how many salts each is spread.
 
     They only steer the spread of work. A join gives the same rows whichever keys are listed.
     """
@@ -33,7 +33,7 @@ class HotKeys:
         most_salts = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
         hottest = (
             sizes.toDF("_hot_key", "size")
-            .where(f"_hot_key IS NOT NULL AND size > {rows_per_salt}")
+            .where(f"size > {rows_per_salt}")
             .orderBy(F.desc("size"))
             .limit(MAX_HOT_KEYS)
             .selectExpr("_hot_key", f"least(ceil(size / {rows_per_salt}), {most_salts}) AS _salt_count")
@@ -46,25 +46,20 @@ class HotKeys:
         """Find them with one pass over the key column."""
         return cls.from_sizes(rows.groupBy(key).count(), rows_per_salt)
 
-    def _with_salt_count(self, rows: DataFrame, key: str) -> DataFrame:
-        if self.salt_counts is None:
-            return rows.selectExpr("*", "1L AS _salt_count")
-        joined = rows.join(F.broadcast(self.salt_counts), F.expr(f"{key} = _hot_key"), "left")
-        return joined.drop("_hot_key").withColumn("_salt_count", F.expr("coalesce(_salt_count, 1L)"))
-
     def scatter(self, rows: DataFrame, key: str) -> DataFrame:
-        """Give each row one of its key's salts. Rows without a key match nothing and may go anywhere.
-
-        The salt is a hash of the row, so a retried task sends it to the same place.
-        """
+        """Give each row one of its key's salts. It is a hash of the row, so a retried task picks the same one."""
         row_hash = f"xxhash64({', '.join(rows.columns)})"
-        salt = f"if({key} IS NULL, {row_hash}, pmod({row_hash}, _salt_count))"
-        return self._with_salt_count(rows, key).selectExpr(*rows.columns, f"{salt} AS {SALT}")
+        return self._with_salt(rows, key, f"if(_salt_count IS NULL, 0L, pmod({row_hash}, _salt_count))")
 
     def replicate(self, rows: DataFrame, key: str) -> DataFrame:
-        """Copy each row to every salt of its key."""
-        salts = f"explode(sequence(0L, _salt_count - 1)) AS {SALT}"
-        return self._with_salt_count(rows.where(f"{key} IS NOT NULL"), key).selectExpr(*rows.columns, salts)
+        """Copy each row that has a key to every salt of that key."""
+        return self._with_salt(rows.dropna(subset=key), key, "explode(sequence(0L, coalesce(_salt_count, 1L) - 1))")
+
+    def _with_salt(self, rows: DataFrame, key: str, salt: str) -> DataFrame:
+        if self.salt_counts is None:
+            return rows.withColumn(SALT, F.lit(0))
+        counted = rows.join(F.broadcast(self.salt_counts), F.expr(f"{key} <=> _hot_key"), "left")
+        return counted.selectExpr(*rows.columns, f"{salt} AS {SALT}")
 
 
 def lookup(
@@ -78,4 +73,4 @@ def lookup(
 ) -> DataFrame:
     """Left or inner join of `rows` to a dimension on `key`, and on the columns `also_on`, in which null equals null."""
     salted, copies = hot.scatter(rows, key), hot.replicate(dimension, key)
-    return join_null_safe(salted, copies, [key, SALT, *also_on], how, where).drop(SALT)
+    return join_on(salted, copies, [key, SALT], also_on, how, where).drop(SALT)

@@ -17,7 +17,8 @@ WITH failures (dataset, column_name, raw_value, ingest_datetime) AS (
 SELECT
     dataset, column_name, raw_value,
     if(
-        column_name IN ('amount', 'balance') AND regexp_full_match(raw_value, ' *[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)? *'),
+        column_name IN ('amount', 'balance')
+            AND regexp_full_match(raw_value, ' *[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)? *'),
         'overflow',
         'unreadable'
     ) AS reason,

@@ -8,7 +8,8 @@ WITH results AS (
 since_last_pass AS (
     SELECT *
     FROM results
-    QUALIFY valid_from > coalesce(max(valid_from) FILTER (passed) OVER (PARTITION BY customer_id, rule_name), '-infinity')
+    QUALIFY valid_from
+        > coalesce(max(valid_from) FILTER (passed) OVER (PARTITION BY customer_id, rule_name), '-infinity')
 )
 SELECT
     customer_id,

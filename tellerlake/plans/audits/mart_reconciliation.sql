@@ -5,7 +5,9 @@ WITH weighted AS (
         (SELECT count(*) FROM clean_branches AS b WHERE b.branch_code = a.branch_code) AS branch_versions,
         (SELECT count(*) FROM clean_customers AS c WHERE c.customer_id = a.customer_id) AS customer_versions
     FROM clean_accounts AS a
-    FULL JOIN (SELECT account_id::VARCHAR AS account_id, sum(amount) AS amount FROM clean_transactions GROUP BY ALL) AS t
+    FULL JOIN (
+        SELECT account_id::VARCHAR AS account_id, sum(amount) AS amount FROM clean_transactions GROUP BY ALL
+    ) AS t
         USING (account_id)
 ),
 counted (mart, measure_name, money, times) AS (

@@ -9,6 +9,7 @@ WITH images AS (
     SELECT *, replaced_at, 'update_preimage' FROM account_states WHERE replaced_at IS NOT NULL
 )
 SELECT
-    account_id, commit_time, change_type, customer_id, balance, opened_date, account_type, currency, branch_code, status,
+    account_id, commit_time, change_type,
+    customer_id, balance, opened_date, account_type, currency, branch_code, status,
     file_name, ingest_datetime
 FROM images

@@ -2,7 +2,8 @@ WITH cells AS (
     SELECT
         customer_id, valid_from, file_name,
         unnest([
-            'first_name', 'last_name', 'date_of_birth', 'pan_number', 'kyc_status', 'branch_code', 'email', 'phone_number'
+            'first_name', 'last_name', 'date_of_birth', 'pan_number',
+            'kyc_status', 'branch_code', 'email', 'phone_number'
         ]) AS column_name,
         unnest([
             first_name, last_name, date_of_birth::VARCHAR, pan_number, kyc_status, branch_code, email, phone_number

@@ -11,7 +11,8 @@ WITH numbered AS (
 SELECT * EXCLUDE (run)
 FROM (
     SELECT
-        customer_id, first_name, last_name, date_of_birth, pan_number, kyc_status, branch_code, email, phone_number, run,
+        customer_id, first_name, last_name, date_of_birth, pan_number, kyc_status, branch_code, email, phone_number,
+        run,
         min(valid_from) AS valid_from,
         if(bool_or(is_current), NULL, max(valid_to)) AS valid_to,
         bool_or(is_current) AS is_current,

@@ -4,7 +4,8 @@ WITH closures AS (
     WHERE NOT EXISTS (
         SELECT 1
         FROM account_states AS later
-        WHERE later.account_id = s.account_id AND later.ingest_datetime >= s.ingest_datetime AND later.status != 'CLOSED'
+        WHERE later.account_id = s.account_id AND later.ingest_datetime >= s.ingest_datetime
+            AND later.status != 'CLOSED'
     )
     GROUP BY account_id
 )

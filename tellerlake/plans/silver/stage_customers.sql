@@ -1,6 +1,7 @@
 SELECT
     customer_id, first_name, last_name, date_of_birth,
-    if(regexp_full_match(pan_number, '[A-Z]{3}[A-Z0-9]{6}[A-Z]'), pan_number[:3] || '******' || pan_number[10], pan_number)
+    if(regexp_full_match(pan_number, '[A-Z]{3}[A-Z0-9]{6}[A-Z]'),
+        pan_number[:3] || '******' || pan_number[10], pan_number)
         AS pan_number,
     kyc_status, branch_code, email,
     if(length(phone_number) = 10, '******' || phone_number[7:], phone_number) AS phone_number,

@@ -47,6 +47,7 @@ ODD_NUMBERS = [
 DATES = [
     None, "", "31/12/2019", "2023-02-30", "2000-02-29", "1959-06-30", "1959-07-01", "1974-07-01", "1994-06-30",
     "2007-06-30", "2007-07-01", "2024-02-01", "2024-12-31T23:00:00-05:00", " 2025-01-01 ", "2061-04-18",
+    "0001-01-01", "9999-12-31",
 ]
 NAMES = [None, "", "  ", " asha ", "RAVI", "mary-ANN", 'zoé "mi", jr', "öla\t", "रोज़", "o'el  van dam", "x" * 3000]
 BRANCH_CODES = ["BR1", "BR1", "BR1", " BR2 ", "br3", "BR4", "", None]
