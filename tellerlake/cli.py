@@ -5,9 +5,12 @@ from __future__ import annotations
 import argparse
 import inspect
 from collections.abc import Sequence
+from dataclasses import replace
 from datetime import date, timedelta
 
 from tellerlake.jobs import all_jobs
+from tellerlake.plans.feeds import CUSTOMERS, FEEDS
+from tellerlake.plans.feeds.customers import REDACTED_CUSTOMERS
 from tellerlake.plans.gold.marts import CURRENT_MARTS, MARTS
 from tellerlake.plans.medallion.continuous import ContinuousLoad
 from tellerlake.plans.medallion.lake import Lake
@@ -29,6 +32,7 @@ def _run_job(arguments: argparse.Namespace) -> None:
 
 
 def _load(arguments: argparse.Namespace) -> None:
+    feeds = [REDACTED_CUSTOMERS if arguments.redact and feed is CUSTOMERS else feed for feed in FEEDS]
     lake = Lake(
         build_session(arguments.master),
         arguments.lake,
@@ -36,6 +40,7 @@ def _load(arguments: argparse.Namespace) -> None:
         wall_clock=arguments.wall_clock or arguments.every is not None,
         infer_schemas=arguments.infer_schemas,
         marts=arguments.marts,
+        variants=[replace(feed, strict=arguments.strict) for feed in feeds],
     )
     if arguments.every is None:
         lake.load(arguments.base_path)
@@ -81,6 +86,8 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("--as-of", type=date.fromisoformat, help="take ages on this date instead of today")
     load.add_argument("--wall-clock", action="store_true", help="stamp rows with the load's time, not their file's")
     load.add_argument("--infer-schemas", action="store_true", help="type bronze columns by each feed's first files")
+    load.add_argument("--strict", action="store_true", help="fail on an unreadable value instead of making it null")
+    load.add_argument("--redact", action="store_true", help="redact tax ids and phone numbers that fit no mask")
     load.add_argument("--marts", nargs="+", choices=[*MARTS, *CURRENT_MARTS], default=list(MARTS))
     load.add_argument("--every", type=float, metavar="SECONDS", help="keep running, on the wall clock")
     load.set_defaults(command=_load)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -35,6 +37,11 @@ def _protect() -> dict[str, Column]:
     return {**masked, "is_pan_valid": flag(F.col("pan_number").rlike(PAN_FORMAT))}
 
 
+def _protect_and_redact() -> dict[str, Column]:
+    protected = _protect()
+    return protected | {name: mask.redact(protected[name]) for name, mask in MASKS.items()}
+
+
 def _derive(as_of: Column) -> dict[str, Column]:
     age = completed_years("date_of_birth", as_of)
     return {
@@ -81,5 +88,8 @@ CUSTOMERS = Feed(
     keep=version_history,
 )
 
+# The same feed with masks that fail closed: a tax id or phone number of another shape never reaches silver.
+REDACTED_CUSTOMERS = replace(CUSTOMERS, protect=_protect_and_redact)
+
 # What a customer record says, apart from its key, its lineage and what is derived from it.
 CUSTOMER_FIELDS = tuple(name for name in CUSTOMERS.schema if name != CUSTOMERS.key)

@@ -61,6 +61,7 @@ class Lake:
         wall_clock: stamp bronze rows with the time of loading, instead of their file's arrival time.
         infer_schemas: type bronze by each feed's first files, which must be there for the first run.
         marts: the names of the gold marts to maintain.
+        variants: feeds with other rules, which silver applies instead of the standard feeds of the same name.
     """
 
     def __init__(
@@ -71,6 +72,7 @@ class Lake:
         wall_clock: bool = False,
         infer_schemas: bool = False,
         marts: Iterable[str] = tuple(MARTS),
+        variants: Iterable[Feed] = (),
     ):
         self.spark = spark
         self.root = Location(spark, path)
@@ -80,7 +82,8 @@ class Lake:
             )
             for feed in FEEDS
         }
-        self.silver = {feed: silver_flow(feed, silver_folder(self.root, feed), as_of) for feed in FEEDS}
+        applied = {feed.name: feed for feed in (*FEEDS, *variants)}
+        self.silver = {feed: silver_flow(applied[feed.name], silver_folder(self.root, feed), as_of) for feed in FEEDS}
         self.subtotals = SubtotalsFlow(subtotals_folder(self.root))
         self.gold = {name: SnapshotTable(gold_folder(self.root, name) / "data") for name in marts}
 

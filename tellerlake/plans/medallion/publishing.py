@@ -10,11 +10,19 @@ from pyspark.sql import functions as F
 
 from tellerlake.jobs import job
 from tellerlake.operators.unions import union_all
-from tellerlake.plans.bank import Bank, open_bank
+from tellerlake.plans.bank import Bank, StoredBank, open_bank
 from tellerlake.plans.feeds import ACCOUNTS, BRANCHES, CUSTOMERS, FEEDS, TRANSACTIONS, Feed
 from tellerlake.plans.gold.marts import MARTS, build_mart
+from tellerlake.plans.medallion.lake import Lake
 from tellerlake.session import in_parallel
-from tellerlake.sources.catalog import Description, create_namespace, describe_table, publish_table, qualified
+from tellerlake.sources.catalog import (
+    Description,
+    create_namespace,
+    declare_table,
+    describe_table,
+    publish_table,
+    qualified,
+)
 from tellerlake.sources.location import Location
 from tellerlake.sources.scratch import scratch
 
@@ -48,21 +56,34 @@ class _PublishedSilver(Bank):
         return self.spark.table(qualified("silver", feed.silver_name))
 
 
-def _publish_layer(layer: str, tables: Mapping[str, DataFrame], folder: Location) -> None:
-    def publish(name: str) -> None:
-        description = Description(COMMENTS[layer][name], LAYER_TAGS[layer])
-        publish_table(qualified(layer, name), tables[name], description, folder / layer / name)
-
-    create_namespace(layer, folder / layer)
-    in_parallel(folder.spark, (partial(publish, name) for name in tables))
+def _plain_folders(bank: Bank) -> dict[str, Location]:
+    """Where a lake keeps its append-only tables. They are its largest, and need no copy to be read by name."""
+    if not isinstance(bank, StoredBank):
+        return {}
+    lake = Lake.existing(bank.spark, bank.folder.uri)
+    bronze = {feed.bronze_name: flow.table.location for feed, flow in lake.bronze.items()}
+    return bronze | {TRANSACTIONS.silver_name: lake.silver[TRANSACTIONS].table.location}
 
 
 def publish_layers(bank: Bank, folder: Location) -> None:
-    """Publish the twelve tables in the namespaces bronze, silver and gold, with their files under `folder`."""
-    _publish_layer("bronze", {feed.bronze_name: bank.raw(feed) for feed in FEEDS}, folder)
-    _publish_layer("silver", {feed.silver_name: bank.silver(feed) for feed in FEEDS}, folder)
+    """Publish the twelve tables in the namespaces bronze, silver and gold, with any new files under `folder`."""
+    in_place = _plain_folders(bank)
+
+    def publish(layer: str, name: str, rows: DataFrame) -> None:
+        table, description = qualified(layer, name), Description(COMMENTS[layer][name], LAYER_TAGS[layer])
+        if name in in_place:
+            declare_table(table, rows.dtypes, description, in_place[name])
+        else:
+            publish_table(table, rows, description, folder / layer / name)
+
+    def publish_layer(layer: str, tables: Mapping[str, DataFrame]) -> None:
+        create_namespace(layer, folder / layer)
+        in_parallel(bank.spark, (partial(publish, layer, name, rows) for name, rows in tables.items()))
+
+    publish_layer("bronze", {feed.bronze_name: bank.raw(feed) for feed in FEEDS})
+    publish_layer("silver", {feed.silver_name: bank.silver(feed) for feed in FEEDS})
     silver = _PublishedSilver(folder)
-    _publish_layer("gold", {name: build_mart(name, silver) for name in MARTS}, folder)
+    publish_layer("gold", {name: build_mart(name, silver) for name in MARTS})
 
 
 def list_published(spark: SparkSession) -> DataFrame:

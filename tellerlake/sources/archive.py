@@ -56,7 +56,9 @@ def restored_files(
     with temporary(archive.sparkSession, "landing") as root:
         waiting, base = root / "waiting", root / "landed"
         pieces = _cut_into_pieces(archive.where(F.col("dataset").isin(*datasets)), lines_per_piece)
-        pieces.write.partitionBy("dataset", ARRIVAL_FOLDER, PIECE_FOLDER).text(waiting.uri)
+        # A session-wide limit on file size would part a piece from its header.
+        writer = pieces.write.option("maxRecordsPerFile", 0)
+        writer.partitionBy("dataset", ARRIVAL_FOLDER, PIECE_FOLDER).text(waiting.uri)
         deliveries = [
             Delivery(
                 dataset,

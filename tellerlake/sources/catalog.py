@@ -27,23 +27,27 @@ def create_namespace(namespace: str, folder: Location) -> None:
 
 
 def publish_table(table: str, rows: DataFrame, description: Description, folder: Location) -> None:
-    """Declare `table` if it is new, and make `rows` its content.
+    """Make `rows` the content of `table`.
 
-    The rows are written to a new subfolder of `folder` before the name is pointed at it. Readers of the former
-    content are not disturbed, and publishing again repeats no rows.
+    They are written to a new subfolder of `folder` before the name is pointed at it. Readers of the former content
+    are not disturbed, and publishing again repeats no rows.
     """
-    spark = folder.spark
-    is_new = not spark.catalog.tableExists(table)
-    if not is_new and spark.table(table).dtypes != rows.dtypes:
-        raise ValueError(f"{table} already exists with other columns")
-
     content = folder / uuid.uuid4().hex
     rows.write.parquet(content.uri)
-    if is_new:
-        columns = ", ".join(f"{quoted(name)} {data_type}" for name, data_type in rows.dtypes)
-        spark.sql(f"CREATE TABLE {table} ({columns}) USING parquet LOCATION {literal(content.uri)}")
-    else:
+    declare_table(table, rows.dtypes, description, content)
+
+
+def declare_table(table: str, columns: list[tuple[str, str]], description: Description, content: Location) -> None:
+    """Let the name `table` stand for the Parquet files below `content`, creating it if it is new."""
+    spark = content.spark
+    if not spark.catalog.tableExists(table):
+        schema = ", ".join(f"{quoted(name)} {data_type}" for name, data_type in columns)
+        source = f"USING parquet OPTIONS (recursiveFileLookup true) LOCATION {literal(content.uri)}"
+        spark.sql(f"CREATE TABLE {table} ({schema}) {source}")
+    elif spark.table(table).dtypes == columns:
         spark.sql(f"ALTER TABLE {table} SET LOCATION {literal(content.uri)}")
+    else:
+        raise ValueError(f"{table} already exists with other columns")
 
     properties = {**description.tags, **({"comment": description.comment} if description.comment else {})}
     if properties:

@@ -5,16 +5,19 @@ from __future__ import annotations
 from pathlib import Path
 
 import pyarrow.parquet as pq
+import pytest
+from pyspark.errors import StreamingQueryException
 
 from tellerlake.cli import main
 from tellerlake.jobs import all_jobs
+from tellerlake.plans.medallion.lake import Lake
 from tests.support import tuples
 
 FILES = {
     "branches": "branch_code,branch_name,city,state,region\nBR1,main road,elhul,north mark,north\n",
     "customers": (
         "customer_id,first_name,last_name,date_of_birth,pan_number,kyc_status,branch_code,email,phone_number,tier\n"
-        "7,asha,rao,1990-05-01,ABCDE1234F,verified,BR1,a@post.example,0555001234,gold\n"
+        "7,asha,rao,1990-05-01,ABCDE1234F,verified,BR1,a@post.example,+910555001234,gold\n"
     ),
     "accounts": (
         "account_id,customer_id,balance,opened_date,account_type,currency,branch_code,status\n"
@@ -27,13 +30,17 @@ FILES = {
 }
 
 
-def test_a_lake_with_inferred_schemas_is_loaded_inspected_and_queried(spark, tmp_path, capsys):
+@pytest.fixture
+def landing(spark, tmp_path) -> Path:
     for feed, text in FILES.items():
         (tmp_path / feed).mkdir()
         (tmp_path / feed / "first.csv").write_text(text)
-    lake, report = str(tmp_path / "lake"), str(tmp_path / "report")
+    return tmp_path
+
 
-    main(["load", str(tmp_path), lake, "--as-of", "2025-06-30", "--infer-schemas", "--marts", "customer_360_current"])
+def test_a_lake_with_inferred_schemas_is_loaded_inspected_and_queried(landing, tmp_path, capsys):
+    lake, report = str(tmp_path / "lake"), str(tmp_path / "report")
+    main(["load", str(landing), lake, "--as-of", "2025-06-30", "--infer-schemas", "--marts", "customer_360_current"])
     main(["status", lake])
     shown = capsys.readouterr().out
     assert "customer_360_current" in shown and "PAN format is valid" in shown and "branch_summary" not in shown
@@ -43,6 +50,17 @@ def test_a_lake_with_inferred_schemas_is_loaded_inspected_and_queried(spark, tmp
     assert (name, age, str(balance), str(amount)) == ("Asha Rao", 35, "12345678.91", "25.50")
 
 
+def test_a_strict_load_stops_at_an_unreadable_value_and_a_lenient_one_resumes_it(spark, landing, tmp_path):
+    (landing / "transactions" / "second.csv").write_text("txn_id,account_id,amount,status\n2,10,n/a,success\n")
+    load = ["load", str(landing), str(tmp_path / "lake"), "--redact"]
+    with pytest.raises(StreamingQueryException, match="unreadable value in amount"):
+        main([*load, "--strict"])
+    main(load)
+    silver = Lake.existing(spark, str(tmp_path / "lake")).layers()["silver"]
+    assert tuples(silver["clean_transactions"].select("txn_id")) == [(1,)]
+    assert tuples(silver["clean_customers"].select("pan_number", "phone_number")) == [("ABC******F", "REDACTED")]
+
+
 def test_every_job_is_listed_and_documented(capsys):
     main(["jobs"])
     assert [line.split()[0] for line in capsys.readouterr().out.splitlines()] == list(all_jobs())

@@ -153,3 +153,10 @@ def test_publishing_again_replaces_the_rows_and_keeps_the_tags(spark, empty_bank
     assert_same_rows(catalog.drop_columns("table_comment"), expected)
     assert all(catalog["table_comment"].to_pylist())
     assert_same_rows(spark.table("gold.customer_360"), run_spec("customer_360", odd_bank))
+
+
+def test_the_largest_tables_of_a_lake_are_published_without_a_copy(spark, loaded, landed_bronze):
+    path = loaded[0].root.uri
+    catalog = layer_table_catalog(spark, path).select("layer", "table_name", "row_count")
+    assert_same_rows(catalog, [row[:3] for row in expected_control_totals(landed_bronze)])
+    assert all(path in file for file in spark.table("silver.clean_transactions").inputFiles())
