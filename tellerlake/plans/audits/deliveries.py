@@ -121,7 +121,10 @@ def outdated_accounts(accounts: DataFrame, raw: DataFrame) -> DataFrame:
 
 @job
 def file_lineage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Account for every bronze row by its source file: rejected, superseded or stored in silver."""
+    """Account for every bronze row by its source file: rejected, superseded or stored in silver.
+
+    Superseded rows were valid, but lost to another delivery of their key. The three counts add up to `delivered_rows`.
+    """
     bank = open_bank(spark, data_dir)
     files = {feed.name: account_for_files(feed, bank.raw(feed), bank.silver(feed)) for feed in FEEDS}
     return union_labelled("dataset", files)
@@ -129,7 +132,10 @@ def file_lineage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @job
 def bronze_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Profile every bronze column for nulls, blanks, distinct values, length and its most frequent value."""
+    """Profile every bronze column for nulls, blanks, distinct values, length and its most frequent value.
+
+    Values count exactly as delivered, and all figures are exact. Of equally frequent values the least is shown.
+    """
     bank = open_bank(spark, data_dir)
     return union_labelled("dataset", {feed.name: profile_columns(bank.raw(feed), list(feed.schema)) for feed in FEEDS})
 
@@ -143,13 +149,19 @@ def load_cadence_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @job
 def arrival_delay_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure how late transactions reach silver, to decide how long reports must stay open."""
+    """Measure how late transactions reach silver, to decide how long reports must stay open.
+
+    `delay_days` is negative for a row dated in the future, and null for one without a time.
+    """
     return delay_distribution(open_bank(spark, data_dir).transactions)
 
 
 @job
 def duplicate_transaction_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show what deduplication discards: harmless resends, and corrections of status or amount."""
+    """Show what deduplication discards: harmless resends, and corrections of status or amount.
+
+    A `variant_count` of 1 means that all copies agree once cleaned. Silver holds the `kept_` values.
+    """
     return repeated_transactions(open_bank(spark, data_dir).raw(TRANSACTIONS))
 
 

@@ -97,7 +97,7 @@ def reconcile_marts(bank: Bank) -> DataFrame:
     return union_labelled("mart", {name: _explain_totals(*parts) for name, parts in marts.items()})
 
 
-def restated_months(transactions: DataFrame, closing_day: int = CLOSING_DAY) -> DataFrame:
+def restated_months(transactions: DataFrame, closing_day: int) -> DataFrame:
     """The groups of the transaction mart that gained rows after their month had closed."""
     closed_on = F.date_add(F.add_months(month_start("txn_timestamp"), 1), closing_day - 1)
     dated = transactions.dropna(subset="txn_timestamp").withColumn("is_late", F.to_date("ingest_datetime") >= closed_on)
@@ -114,17 +114,26 @@ def restated_months(transactions: DataFrame, closing_day: int = CLOSING_DAY) ->
 
 @job
 def orphan_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the account, customer and branch keys that silver rows refer to but silver does not hold."""
+    """List the account, customer and branch keys that silver rows refer to but silver does not hold.
+
+    `relation` names the referring table and then the one referred to. `value_affected` is the money on those rows.
+    """
     return find_orphans(open_bank(spark, data_dir))
 
 
 @job
 def mart_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Explain why gold totals differ from silver's: orphans are dropped, and dimension versions repeat rows."""
+    """Explain why gold totals differ from silver's: orphans are dropped, and dimension versions repeat rows.
+
+    In every row, `mart_total` must equal `silver_total` minus `dropped_total` plus `repeated_total`.
+    """
     return reconcile_marts(open_bank(spark, data_dir))
 
 
 @job
-def transaction_summary_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show which closed months of the transaction mart were changed by late rows, and by how much."""
-    return restated_months(open_bank(spark, data_dir).transactions)
+def transaction_summary_restatements(spark: SparkSession, data_dir: str, closing_day: int = CLOSING_DAY) -> DataFrame:
+    """Show which closed months of the transaction mart were changed by late rows, and by how much.
+
+    A month closes when the day `closing_day` of the next one begins. Closed and late figures add up to the mart's.
+    """
+    return restated_months(open_bank(spark, data_dir).transactions, closing_day)

@@ -109,7 +109,11 @@ def unreadable_values(feed: Feed, raw: DataFrame) -> DataFrame:
 def quality_report(
     spark: SparkSession, data_dir: str, feeds: Sequence[Feed] = FEEDS, table_path: str | None = None
 ) -> DataFrame:
-    """Store the passed and failed counts of every quality rule, as the silver flows evaluate them."""
+    """Store the passed and failed counts of every quality rule, as the silver flows evaluate them.
+
+    The rules see only rows that meet their feed's `required` condition, so some never fail here.
+    `source_quality_by_load` shows what the sources really send.
+    """
     bank = open_bank(spark, data_dir)
     counts = union_labelled("dataset", {feed.name: silver_rule_counts(feed, bank.raw(feed)) for feed in feeds})
     return store_result(counts, "quality_report", table_path)
@@ -152,7 +156,10 @@ def account_quarantine(spark: SparkSession, data_dir: str, table_path: str | Non
 
 @job
 def cast_failure_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the amounts, balances, dates and times that typing would silently turn into nulls."""
+    """Find the amounts, balances, dates and times that typing would silently turn into nulls.
+
+    `reason` is overflow for a number too large for its column, and unreadable for anything else.
+    """
     bank = open_bank(spark, data_dir)
     typed_feeds = [feed for feed in FEEDS if feed.readers]
     return union_labelled("dataset", {feed.name: unreadable_values(feed, bank.raw(feed)) for feed in typed_feeds})

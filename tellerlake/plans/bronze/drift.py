@@ -46,14 +46,21 @@ def _lines_and_headers(spark: SparkSession, data_dir: str) -> tuple[DataFrame, D
 
 @job
 def infer_file_schemas(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the narrowest type that fits each column of each landed file."""
+    """Find the narrowest type that fits each column of each landed file.
+
+    The types tried are int, bigint, double, date, timestamp and boolean. Every record counts, so a single misfit widens
+    a column, in the end to string.
+    """
     lines, headers = _lines_and_headers(spark, data_dir)
     return infer_types(file_records(lines, headers, ARCHIVE_FILE), headers, by=ARCHIVE_FILE)
 
 
 @job
 def schema_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show which landed files add, lack or reorder columns, compared with their feed's schema."""
+    """Show which landed files add, lack or reorder columns, compared with their feed's schema.
+
+    A renamed column shows as one added and one missing.
+    """
     _, headers = _lines_and_headers(spark, data_dir)
     reports = {feed.name: compare_headers(_of_feed(headers, feed), feed.schema) for feed in FEEDS}
     return union_labelled("dataset", reports)
@@ -61,7 +68,10 @@ def schema_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @job
 def rescued_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the values in landed files that do not fit their feed's schema, so that the sender can repair them."""
+    """List the values in landed files that do not fit their feed's schema, so that the sender can repair them.
+
+    `reason` is unknown_column for a header name outside the schema, and type_mismatch for a malformed id.
+    """
     lines, headers = _lines_and_headers(spark, data_dir)
 
     def rescued(feed: Feed) -> DataFrame:

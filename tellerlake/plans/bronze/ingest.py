@@ -117,7 +117,10 @@ def ingest_branches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @job
 def ingest_inferred_schema(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Infer each feed's schema from its first delivery, load the rest under it, and count how each column fared."""
+    """Infer each feed's schema from its first delivery, load the rest under it, and count how each column fared.
+
+    `pinned_type` is null for names that came only later. Loaded, rescued and null fields add up to the feed's records.
+    """
     datasets = {feed.name: None for feed in FEEDS}
     output_path = scratch(spark, "lake").uri
     with restored_files(read_archive(spark, data_dir), list(datasets)) as (base_path, deliveries):

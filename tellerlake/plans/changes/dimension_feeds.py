@@ -85,7 +85,10 @@ def branch_change_feed(spark: SparkSession, data_dir: str, table_path: str | Non
 
 @job
 def account_snapshot_diff(spark: SparkSession, data_dir: str, cutoff: date = YEAR_START) -> DataFrame:
-    """Give the inserts, updates and deletes that turn the book of open accounts at the cutoff into today's."""
+    """Give the inserts, updates and deletes that turn the book of open accounts at the cutoff into today's.
+
+    An account that has closed since is a delete. One that was only sent again unchanged gives no row.
+    """
     bank = open_bank(spark, data_dir)
     then, now = (state.accounts.where(IS_OPEN).select(*ACCOUNTS.schema) for state in (bank.known_before(cutoff), bank))
     return snapshot_diff(then, now, [ACCOUNTS.key])

@@ -64,11 +64,18 @@ def _store_odd_months(feed: Feed, spark: SparkSession, data_dir: str) -> tuple[K
 
 @job
 def accounts_late_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge delayed account loads into the stored table without letting older records overwrite newer ones."""
+    """Merge delayed account loads into the stored table without letting older records overwrite newer ones.
+
+    `outcome` is untouched without a late row, inserted for a new account, updated if a late row replaced the stored
+    one, and ignored if all late rows were older.
+    """
     return merge_late_accounts(*_store_odd_months(ACCOUNTS, spark, data_dir))
 
 
 @job
 def customers_late_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Splice delayed customer loads into the stored history, shortening the versions before them."""
+    """Splice delayed customer loads into the stored history, shortening the versions before them.
+
+    `outcome` is inserted for a late version, shortened for a stored one that now ends earlier, and else unchanged.
+    """
     return merge_late_customers(*_store_odd_months(CUSTOMERS, spark, data_dir))

@@ -95,7 +95,10 @@ class DebitBurstFlow(TransactionFollower):
 
 @job
 def stream_channel_health(spark: SparkSession, data_dir: str, table_path: str | None = None) -> DataFrame:
-    """Monitor payment failures per channel category in hourly windows, and count the rows that come too late."""
+    """Monitor payment failures per channel category in hourly windows, and count the rows that come too late.
+
+    A row is late if it was loaded more than 48 hours after the end of its hour.
+    """
     return fold_transactions(ChannelHealthFlow, open_bank(spark, data_dir), table_path)
 
 

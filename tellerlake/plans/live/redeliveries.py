@@ -99,5 +99,8 @@ def stream_bounded_dedup(spark: SparkSession, data_dir: str, table_path: str | N
 
 @job
 def stream_pending_settlement(spark: SparkSession, data_dir: str, table_path: str | None = None) -> DataFrame:
-    """Match pending payments with their later outcome, and report those that stay unresolved for a week."""
+    """Match pending payments with their later outcome, and report those that stay unresolved for a week.
+
+    `outcome` is SUCCESS or FAILED once settled in time, OPEN while the week lasts, and OVERDUE after it.
+    """
     return fold_transactions(SettlementFlow, open_bank(spark, data_dir), table_path)

@@ -116,11 +116,17 @@ def score_inactivity(transactions: DataFrame, cutoff: date) -> DataFrame:
 
 @job
 def transaction_failure_model(spark: SparkSession, data_dir: str, cutoff: date = MODEL_CUTOFF) -> DataFrame:
-    """Learn from past payments which ones tend to fail, and score the later ones."""
+    """Learn from past payments which ones tend to fail, and score the later ones.
+
+    `is_failed` is the true outcome, for checking the scores. Nothing from the cutoff on is used for learning.
+    """
     return score_failures(open_bank(spark, data_dir).transactions, cutoff)
 
 
 @job
 def account_inactivity_model(spark: SparkSession, data_dir: str, cutoff: date = MODEL_CUTOFF) -> DataFrame:
-    """Predict which recently used accounts will go unused for the next ninety days."""
+    """Predict which recently used accounts will go unused for the next ninety days.
+
+    `went_inactive` is the true outcome, for checking the scores. Nothing from the cutoff on affects a score.
+    """
     return score_inactivity(open_bank(spark, data_dir).transactions, cutoff)

@@ -13,11 +13,11 @@ from pyspark.sql import functions as F
 from tellerlake.jobs import job
 from tellerlake.plans.bank import open_bank
 from tellerlake.plans.gold.marts import build_mart
-from tellerlake.session import cached, in_parallel
+from tellerlake.session import cached
 from tellerlake.sources.scratch import materialize
 
 SEGMENT_MEASURES = ("account_count", "total_balance", "total_transactions", "total_transaction_amount")
-RESTARTS = 3
+SEEDS = (0, 1, 2)
 
 
 def _with_points(rows: DataFrame, measures: Sequence[str]) -> DataFrame:
@@ -29,11 +29,10 @@ def _with_points(rows: DataFrame, measures: Sequence[str]) -> DataFrame:
 
 
 def _fit(points: DataFrame, count: int, wanted: int) -> KMeansModel:
-    """The tightest of a few restarts that leaves no segment empty."""
+    """The model of the first seed that leaves no segment empty."""
     learner = partial(KMeans, k=count, weightCol="count", predictionCol="segment", tol=0.002)
-    fits = (partial(learner(seed=seed, maxIter=60).fit, points) for seed in range(RESTARTS))
-    models = in_parallel(points.sparkSession, fits)
-    for model in sorted(models, key=lambda model: model.summary.trainingCost):
+    for seed in SEEDS:
+        model = learner(seed=seed, maxIter=60).fit(points)
         if sum(size > 0 for size in model.summary.clusterSizes) == wanted:
             return model
     # Only a handful of points can come to this. Centres that are distinct points and never move each keep their own.

@@ -31,7 +31,7 @@ def statements(transactions: DataFrame) -> DataFrame:
     )
 
 
-def rolling_outflow(transactions: DataFrame, days: int = 30) -> DataFrame:
+def rolling_outflow(transactions: DataFrame, days: int) -> DataFrame:
     """Per account and day with spending: that day's, and the sum, count and largest debit of the trailing days."""
     daily = (
         transactions.where(f"{IS_POSTED} AND {IS_OUTBOUND}")
@@ -101,14 +101,17 @@ def account_running_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @job
-def account_rolling_outflow(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Track each account's spending over the trailing thirty days, for limits and monitoring."""
-    return rolling_outflow(open_bank(spark, data_dir).transactions)
+def account_rolling_outflow(spark: SparkSession, data_dir: str, days: int = 30) -> DataFrame:
+    """Track each account's spending over the trailing days, for limits and monitoring."""
+    return rolling_outflow(open_bank(spark, data_dir).transactions, days)
 
 
 @job
 def account_activity(spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE) -> DataFrame:
-    """Give every account its totals and idle time, and flag the active ones that have fallen out of use."""
+    """Give every account its totals and idle time, and flag the active ones that have fallen out of use.
+
+    A dormancy candidate is ACTIVE and has not moved money for more than 180 days.
+    """
     bank = open_bank(spark, data_dir)
     return usage_and_idleness(bank.accounts, bank.transactions, as_of)
 

@@ -65,7 +65,7 @@ def totals_by_place(bank: Bank) -> DataFrame:
     return add_up(union_all([totals, empty_bank]), ["geo_level", *_PLACE])
 
 
-def largest_customers(bank: Bank, count: int = 10) -> DataFrame:
+def largest_customers(bank: Bank, count: int) -> DataFrame:
     """Each known branch's `count` owners with the most money in it, and their share of its balances."""
     owners = bank.accounts.groupBy("branch_code", "customer_id").agg(
         F.count("*").alias("account_count"), F.sum("balance").alias("total_balance")
@@ -99,11 +99,14 @@ def branch_monthly_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @job
 def geography_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Total the bank's business by city, state and region, and as a whole."""
+    """Total the bank's business by city, state and region, and as a whole.
+
+    `geo_level` tells a total from a place whose name is null. All figures add up by level except `customer_count`.
+    """
     return totals_by_place(open_bank(spark, data_dir))
 
 
 @job
-def top_customers_per_branch(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List each branch's ten largest customers by balance, with their share of its money."""
-    return largest_customers(open_bank(spark, data_dir))
+def top_customers_per_branch(spark: SparkSession, data_dir: str, count: int = 10) -> DataFrame:
+    """List each branch's largest customers by balance, with their share of its money."""
+    return largest_customers(open_bank(spark, data_dir), count)

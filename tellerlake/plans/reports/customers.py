@@ -160,13 +160,19 @@ def customer_demographics(spark: SparkSession, data_dir: str, as_of: date = REPO
 
 @job
 def product_cross_holding(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show which account types customers hold together, to guide cross-selling."""
+    """Show which account types customers hold together, to guide cross-selling.
+
+    Only open accounts count. A `lift` above 1 means that the two types go together more often than by chance.
+    """
     return cross_holding(open_bank(spark, data_dir).accounts)
 
 
 @job
 def customer_rfm_scores(spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE) -> DataFrame:
-    """Score every transacting customer on recency, frequency and monetary value, against all the others."""
+    """Score every transacting customer on recency, frequency and monetary value, against all the others.
+
+    Scores run from 1 for the worst fifth to 5 for the best, and equal values get equal scores.
+    """
     return with_quintile_scores(recency_frequency_monetary(open_bank(spark, data_dir), as_of))
 
 

@@ -87,5 +87,8 @@ def approx_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @job
 def approx_heavy_accounts(spark: SparkSession, data_dir: str, share: float = 0.002) -> DataFrame:
-    """Find the few accounts that dominate the raw transaction feed."""
+    """Find the few accounts that dominate the raw transaction feed.
+
+    Those are the accounts with at least the given `share` of all delivered rows, valid or not.
+    """
     return heavy_keys(open_bank(spark, data_dir).raw(TRANSACTIONS), "account_id", share)

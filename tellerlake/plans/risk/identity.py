@@ -101,7 +101,10 @@ def identity_clusters(raw_customers: DataFrame) -> DataFrame:
 
 @job
 def kyc_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure, per branch, the money held and moved in open accounts whose owner has not passed the identity check."""
+    """Measure, per branch, the money held and moved in open accounts whose owner has not passed the identity check.
+
+    `kyc_group` is PENDING, REJECTED, INVALID for any other status, or NO_CUSTOMER for an owner without a record.
+    """
     return unverified_exposure(open_bank(spark, data_dir))
 
 
@@ -113,5 +116,8 @@ def kyc_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @job
 def customer_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group customer ids that have ever shared a tax id, email or phone, directly or through others."""
+    """Group customer ids that have ever shared a tax id, email or phone, directly or through others.
+
+    It reads bronze, since masked values cannot be compared, but neither stores nor returns an identifier.
+    """
     return identity_clusters(open_bank(spark, data_dir).raw(CUSTOMERS))

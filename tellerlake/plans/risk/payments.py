@@ -17,8 +17,13 @@ from tellerlake.plans.feeds.accounts import with_numeric_id
 from tellerlake.plans.feeds.transactions import IS_OUTBOUND, IS_POSTED
 from tellerlake.sources.scratch import materialize
 
+DOUBLE_PAYMENT_SECONDS = 300
+# An outlier is over this many times its group's median, in a group of at least this many transactions.
+OUTLIER_TIMES = 10
+OUTLIER_LEAST_GROUP = 10
 
-def double_payments(transactions: DataFrame, within_seconds: int = 300) -> DataFrame:
+
+def double_payments(transactions: DataFrame, within_seconds: int) -> DataFrame:
     """The debits that closely follow another of the same account, amount and channel. Each is paired with that one."""
     same = ["account_id", "amount", "channel"]
     debits = transactions.where(f"{IS_POSTED} AND {IS_OUTBOUND}").select("txn_id", *same, "txn_timestamp")
@@ -30,7 +35,7 @@ def double_payments(transactions: DataFrame, within_seconds: int = 300) -> DataF
     )
 
 
-def unusual_amounts(transactions: DataFrame, times: int = 10, least_group: int = 10) -> DataFrame:
+def unusual_amounts(transactions: DataFrame, times: int, least_group: int) -> DataFrame:
     """The transactions over `times` the exact median of their account and channel, where that has enough of them."""
     payments = materialize(transactions.select("txn_id", "account_id", "channel", "amount"), "payments")
     medians = lower_medians(payments, ["account_id", "channel"], "amount").where(F.col("group_size") >= least_group)
@@ -70,15 +75,25 @@ def untimely_postings(transactions: DataFrame, lives: DataFrame, hot_accounts: H
 
 
 @job
-def suspected_double_payments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find payments made twice under different ids, which deduplication by id cannot see."""
-    return double_payments(open_bank(spark, data_dir).transactions)
+def suspected_double_payments(
+    spark: SparkSession, data_dir: str, within_seconds: int = DOUBLE_PAYMENT_SECONDS
+) -> DataFrame:
+    """Find payments made twice under different ids, which deduplication by id cannot see.
+
+    A successful debit is suspect if it follows one of the same account, amount and channel `within_seconds`.
+    """
+    return double_payments(open_bank(spark, data_dir).transactions, within_seconds)
 
 
 @job
-def amount_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flag transactions far above their account's usual amount on that channel."""
-    return unusual_amounts(open_bank(spark, data_dir).transactions)
+def amount_outliers(
+    spark: SparkSession, data_dir: str, times: int = OUTLIER_TIMES, least_group: int = OUTLIER_LEAST_GROUP
+) -> DataFrame:
+    """Flag transactions far above their account's usual amount on that channel.
+
+    Usual is the exact median, which a few huge amounts cannot move as they would a mean.
+    """
+    return unusual_amounts(open_bank(spark, data_dir).transactions, times, least_group)
 
 
 @job

@@ -44,5 +44,8 @@ def attach_records_in_force(bank: Bank) -> DataFrame:
 
 @job
 def transactions_point_in_time(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Attach to each transaction the owner, account state, KYC status and region on record when it happened."""
+    """Attach to each transaction the owner, account state, KYC status and region on record when it happened.
+
+    A record is in force from its load time. Where none was yet, the columns are null; later ones are never borrowed.
+    """
     return attach_records_in_force(open_bank(spark, data_dir))

@@ -27,7 +27,10 @@ def backfill_renamed_column(silver: FirstSeenFlow, bronze: DataFrame, column: st
 
 @job
 def rescued_amount_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Recover the transactions that silver rejected because their file called the amount `txn_amount`."""
+    """Recover the transactions that silver rejected because their file called the amount `txn_amount`.
+
+    They are appended to silver and returned. A transaction that silver already holds stays as it is.
+    """
     bronze = ingest_archive(spark, data_dir, [TRANSACTIONS])[TRANSACTIONS.name].table
     silver = FirstSeenFlow(TRANSACTIONS, scratch(spark, TRANSACTIONS.silver_name)).run(bronze.stream())
     recovered = backfill_renamed_column(silver, bronze.read(), "amount", sent_as="txn_amount")
