@@ -1,7 +1,7 @@
-"""Connected components by randomized contraction (Bögeholz, Brand and Todor, ICDE 2020).
+"""Connected components by local contraction (Łącki, Mirrokni and Włodarczyk, 2018).
 
-In each step every node joins the member of its neighbourhood with the least hash, and the graph shrinks to those
-leaders. The expected number of steps is logarithmic even for one long chain, and finished components drop out.
+In each step every node joins the node with the least hash within two hops, and the graph shrinks to those leaders.
+A star of any size collapses at once, a chain takes logarithmically many steps, and finished components drop out.
 """
 
 from __future__ import annotations
@@ -19,17 +19,15 @@ def connected_components(edges: DataFrame) -> DataFrame:
     `edges` has two columns of the same type. Direction, repeats, loops and null ends are ignored.
     """
     edges = _simple_graph(edges.toDF("node", "other"))
-    steps: list[tuple[DataFrame, HotKeys]] = []
+    steps: list[DataFrame] = []
     while not edges.isEmpty():
-        leaders = _choose_leaders(edges, seed=len(steps))
-        hubs = HotKeys.from_sizes(leaders.select("node", "degree"))
-        steps.append((leaders.drop("degree"), hubs))
-        edges = _contract(edges, *steps[-1])
+        leaders, hubs = _choose_leaders(edges, seed=len(steps))
+        steps.append(leaders)
+        edges = _contract(edges, leaders, hubs)
 
     roots = edges.toDF("node", "root")
-    for leaders, hubs in reversed(steps):
-        # A leader has at most its neighbours as followers, so the hubs of a step are also its crowded leaders.
-        followed = lookup(leaders, roots.toDF("leader", "root"), "leader", hubs)
+    for leaders in reversed(steps):
+        followed = leaders.join(roots.toDF("leader", "root"), "leader", "left")
         roots = followed.selectExpr("node", "coalesce(root, leader) AS root")
     roots = materialize(roots, "roots")
 
@@ -42,15 +40,17 @@ def _simple_graph(edges: DataFrame) -> DataFrame:
     return materialize(ends.distinct(), "edges")
 
 
-def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
-    node_hash, other_hash = (f"xxhash64({end}, {seed})" for end in ("node", "other"))
-    offers = edges.selectExpr(
-        f"if({node_hash} <= {other_hash}, node, other) AS candidate",
-        f"least({node_hash}, {other_hash}) AS priority",
-        "explode(array(node, other)) AS end",
-    )
-    chosen = offers.groupBy("end").agg(F.min_by("candidate", "priority"), F.count("*"))
-    return materialize(chosen.toDF("node", "leader", "degree"), "leaders")
+def _choose_leaders(edges: DataFrame, seed: int) -> tuple[DataFrame, HotKeys]:
+    """Each node's `leader`, and the nodes with too many edges for one task."""
+    links = edges.selectExpr("stack(2, node, other, other, node) AS (node, other)")
+    best = F.expr(f"min_by(leader, xxhash64(leader, {seed})) AS leader")
+    better_end = F.expr(f"if(xxhash64(node, {seed}) <= xxhash64(other, {seed}), node, other)")
+
+    one_hop = links.withColumn("leader", better_end).groupBy("node").agg(best, F.count("*").alias("degree"))
+    one_hop = materialize(one_hop, "neighbours")
+    hubs = HotKeys.from_sizes(one_hop.drop("leader"))
+    two_hops = lookup(links, one_hop, "node", hubs, "inner").groupBy("other").agg(best)
+    return materialize(two_hops.toDF("node", "leader"), "leaders"), hubs
 
 
 def _contract(edges: DataFrame, leaders: DataFrame, hubs: HotKeys) -> DataFrame:

@@ -63,14 +63,8 @@ class HotKeys:
 
 
 def lookup(
-    rows: DataFrame,
-    dimension: DataFrame,
-    key: str,
-    hot: HotKeys,
-    how: str = "left",
-    also_on: Sequence[str] = (),
-    where: str = "true",
+    rows: DataFrame, dimension: DataFrame, key: str, hot: HotKeys, how: str = "left", also_on: Sequence[str] = ()
 ) -> DataFrame:
     """Left or inner join of `rows` to a dimension on `key`, and on the columns `also_on`, in which null equals null."""
     salted, copies = hot.scatter(rows, key), hot.replicate(dimension, key)
-    return join_on(salted, copies, [key, SALT], also_on, how, where).drop(SALT)
+    return join_on(salted, copies, [key, SALT], also_on, how).drop(SALT)

@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tellerlake.operators.skew import SALT, HotKeys, lookup
+from tellerlake.operators.history import collapse_runs
+from tellerlake.operators.joins import join_on
+from tellerlake.operators.skew import SALT, HotKeys
 
 
 def as_of_join(rows: DataFrame, time: str, versions: DataFrame, since: str, key: str, hot: HotKeys) -> DataFrame:
@@ -22,21 +24,12 @@ def as_of_join(rows: DataFrame, time: str, versions: DataFrame, since: str, key:
     return timeline.withColumn("_in_force", in_force).where("_version IS NULL").select(*rows.columns, "_in_force.*")
 
 
-def overlay(periods: DataFrame, versions: DataFrame, key: str, value: str, hot: HotKeys) -> DataFrame:
-    """Add the `value` of each period's `key`, cutting the period wherever that value changes.
+def period_join(rows: DataFrame, time: str, history: DataFrame, key: str, value: str) -> DataFrame:
+    """Give each row the `value` that its key had in a history table at the row's `time`, or null.
 
-    Periods run from `valid_from` until `valid_to`, or for ever if that is null. A version holds from its `valid_from`
-    until the key's next one. Before its first, and for a key without versions, the value is null.
+    Each row is compared with every change of its key's value. That suits a small, slow history, which Spark then
+    broadcasts instead of shuffling the rows.
     """
-    in_order = f"OVER (PARTITION BY {key} ORDER BY valid_from)"
-    compared = versions.selectExpr(key, "valid_from", value, f"lag(struct({value})) {in_order} AS _before")
-    changes = compared.where(f"_before IS DISTINCT FROM struct({value})").withColumn(
-        "_next", F.expr(f"lead(valid_from) {in_order}")
-    )
-    # A key's first change also brings the span before it, which has no start and no value.
-    own, leading = f"valid_from, _next, {value}", "NULL, if(_before IS NULL, valid_from, NULL), NULL"
-    spans = changes.selectExpr(key, f"stack(2, {own}, {leading}) AS (_from, _to, {value})")
-    overlaps = "(_from >= valid_to OR _to <= valid_from) IS NOT TRUE"
-    cut = lookup(periods, spans.where("coalesce(_from, _to) IS NOT NULL"), key, hot, where=overlaps)
-    narrowed = {"valid_from": F.greatest("valid_from", "_from"), "valid_to": F.least("valid_to", "_to")}
-    return cut.withColumns(narrowed).drop("_from", "_to")
+    is_in_force = f"{time} >= valid_from AND (is_current OR {time} < valid_to)"
+    joined = join_on(rows, collapse_runs(history, [key], [value]), [key], [], "left", is_in_force)
+    return joined.select(*rows.columns, value)

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tellerlake.functions.dates import midnight
 from tellerlake.operators.records import LINEAGE
 from tellerlake.plans.feeds import ACCOUNTS, BRANCHES, CUSTOMERS, TRANSACTIONS, Feed
+from tellerlake.plans.feeds.accounts import with_numeric_id
 from tellerlake.plans.gold.rollups import activity_per_account, transaction_totals
 from tellerlake.plans.layout import bronze_folder, silver_folder
 from tellerlake.plans.periods import REPORT_DATE
@@ -93,7 +94,7 @@ class Bank:
     @cached_property
     def account_traffic(self) -> DataFrame:
         """The `count` of delivered transaction rows per `account_id`: a one-column way to size joins on accounts."""
-        return self.raw(TRANSACTIONS).groupBy(F.expr("try_cast(account_id AS BIGINT) AS account_id")).count()
+        return with_numeric_id(self.raw(TRANSACTIONS)).where("account_id IS NOT NULL").groupBy("account_id").count()
 
 
 class StoredBank(Bank):

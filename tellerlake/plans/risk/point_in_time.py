@@ -7,39 +7,37 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from tellerlake.jobs import job
-from tellerlake.operators.history import collapse_runs
 from tellerlake.operators.skew import HotKeys
-from tellerlake.operators.timelines import as_of_join, overlay
+from tellerlake.operators.timelines import as_of_join, period_join
+from tellerlake.operators.unions import union_all
 from tellerlake.plans.bank import Bank, open_bank
 from tellerlake.plans.feeds import ACCOUNTS
 from tellerlake.plans.feeds.accounts import with_numeric_id
 from tellerlake.session import in_parallel
+from tellerlake.sources.scratch import materialize
 
 
-def account_timeline(bank: Bank) -> DataFrame:
-    """Per account, each period in which its owner, status, branch, owner's KYC status and region stayed the same."""
-    states = bank.per_load(ACCOUNTS).withColumnRenamed("status", "account_status")
-    tracked = ["customer_id", "account_status", "branch_code"]
-    periods = collapse_runs(states, ["account_id"], tracked, "ingest_datetime").drop("is_current", "version_count")
-    delivered = ACCOUNTS.standardize(bank.raw(ACCOUNTS))
-    large_owners, large_branches = in_parallel(
-        bank.spark, (partial(HotKeys.count, delivered, key) for key in ("customer_id", "branch_code"))
-    )
-    periods = overlay(periods, bank.customer_versions, "customer_id", "kyc_status", large_owners)
-    return overlay(periods, bank.branch_versions, "branch_code", "region", large_branches)
+def _owner_traffic(account_traffic: DataFrame, raw_accounts: DataFrame) -> DataFrame:
+    """Per `customer_id`, the most transactions that can fall to it. Any of them may turn out to have no owner."""
+    ever_owned = with_numeric_id(ACCOUNTS.standardize(raw_accounts)).select("account_id", "customer_id")
+    owned = account_traffic.join(ever_owned.distinct(), "account_id")
+    return union_all([owned, account_traffic]).groupBy("customer_id").sum("count")
 
 
 def attach_records_in_force(bank: Bank) -> DataFrame:
-    """Each transaction with the account record, and that owner's and branch's records, in force at its time.
-
-    The three histories are merged first. The transactions, which far outnumber them, then take part in one join.
-    """
-    timeline, busy_accounts = in_parallel(
-        bank.spark, [partial(account_timeline, bank), partial(HotKeys.from_sizes, bank.account_traffic)]
+    """Each transaction with the account record, and that owner's and branch's records, in force at its time."""
+    traffic = materialize(bank.account_traffic, "traffic")
+    key_sizes = (traffic, _owner_traffic(traffic, bank.raw(ACCOUNTS)))
+    busy_accounts, busy_owners = in_parallel(bank.spark, (partial(HotKeys.from_sizes, sizes) for sizes in key_sizes))
+    accounts = with_numeric_id(bank.per_load(ACCOUNTS)).selectExpr(
+        "account_id", "ingest_datetime", "customer_id", "status AS account_status", "branch_code"
     )
+    checks = bank.customer_versions.select("customer_id", "valid_from", "kyc_status")
+
     rows = bank.transactions.select("txn_id", "account_id", "txn_timestamp", "amount")
-    versions = with_numeric_id(timeline).drop("valid_to")
-    return as_of_join(rows, "txn_timestamp", versions, "valid_from", "account_id", busy_accounts)
+    rows = as_of_join(rows, "txn_timestamp", accounts, "ingest_datetime", "account_id", busy_accounts)
+    rows = as_of_join(rows, "txn_timestamp", checks, "valid_from", "customer_id", busy_owners)
+    return period_join(rows, "txn_timestamp", bank.branch_versions, "branch_code", "region")
 
 
 @job

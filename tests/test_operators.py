@@ -18,7 +18,7 @@ from tellerlake.operators.history import collapse_runs, version_history
 from tellerlake.operators.ordered import lower_medians, running_totals, with_previous
 from tellerlake.operators.sessions import merge_sessions, session_pieces
 from tellerlake.operators.skew import SALT, HotKeys, lookup
-from tellerlake.operators.timelines import as_of_join, overlay
+from tellerlake.operators.timelines import as_of_join, period_join
 from tests.support import assert_same_rows, frame
 
 pytestmark = pytest.mark.usefixtures("like_a_cluster")
@@ -92,11 +92,11 @@ def test_an_as_of_join_never_borrows_a_later_version(spark, skewed):
     assert_same_rows(joined, [(*row, in_force(*row[:2])) for row in events])
 
 
-def test_an_overlay_cuts_periods_only_where_the_value_changes(spark):
-    periods = frame(spark, "key int, valid_from int, valid_to int", [(1, 0, None), (1, 10, 30), (2, 5, 6)])
+def test_a_period_includes_its_start_and_not_its_end(spark):
     versions = frame(spark, "key int, valid_from int, name string", [(1, 10, "a"), (1, 20, "a"), (1, 30, "b")])
-    expected = [(1, 0, 10, None), (1, 10, 30, "a"), (1, 30, None, "b"), (1, 10, 30, "a"), (2, 5, 6, None)]
-    assert_same_rows(overlay(periods, versions, "key", "name", HotKeys()), expected)
+    expected = [(1, None, None), (1, 9, None), (1, 10, "a"), (1, 29, "a"), (1, 30, "b"), (2, 30, None)]
+    rows = frame(spark, "key int, at int", [row[:2] for row in expected])
+    assert_same_rows(period_join(rows, "at", versions, "key", "name"), expected)
 
 
 def test_components_of_a_long_chain_and_a_star(spark):
@@ -107,6 +107,17 @@ def test_components_of_a_long_chain_and_a_star(spark):
     assert_same_rows(connected_components(edges), expected)
 
 
+def test_components_of_a_random_graph(spark):
+    pick = random.Random(8)
+    edges = [tuple(pick.sample(range(-150, 150), 2)) for _ in range(160)]
+    reach = {node: {node} for edge in edges for node in edge}
+    for left, right in edges:
+        joined = reach[left] | reach[right]
+        reach.update(dict.fromkeys(joined, joined))
+    expected = [(node, min(members), len(members)) for node, members in reach.items()]
+    assert_same_rows(connected_components(frame(spark, "a bigint, b bigint", edges)), expected)
+
+
 def test_a_late_event_joins_two_sessions(spark):
     start, gap = datetime(1969, 12, 31, 23, 55), timedelta(minutes=5)
 
