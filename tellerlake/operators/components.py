@@ -9,48 +9,50 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tellerlake.operators.skew import HotKeys, lookup
-from tellerlake.sources.scratch import materialize
+from tellerlake.operators.skew import ROWS_PER_SALT, HotKeys, lookup
+from tellerlake.sources.scratch import Store, materialize, workspace
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, store: Store | None = None, rows_per_salt: int = ROWS_PER_SALT) -> DataFrame:
     """For each `node` linked to another: `component`, the least node it can reach, and `component_size`.
 
-    `edges` has two columns of the same type. Direction, repeats, loops and null ends are ignored.
+    `edges` has two columns of the same type. Direction, repeats, loops and null ends are ignored. The result reads
+    from one table, which is kept by `store` if given. All other steps are removed before the call returns.
     """
-    edges = _simple_graph(edges.toDF("node", "other"))
-    steps: list[DataFrame] = []
-    while not edges.isEmpty():
-        leaders, hubs = _choose_leaders(edges, seed=len(steps))
-        steps.append(leaders)
-        edges = _contract(edges, leaders, hubs)
-
-    roots = edges.toDF("node", "root")
-    for leaders in reversed(steps):
-        followed = leaders.join(roots.toDF("leader", "root"), "leader", "left")
-        roots = followed.selectExpr("node", "coalesce(root, leader) AS root")
-    roots = materialize(roots, "roots")
+    with workspace(edges.sparkSession, "components") as step_store:
+        edges = step_store(_simple_graph(edges.toDF("node", "other")))
+        steps: list[DataFrame] = []
+        while not edges.isEmpty():
+            leaders, hubs = _choose_leaders(edges, len(steps), step_store, rows_per_salt)
+            steps.append(leaders)
+            edges = step_store(_contract(edges, leaders, hubs))
+
+        roots = (steps.pop() if steps else edges).toDF("node", "root")
+        for leaders in reversed(steps):
+            stars = HotKeys.count(leaders, "leader", rows_per_salt)
+            followed = lookup(leaders, roots.toDF("leader", "root"), "leader", stars)
+            roots = followed.selectExpr("node", "coalesce(root, leader) AS root")
+        roots = store(roots) if store else materialize(roots, "roots")
 
     components = roots.groupBy("root").agg(F.min("node").alias("component"), F.count("*").alias("component_size"))
-    return lookup(roots, components, "root", HotKeys.count(roots, "root")).drop("root")
+    return lookup(roots, components, "root", HotKeys.count(roots, "root", rows_per_salt)).drop("root")
 
 
 def _simple_graph(edges: DataFrame) -> DataFrame:
     ends = edges.where("node != other").selectExpr("least(node, other) AS node", "greatest(node, other) AS other")
-    return materialize(ends.distinct(), "edges")
+    return ends.distinct()
 
 
-def _choose_leaders(edges: DataFrame, seed: int) -> tuple[DataFrame, HotKeys]:
+def _choose_leaders(edges: DataFrame, seed: int, store: Store, rows_per_salt: int) -> tuple[DataFrame, HotKeys]:
     """Each node's `leader`, and the nodes with too many edges for one task."""
     links = edges.selectExpr("stack(2, node, other, other, node) AS (node, other)")
     best = F.expr(f"min_by(leader, xxhash64(leader, {seed})) AS leader")
     better_end = F.expr(f"if(xxhash64(node, {seed}) <= xxhash64(other, {seed}), node, other)")
 
-    one_hop = links.withColumn("leader", better_end).groupBy("node").agg(best, F.count("*").alias("degree"))
-    one_hop = materialize(one_hop, "neighbours")
-    hubs = HotKeys.from_sizes(one_hop.drop("leader"))
+    one_hop = store(links.withColumn("leader", better_end).groupBy("node").agg(best, F.count("*").alias("degree")))
+    hubs = HotKeys.from_sizes(one_hop.drop("leader"), rows_per_salt)
     two_hops = lookup(links, one_hop, "node", hubs, "inner").groupBy("other").agg(best)
-    return materialize(two_hops.toDF("node", "leader"), "leaders"), hubs
+    return store(two_hops.toDF("node", "leader")), hubs
 
 
 def _contract(edges: DataFrame, leaders: DataFrame, hubs: HotKeys) -> DataFrame:

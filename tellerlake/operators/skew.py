@@ -27,19 +27,22 @@ class HotKeys:
     salt_counts: DataFrame | None = None
 
     @classmethod
-    def from_sizes(cls, sizes: DataFrame, rows_per_salt: int = ROWS_PER_SALT) -> HotKeys:
-        """Pick them from two columns: a unique key and its number of rows, for which an upper bound will do."""
-        spark = sizes.sparkSession
-        most_salts = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
-        hottest = (
+    def from_stored_sizes(cls, sizes: DataFrame, rows_per_salt: int = ROWS_PER_SALT) -> HotKeys:
+        """Like `from_sizes`, but each join picks them as part of its own plan, so `sizes` must be a stored table."""
+        most_salts = 4 * int(sizes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        return cls(
             sizes.toDF("_hot_key", "size")
             .where(f"size > {rows_per_salt}")
-            .orderBy(F.desc("size"))
+            .orderBy(F.desc("size"), "_hot_key")
             .limit(MAX_HOT_KEYS)
             .selectExpr("_hot_key", f"least(ceil(size / {rows_per_salt}), {most_salts}) AS _salt_count")
-            .toArrow()
         )
-        return cls(spark.createDataFrame(hottest) if hottest.num_rows else None)
+
+    @classmethod
+    def from_sizes(cls, sizes: DataFrame, rows_per_salt: int = ROWS_PER_SALT) -> HotKeys:
+        """Pick them from two columns: a unique key and its number of rows, for which an upper bound will do."""
+        hottest = cls.from_stored_sizes(sizes, rows_per_salt).salt_counts.toArrow()
+        return cls(sizes.sparkSession.createDataFrame(hottest) if hottest.num_rows else None)
 
     @classmethod
     def count(cls, rows: DataFrame, key: str, rows_per_salt: int = ROWS_PER_SALT) -> HotKeys:

@@ -45,6 +45,10 @@ class Location:
         finally:
             made._files.delete(made._path, True)
 
+    def children(self, pattern: str) -> list[Location]:
+        """The files and subfolders whose names fit a glob pattern."""
+        return [self / entry.getPath().getName() for entry in self._files.globStatus((self / pattern)._path)]
+
     def _matches(self, column: str):
         return self._files.globStatus((self / f"{column}=*")._path)
 

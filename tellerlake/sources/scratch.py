@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from contextlib import AbstractContextManager
+from collections.abc import Callable, Iterator
+from contextlib import AbstractContextManager, contextmanager
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +18,8 @@ from tellerlake.sources.tables import SnapshotTable
 # about half of a Parquet write, and small row groups let many tasks share a file.
 SCRATCH_OPTIONS = {"parquet.enable.dictionary": "false", "parquet.block.size": str(4 * 2**20)}
 
+Store = Callable[[DataFrame], DataFrame]
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by `spark.checkpoint.dir`. Only a local session may do without one."""
@@ -46,12 +49,21 @@ def store_result(rows: DataFrame, name: str, table_path: str | None = None) -> D
     return SnapshotTable(scratch(rows.sparkSession, name, table_path)).refresh(rows)
 
 
+def _stored_in(folder: Location, rows: DataFrame) -> DataFrame:
+    rows.write.options(**SCRATCH_OPTIONS).parquet(folder.uri)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder.uri)
+
+
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """Compute the rows once, into a scratch table, and read them back without their lineage."""
-    spark = rows.sparkSession
-    folder = scratch(spark, purpose)
-    rows.write.options(**SCRATCH_OPTIONS).parquet(folder.uri)
-    return spark.read.schema(rows.schema).parquet(folder.uri)
+    return _stored_in(scratch(rows.sparkSession, purpose), rows)
+
+
+@contextmanager
+def workspace(spark: SparkSession, purpose: str) -> Iterator[Store]:
+    """A function like `materialize` for steps that no result reads from. Its tables are removed when the block ends."""
+    with temporary(spark, purpose) as folder:
+        yield lambda rows: _stored_in(folder / uuid.uuid4().hex, rows)
 
 
 def materialize_all(**tables: DataFrame) -> list[DataFrame]:
