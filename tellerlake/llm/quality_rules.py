@@ -7,17 +7,20 @@ anomalous is calibrated on all labelled documents.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tellerlake.llm.corpus import or_empty, whole_row
+from tellerlake.llm.corpus import or_empty
 from tellerlake.llm.isolation_forest import IsolationForest
 from tellerlake.llm.words import GOLDEN_GAMMA, Words, slices, split_words, utf8_bytes, window_hashes
 from tellerlake.sources.scratch import materialize, workspace
 
+Counts = TypeVar("Counts", Column, np.ndarray)
+
 MIN_WORDS = 10
 MAX_REPEAT_PERCENT = 20
 REPEAT_WINDOW = 5
@@ -83,6 +86,10 @@ def _in_repeated_window(words: Words, owners: np.ndarray) -> np.ndarray:
     return covered
 
 
+def _measure_in_slices(texts: pa.Array) -> pa.StructArray:
+    return pa.concat_arrays([_measure(part["text"]) for part in slices([pa.record_batch({"text": texts})])])
+
+
 def text_statistics() -> Column:
     """A struct of the `STATISTICS` of the whole `text`, where null counts as empty.
 
@@ -90,16 +97,19 @@ def text_statistics() -> Column:
     words in windows of five that occur more than once, the first occurrence included.
     """
 
+    @F.arrow_udf(", ".join(f"{name} long" for name in STATISTICS))
     def measure(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([_measure(part["text"]) for part in slices([pa.record_batch({"text": texts})])])
+        return _measure_in_slices(texts)
+
+    return measure(or_empty("text")).alias("statistics")
 
-    schema = ", ".join(f"{name} long" for name in STATISTICS)
-    return F.arrow_udf(measure, schema)(or_empty("text")).alias("statistics")
 
+def _fails_base_rules(n_words: Counts, n_repeat_words: Counts) -> Counts:
+    return (n_words < MIN_WORDS) | (100 * n_repeat_words > MAX_REPEAT_PERCENT * n_words)
 
-def _fails_base_rules() -> Column:
-    repetitive = f"100 * statistics.n_repeat_words > {MAX_REPEAT_PERCENT} * statistics.n_words"
-    return F.expr(f"statistics.n_words < {MIN_WORDS} OR {repetitive}")
+
+def _base_failed() -> Column:
+    return _fails_base_rules(F.col("statistics.n_words"), F.col("statistics.n_repeat_words"))
 
 
 def _features(statistics: pa.StructArray, prior: dict[str, float]) -> np.ndarray:
@@ -109,6 +119,10 @@ def _features(statistics: pa.StructArray, prior: dict[str, float]) -> np.ndarray
     return np.column_stack([padded(part) / padded(whole) for part, whole in RATIOS])
 
 
+def _scores(statistics: pa.StructArray, forest: IsolationForest | None, prior: dict[str, float] | None) -> np.ndarray:
+    return np.zeros(len(statistics)) if forest is None else forest.scores(_features(statistics, prior))
+
+
 @dataclass(frozen=True)
 class AnomalyModel:
     """A forest, the statistics of `PRIOR_WORDS` typical words, and the highest score that is still accepted."""
@@ -121,7 +135,7 @@ class AnomalyModel:
     def fit(cls, measured: DataFrame, labels: DataFrame, max_training_rows: int = MAX_TRAINING_ROWS) -> AnomalyModel:
         """Learn from the `doc_id` and `statistics` of those labelled documents that pass the base rules."""
         verdicts = labels.groupBy("doc_id").agg((F.min("quality") > 0).alias("good")).dropna()
-        labelled = measured.where(~_fails_base_rules()).join(verdicts, "doc_id")
+        labelled = measured.where(~_base_failed()).join(verdicts, "doc_id")
         drawn = labelled.where("good").orderBy(F.xxhash64("doc_id"), "statistics").limit(max_training_rows)
         sample = drawn.select("statistics").toArrow()["statistics"].combine_chunks()
         if len(sample) < 2:
@@ -136,15 +150,26 @@ class AnomalyModel:
         return cls(model.forest, prior, best_threshold(bad=histogram[0], good=histogram[1]) / SCORE_STEPS)
 
     def score(self) -> Column:
-        """The anomaly score of `statistics`, or 0 without a forest."""
-        forest, prior = self.forest, self.prior
-        if forest is None:
-            return F.lit(0.0)
+        """The `anomaly_score` of `statistics`."""
 
+        @F.arrow_udf("double")
         def score(statistics: pa.Array) -> pa.Array:
-            return pa.array(forest.scores(_features(statistics, prior)))
+            return pa.array(_scores(statistics, forest, prior))
+
+        forest, prior = self.forest, self.prior
+        return score("statistics").alias("anomaly_score")
+
+    def keeps(self) -> Column:
+        """Whether `text` passes the base rules and the forest, in one visit to a Python worker."""
 
-        return F.arrow_udf(score, "double")("statistics")
+        @F.arrow_udf("boolean")
+        def keeps(texts: pa.Array) -> pa.Array:
+            statistics = _measure_in_slices(texts)
+            failed = _fails_base_rules(*(statistics.field(name).to_numpy() for name in ("n_words", "n_repeat_words")))
+            return pa.array(~failed & (_scores(statistics, forest, prior) <= threshold))
+
+        forest, prior, threshold = self.forest, self.prior, self.threshold
+        return keeps(or_empty("text"))
 
 
 def best_threshold(bad: np.ndarray, good: np.ndarray) -> int:
@@ -155,11 +180,6 @@ def best_threshold(bad: np.ndarray, good: np.ndarray) -> int:
     return int(best[len(best) // 2])
 
 
-def _with_verdict(measured: DataFrame, model: AnomalyModel) -> DataFrame:
-    scored = measured.withColumns({"base_failed": _fails_base_rules(), "anomaly_score": model.score()})
-    return scored.withColumn("kept", ~F.col("base_failed") & (F.col("anomaly_score") <= model.threshold))
-
-
 def judge_quality(docs: DataFrame, labels: DataFrame, max_training_rows: int = MAX_TRAINING_ROWS) -> DataFrame:
     """One row per row of `docs`: `doc_id`, the `STATISTICS`, `base_failed`, `anomaly_score`, `threshold` and `kept`.
 
@@ -170,12 +190,13 @@ def judge_quality(docs: DataFrame, labels: DataFrame, max_training_rows: int = M
     """
     measured = materialize(docs.select("doc_id", text_statistics()), "text-statistics")
     model = AnomalyModel.fit(measured, labels, max_training_rows)
-    judged = _with_verdict(measured, model).withColumn("threshold", F.lit(model.threshold))
-    return judged.select("doc_id", "statistics.*", "base_failed", "anomaly_score", "threshold", "kept")
+    judged = measured.select("doc_id", "statistics.*", _base_failed().alias("base_failed"), model.score())
+    judged = judged.withColumn("threshold", F.lit(model.threshold))
+    return judged.withColumn("kept", F.expr("NOT base_failed AND anomaly_score <= threshold"))
 
 
 def drop_low_quality(docs: DataFrame, labels: DataFrame, max_training_rows: int = MAX_TRAINING_ROWS) -> DataFrame:
     """The rows that `judge_quality` keeps, unchanged. Texts are measured a second time rather than shuffled."""
     with workspace(docs.sparkSession, "text-statistics") as store:
         model = AnomalyModel.fit(store(docs.select("doc_id", text_statistics())), labels, max_training_rows)
-    return _with_verdict(docs.select(whole_row(), text_statistics()), model).where("kept").select("whole.*")
+    return docs.where(model.keeps())
