@@ -24,12 +24,12 @@ from tellerlake.llm.piece_model import BYTE, CONTROL, MARKER, NORMAL, UNKNOWN, P
 from tellerlake.llm.words import slices, utf8_bytes
 
 # Larger batches have fewer distinct words for their size, and need about twenty times their bytes in memory.
-BATCH_BYTES = 8 * 2**20
+BATCH_BYTES = 2 * 2**20
 # Words go to the libraries in runs of this many, because each separate string has a cost of its own.
 WORDS_PER_RUN = 32
 THREADS = 2
 # A worker remembers the ids of about the first this many distinct words, among which are all the common ones.
-REMEMBERED_WORDS = 750_000
+REMEMBERED_WORDS = 300_000
 
 _SPACE = ord(" ")
 
