@@ -1,8 +1,7 @@
 """Reading typed values from text. Unreadable text gives null, whatever the session's ANSI mode.
 
 Spark's casts accept more than a feed should contain: `12:30` is a time today and `1d` is a double. Each cast is
-therefore guarded by the pattern of its type. A pattern costs more than the cast, so text of the usual shape is let
-through by cheaper tests first. Outer spaces are allowed everywhere.
+therefore guarded by the pattern of its type. Outer spaces are allowed everywhere, and never change a value.
 """
 
 from __future__ import annotations
@@ -50,15 +49,12 @@ def read_decimal(text: Column, data_type: str) -> Column:
 
 def read_time(text: Column) -> Column:
     """An ISO day, optionally with a time of day and an offset."""
-    # With its separators where `yyyy-MM-dd HH:mm:ss` has them, the cast itself checks the rest.
-    is_usual = (F.octet_length(text) == 19) & (F.instr(text, "-") == 5) & (F.instr(text, ":") == 14) & (text > "1")
-    return F.when(is_usual | _is(text, f"{_DAY}(?:{_TIME_OF_DAY})?"), text.try_cast("timestamp"))
+    return F.when(_is(text, f"{_DAY}(?:{_TIME_OF_DAY})?"), text.try_cast("timestamp"))
 
 
 def read_date(text: Column) -> Column:
     """The day of a readable time, as written: an offset does not move it."""
-    is_usual = (F.octet_length(text) == 10) & _holds_only(text, "0123456789-") & (text > "1")
-    return F.when(is_usual | read_time(text).isNotNull(), text.try_cast("date"))
+    return F.when(read_time(text).isNotNull(), text.try_cast("date"))
 
 
 def read_as(text: Column, data_type: str) -> Column:

@@ -52,6 +52,12 @@ def test_times_apply_their_offset_and_must_exist(spark, either_ansi_mode):
     assert_maps(spark, read_time, readable | dict.fromkeys(unreadable))
 
 
+@pytest.mark.parametrize("read", [read_time, read_date])
+def test_padding_never_makes_text_readable(spark, read):
+    texts = ["2024-01-01 10:30", "20240-1-01", "2024-1-1", "2024-01-01 10:3:0.5"]
+    assert_maps(spark, read, dict.fromkeys(text + " " * count for text in texts for count in range(5)))
+
+
 def test_a_date_is_the_day_as_written(spark):
     cases = {"2024-12-31T23:00:00-05:00": date(2024, 12, 31), "2024-12-31 99:00:00": None, "2024-12-31 x": None}
     assert_maps(spark, read_date, cases)
