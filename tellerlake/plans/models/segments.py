@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+import itertools
+import math
 from collections.abc import Sequence
-from functools import partial
 
-from pyspark.ml.clustering import KMeans, KMeansModel
+from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tellerlake.jobs import job
@@ -17,7 +18,11 @@ from tellerlake.session import cached
 from tellerlake.sources.scratch import materialize
 
 SEGMENT_MEASURES = ("account_count", "total_balance", "total_transactions", "total_transaction_amount")
-SEEDS = (0, 1, 2)
+# Fitting ends when no centre moves further than this, or after so many steps.
+TOLERANCE = 0.002
+MAX_STEPS = 60
+
+Point = Sequence[float]
 
 
 def _with_points(rows: DataFrame, measures: Sequence[str]) -> DataFrame:
@@ -28,26 +33,46 @@ def _with_points(rows: DataFrame, measures: Sequence[str]) -> DataFrame:
     return rows.withColumn("point", F.array(*axes))
 
 
-def _fit(points: DataFrame, count: int, wanted: int) -> KMeansModel:
-    """The model of the first seed that leaves no segment empty."""
-    learner = partial(KMeans, k=count, weightCol="count", predictionCol="segment", tol=0.002)
-    for seed in SEEDS:
-        model = learner(seed=seed, maxIter=60).fit(points)
-        if sum(size > 0 for size in model.summary.clusterSizes) == wanted:
-            return model
-    # Only a handful of points can come to this. Centres that are distinct points and never move each keep their own.
-    return learner(seed=0, initMode="random", maxIter=0).fit(points)
+def _nearest(centres: Sequence[Point]) -> Column:
+    """The `segment` whose centre is nearest to `point`, and the squared `distance` to it."""
+
+    def candidate(centre: Column, segment: Column) -> Column:
+        squares = F.zip_with(centre, "point", lambda left, right: (left - right) * (left - right))
+        distance = F.aggregate(squares, F.lit(0.0), lambda total, square: total + square)
+        return F.struct(distance.alias("distance"), segment.alias("segment"))
+
+    return F.array_min(F.transform(F.lit([list(centre) for centre in centres]), candidate))
+
+
+def settle_centres(points: DataFrame, centres: Sequence[Point], wanted: int) -> list[Point]:
+    """Lloyd's steps over distinct points with a `count`, until `wanted` segments are in use and have come to rest.
+
+    A segment without points starts anew at the point that lies furthest from its own centre.
+    """
+    mean = F.array(*(F.expr(f"sum(point[{axis}] * count) / sum(count)") for axis in range(len(centres[0]))))
+    for step in itertools.count():
+        segments = points.withColumn("nearest", _nearest(centres)).groupBy("nearest.segment")
+        furthest = F.max(F.struct("nearest.distance", "point")).alias("furthest")
+        used = sorted(segments.agg(mean.alias("mean"), furthest).collect())
+        centres = [centres[row.segment] for row in used]
+        if len(used) < wanted:
+            centres.append(max(row.furthest for row in used).point)
+        elif step >= MAX_STEPS or all(math.dist(old, row.mean) <= TOLERANCE for old, row in zip(centres, used)):
+            return centres
+        else:
+            centres = [row.mean for row in used]
 
 
 def with_segments(rows: DataFrame, measures: Sequence[str], count: int = 5) -> DataFrame:
     """Add `segment`, from 0 to `count` - 1. Learning runs over the distinct points, weighted by their rows."""
     placed = _with_points(materialize(rows, "customers"), measures)
-    features = array_to_vector(F.col("point"))
-    with cached(placed.groupBy("point").count().withColumn("features", features)) as points:
+    with cached(placed.groupBy("point").count().withColumn("features", array_to_vector(F.col("point")))) as points:
         wanted = min(points.count(), count)
         if wanted < 2:
             return placed.drop("point").withColumn("segment", F.lit(0))
-        return _fit(points, count, wanted).transform(placed.withColumn("features", features)).drop("point", "features")
+        fitted = KMeans(k=wanted, weightCol="count", tol=TOLERANCE, maxIter=MAX_STEPS, seed=0).fit(points)
+        centres = settle_centres(points, [centre.tolist() for centre in fitted.clusterCenters()], wanted)
+    return placed.withColumn("segment", _nearest(centres)["segment"]).drop("point")
 
 
 @job

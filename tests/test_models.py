@@ -16,7 +16,7 @@ from tellerlake.plans.models.scores import (
     score_inactivity,
     transaction_failure_model,
 )
-from tellerlake.plans.models.segments import SEGMENT_MEASURES, customer_segments, with_segments
+from tellerlake.plans.models.segments import SEGMENT_MEASURES, customer_segments, settle_centres, with_segments
 from tellerlake.plans.periods import FEED_START
 from tests.support import frame, run_sql, tuples
 
@@ -131,3 +131,8 @@ def test_few_distinct_customers_each_get_a_segment(spark, distinct):
     rows = frame(spark, "amount int, constant int", [(0, 1)] * 200 + [(amount, 1) for amount in range(distinct)])
     pairs = set(tuples(with_segments(rows, ["amount", "constant"]).select("amount", "segment")))
     assert len(pairs) == len({segment for _, segment in pairs}) == distinct
+
+
+def test_an_empty_segment_starts_anew_and_the_fit_goes_on(spark):
+    points = frame(spark, "point array<double>, count long", [([value], 1) for value in (0, 2, 10, 12, 100, 102)])
+    assert sorted(settle_centres(points, [[0.0], [100.0], [5000.0]], wanted=3)) == [[1], [11], [101]]
