@@ -78,13 +78,15 @@ def repeated_transactions(raw: DataFrame) -> DataFrame:
     # Few ids repeat. Finding them from the id column alone spares all other rows the two distinct counts.
     repeats = materialize(TRANSACTIONS.standardize(raw).groupBy("txn_id").count().where("count > 1"), "repeats")
     hot = HotKeys.from_sizes(repeats)
-    copies = lookup(TRANSACTIONS.validate(raw), repeats.select("txn_id"), "txn_id", hot, "inner")
-    delivery = F.struct(*TRANSACTIONS.delivery_order(copies))
+    # Equal rows would share a salt, so they are counted first and go into the join as one.
+    valid = TRANSACTIONS.validate(raw)
+    copies = lookup(valid.groupBy(*valid.columns).count(), repeats.select("txn_id"), "txn_id", hot, "inner")
+    delivery = F.struct(*TRANSACTIONS.delivery_order(valid))
     kept, last = F.min(delivery), F.max(delivery)
     return (
         copies.groupBy("txn_id")
         .agg(
-            F.count("*").alias("copy_count"),
+            F.sum("count").alias("copy_count"),
             F.count_distinct("ingest_datetime").alias("load_count"),
             F.count_distinct(F.struct(*TRANSACTIONS.schema)).alias("variant_count"),
             kept["status"].alias("kept_status"),

@@ -7,6 +7,7 @@ import statistics
 from collections import defaultdict
 from datetime import datetime, timedelta
 from itertools import accumulate, pairwise
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -99,12 +100,15 @@ def test_a_period_includes_its_start_and_not_its_end(spark):
     assert_same_rows(period_join(rows, "at", versions, "key", "name"), expected)
 
 
-def test_components_of_a_long_chain_and_a_star(spark):
+def test_components_of_a_long_chain_and_a_salted_star_leave_one_table_behind(spark):
     chain = random.Random(5).sample(range(120), 120)
     star = [(1000, leaf) for leaf in range(500, 560)]
     edges = frame(spark, "a bigint, b bigint", [*pairwise(chain), *star, *star, (2000, 2000), (3000, None)])
     expected = [(node, 0, 120) for node in chain] + [(node, 500, 61) for node in (1000, *range(500, 560))]
-    assert_same_rows(connected_components(edges), expected)
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(shared.iterdir())
+    assert_same_rows(connected_components(edges, rows_per_salt=10), expected)
+    assert len(set(shared.iterdir()) - before) == 1
 
 
 def test_components_of_a_random_graph(spark):
