@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tellerlake.functions.text import quoted
+
 
 def change_images(transitions: DataFrame) -> DataFrame:
     """Turn rows with the structs `before` and `after` into change rows, keeping the other columns.
@@ -36,7 +38,7 @@ def upsert_changes(stored: DataFrame, updates: DataFrame, keys: Sequence[str], o
     """
     rows = stored.withColumn("_is_stored", F.lit(True)).unionByName(updates.withColumn("_is_stored", F.lit(False)))
     in_order = Window.partitionBy(*keys).orderBy(*order, "_is_stored")
-    image = F.struct(*(name for name in updates.columns if name not in keys))
+    image = F.struct(*(quoted(name) for name in updates.columns if name not in keys))
     stored_so_far, stored_at_all = (
         F.max("_is_stored").over(in_order.rowsBetween(Window.unboundedPreceding, end))
         for end in (Window.currentRow, Window.unboundedFollowing)
@@ -55,18 +57,20 @@ def history_changes(before: DataFrame, after: DataFrame, keys: Sequence[str]) ->
     """The change rows between two states of a history table, as if each version had been committed alone.
 
     A new version is inserted open-ended, with its `valid_from` as `commit_time`. A version that gains an end, or an
-    earlier one, is updated at that end.
+    earlier one, is updated at that end. One that a later part of its own load replaces is updated too.
     """
-    stored = before.select(*keys, "valid_from", F.lit(True).alias("_was_stored"), F.col("valid_to").alias("_old_end"))
-    versions = after.join(stored, [*keys, "valid_from"], "left")
     values = [name for name in after.columns if name not in (*keys, "valid_to", "is_current")]
-    former, present = (F.struct(*values, F.col(end).alias("valid_to")) for end in ("_old_end", "valid_to"))
-    opened = F.struct(F.col("valid_from").alias("commit_time"), F.lit(None).alias("before"), former.alias("after"))
-    closed = F.struct(F.col("valid_to").alias("commit_time"), former.alias("before"), present.alias("after"))
-    steps = F.array(
-        F.when(F.isnull("_was_stored"), opened), F.when(F.expr("valid_to IS DISTINCT FROM _old_end"), closed)
-    )
-    return change_images(versions.select(*keys, F.inline(steps)))
+    image = F.struct(*map(quoted, values), "valid_to")
+    stored = before.select(*keys, "valid_from", image.alias("stored"))
+    versions = after.select(*keys, "valid_from", image.alias("present")).join(stored, [*keys, "valid_from"], "left")
+    no_end = F.lit(None).cast(after.schema["valid_to"].dataType)
+    former = F.coalesce("stored", F.col("present").withField("valid_to", no_end))
+    steps = """inline(array(
+        if(stored IS NULL, struct(valid_from AS commit_time, stored AS before, former AS after), NULL),
+        if(former = present, NULL,
+            struct(coalesce(present.valid_to, valid_from) AS commit_time, former AS before, present AS after))
+    ))"""
+    return change_images(versions.withColumn("former", former).selectExpr(*keys, steps))
 
 
 def field_changes(versions: DataFrame, keys: Sequence[str], sequence: str, columns: Sequence[str]) -> DataFrame:

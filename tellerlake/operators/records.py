@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tellerlake.functions.delimited import header_names, split_fields
 from tellerlake.functions.parsing import read_as
-from tellerlake.functions.text import literal
+from tellerlake.functions.text import literal, quoted
 
 LINEAGE = ("file_name", "ingest_datetime")
 RESCUE_COLUMNS = ("rescued_data", "ragged_line")
@@ -33,18 +33,29 @@ _RESCUED_DATA = """
     END"""
 
 
-def file_headers(lines: DataFrame, file_key: Sequence[str]) -> DataFrame:
-    """Per file, the names in its first non-blank line as `header`, with `header_position` and `record_count`."""
+def first_lines(lines: DataFrame, file_key: Sequence[str]) -> DataFrame:
+    """Per file, its first non-blank `line`, with `header_position` and the `record_count` of those after it."""
+    # Beside a collecting aggregate, Spark keeps the minimum of a struct in a hash table. Alone, it sorts all lines.
+    record_count = F.expr("count(*) - size(collect_set('header')) AS record_count")
     return (
         lines.where(_HAS_TEXT)
         .groupBy(*file_key)
-        .agg(F.expr("min(struct(position, line)) AS first"), F.expr("count(*) - 1 AS record_count"))
-        .selectExpr(*file_key, "first.position AS header_position", "first.line AS header", "record_count")
-        .withColumn("header", split_fields(F.col("header")))
-        .withColumn("header", header_names(F.col("header")))
+        .agg(F.expr("min(struct(position, line)) AS first"), record_count)
+        .selectExpr(*file_key, "first.position AS header_position", "first.line", "record_count")
     )
 
 
+def as_headers(firsts: DataFrame) -> DataFrame:
+    """Replace each first `line` by `header`, the names in it."""
+    fields = firsts.withColumn("header", split_fields(F.col("line"))).drop("line")
+    return fields.withColumn("header", header_names(F.col("header")))
+
+
+def file_headers(lines: DataFrame, file_key: Sequence[str]) -> DataFrame:
+    """Per file, the names in its first non-blank line as `header`, with `header_position` and `record_count`."""
+    return as_headers(first_lines(lines, file_key))
+
+
 def file_records(lines: DataFrame, headers: DataFrame, file_key: Sequence[str]) -> DataFrame:
     """Every non-blank line after a header, split into `fields`, with the columns of its file's row in `headers`."""
     return (
@@ -107,3 +118,16 @@ def _index_of(item: str, array: str) -> str:
 def rescued_fields() -> Column:
     """A bound record's `rescued_data` as a map from header name to text."""
     return F.from_json("rescued_data", "map<string,string>")
+
+
+def adoptable_names(columns: Schema) -> Column:
+    """The names of those of a record's rescued fields that the given columns can read."""
+    readable = (F.when(read_as(rescued_fields()[name], kind).isNotNull(), name) for name, kind in columns.items())
+    return F.array_compact(F.array(*readable))
+
+
+def adopt_rescued(records: DataFrame, columns: Schema) -> DataFrame:
+    """Move rescued fields into columns that the records have gained since they were bound."""
+    values = {name: F.coalesce(quoted(name), read_as(rescued_fields()[name], kind)) for name, kind in columns.items()}
+    staying = F.map_filter(rescued_fields(), lambda name, _: ~F.array_contains(adoptable_names(columns), name))
+    return records.withColumns({**values, "rescued_data": F.nullif(F.to_json(staying), F.lit("{}"))})

@@ -27,18 +27,21 @@ def session_pieces(events: DataFrame, key: str, time: str, gap: timedelta, measu
     )
 
 
-def merge_sessions(pieces: DataFrame, key: str, gap: timedelta) -> DataFrame:
-    """Join the pieces and sessions of a key that overlap or lie at most `gap` apart."""
-    in_order = Window.partitionBy(key).orderBy("session_start", "session_end")
+def merge_sessions(pieces: DataFrame, key: str, gap: timedelta, within: Sequence[str] = ()) -> DataFrame:
+    """Join the pieces and sessions of a key that overlap or lie at most `gap` apart, and are equal in `within`."""
+    in_order = Window.partitionBy(key, *within).orderBy("session_start", "session_end")
     reach = F.max("session_end").over(in_order.rowsBetween(Window.unboundedPreceding, -1)) + F.lit(gap)
     opening = F.when(reach.isNull() | (F.col("session_start") > reach), F.col("session_start"))
     assigned = pieces.withColumn("_opening", opening).withColumn("session_start", F.max("_opening").over(in_order))
-    return add_up(assigned.drop("_opening"), [key, "session_start"], greatest=["session_end"])
+    return add_up(assigned.drop("_opening"), [key, *within, "session_start"], greatest=["session_end"])
 
 
-def sessions_near(sessions: DataFrame, pieces: DataFrame, key: str, gap: timedelta) -> DataFrame:
-    """The sessions that new pieces could touch: those within `gap` of the span of their key's pieces."""
-    spans = pieces.groupBy(key).agg(
-        (F.min("session_start") - F.lit(gap)).alias("_from"), (F.max("session_end") + F.lit(gap)).alias("_to")
-    )
-    return sessions.join(spans, key).where("session_end >= _from AND session_start <= _to").drop("_from", "_to")
+def join_across_days(sessions: DataFrame, key: str, gap: timedelta) -> DataFrame:
+    """Whole sessions from those that were merged within each `day`. Only the ones around midnight are shuffled.
+
+    A piece belongs to the day on which it starts, so a day's last one may reach up to `gap` into the next.
+    """
+    earliest, latest = F.col("session_start") - F.lit(2 * gap), F.col("session_end") + F.lit(gap)
+    is_whole = F.to_date(earliest) == F.to_date(latest)
+    sessions = sessions.drop("day")
+    return sessions.where(is_whole).unionByName(merge_sessions(sessions.where(~is_whole), key, gap))

@@ -15,6 +15,6 @@ def union_all(parts: Iterable[DataFrame | None]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), present)
 
 
-def union_labelled(label: str, parts: Mapping[str, DataFrame]) -> DataFrame:
+def union_labelled(label: str, parts: Mapping[str | int, DataFrame]) -> DataFrame:
     """Stack the parts, with a first column `label` that holds each one's name."""
     return union_all(part.select(F.lit(name).alias(label), "*") for name, part in parts.items())

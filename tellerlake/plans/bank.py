@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 from datetime import date
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tellerlake.functions.dates import midnight
 from tellerlake.operators.records import LINEAGE
@@ -18,9 +19,14 @@ from tellerlake.plans.layout import bronze_folder, silver_folder
 from tellerlake.plans.periods import REPORT_DATE
 from tellerlake.plans.silver.flows import silver_flow
 from tellerlake.session import configure
-from tellerlake.sources.location import Location
+from tellerlake.sources.location import Location, literally, reported_path
+from tellerlake.sources.tables import scan
+from tellerlake.streaming.backlog import Backlog
 from tellerlake.streaming.ingest import IngestFlow
 
+# Bounds the batches of flows that take rows in any order, and so need no whole loads.
+BYTES_PER_BATCH = 16 * 2**30
+
 
 class Bank:
     """A folder of `raw_<feed>.parquet` tables. Silver is derived from them within each query, and not stored."""
@@ -33,10 +39,24 @@ class Bank:
     def raw(self, feed: Feed) -> DataFrame:
         return self.spark.read.schema(feed.bronze_ddl).parquet((self.folder / f"{feed.bronze_name}.parquet").uri)
 
+    def raw_files(self, feed: Feed) -> set[str]:
+        return set(map(reported_path, self.raw(feed).inputFiles()))
+
+    def raw_from(self, feed: Feed, files: Collection[str]) -> DataFrame:
+        """The rows in some of the `raw_files`."""
+        return scan(self.spark, StructType.fromDDL(feed.bronze_ddl), [literally(file) for file in files])
+
     def raw_stream(self, feed: Feed) -> DataFrame:
+        """The bronze rows as a stream of files, in no particular order."""
         # A stream takes a folder or a pattern. The braces make a pattern, so that the table may also be one file.
         pattern = self.folder / f"{{{feed.bronze_name}.parquet}}"
-        return self.spark.readStream.schema(feed.bronze_ddl).parquet(pattern.uri)
+        reader = self.spark.readStream.option("maxBytesPerTrigger", BYTES_PER_BATCH)
+        return reader.schema(feed.bronze_ddl).parquet(pattern.uri)
+
+    def raw_loads(self, feed: Feed, reader: Location, least_batches: int = 1) -> Backlog:
+        """The bronze rows in whole loads and in load order, for the flow whose folder is `reader`."""
+        backlog = Backlog(reader / "backlog", partial(self.raw_from, feed))
+        return backlog.announce_new(self.raw_files(feed), least_batches)
 
     def silver(self, feed: Feed) -> DataFrame:
         return self._derived(feed, feed.reduce)
@@ -98,16 +118,28 @@ class Bank:
 
 
 class StoredBank(Bank):
-    """A lake that the medallion load has written. Bronze and silver are both read as stored."""
+    """A lake that the medallion load has written. Silver has the ages as stored, unless `as_of` asks for others."""
+
+    def __init__(self, folder: Location, as_of: date | None = None):
+        super().__init__(folder, as_of)
+
+    def ingested(self, feed: Feed) -> IngestFlow:
+        """The bronze table with its rescued data, stored schema and log of files."""
+        return IngestFlow(bronze_folder(self.folder, feed.name))
 
     def raw(self, feed: Feed) -> DataFrame:
-        return IngestFlow(bronze_folder(self.folder, feed.name)).read().select(*feed.schema, *LINEAGE)
+        return self.ingested(feed).read().select(*feed.schema, *LINEAGE)
+
+    def raw_from(self, feed: Feed, files: Collection[str]) -> DataFrame:
+        rows = scan(self.spark, self.ingested(feed).table.schema, [literally(file) for file in files])
+        return rows.select(*feed.schema, *LINEAGE)
 
     def raw_stream(self, feed: Feed) -> DataFrame:
-        return IngestFlow(bronze_folder(self.folder, feed.name)).table.stream().select(*feed.schema, *LINEAGE)
+        return self.ingested(feed).table.stream(maxBytesPerTrigger=BYTES_PER_BATCH).select(*feed.schema, *LINEAGE)
 
     def silver(self, feed: Feed) -> DataFrame:
-        return silver_flow(feed, silver_folder(self.folder, feed)).read()
+        stored = silver_flow(feed, silver_folder(self.folder, feed)).read()
+        return stored if self.as_of is None or feed.is_append_only else feed.classify(stored, self.as_of)
 
     def current(self, feed: Feed) -> DataFrame:
         stored = self.silver(feed)
@@ -123,11 +155,17 @@ class _PastBank(Bank):
     def raw(self, feed: Feed) -> DataFrame:
         return self._present.raw(feed).where(self._was_known)
 
+    def raw_from(self, feed: Feed, files: Collection[str]) -> DataFrame:
+        return self._present.raw_from(feed, files).where(self._was_known)
+
     def raw_stream(self, feed: Feed) -> DataFrame:
         return self._present.raw_stream(feed).where(self._was_known)
 
 
-def open_bank(spark: SparkSession, data_dir: str, as_of: date | None = REPORT_DATE) -> Bank:
-    """Open a lake, or a folder of `raw_<feed>.parquet` tables."""
+def open_bank(spark: SparkSession, data_dir: str, as_of: date | None = None) -> Bank:
+    """Open a lake, or a folder of `raw_<feed>.parquet` tables.
+
+    Ages are taken on `as_of`. Without it, a lake has them as stored, and a folder takes them on the report date.
+    """
     folder = Location(spark, data_dir)
-    return (StoredBank if (folder / "silver").exists() else Bank)(folder, as_of)
+    return StoredBank(folder, as_of) if (folder / "silver").exists() else Bank(folder, as_of or REPORT_DATE)

@@ -1,17 +1,24 @@
-"""Looking into landed files before they are loaded: their types, their columns and the values that will not fit."""
+"""Looking into landed files: their types, their columns and the values that do not fit.
+
+On a line archive the jobs tell what a load would meet. On a lake they tell what its loads have met, from bronze and
+its log of files, so the files themselves need not be there any more.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tellerlake.functions.text import quoted
 from tellerlake.jobs import job
 from tellerlake.operators.inference import infer_types
-from tellerlake.operators.records import Schema, bind_records, file_headers, file_records, rescued_fields
+from tellerlake.operators.records import LINEAGE, Schema, bind_records, file_headers, file_records, rescued_fields
 from tellerlake.operators.unions import union_labelled
+from tellerlake.plans.bank import StoredBank, open_bank
 from tellerlake.plans.feeds import FEEDS, Feed
 from tellerlake.sources.archive import ARCHIVE_FILE, read_archive
 from tellerlake.sources.scratch import materialize
+from tellerlake.streaming.ingest import IngestFlow
 
 
 def compare_headers(headers: DataFrame, schema: Schema) -> DataFrame:
@@ -44,6 +51,27 @@ def _lines_and_headers(spark: SparkSession, data_dir: str) -> tuple[DataFrame, D
     return lines, materialize(file_headers(lines, ARCHIVE_FILE), "headers")
 
 
+def _loaded_feeds(spark: SparkSession, data_dir: str) -> dict[str, IngestFlow]:
+    """The bronze flows of a lake by dataset; none if the folder is not a lake."""
+    bank = open_bank(spark, data_dir)
+    return {feed.name: bank.ingested(feed) for feed in FEEDS} if isinstance(bank, StoredBank) else {}
+
+
+def _loaded_headers(flow: IngestFlow) -> DataFrame:
+    """One row per loaded file, also if it came in pieces."""
+    return flow.files.read().groupBy(*LINEAGE, "header").agg(F.sum("record_count").alias("record_count"))
+
+
+def _loaded_types(flow: IngestFlow) -> DataFrame:
+    """Each field of a loaded record is either in its column or rescued, so the records can be put together again."""
+    texts = ((F.lit(name), F.col(quoted(name)).cast("string")) for name in flow.stored_schema())
+    bound = F.create_map(*(part for entry in texts for part in entry)).alias("bound")
+    headers = _loaded_headers(flow)
+    records = flow.read().select(*LINEAGE, bound, rescued_fields().alias("rescued")).join(headers, [*LINEAGE])
+    fields = F.expr("transform(header, name -> coalesce(rescued[name], bound[name]))")
+    return infer_types(records.withColumn("fields", fields), headers, by=["file_name"])
+
+
 @job
 def infer_file_schemas(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the narrowest type that fits each column of each landed file.
@@ -51,6 +79,8 @@ def infer_file_schemas(spark: SparkSession, data_dir: str) -> DataFrame:
     The types tried are int, bigint, double, date, timestamp and boolean. Every record counts, so a single misfit widens
     a column, in the end to string.
     """
+    if loaded := _loaded_feeds(spark, data_dir):
+        return union_labelled("dataset", {name: _loaded_types(flow) for name, flow in loaded.items()})
     lines, headers = _lines_and_headers(spark, data_dir)
     return infer_types(file_records(lines, headers, ARCHIVE_FILE), headers, by=ARCHIVE_FILE)
 
@@ -61,6 +91,9 @@ def schema_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A renamed column shows as one added and one missing.
     """
+    if loaded := _loaded_feeds(spark, data_dir):
+        reports = {name: compare_headers(_loaded_headers(flow), flow.stored_schema()) for name, flow in loaded.items()}
+        return union_labelled("dataset", reports)
     _, headers = _lines_and_headers(spark, data_dir)
     reports = {feed.name: compare_headers(_of_feed(headers, feed), feed.schema) for feed in FEEDS}
     return union_labelled("dataset", reports)
@@ -72,6 +105,9 @@ def rescued_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
     `reason` is unknown_column for a header name outside the schema, and type_mismatch for a malformed id.
     """
+    if loaded := _loaded_feeds(spark, data_dir):
+        values = {name: count_rescued_values(flow.read(), flow.stored_schema()) for name, flow in loaded.items()}
+        return union_labelled("dataset", values)
     lines, headers = _lines_and_headers(spark, data_dir)
 
     def rescued(feed: Feed) -> DataFrame:

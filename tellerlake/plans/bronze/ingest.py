@@ -17,7 +17,6 @@ from tellerlake.plans.feeds import ACCOUNTS, BRANCHES, CUSTOMERS, FEEDS, TRANSAC
 from tellerlake.plans.layout import bronze_folder
 from tellerlake.session import in_parallel
 from tellerlake.sources.archive import land, read_archive, restored_files
-from tellerlake.sources.landing import landing_stream
 from tellerlake.sources.location import Location
 from tellerlake.sources.scratch import scratch
 from tellerlake.streaming.ingest import IngestFlow
@@ -40,7 +39,7 @@ def ingest_datasets(
 
     def ingest(name: str) -> IngestFlow:
         flow = IngestFlow(bronze_folder(Location(spark, output_path), name), datasets[name], type_hints)
-        return flow.run(landing_stream(Location(spark, base_path) / name))
+        return flow.run(flow.watch(Location(spark, base_path) / name))
 
     return dict(zip(datasets, in_parallel(spark, (partial(ingest, name) for name in datasets))))
 

@@ -16,14 +16,13 @@ from tellerlake.streaming.flow import Flow
 
 
 def _latest_and_first(rows: DataFrame) -> DataFrame:
-    """Per transaction its last final delivery, or else its last pending one, and its first delivery of all."""
+    """Per transaction its last final delivery, or else its last pending one, and its first one if that is another."""
     order = TRANSACTIONS.delivery_order(rows.drop("first_delivery"))
-    precedence = F.struct(F.expr("status != 'PENDING' AS is_final"), *order)
+    latest = F.max(F.struct(F.expr("status != 'PENDING'"), F.struct(*order).alias("delivery")))["delivery"]
     return (
         rows.groupBy("txn_id")
-        .agg(F.max(precedence).alias("latest"), F.min("first_delivery").alias("first_delivery"))
-        .select("txn_id", "latest.*", "first_delivery")
-        .drop("is_final")
+        .agg(latest.alias("latest"), F.min(F.coalesce("first_delivery", F.struct(*order))).alias("first"))
+        .selectExpr("txn_id", "latest.*", "nullif(first, latest) AS first_delivery")
     )
 
 
@@ -45,9 +44,9 @@ class LatestStatusFlow(Flow):
         return self.table.read().selectExpr(
             *TRANSACTIONS.schema,
             *LINEAGE,
-            "first_delivery.status AS first_status",
-            "first_delivery.amount AS first_amount",
-            "status != first_delivery.status OR amount != first_delivery.amount AS was_corrected",
+            "coalesce(first_delivery.status, status) AS first_status",
+            "coalesce(first_delivery.amount, amount) AS first_amount",
+            "(status != first_delivery.status OR amount != first_delivery.amount) IS TRUE AS was_corrected",
         )
 
 

@@ -3,68 +3,33 @@
 from __future__ import annotations
 
 from datetime import date
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tellerlake.jobs import job
-from tellerlake.operators.changes import history_changes, snapshot_diff, upsert_changes
-from tellerlake.operators.joins import having_keys_of
+from tellerlake.operators.changes import snapshot_diff
 from tellerlake.operators.records import LINEAGE
-from tellerlake.plans.bank import Bank, open_bank
+from tellerlake.plans.bank import Bank, StoredBank, open_bank
 from tellerlake.plans.feeds import ACCOUNTS, BRANCHES, CUSTOMERS, Feed
 from tellerlake.plans.feeds.accounts import IS_OPEN
+from tellerlake.plans.layout import silver_folder
 from tellerlake.plans.periods import YEAR_START
-from tellerlake.plans.silver.flows import MergeFlow
-from tellerlake.session import in_parallel
-from tellerlake.sources.location import Location
+from tellerlake.plans.silver.flows import ChangeFeedFlow
 from tellerlake.sources.scratch import scratch
-from tellerlake.sources.tables import AppendTable
 
 
-class ChangeFeedFlow(MergeFlow):
-    """A silver flow that also appends what each batch changed to the table `changes`."""
-
-    def __init__(self, feed: Feed, location: Location, as_of: date | None = None):
-        super().__init__(feed, location, as_of)
-        self.changes = AppendTable(location / "changes")
-
-    def _stored_before(self, rows: DataFrame, commit: int) -> DataFrame:
-        """What the table held of these rows' keys."""
-        stored = self.table.before(commit)
-        if stored is None:
-            return rows.where("false")
-        return having_keys_of(stored, rows, [self.feed.key]).select(*rows.columns)
-
-
-class UpsertFeedFlow(ChangeFeedFlow):
-    """For a latest-value table: every load's update of a key, even one that the same batch overwrites."""
-
-    def store(self, staged: DataFrame, commit: int) -> None:
-        rows = staged.drop("process_datetime")
-        stored, updates = self._stored_before(rows, commit), self.feed.latest_per_load(rows)
-        changes = upsert_changes(stored, updates, [self.feed.key], self.feed.delivery_order(rows))
-        in_parallel(self.spark, [partial(super().store, staged, commit), partial(self.changes.append, commit, changes)])
-
-
-class HistoryFeedFlow(ChangeFeedFlow):
-    """For a history table: every version that is opened, and every version that its successor closes."""
-
-    def store(self, staged: DataFrame, commit: int) -> None:
-        super().store(staged, commit)
-        after = self.table.rows_of(staged).drop("process_datetime")
-        self.changes.append(commit, history_changes(self._stored_before(after, commit), after, [self.feed.key]))
-
-
-def _publish(flow_type: type[ChangeFeedFlow], feed: Feed, bank: Bank, table_path: str | None) -> DataFrame:
-    flow = flow_type(feed, scratch(bank.spark, f"{feed.name}_changes", table_path))
-    return flow.run(bank.raw_stream(feed)).changes.read()
+def _changes(feed: Feed, bank: Bank, table_path: str | None) -> DataFrame:
+    """The changes that a lake's loads have recorded. A folder of bronze tables is streamed into silver to get them."""
+    if isinstance(bank, StoredBank) and not table_path:
+        return ChangeFeedFlow(feed, silver_folder(bank.folder, feed)).changes.read()
+    flow = ChangeFeedFlow(feed, scratch(bank.spark, f"{feed.name}_changes", table_path))
+    return flow.run(bank.raw_loads(feed, flow.location)).changes.read()
 
 
 @job
 def account_change_feed(spark: SparkSession, data_dir: str, table_path: str | None = None) -> DataFrame:
     """Publish each insert and update of the silver accounts table, with the row before and after."""
-    changes = _publish(UpsertFeedFlow, ACCOUNTS, open_bank(spark, data_dir), table_path)
+    changes = _changes(ACCOUNTS, open_bank(spark, data_dir), table_path)
     key, *values = ACCOUNTS.schema
     return changes.select(key, "commit_time", "change_type", *values, *LINEAGE)
 
@@ -72,7 +37,7 @@ def account_change_feed(spark: SparkSession, data_dir: str, table_path: str | No
 @job
 def customer_change_feed(spark: SparkSession, data_dir: str, table_path: str | None = None) -> DataFrame:
     """Publish each opening and closing of a version in the customer history."""
-    changes = _publish(HistoryFeedFlow, CUSTOMERS, open_bank(spark, data_dir), table_path)
+    changes = _changes(CUSTOMERS, open_bank(spark, data_dir), table_path)
     values = ["full_name", "pan_number", "kyc_status", "branch_code", "email", "phone_number"]
     return changes.select("customer_id", "commit_time", "change_type", *values, "valid_from", "valid_to")
 
@@ -80,7 +45,7 @@ def customer_change_feed(spark: SparkSession, data_dir: str, table_path: str | N
 @job
 def branch_change_feed(spark: SparkSession, data_dir: str, table_path: str | None = None) -> DataFrame:
     """Publish each opening and closing of a version in the branch history."""
-    return _publish(HistoryFeedFlow, BRANCHES, open_bank(spark, data_dir), table_path).drop(*LINEAGE)
+    return _changes(BRANCHES, open_bank(spark, data_dir), table_path).drop(*LINEAGE, "process_datetime", "is_current")
 
 
 @job

@@ -33,7 +33,7 @@ class TrackedHistoryFlow(MergeFlow):
     def store(self, staged: DataFrame, commit: int) -> None:
         super().store(staged, commit)
         runs = collapse_runs(self.table.rows_of(staged), [self.feed.key], self.tracked)
-        self.compact.upsert(commit, runs.withColumnRenamed("version_count", "delivery_count"))
+        self.compact.upsert(commit, runs.withColumnRenamed("version_count", "delivery_count"), staged)
 
 
 @job

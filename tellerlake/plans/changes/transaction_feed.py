@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -14,9 +15,9 @@ from tellerlake.plans.feeds import TRANSACTIONS
 from tellerlake.plans.periods import YEAR_START
 from tellerlake.plans.silver.flows import FirstSeenFlow
 from tellerlake.sources.location import Location
-from tellerlake.sources.scratch import scratch, temporary
+from tellerlake.sources.scratch import scratch
 from tellerlake.sources.tables import AppendTable, SnapshotTable
-from tellerlake.streaming.replay import Replay
+from tellerlake.streaming.backlog import Backlog
 
 
 class NumberedLoadsFlow(FirstSeenFlow):
@@ -70,12 +71,20 @@ class FeedConsumer:
 
 
 @job
-def transaction_change_feed(spark: SparkSession, data_dir: str, first_read: date = YEAR_START) -> DataFrame:
-    """Let a consumer follow silver transactions by commit, reading once on `first_read` and once after all loads."""
-    bronze = open_bank(spark, data_dir).raw(TRANSACTIONS)
-    source = NumberedLoadsFlow(scratch(spark, TRANSACTIONS.silver_name))
-    consumer = FeedConsumer(scratch(spark, "consumer"))
-    with temporary(spark, "replay") as folder:
-        for stream in Replay(bronze, folder, [midnight(first_read)]).slices():
-            consumer.poll(source.run(stream))
+def transaction_change_feed(
+    spark: SparkSession, data_dir: str, first_read: date = YEAR_START, table_path: str | None = None
+) -> DataFrame:
+    """Let a consumer follow silver transactions by commit, reading once on `first_read` and once after all loads.
+
+    With a `table_path`, silver and the consumer's position last, and each call is one read of what has come since.
+    """
+    bank, folder = open_bank(spark, data_dir), scratch(spark, "transaction_feed", table_path)
+    source, consumer = NumberedLoadsFlow(folder / TRANSACTIONS.silver_name), FeedConsumer(folder / "consumer")
+    if table_path:
+        consumer.poll(source.run(bank.raw_loads(TRANSACTIONS, source.location)))
+    else:
+        backlog = Backlog(source.location / "backlog", partial(bank.raw_from, TRANSACTIONS))
+        is_early = F.col("ingest_datetime") < midnight(first_read)
+        for wanted in (is_early, ~is_early):
+            consumer.poll(source.run(backlog.announce(bank.raw_files(TRANSACTIONS), wanted)))
     return consumer.received.read()

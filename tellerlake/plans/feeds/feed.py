@@ -14,7 +14,7 @@ from tellerlake.functions.dates import day_or_today
 from tellerlake.functions.parsing import or_fail
 from tellerlake.functions.text import quoted
 from tellerlake.operators.expectations import Rule, enforce, survival_condition
-from tellerlake.operators.history import VALIDITY
+from tellerlake.operators.history import VALIDITY, version_history
 from tellerlake.operators.records import LINEAGE, RESCUE_COLUMNS, Schema
 from tellerlake.operators.winners import first_per_key, last_per_key
 
@@ -73,6 +73,10 @@ class Feed:
         """Whether the first row of a key stands for good, so that silver never has to change a row."""
         return self.keep is first_per_key
 
+    @property
+    def keeps_history(self) -> bool:
+        return self.keep is version_history
+
     @property
     def validity(self) -> str:
         """The SQL condition under which a standardized row may enter silver."""

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tellerlake.jobs import job
 from tellerlake.plans.bank import Bank, open_bank
+from tellerlake.plans.feeds import ACCOUNTS, BRANCHES, CUSTOMERS, TRANSACTIONS, Feed
 from tellerlake.plans.gold.rollups import (
     HOLDING_COLUMNS,
     figures_per_owner,
@@ -46,6 +47,18 @@ CURRENT_MARTS: dict[str, Callable[[Bank], DataFrame]] = {
     "customer_360_current": lambda bank: _customer_mart(bank, bank.customers),
 }
 
+_MART_FEEDS = {
+    "transaction_summary": (TRANSACTIONS,),
+    "account_summary": (ACCOUNTS, BRANCHES),
+    "branch_summary": (BRANCHES, ACCOUNTS, TRANSACTIONS),
+    "customer_360": (CUSTOMERS, ACCOUNTS, TRANSACTIONS),
+}
+
+
+def feeds_of_mart(name: str) -> tuple[Feed, ...]:
+    """The feeds whose silver tables a mart is built from."""
+    return _MART_FEEDS[name.removesuffix("_current")]
+
 
 def build_mart(name: str, bank: Bank) -> DataFrame:
     return (MARTS | CURRENT_MARTS)[name](bank)

@@ -7,17 +7,19 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from tellerlake.operators.totals import add_up
+from tellerlake.operators.unions import union_all
 from tellerlake.plans.gold.rollups import MART_INPUTS, TRANSACTION_GROUP, activity_per_account, transaction_totals
 from tellerlake.session import in_parallel
 from tellerlake.sources.location import Location
 from tellerlake.sources.tables import KeyedTable
+from tellerlake.streaming.backlog import FollowedTable
 from tellerlake.streaming.flow import Flow
 
 
 class SubtotalsFlow(Flow):
     """Adds the silver transaction stream up per mart group, in `table`, and per account id, in `per_account`.
 
-    Those two are all that the marts need of transactions. Silver never changes a stored transaction, so the sums stay
+    Those two are all that the marts need of transactions. A load never changes a stored transaction, so the sums stay
     exact, and neither grouping depends on a dimension, so a change of owner or branch does not touch them.
     """
 
@@ -38,3 +40,10 @@ class SubtotalsFlow(Flow):
             self.per_account.merge(commit, activity_per_account(batch), combine)
 
         in_parallel(self.spark, [add_to_groups, add_to_accounts])
+
+    def recount(self, silver: FollowedTable) -> None:
+        """Add everything up anew, after a repair has taken transactions out of silver."""
+        self.run(silver.backlog())
+        totals = {self.table: transaction_totals(silver.read()), self.per_account: activity_per_account(silver.read())}
+        repairs = (partial(table.repair, rows, union_all([table.read(), rows])) for table, rows in totals.items())
+        in_parallel(self.spark, repairs)

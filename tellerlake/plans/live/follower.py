@@ -11,18 +11,26 @@ from tellerlake.plans.bank import Bank
 from tellerlake.plans.feeds import TRANSACTIONS
 from tellerlake.sources.location import Location
 from tellerlake.sources.scratch import scratch
-from tellerlake.sources.tables import AppendTable
+from tellerlake.sources.tables import AppendTable, id_blocks
 from tellerlake.streaming.dedup import unseen
 from tellerlake.streaming.flow import Flow
-from tellerlake.streaming.replay import replay_through
+
+# A backfill is cut into at least so many batches, and into more as its rows require. A stop then loses only one.
+LEAST_BACKFILL_BATCHES = 3
+
+
+def least_batches(flow: Flow) -> int:
+    return 1 if flow.table.exists() else LEAST_BACKFILL_BATCHES
 
 
 def fold_transactions(make_flow: Callable[[Location], Flow], bank: Bank, table_path: str | None) -> DataFrame:
     """Bring the flow at `table_path` up to date with bronze, or else backfill a new one, and return its result."""
     flow = make_flow(scratch(bank.spark, "backfill", table_path))
-    if table_path:
-        return flow.run(bank.raw_stream(TRANSACTIONS)).read()
-    return replay_through(flow, bank.raw(TRANSACTIONS))
+    return flow.run(bank.raw_loads(TRANSACTIONS, flow.location, least_batches(flow))).read()
+
+
+def transaction_memory(location: Location) -> AppendTable:
+    return AppendTable(location, id_blocks(TRANSACTIONS.key))
 
 
 def admit_new(seen: AppendTable, raw: DataFrame, columns: Sequence[str], commit: int) -> DataFrame:
@@ -31,7 +39,7 @@ def admit_new(seen: AppendTable, raw: DataFrame, columns: Sequence[str], commit:
     Only `txn_id` and the given silver columns are kept.
     """
     first_deliveries = TRANSACTIONS.reduce(TRANSACTIONS.validate(raw))
-    new_rows = unseen(first_deliveries, seen.before(commit), TRANSACTIONS.keys_of(raw))
+    new_rows = unseen(first_deliveries, seen, commit, TRANSACTIONS.keys_of(raw))
     seen.append(commit, TRANSACTIONS.classify(new_rows).selectExpr(TRANSACTIONS.key, *columns))
     return seen.read_commit(commit)
 
@@ -47,7 +55,7 @@ class TransactionFollower(Flow):
 
     def __init__(self, location: Location):
         super().__init__(location)
-        self._seen = AppendTable(location / "seen")
+        self._seen = transaction_memory(location / "seen")
 
     def apply(self, batch: DataFrame, commit: int) -> None:
         self.update(admit_new(self._seen, batch, self.columns, commit), commit)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 from datetime import date
 from functools import partial
 
@@ -26,14 +26,20 @@ from tellerlake.plans.gold.rollups import (
     transaction_totals,
     with_average_amount,
 )
-from tellerlake.plans.live.follower import TransactionFollower, admit_new, fold_transactions
+from tellerlake.plans.live.follower import (
+    TransactionFollower,
+    admit_new,
+    fold_transactions,
+    least_batches,
+    transaction_memory,
+)
 from tellerlake.plans.periods import REPORT_DATE
 from tellerlake.session import in_parallel
 from tellerlake.sources.location import Location
-from tellerlake.sources.scratch import materialize, scratch, temporary
-from tellerlake.sources.tables import AppendTable, KeyedTable, SnapshotTable
+from tellerlake.sources.scratch import materialize, scratch, workspace
+from tellerlake.sources.tables import AppendTable, KeyedTable
+from tellerlake.streaming.backlog import Backlog
 from tellerlake.streaming.flow import Flow
-from tellerlake.streaming.replay import Replay
 
 
 class TransactionSummaryFlow(TransactionFollower):
@@ -86,8 +92,8 @@ class CustomerMartFlow(Flow):
     """Keeps one mart row per customer current from the customer, account and transaction streams.
 
     Activity is stored per account id, not per owner. It can therefore wait for an account that has not come yet,
-    and it moves with an account that changes hands. Stored rows name the commit that last changed them, in
-    `changed_in`, and each batch recomputes the mart rows of only the customers that those concern.
+    and it moves with an account that changes hands. Each batch recomputes the mart rows of only the customers that
+    it concerns. Finding their accounts takes one scan of that table; of all others only the touched blocks are read.
     """
 
     FEEDS = (CUSTOMERS, ACCOUNTS, TRANSACTIONS)
@@ -97,9 +103,8 @@ class CustomerMartFlow(Flow):
         self.as_of = as_of
         self.table = KeyedTable(location / "data", ["customer_id"])
         self._latest = {feed: KeyedTable(location / feed.name, [feed.key]) for feed in (CUSTOMERS, ACCOUNTS)}
-        self._seen = AppendTable(location / "seen")
+        self._seen = transaction_memory(location / "seen")
         self._activity = KeyedTable(location / "activity", ["account_id"])
-        self._affected = SnapshotTable(location / "affected")
 
     @classmethod
     def combine(cls, streams: Mapping[Feed, DataFrame]) -> DataFrame:
@@ -110,30 +115,30 @@ class CustomerMartFlow(Flow):
         def rows_of(feed: Feed) -> DataFrame:
             return batch.where(f"{feed.name} IS NOT NULL").select(f"{feed.name}.*")
 
-        def upsert(feed: Feed) -> None:
-            valid = feed.validate(rows_of(feed))
-            self._latest[feed].merge(commit, valid.withColumn("changed_in", F.lit(commit)), feed.latest)
+        valid = {feed: feed.validate(rows_of(feed)) for feed in self._latest}
 
         def add_activity() -> None:
             new_rows = admit_new(self._seen, rows_of(TRANSACTIONS), ACTIVITY_INPUTS, commit)
-            add = partial(add_up, keys=["account_id"], greatest=["last_transaction_at", "changed_in"])
-            self._activity.merge(commit, activity_per_account(new_rows).withColumn("changed_in", F.lit(commit)), add)
-
-        in_parallel(self.spark, [partial(upsert, CUSTOMERS), partial(upsert, ACCOUNTS), add_activity])
-        self.table.upsert(commit, self._mart_rows(commit))
-
-    def _mart_rows(self, commit: int) -> DataFrame:
-        customers, accounts = self._latest[CUSTOMERS].read(), self._latest[ACCOUNTS].read()
-        activity = self._activity.read()
-        former_accounts = self._latest[ACCOUNTS].before(commit)
-        if former_accounts is not None:
-            is_changed = f"changed_in = {commit}"
-            touched = union_all(rows.where(is_changed) for rows in (with_numeric_id(accounts), activity))
-            owners = having_keys_of(with_numeric_id(accounts.union(former_accounts)), touched, ["account_id"])
-            affected = union_all([owners, customers.where(is_changed)]).select("customer_id").distinct()
-            self._affected.replace(commit, affected)
-            affected = self._affected.read()
-            customers, accounts = (rows.join(affected, "customer_id", "left_semi") for rows in (customers, accounts))
+            add = partial(add_up, keys=["account_id"], greatest=["last_transaction_at"])
+            self._activity.merge(commit, activity_per_account(new_rows), add)
+
+        upserts = (partial(table.merge, commit, valid[feed], feed.latest) for feed, table in self._latest.items())
+        in_parallel(self.spark, [*upserts, add_activity])
+        customers, accounts, activity = self._latest[CUSTOMERS], self._latest[ACCOUNTS], self._activity
+        if self.table.before(commit) is None:
+            self.table.upsert(commit, self._mart_rows(customers.read(), accounts.read(), activity.read()))
+            return
+
+        news = with_numeric_id(valid[ACCOUNTS]), self._seen.read_commit(commit)
+        touched = union_all(rows.select("account_id") for rows in news)
+        former_owners = having_keys_of(with_numeric_id(accounts.near(touched, before=commit)), touched, ["account_id"])
+        with workspace(self.spark, "affected") as store:
+            affected = store(union_all(it.select("customer_id") for it in (former_owners, *valid.values())).distinct())
+            owned = store(accounts.read().join(affected, "customer_id", "left_semi"))
+            rows = self._mart_rows(customers.rows_of(affected), owned, activity.near(owned))
+            self.table.upsert(commit, rows, affected)
+
+    def _mart_rows(self, customers: DataFrame, accounts: DataFrame, activity: DataFrame) -> DataFrame:
         return summarize_customers(CUSTOMERS.classify(customers, self.as_of), ACCOUNTS.classify(accounts), activity)
 
 
@@ -160,10 +165,10 @@ def stream_customer_360(
     """Keep the customer mart up to date from three streams, through changes of owner and records that come early."""
     bank = open_bank(spark, data_dir)
     flow = CustomerMartFlow(scratch(spark, "backfill", table_path), as_of)
-    if table_path:
-        return flow.run(flow.combine({feed: bank.raw_stream(feed) for feed in flow.FEEDS})).read()
-    with temporary(spark, "replay") as folder:
-        copying = (partial(Replay.evenly, bank.raw(feed), folder / feed.name) for feed in flow.FEEDS)
-        for streams in zip(*(replay.slices() for replay in in_parallel(spark, copying))):
-            flow.run(flow.combine(dict(zip(flow.FEEDS, streams))))
-    return flow.read()
+    files = {feed: bank.raw_files(feed) for feed in flow.FEEDS}
+
+    def read(parts: Collection[str]) -> DataFrame:
+        return flow.combine({feed: bank.raw_from(feed, own.intersection(parts)) for feed, own in files.items()})
+
+    backlog = Backlog(flow.location / "backlog", read).announce_new(set().union(*files.values()), least_batches(flow))
+    return flow.run(backlog).read()

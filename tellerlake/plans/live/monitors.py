@@ -10,14 +10,13 @@ from pyspark.sql import functions as F
 
 from tellerlake.functions.measures import ratio
 from tellerlake.jobs import job
-from tellerlake.operators.sessions import merge_sessions, session_pieces, sessions_near
+from tellerlake.operators.sessions import join_across_days, merge_sessions, session_pieces
 from tellerlake.operators.totals import add_up
 from tellerlake.plans.bank import open_bank
 from tellerlake.plans.feeds.transactions import IS_OUTBOUND
 from tellerlake.plans.live.follower import TransactionFollower, fold_transactions
-from tellerlake.session import cached
 from tellerlake.sources.location import Location
-from tellerlake.sources.tables import KeyedTable
+from tellerlake.sources.tables import KeyedTable, day_blocks
 
 
 class ChannelHealthFlow(TransactionFollower):
@@ -31,7 +30,7 @@ class ChannelHealthFlow(TransactionFollower):
 
     def __init__(self, location: Location, grace: timedelta = timedelta(hours=48)):
         super().__init__(location)
-        self.table = KeyedTable(location / "data", ["window_start", "channel_category"])
+        self.table = KeyedTable(location / "data", ["window_start", "channel_category"], day_blocks("window_start"))
         self.grace = grace
 
     def update(self, transactions: DataFrame, commit: int) -> None:
@@ -59,15 +58,15 @@ class ChannelHealthFlow(TransactionFollower):
 class DebitBurstFlow(TransactionFollower):
     """Sessions of debits on one account, each at most `gap` after the one before. A burst has `least_debits` or more.
 
-    Short sessions are stored too, since a late row may join two of them into a burst. A batch rewrites only the
-    sessions near its own rows.
+    Short sessions are stored too, since a late row may join two of them into a burst. They are stored day by day, so
+    a batch rewrites only the days around its own rows, and no task sees more than a day of the busiest account.
     """
 
     columns = ("account_id", "txn_timestamp", "transaction_direction", "status", "amount")
 
     def __init__(self, location: Location, gap: timedelta = timedelta(minutes=5), least_debits: int = 5):
         super().__init__(location)
-        self.table = KeyedTable(location / "data", ["account_id", "session_start"], deleted="debit_count IS NULL")
+        self.table = KeyedTable(location / "data", ["account_id", "day"], day_blocks("day"))
         self.gap = gap
         self.least_debits = least_debits
 
@@ -79,17 +78,12 @@ class DebitBurstFlow(TransactionFollower):
             F.sum("amount").alias("total_amount"),
         ]
         pieces = session_pieces(debits, "account_id", "txn_timestamp", self.gap, measures)
-        stored = self.table.before(commit)
-        if stored is None:
-            self.table.upsert(commit, merge_sessions(pieces, "account_id", self.gap))
-            return
-        with cached(pieces), cached(sessions_near(stored, pieces, "account_id", self.gap)) as near:
-            merged = merge_sessions(near.unionByName(pieces), "account_id", self.gap)
-            # A stored session that an earlier one has swallowed comes out without measures, which deletes it.
-            self.table.upsert(commit, merged.join(near.select(*self.table.keys), self.table.keys, "full"))
+        within_days = partial(merge_sessions, key="account_id", gap=self.gap, within=["day"])
+        self.table.merge(commit, pieces.withColumn("day", F.to_date("session_start")), within_days)
 
     def read(self) -> DataFrame:
-        bursts = self.table.read().where(F.col("debit_count") >= self.least_debits)
+        sessions = join_across_days(self.table.read(), "account_id", self.gap)
+        bursts = sessions.where(F.col("debit_count") >= self.least_debits)
         return bursts.withColumnsRenamed({"session_start": "burst_start", "session_end": "burst_end"})
 
 

@@ -13,10 +13,10 @@ from tellerlake.operators.unions import union_all
 from tellerlake.operators.winners import first_per_key
 from tellerlake.plans.bank import open_bank
 from tellerlake.plans.feeds import TRANSACTIONS
-from tellerlake.plans.live.follower import fold_transactions
+from tellerlake.plans.live.follower import fold_transactions, transaction_memory
 from tellerlake.session import cached, in_parallel
 from tellerlake.sources.location import Location
-from tellerlake.sources.tables import AppendTable, KeyedTable, SnapshotTable
+from tellerlake.sources.tables import AppendTable, SnapshotTable
 from tellerlake.streaming.dedup import unseen
 from tellerlake.streaming.flow import Flow
 
@@ -57,11 +57,15 @@ class BoundedDedupFlow(Flow):
 
 
 class SettlementFlow(Flow):
-    """Follows each pending payment until a final delivery settles it within `patience`, or it becomes overdue."""
+    """Follows each pending payment until a final delivery settles it within `patience`, or it becomes overdue.
+
+    Those outcomes are final and are appended to `closed`. Only the few open payments, in `table`, are rewritten.
+    """
 
     def __init__(self, location: Location, patience: timedelta = timedelta(days=7)):
         super().__init__(location)
-        self.table = KeyedTable(location / "data", ["txn_id"])
+        self.table = SnapshotTable(location / "open")
+        self.closed = transaction_memory(location / "closed")
         self.patience = patience
 
     def apply(self, batch: DataFrame, commit: int) -> None:
@@ -69,11 +73,15 @@ class SettlementFlow(Flow):
         pending = TRANSACTIONS.reduce(valid.where("status = 'PENDING'")).selectExpr(
             "txn_id", "account_id", "amount", "channel", "ingest_datetime AS pending_at"
         )
-        stored = self.table.before(commit)
-        waiting = unseen(pending, stored, TRANSACTIONS.keys_of(batch))
-        if stored is not None:
-            waiting = waiting.unionByName(stored.where("outcome = 'OPEN'").select(*pending.columns))
-        self.table.upsert(commit, self._settle(waiting, valid.where("status != 'PENDING'"), _load_clock(batch)))
+        waiting = unseen(pending, self.closed, commit, TRANSACTIONS.keys_of(batch))
+        if (still_open := self.table.before(commit)) is not None:
+            waiting = waiting.join(still_open, "txn_id", "left_anti").union(still_open.select(*pending.columns))
+        with cached(self._settle(waiting, valid.where("status != 'PENDING'"), _load_clock(batch))) as payments:
+            self.closed.append(commit, payments.where("outcome != 'OPEN'"))
+            self.table.replace(commit, payments.where("outcome = 'OPEN'"))
+
+    def read(self) -> DataFrame:
+        return self.closed.read().union(self.table.read())
 
     def _settle(self, waiting: DataFrame, finals: DataFrame, now: Column) -> DataFrame:
         per_load = first_per_key(finals, ["txn_id", "ingest_datetime"], TRANSACTIONS.delivery_order(finals))

@@ -12,7 +12,6 @@ from pyspark.sql.streaming import StreamingQuery
 from tellerlake.plans.feeds import FEEDS, Feed
 from tellerlake.plans.medallion.lake import Lake
 from tellerlake.session import in_parallel
-from tellerlake.sources.landing import landing_stream
 from tellerlake.sources.location import Location
 
 
@@ -61,8 +60,8 @@ class ContinuousLoad:
 
     def _start_streams(self, feed: Feed) -> None:
         bronze = self._lake.bronze[feed]
-        self._queries.append(bronze.follow(landing_stream(self._landing / feed.name), self._every))
-        self._queries.append(self._lake.silver[feed].follow(bronze.table.stream(), self._every))
+        self._queries.append(bronze.follow(bronze.watch(self._landing / feed.name), self._every))
+        self._queries.append(self._lake.silver[feed].follow(bronze.table.backlog(), self._every))
 
     def _keep_gold_fresh(self) -> None:
         while not self._stopping.wait(self._gold_every.total_seconds()):

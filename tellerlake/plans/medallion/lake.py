@@ -6,23 +6,24 @@ from collections.abc import Iterable
 from datetime import date
 from functools import cached_property, partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tellerlake.functions.measures import money, total
-from tellerlake.operators.records import LINEAGE, RESCUE_COLUMNS
+from tellerlake.operators.records import LINEAGE
 from tellerlake.operators.unions import union_labelled
 from tellerlake.plans.bank import Bank, StoredBank
 from tellerlake.plans.bronze.ingest import TYPE_HINTS
 from tellerlake.plans.feeds import FEEDS, TRANSACTIONS, Feed
-from tellerlake.plans.gold.marts import CURRENT_MARTS, MARTS, build_mart
+from tellerlake.plans.gold.marts import CURRENT_MARTS, MARTS, build_mart, feeds_of_mart
 from tellerlake.plans.gold.subtotals import SubtotalsFlow
 from tellerlake.plans.layout import bronze_folder, gold_folder, silver_folder, subtotals_folder
+from tellerlake.plans.medallion.descriptions import description
 from tellerlake.plans.silver.flows import silver_flow
 from tellerlake.session import in_parallel
-from tellerlake.sources.landing import landing_stream
+from tellerlake.sources.catalog import create_namespace, declare_table, qualified
 from tellerlake.sources.location import Location
-from tellerlake.sources.tables import SnapshotTable
+from tellerlake.sources.tables import AppendTable, SnapshotTable, Table
 from tellerlake.streaming.flow import BatchHook
 from tellerlake.streaming.ingest import IngestFlow
 
@@ -37,6 +38,22 @@ CONTROL_COLUMNS = {
 }
 
 
+def control_figures(table_name: str) -> list[Column]:
+    """The aggregates `row_count` and, where the table holds money, `control_total`."""
+    control = total(CONTROL_COLUMNS[table_name]) if table_name in CONTROL_COLUMNS else F.lit(None)
+    return [F.count("*").alias("row_count"), money(control, 38).alias("control_total")]
+
+
+def record_columns(feed: Feed, table_name: str, rows: DataFrame) -> list[Column]:
+    """What identifies a row of any bronze or silver table, for reports that list the rows of several."""
+    return [
+        F.col(feed.key).cast("string").alias("record_key"),
+        *map(F.col, LINEAGE),
+        F.expr(CONTROL_COLUMNS.get(table_name, "NULL")).cast("decimal(18,2)").alias("money_value"),
+        F.expr("valid_to" if "valid_to" in rows.columns else "NULL").cast("timestamp").alias("valid_to"),
+    ]
+
+
 class _SubtotalledBank(StoredBank):
     """Stored silver, with the transaction figures taken from their subtotals instead of from all transactions."""
 
@@ -62,6 +79,8 @@ class Lake:
         infer_schemas: type bronze by each feed's first files, which must be there for the first run.
         marts: the names of the gold marts to maintain.
         variants: feeds with other rules, which silver applies instead of the standard feeds of the same name.
+        prefix: keep the tables current in the catalog's namespaces `<prefix>bronze`, `<prefix>silver` and
+            `<prefix>gold`. The lake remembers the first prefix that it is given.
     """
 
     def __init__(
@@ -73,6 +92,7 @@ class Lake:
         infer_schemas: bool = False,
         marts: Iterable[str] = tuple(MARTS),
         variants: Iterable[Feed] = (),
+        prefix: str | None = None,
     ):
         self.spark = spark
         self.root = Location(spark, path)
@@ -86,51 +106,101 @@ class Lake:
         self.silver = {feed: silver_flow(applied[feed.name], silver_folder(self.root, feed), as_of) for feed in FEEDS}
         self.subtotals = SubtotalsFlow(subtotals_folder(self.root))
         self.gold = {name: SnapshotTable(gold_folder(self.root, name) / "data") for name in marts}
+        self._prefix_file = self.root / "namespace_prefix"
+        self.prefix = self._prefix_file.read_text() if prefix is None and self._prefix_file.exists() else prefix
+        self._declared: dict[str, tuple] = {}
 
     @classmethod
-    def existing(cls, spark: SparkSession, path: str) -> Lake:
+    def existing(cls, spark: SparkSession, path: str, as_of: date | None = None, variants: Iterable[Feed] = ()) -> Lake:
         """Open a lake with whichever marts it holds."""
-        root = Location(spark, path)
-        return cls(spark, path, marts=[name for name in MARTS | CURRENT_MARTS if gold_folder(root, name).exists()])
+        marts = [name for name in MARTS | CURRENT_MARTS if gold_folder(Location(spark, path), name).exists()]
+        return cls(spark, path, as_of, marts=marts, variants=variants)
 
     def load(self, base_path: str, after_silver_batch: BatchHook | None = None) -> Lake:
         """Carry the new files of the `<base_path>/<feed>` folders through bronze and silver, then refresh gold."""
 
         def carry(feed: Feed) -> None:
-            bronze = self.bronze[feed].run(landing_stream(Location(self.spark, base_path) / feed.name))
-            self.silver[feed].run(bronze.table.stream(), after_silver_batch)
+            bronze = self.bronze[feed]
+            self._finish_rewrites(feed)
+            bronze.run(bronze.watch(Location(self.spark, base_path) / feed.name))
+            self.silver[feed].run(bronze.table.backlog(), after_silver_batch)
 
         in_parallel(self.spark, (partial(carry, feed) for feed in FEEDS))
         self.refresh_gold()
         return self
 
     def adopt(self, bank: Bank) -> Lake:
-        """Take over bronze tables that were loaded elsewhere, and build silver from them."""
+        """Take over bronze tables that were loaded elsewhere, where they lie, and build silver and gold from them."""
 
         def carry(feed: Feed) -> None:
-            nothing_rescued = [f"CAST(NULL AS STRING) AS {name}" for name in RESCUE_COLUMNS]
-            bronze = self.bronze[feed].table
-            bronze.append("adopted", bank.raw(feed).selectExpr(*feed.schema, *nothing_rescued, *LINEAGE))
-            self.silver[feed].run(bronze.stream())
+            bronze = self.bronze[feed]
+            if not bronze.stored_schema():
+                bronze.store_schema(dict(bank.raw(feed).drop(*LINEAGE).dtypes))
+            bronze.table.adopt(bank.raw_files(feed))
+            self.silver[feed].run(bronze.table.backlog(commits_per_batch=1))
 
         in_parallel(self.spark, (partial(carry, feed) for feed in FEEDS))
+        self.refresh_gold()
         return self
 
+    def catch_up(self) -> None:
+        """Finish whatever a stopped run has left undone in bronze and silver, without looking for new files."""
+
+        def carry(feed: Feed) -> None:
+            self._finish_rewrites(feed)
+            self.silver[feed].run(self.bronze[feed].table.backlog())
+
+        in_parallel(self.spark, (partial(carry, feed) for feed in FEEDS))
+
+    def _finish_rewrites(self, feed: Feed) -> None:
+        for table in self._tables_of(feed):
+            if isinstance(table, AppendTable):
+                table.finish_rewrite()
+
     def refresh_gold(self) -> None:
-        """Rebuild the marts from the dimensions and the new transactions, unless silver has not changed.
+        """Rebuild the marts whose silver tables have changed, from the dimensions and the new transactions.
 
-        A mart's commit is the sum of silver's versions.
+        A mart's commit is the sum of the versions of those tables.
         """
-        commit = sum(flow.table.version() for flow in self.silver.values())
-        stale = [name for name, table in self.gold.items() if commit not in table.commits()]
-        if not stale:
-            return
-        silver = _SubtotalledBank(self.root, self.subtotals.run(self.silver[TRANSACTIONS].table.stream()))
+        versions = {feed: flow.table.version() for feed, flow in self.silver.items()}
+        commits = {name: sum(versions[feed] for feed in feeds_of_mart(name)) for name in self.gold}
+        stale = [name for name, table in self.gold.items() if commits[name] not in table.commits()]
+        silver = _SubtotalledBank(self.root, self.subtotals)
 
         def rebuild(name: str) -> None:
-            self.gold[name].replace(commit, build_mart(name, silver))
+            self.gold[name].replace(commits[name], build_mart(name, silver))
 
-        in_parallel(self.spark, (partial(rebuild, name) for name in stale))
+        def rebuild_those(with_transactions: bool) -> None:
+            names = [name for name in stale if (TRANSACTIONS in feeds_of_mart(name)) == with_transactions]
+            if names and with_transactions:
+                self.subtotals.run(self.silver[TRANSACTIONS].table.backlog())
+            in_parallel(self.spark, (partial(rebuild, name) for name in names))
+
+        in_parallel(self.spark, (partial(rebuild_those, it) for it in (True, False)))
+        self.declare_names()
+
+    def declare_names(self) -> None:
+        """Let the catalog's names stand for the present content of the tables, if the lake has a prefix."""
+        if self.prefix is None:
+            return
+
+        def declare(layer: str, name: str, table: Table) -> None:
+            full_name, content = qualified(self.prefix + layer, name), Location(self.spark, table.pattern())
+            state = table.version(), table.rewrite_count(), table.schema
+            if self._declared.get(full_name) != state:
+                declare_table(full_name, table.schema, description(layer, name), content, keeper=self.root.qualified)
+                self._declared[full_name] = state
+
+        layers = {
+            "bronze": {feed.bronze_name: flow.table for feed, flow in self.bronze.items()},
+            "silver": {feed.silver_name: flow.table for feed, flow in self.silver.items()},
+            "gold": self.gold,
+        }
+        for layer in layers:
+            create_namespace(self.prefix + layer, self.root / "namespaces" / layer)
+        in_parallel(self.spark, (partial(declare, layer, *it) for layer in layers for it in layers[layer].items()))
+        if not self._prefix_file.exists():
+            self._prefix_file.write_text(self.prefix)
 
     def layers(self) -> dict[str, dict[str, DataFrame]]:
         """The stored tables, by layer and name."""
@@ -147,25 +217,28 @@ class Lake:
     def control_totals(self) -> DataFrame:
         """Each table's row count and, where it holds money, its control total."""
 
-        def totals(name: str, table: DataFrame) -> DataFrame:
-            control = total(CONTROL_COLUMNS[name]) if name in CONTROL_COLUMNS else F.lit(None)
-            return table.agg(F.count("*").alias("row_count"), money(control, 38).alias("control_total"))
+        def totals(tables: dict[str, DataFrame]) -> DataFrame:
+            return union_labelled("table_name", {name: it.agg(*control_figures(name)) for name, it in tables.items()})
+
+        return union_labelled("layer", {layer: totals(tables) for layer, tables in self.layers().items()})
 
-        return union_labelled(
-            "layer",
-            {
-                layer: union_labelled("table_name", {name: totals(name, table) for name, table in tables.items()})
-                for layer, tables in self.layers().items()
-            },
-        )
+    def _tables_of(self, feed: Feed) -> list[Table]:
+        """The tables that hold a feed's rows."""
+        silver = self.silver[feed]
+        return [self.bronze[feed].table, silver.table, *([] if feed.is_append_only else [silver.changes])]
 
-    def superseded(self) -> list[Location]:
-        """The folders that no table needs any more. Removing them is left to the storage's retention job."""
-        silver = [flow.table for flow in self.silver.values()]
-        tables = [*silver, self.subtotals.table, self.subtotals.per_account, *self.gold.values()]
-        return [folder for table in tables if isinstance(table, SnapshotTable) for folder in table.superseded()]
+    def superseded(self, feeds: Iterable[Feed] = FEEDS) -> list[Location]:
+        """The folders with data of these feeds that no table needs any more, for the storage's retention job."""
+        feeds = set(feeds)
+        tables = [table for feed in FEEDS if feed in feeds for table in self._tables_of(feed)]
+        tables += [self.subtotals.table, self.subtotals.per_account] if TRANSACTIONS in feeds else []
+        marts = [table for name, table in self.gold.items() if feeds.intersection(feeds_of_mart(name))]
+        folders = [*(table.superseded() for table in tables), *(mart.superseded(keep=1) for mart in marts)]
+        return [folder for of_table in folders for folder in of_table]
 
 
-def load_lake(spark: SparkSession, base_path: str, output_path: str, as_of: date | None = None) -> Lake:
+def load_lake(
+    spark: SparkSession, base_path: str, output_path: str, as_of: date | None = None, prefix: str | None = None
+) -> Lake:
     """Bring the lake at `output_path` up to date with the CSV files under `base_path`, creating it if need be."""
-    return Lake(spark, output_path, as_of).load(base_path)
+    return Lake(spark, output_path, as_of, prefix=prefix).load(base_path)

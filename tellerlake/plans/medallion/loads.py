@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import threading
-from contextlib import AbstractContextManager
+from contextlib import AbstractContextManager, ExitStack
 from datetime import date, timedelta
+from functools import partial
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
@@ -15,16 +16,33 @@ from tellerlake.plans.feeds import FEEDS
 from tellerlake.plans.medallion.continuous import ContinuousLoad
 from tellerlake.plans.medallion.lake import Lake, load_lake
 from tellerlake.plans.periods import REPORT_DATE
+from tellerlake.session import in_parallel
 from tellerlake.sources.archive import Delivery, land, read_archive, restored_files
 from tellerlake.sources.scratch import scratch
 
 DRILL_DAY = date(2025, 7, 5)
 
 
-def _restored(spark: SparkSession, data_dir: str) -> AbstractContextManager[tuple[str, list[Delivery]]]:
+def restored_feeds(spark: SparkSession, data_dir: str) -> AbstractContextManager[tuple[str, list[Delivery]]]:
     return restored_files(read_archive(spark, data_dir), [feed.name for feed in FEEDS])
 
 
+def early_and_late(deliveries: list[Delivery], day: date) -> tuple[list[Delivery], list[Delivery]]:
+    """The deliveries that arrived before a day, and the others."""
+    early = [delivery for delivery in deliveries if delivery.arrived_at.date() < day]
+    return early, [delivery for delivery in deliveries if delivery.arrived_at.date() >= day]
+
+
+def refreshed_lake(spark: SparkSession, data_dir: str, as_of: date) -> Lake:
+    """A new lake that has built silver and gold over the folder's bronze tables, and then loaded its archived files."""
+    lake = Lake(spark, scratch(spark, "lake").uri, as_of)
+    with ExitStack() as stack:
+        restore = partial(stack.enter_context, restored_feeds(spark, data_dir))
+        _, (base_path, deliveries) = in_parallel(spark, [partial(lake.adopt, open_bank(spark, data_dir)), restore])
+        land(deliveries)
+        return lake.load(base_path)
+
+
 def interrupt_load(lake: Lake, base_path: str) -> None:
     """Start a load and stop it at the worst moment: each silver flow has written a batch, but not recorded that."""
     stopped = threading.Event()
@@ -43,7 +61,7 @@ def interrupt_load(lake: Lake, base_path: str) -> None:
 @job
 def medallion_full_load(spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE) -> DataFrame:
     """Build bronze, silver and gold from CSV files in one run, and return the stored customer mart."""
-    with _restored(spark, data_dir) as (base_path, deliveries):
+    with restored_feeds(spark, data_dir) as (base_path, deliveries):
         land(deliveries)
         lake = load_lake(spark, base_path, scratch(spark, "lake").uri, as_of)
     return lake.gold["customer_360"].read()
@@ -52,11 +70,7 @@ def medallion_full_load(spark: SparkSession, data_dir: str, as_of: date = REPORT
 @job
 def medallion_incremental_refresh(spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE) -> DataFrame:
     """Carry new CSV files through a lake built from the existing bronze tables, and return the stored branch mart."""
-    lake = Lake(spark, scratch(spark, "lake").uri, as_of).adopt(open_bank(spark, data_dir))
-    with _restored(spark, data_dir) as (base_path, deliveries):
-        land(deliveries)
-        lake.load(base_path)
-    return lake.gold["branch_summary"].read().orderBy("branch_code")
+    return refreshed_lake(spark, data_dir, as_of).gold["branch_summary"].read().orderBy("branch_code")
 
 
 @job
@@ -68,11 +82,12 @@ def medallion_restart(
     The broken load covers the files that arrived before `drill_day`. The totals must equal an undisturbed load's.
     """
     output_path = scratch(spark, "lake").uri
-    with _restored(spark, data_dir) as (base_path, deliveries):
-        land(delivery for delivery in deliveries if delivery.arrived_at.date() < drill_day)
+    with restored_feeds(spark, data_dir) as (base_path, deliveries):
+        early, late = early_and_late(deliveries, drill_day)
+        land(early)
         interrupt_load(Lake(spark, output_path, as_of), base_path)
         load_lake(spark, base_path, output_path, as_of)
-        land(delivery for delivery in deliveries if delivery.arrived_at.date() >= drill_day)
+        land(late)
         lake = load_lake(spark, base_path, output_path, as_of)
     return lake.control_totals()
 
@@ -85,7 +100,7 @@ def medallion_continuous(spark: SparkSession, data_dir: str) -> DataFrame:
     once gold has caught up with those.
     """
     lake = Lake(spark, scratch(spark, "lake").uri, wall_clock=True)
-    with _restored(spark, data_dir) as (base_path, deliveries):
+    with restored_feeds(spark, data_dir) as (base_path, deliveries):
         half = len(deliveries) // 2
         land(deliveries[:half])
         with ContinuousLoad(lake, base_path, timedelta(milliseconds=250), gold_every=timedelta(minutes=1)) as load:

@@ -1,51 +1,34 @@
-"""Publishing the three layers as named tables."""
+"""Reading the three layers as named tables."""
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Mapping
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tellerlake.jobs import job
-from tellerlake.operators.unions import union_all
+from tellerlake.operators.unions import union_all, union_labelled
 from tellerlake.plans.bank import Bank, StoredBank, open_bank
-from tellerlake.plans.feeds import ACCOUNTS, BRANCHES, CUSTOMERS, FEEDS, TRANSACTIONS, Feed
+from tellerlake.plans.feeds import FEEDS, Feed
 from tellerlake.plans.gold.marts import MARTS, build_mart
-from tellerlake.plans.medallion.lake import Lake
+from tellerlake.plans.medallion.descriptions import description
+from tellerlake.plans.medallion.lake import Lake, control_figures
+from tellerlake.plans.medallion.loads import DRILL_DAY, early_and_late, restored_feeds
+from tellerlake.plans.periods import REPORT_DATE
 from tellerlake.session import in_parallel
-from tellerlake.sources.catalog import (
-    Description,
-    create_namespace,
-    declare_table,
-    describe_table,
-    publish_table,
-    qualified,
-)
+from tellerlake.sources.archive import land
+from tellerlake.sources.catalog import create_namespace, describe_table, publish_table, qualified
 from tellerlake.sources.location import Location
-from tellerlake.sources.scratch import scratch
+from tellerlake.sources.scratch import materialize, scratch
 
-LAYER_TAGS = {
-    "bronze": {"quality": "bronze", "layer": "bronze", "source_format": "csv"},
-    "silver": {"quality": "silver", "layer": "silver"},
-    "gold": {},
-}
-
-COMMENTS = {
-    "bronze": {feed.bronze_name: f"The {feed.name} feed as delivered, with file and load time" for feed in FEEDS},
-    "silver": {
-        BRANCHES.silver_name: "Every version of each branch, with its period of validity",
-        CUSTOMERS.silver_name: "Every version of each customer, masked, with its period of validity",
-        ACCOUNTS.silver_name: "The latest valid record of each account",
-        TRANSACTIONS.silver_name: "The first valid delivery of each transaction",
-    },
-    "gold": {
-        "transaction_summary": "Transactions per month, type and channel category",
-        "account_summary": "Accounts and balances per type, segment and region",
-        "branch_summary": "Accounts, balances and transaction volume per branch",
-        "customer_360": "Holdings and activity per customer version",
-    },
+TABLE_NAMES = {
+    "bronze": [feed.bronze_name for feed in FEEDS],
+    "silver": [feed.silver_name for feed in FEEDS],
+    "gold": list(MARTS),
 }
 
 
@@ -56,25 +39,11 @@ class _PublishedSilver(Bank):
         return self.spark.table(qualified("silver", feed.silver_name))
 
 
-def _plain_folders(bank: Bank) -> dict[str, Location]:
-    """Where a lake keeps its append-only tables. They are its largest, and need no copy to be read by name."""
-    if not isinstance(bank, StoredBank):
-        return {}
-    lake = Lake.existing(bank.spark, bank.folder.uri)
-    bronze = {feed.bronze_name: flow.table.location for feed, flow in lake.bronze.items()}
-    return bronze | {TRANSACTIONS.silver_name: lake.silver[TRANSACTIONS].table.location}
-
-
 def publish_layers(bank: Bank, folder: Location) -> None:
-    """Publish the twelve tables in the namespaces bronze, silver and gold, with any new files under `folder`."""
-    in_place = _plain_folders(bank)
+    """Store the twelve tables of a folder of bronze tables under `folder`, in the namespaces of their layers."""
 
     def publish(layer: str, name: str, rows: DataFrame) -> None:
-        table, description = qualified(layer, name), Description(COMMENTS[layer][name], LAYER_TAGS[layer])
-        if name in in_place:
-            declare_table(table, rows.dtypes, description, in_place[name])
-        else:
-            publish_table(table, rows, description, folder / layer / name)
+        publish_table(qualified(layer, name), rows, description(layer, name), folder / layer / name)
 
     def publish_layer(layer: str, tables: Mapping[str, DataFrame]) -> None:
         create_namespace(layer, folder / layer)
@@ -86,27 +55,88 @@ def publish_layers(bank: Bank, folder: Location) -> None:
     publish_layer("gold", {name: build_mart(name, silver) for name in MARTS})
 
 
-def list_published(spark: SparkSession) -> DataFrame:
-    """The published tables with the tags and comment that the catalog holds, and their rows counted by name."""
+def list_published(spark: SparkSession, prefix: str = "", tables: Mapping[str, list[str]] = TABLE_NAMES) -> DataFrame:
+    """The named tables with the tags and comment that the catalog holds, and their rows counted by name."""
 
     def entry(layer: str, name: str) -> DataFrame:
-        description = describe_table(spark, qualified(layer, name))
+        described = describe_table(spark, qualified(prefix + layer, name))
         facts = {
             "layer": layer,
             "table_name": name,
-            "quality_tag": description.tags.get("quality"),
-            "layer_tag": description.tags.get("layer"),
-            "source_format": description.tags.get("source_format"),
-            "table_comment": description.comment,
+            "quality_tag": described.tags.get("quality"),
+            "layer_tag": described.tags.get("layer"),
+            "source_format": described.tags.get("source_format"),
+            "table_comment": described.comment,
         }
         columns = [F.lit(value).cast("string").alias(column) for column, value in facts.items()]
-        return spark.table(qualified(layer, name)).agg(*columns, F.count("*").alias("row_count"))
+        return spark.table(qualified(prefix + layer, name)).agg(*columns, F.count("*").alias("row_count"))
+
+    return union_all(entry(layer, name) for layer, names in tables.items() for name in names)
+
 
-    return union_all(entry(layer, name) for layer, tables in COMMENTS.items() for name in tables)
+def named_figures(spark: SparkSession, prefix: str) -> DataFrame:
+    """Each table's control figures, damaged rows and last load time, as a reader finds them under its name."""
+
+    def figures(layer: str, name: str) -> DataFrame:
+        damaged = {"rescued_rows": "rescued_data", "ragged_rows": "ragged_line"}
+        return spark.table(qualified(prefix + layer, name)).agg(
+            *control_figures(name),
+            *(F.count(column).alias(figure) for figure, column in damaged.items() if layer == "bronze"),
+            *([F.max("ingest_datetime").alias("last_ingested_at")] if layer != "gold" else []),
+        )
+
+    def of_layer(layer: str) -> DataFrame:
+        return union_labelled("table_name", {name: figures(layer, name) for name in TABLE_NAMES[layer]})
+
+    return union_labelled("layer", {layer: of_layer(layer) for layer in TABLE_NAMES})
 
 
 @job
 def layer_table_catalog(spark: SparkSession, data_dir: str, table_path: str | None = None) -> DataFrame:
-    """Publish the three layers as named, described and tagged tables, and list them as the catalog sees them."""
-    publish_layers(open_bank(spark, data_dir), scratch(spark, "warehouse", table_path))
+    """Publish the three layers as named, described and tagged tables, and list them as the catalog sees them.
+
+    A lake's tables are declared where they lie, and its loads keep them current from then on. Those of a folder of
+    bronze tables are built and stored at `table_path`, or else in the session's warehouse.
+    """
+    bank = open_bank(spark, data_dir)
+    if isinstance(bank, StoredBank):
+        lake = Lake.existing(spark, data_dir)
+        lake.prefix = lake.prefix or ""
+        lake.declare_names()
+        return list_published(spark, lake.prefix, {**TABLE_NAMES, "gold": list(lake.gold)})
+    publish_layers(bank, Location(spark, table_path or spark.conf.get("spark.sql.warehouse.dir")))
     return list_published(spark)
+
+
+@job
+def lake_named_tables(
+    spark: SparkSession,
+    data_dir: str,
+    drill_day: date = DRILL_DAY,
+    table_path: str | None = None,
+    prefix: str | None = None,
+) -> DataFrame:
+    """Rehearse two lakes in one catalog, and show that loading alone keeps the names of each one current.
+
+    `main` loads the files from before `drill_day` and `side` the others, and both are read by name. Then `main` loads
+    the others too, and both are read again. The namespaces are `<prefix>main_bronze` and so on.
+    """
+    folder, prefix = scratch(spark, "lakes", table_path), prefix or f"drill_{uuid.uuid4().hex[:8]}_"
+    lakes = {it: Lake(spark, (folder / it).uri, REPORT_DATE, prefix=f"{prefix}{it}_") for it in ("main", "side")}
+
+    def reading(number: int) -> DataFrame:
+        figures = union_labelled("lake", {name: named_figures(spark, lake.prefix) for name, lake in lakes.items()})
+        return materialize(figures.select(F.lit(number).alias("round_no"), "*"), "readings")
+
+    with (
+        restored_feeds(spark, data_dir) as (main_path, for_main),
+        restored_feeds(spark, data_dir) as (side_path, for_side),
+    ):
+        early, late = early_and_late(for_main, drill_day)
+        land([*early, *early_and_late(for_side, drill_day)[1]])
+        lakes["main"].load(main_path)
+        lakes["side"].load(side_path)
+        first = reading(1)
+        land(late)
+        lakes["main"].load(main_path)
+    return first.union(reading(2))

@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from tellerlake.jobs import job
 from tellerlake.operators.records import LINEAGE, rescued_fields
+from tellerlake.plans.bank import StoredBank, open_bank
 from tellerlake.plans.bronze.ingest import ingest_archive
 from tellerlake.plans.feeds import TRANSACTIONS
+from tellerlake.plans.medallion.lake import Lake
 from tellerlake.plans.silver.flows import FirstSeenFlow
 from tellerlake.sources.scratch import scratch
 
@@ -29,9 +31,16 @@ def backfill_renamed_column(silver: FirstSeenFlow, bronze: DataFrame, column: st
 def rescued_amount_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recover the transactions that silver rejected because their file called the amount `txn_amount`.
 
-    They are appended to silver and returned. A transaction that silver already holds stays as it is.
+    They are appended to silver and returned. A transaction that silver already holds stays as it is. A lake's own
+    silver is mended, and its marts follow. A line archive is loaded into new tables first.
     """
-    bronze = ingest_archive(spark, data_dir, [TRANSACTIONS])[TRANSACTIONS.name].table
-    silver = FirstSeenFlow(TRANSACTIONS, scratch(spark, TRANSACTIONS.silver_name)).run(bronze.stream())
-    recovered = backfill_renamed_column(silver, bronze.read(), "amount", sent_as="txn_amount")
+    lake = Lake.existing(spark, data_dir) if isinstance(open_bank(spark, data_dir), StoredBank) else None
+    if lake:
+        bronze, silver = lake.bronze[TRANSACTIONS].table, lake.silver[TRANSACTIONS]
+    else:
+        bronze = ingest_archive(spark, data_dir, [TRANSACTIONS])[TRANSACTIONS.name].table
+        silver = FirstSeenFlow(TRANSACTIONS, scratch(spark, TRANSACTIONS.silver_name))
+    recovered = backfill_renamed_column(silver.run(bronze.backlog()), bronze.read(), "amount", sent_as="txn_amount")
+    if lake:
+        lake.refresh_gold()
     return recovered.select(*TRANSACTIONS.schema, *LINEAGE)

@@ -4,19 +4,23 @@ from __future__ import annotations
 
 import threading
 from abc import abstractmethod
-from datetime import date
+from datetime import UTC, date, datetime
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tellerlake.functions.text import quoted
+from tellerlake.operators.changes import history_changes, upsert_changes
 from tellerlake.operators.expectations import count_results, dropped_by, enforce
 from tellerlake.operators.totals import add_up
 from tellerlake.operators.unions import union_all
 from tellerlake.plans.feeds import Feed
 from tellerlake.session import cached, in_parallel
 from tellerlake.sources.location import Location
-from tellerlake.sources.tables import AppendTable, KeyedTable
+from tellerlake.sources.scratch import workspace
+from tellerlake.sources.tables import HIT, AppendTable, KeyedTable, id_blocks
+from tellerlake.streaming.backlog import FollowedTable
 from tellerlake.streaming.dedup import unseen
 from tellerlake.streaming.flow import Flow
 
@@ -34,13 +38,17 @@ class SilverFlow(Flow):
         self.quality = AppendTable(location / "quality")
 
     def _stage(self, accepted: DataFrame) -> DataFrame:
-        staged = self.feed.classify(enforce(accepted, self.feed.rules), self.as_of)
-        return staged.withColumn("process_datetime", F.current_timestamp())
+        # A batch may be written to several tables, which must all get the same time.
+        now = F.current_timestamp() if accepted.isStreaming else F.lit(datetime.now(UTC))
+        return self.feed.classify(enforce(accepted, self.feed.rules), self.as_of).withColumn("process_datetime", now)
 
     def _count(self, rows: DataFrame, commit: int | str) -> None:
         # The counts are an aggregation, not observed metrics, which would count the rows of a retried stage twice.
         self.quality.append(commit, count_results(rows, self.feed.rules))
 
+    def _marked(self, rows: DataFrame, keys: DataFrame) -> DataFrame:
+        return rows.join(keys.withColumn(HIT, F.lit(True)), self.feed.key, "left")
+
     @abstractmethod
     def store(self, staged: DataFrame, commit: int) -> None:
         """Write a batch of staged rows."""
@@ -59,17 +67,24 @@ class FirstSeenFlow(SilverFlow):
 
     def __init__(self, feed: Feed, location: Location, as_of: date | None = None):
         super().__init__(feed, location, as_of)
-        self.table = AppendTable(location / "data")
+        self.table = FollowedTable(location / "data", id_blocks(feed.key))
 
     def apply(self, batch: DataFrame, commit: int | str) -> None:
         firsts = self.feed.reduce(self.feed.accept(batch))
-        self.store(self._stage(unseen(firsts, self.table.before(commit), self.feed.keys_of(batch))), commit)
+        self.store(self._stage(unseen(firsts, self.table, commit, self.feed.keys_of(batch))), commit)
         # This is the largest feed. Reading a few of the stored columns back costs far less than caching the batch.
         self._count(union_all([self.table.read_commit(commit), self._newly_dropped(firsts, commit)]), commit)
 
     def store(self, staged: DataFrame, commit: int | str) -> None:
         self.table.append(commit, staged)
 
+    def rebuild(self, keys: DataFrame, bronze: DataFrame, still_valid: Column) -> None:
+        """Take the rows of some distinct keys from `bronze` anew, except for stored rows that are `still_valid`."""
+        self.table.rewrite(lambda rows: self._marked(rows, keys).withColumn(HIT, F.col(HIT) & ~still_valid))
+        commit = f"repair-{self.table.version()}"
+        firsts = self.feed.reduce(self.feed.accept(bronze).join(keys, self.feed.key, "left_semi"))
+        self.store(self._stage(unseen(firsts, self.table, commit, keys)), commit)
+
     def _newly_dropped(self, firsts: DataFrame, commit: int | str) -> DataFrame:
         """The rows that the rules remove. The null key is not stored, so earlier counts tell whether it is new."""
         key_rule, *other_rules = self.feed.rules
@@ -81,7 +96,7 @@ class FirstSeenFlow(SilverFlow):
 
 
 class DimensionFlow(SilverFlow):
-    """A flow that cleans rows in the stream itself, and offers them in the session as two streaming views.
+    """A flow that cleans rows before it stores them. On a stream of rows, it offers two streaming views in the session.
 
     `accepted_<feed>` has the cleaned and masked rows before the rules, and is what the flow reads. `staged_<feed>` has
     the classified rows that pass them.
@@ -90,6 +105,8 @@ class DimensionFlow(SilverFlow):
     def prepare(self, stream: DataFrame) -> DataFrame:
         view = f"accepted_{self.feed.name}"
         cleaned = self.feed.accept(stream)
+        if not stream.isStreaming:
+            return cleaned
         with _VIEW_LOCK:
             cleaned.createOrReplaceTempView(view)
             accepted = self.spark.readStream.table(view)
@@ -124,6 +141,47 @@ class MergeFlow(DimensionFlow):
         self.table.merge(commit, staged, self.feed.reduce)
 
 
-def silver_flow(feed: Feed, location: Location, as_of: date | None = None) -> SilverFlow:
-    """The flow that maintains the feed's silver table."""
-    return (FirstSeenFlow if feed.is_append_only else MergeFlow)(feed, location, as_of)
+class ChangeFeedFlow(MergeFlow):
+    """A merge that also appends what it changed to the table `changes`, as whole rows before and after.
+
+    Each load counts as one commit, however loads fall into batches. A latest-value table thus shows every load's
+    update of a key, even one that the same batch overwrites, and a history every opening and closing of a version.
+    """
+
+    def __init__(self, feed: Feed, location: Location, as_of: date | None = None):
+        super().__init__(feed, location, as_of)
+        self.changes = FollowedTable(location / "changes")
+
+    def store(self, staged: DataFrame, commit: int) -> None:
+        def record() -> None:
+            self.changes.append(commit, self._changes(self.table.rows_of(staged, before=commit), staged))
+
+        in_parallel(self.spark, [partial(super().store, staged, commit), record])
+
+    def _changes(self, stored: DataFrame | None, staged: DataFrame) -> DataFrame:
+        keys = [self.feed.key]
+        if self.feed.keeps_history:
+            after = self.feed.reduce(union_all([stored, staged]))
+            changes = history_changes(after.limit(0) if stored is None else stored, after, keys)
+            return changes.withColumn("is_current", F.isnull("valid_to"))
+        stored = staged.limit(0) if stored is None else stored
+        return upsert_changes(stored, self.feed.latest_per_load(staged), keys, self.feed.delivery_order(staged))
+
+    def rebuild(self, keys: DataFrame, bronze: DataFrame, still_valid: Column) -> None:
+        """Take the rows of some distinct keys from `bronze` anew, except for stored rows that are `still_valid`.
+
+        The changes of these keys are recorded anew as well, as if bronze had always been what it is now.
+        """
+        staying = self.table.rows_of(keys).where(still_valid)
+        staged = self._stage(self.feed.accept(bronze).join(keys, self.feed.key, "left_semi"))
+        rows = union_all([staged.join(staying, [self.feed.key, "ingest_datetime"], "left_anti"), staying])
+        with workspace(self.spark, "rebuild") as store:
+            rows = store(rows.select(*map(quoted, staged.columns)))
+            self.table.repair(self.feed.reduce(rows), keys)
+            self.changes.rewrite(partial(self._marked, keys=keys))
+            self.changes.append(f"repair-{self.changes.version()}", self._changes(None, rows))
+
+
+def silver_flow(feed: Feed, location: Location, as_of: date | None = None) -> FirstSeenFlow | ChangeFeedFlow:
+    """The flow that maintains the feed's silver table in a lake."""
+    return (FirstSeenFlow if feed.is_append_only else ChangeFeedFlow)(feed, location, as_of)

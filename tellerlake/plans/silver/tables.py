@@ -13,7 +13,7 @@ from tellerlake.jobs import job
 from tellerlake.plans.bank import Bank, open_bank
 from tellerlake.plans.feeds import ACCOUNTS, BRANCHES, CUSTOMERS, TRANSACTIONS, Feed
 from tellerlake.plans.periods import REPORT_DATE
-from tellerlake.plans.silver.flows import StagingFlow, silver_flow
+from tellerlake.plans.silver.flows import FirstSeenFlow, MergeFlow, StagingFlow
 from tellerlake.sources.scratch import scratch
 
 
@@ -23,7 +23,7 @@ def _stage(feed: Feed, bank: Bank, table_path: str | None) -> DataFrame:
 
 
 def _clean(feed: Feed, bank: Bank, table_path: str | None) -> DataFrame:
-    flow = silver_flow(feed, scratch(bank.spark, feed.silver_name, table_path), bank.as_of)
+    flow = MergeFlow(feed, scratch(bank.spark, feed.silver_name, table_path), bank.as_of)
     return flow.run(bank.raw_stream(feed)).read()
 
 
@@ -52,7 +52,8 @@ def stage_branches(spark: SparkSession, data_dir: str, table_path: str | None =
 @job
 def clean_transactions(spark: SparkSession, data_dir: str, table_path: str | None = None) -> DataFrame:
     """Append the first valid delivery of each transaction to silver, typed and classified."""
-    return _clean(TRANSACTIONS, open_bank(spark, data_dir), table_path)
+    flow = FirstSeenFlow(TRANSACTIONS, scratch(spark, TRANSACTIONS.silver_name, table_path))
+    return flow.run(open_bank(spark, data_dir).raw_loads(TRANSACTIONS, flow.location)).read()
 
 
 @job

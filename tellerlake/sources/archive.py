@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tellerlake.functions.text import is_blank
 from tellerlake.session import configure
-from tellerlake.sources.landing import ARRIVAL_FOLDER, PIECE_FOLDER, piece_label
+from tellerlake.sources.landing import ARRIVAL_FOLDER, PIECE_FOLDER, piece_label, piece_opening
 from tellerlake.sources.location import Location
 from tellerlake.sources.scratch import temporary
 
@@ -23,9 +23,9 @@ LINES_PER_PIECE = 250_000
 _EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
 
 
-def read_archive(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The `landing_lines` table of a data folder, as dataset, file_name, position, line and arrived_at."""
-    lines = configure(spark).read.schema(ARCHIVE_SCHEMA).parquet(f"{data_dir}/landing_lines.parquet")
+def read_archive(spark: SparkSession, data_dir: str, name: str = "landing_lines") -> DataFrame:
+    """A line archive of a data folder, as dataset, file_name, position, line and arrived_at."""
+    lines = configure(spark).read.schema(ARCHIVE_SCHEMA).parquet(f"{data_dir}/{name}.parquet")
     return lines.withColumnsRenamed({"line_no": "position", "line_text": "line"})
 
 
@@ -78,9 +78,11 @@ def _cut_into_pieces(archive: DataFrame, lines_per_piece: int) -> DataFrame:
     lines = archive.withColumn("piece_no", F.expr(f"position DIV {lines_per_piece}"))
     has_text = ~is_blank(F.col("line"))
     whole_file = Window.partitionBy(*ARCHIVE_FILE)
+    # Beside a collecting aggregate, Spark keeps the minimum of a struct in a hash table. Alone, it sorts all lines.
+    last_arrival = F.array_max(F.collect_set("arrived_at"))
     pieces = (
         lines.groupBy(*piece_key)
-        .agg(F.min(F.when(has_text, F.struct("position", "line"))).alias("first"), F.max("arrived_at").alias("last"))
+        .agg(F.min(F.when(has_text, F.struct("position", "line"))).alias("first"), last_arrival.alias("last"))
         .select(
             *piece_key,
             F.col("first.position").alias("first_position"),
@@ -89,8 +91,8 @@ def _cut_into_pieces(archive: DataFrame, lines_per_piece: int) -> DataFrame:
             piece_label(F.col("piece_no"), F.col("file_name")).alias(PIECE_FOLDER),
         )
     )
-    opens_later_piece = F.expr("position = first_position AND position != header.position")
-    text = F.concat_ws("\n", F.when(opens_later_piece, F.col("header.line")), "line")
+    opening = F.when(F.expr("position = first_position"), piece_opening(F.col("file_name"), F.col("header.line")))
+    text = F.concat_ws("\n", opening, F.expr("if(position = header.position, NULL, line)"))
     return (
         lines.where(has_text)
         .repartition(*piece_key)

@@ -7,10 +7,14 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from tellerlake.functions.text import literal, quoted
 from tellerlake.sources.location import Location
 
+# The tag that says whose table a name stands for.
+_KEEPER = "kept_by"
+
 
 @dataclass(frozen=True)
 class Description:
@@ -34,25 +38,33 @@ def publish_table(table: str, rows: DataFrame, description: Description, folder:
     """
     content = folder / uuid.uuid4().hex
     rows.write.parquet(content.uri)
-    declare_table(table, rows.dtypes, description, content)
+    declare_table(table, rows.schema, description, content, keeper="publishing")
+
 
+def declare_table(table: str, schema: StructType, description: Description, content: Location, keeper: str) -> None:
+    """Let the name `table` stand for the Parquet files at or below `content`, which may be a pattern.
 
-def declare_table(table: str, columns: list[tuple[str, str]], description: Description, content: Location) -> None:
-    """Let the name `table` stand for the Parquet files below `content`, creating it if it is new."""
+    A name that was declared by another `keeper`, or not through this function, is refused.
+    """
     spark = content.spark
-    if not spark.catalog.tableExists(table):
-        schema = ", ".join(f"{quoted(name)} {data_type}" for name, data_type in columns)
-        source = f"USING parquet OPTIONS (recursiveFileLookup true) LOCATION {literal(content.uri)}"
-        spark.sql(f"CREATE TABLE {table} ({schema}) {source}")
-    elif spark.table(table).dtypes == columns:
+    columns = [(column.name, column.dataType.simpleString()) for column in schema]
+    tags = {**description.tags, _KEEPER: uuid.uuid5(uuid.NAMESPACE_URL, keeper).hex}
+    if spark.catalog.tableExists(table):
+        if spark.sql(f"SHOW TBLPROPERTIES {table} ({literal(_KEEPER)})").first().value != tags[_KEEPER]:
+            raise ValueError(f"the name {table} stands for another table; choose another prefix or drop it")
         spark.sql(f"ALTER TABLE {table} SET LOCATION {literal(content.uri)}")
-    else:
-        raise ValueError(f"{table} already exists with other columns")
-
-    properties = {**description.tags, **({"comment": description.comment} if description.comment else {})}
-    if properties:
-        settings = ", ".join(f"{literal(key)} = {literal(value)}" for key, value in properties.items())
-        spark.sql(f"ALTER TABLE {table} SET TBLPROPERTIES ({settings})")
+        spark.catalog.refreshTable(table)
+        if spark.table(table).dtypes == columns:
+            return
+        # The table is external, so this drops only the name.
+        spark.sql(f"DROP TABLE {table}")
+
+    definition = ", ".join(f"{quoted(name)} {data_type}" for name, data_type in columns)
+    properties = ", ".join(f"{literal(key)} = {literal(value)}" for key, value in tags.items())
+    spark.sql(
+        f"CREATE TABLE {table} ({definition}) USING parquet OPTIONS (recursiveFileLookup true)"
+        f" LOCATION {literal(content.uri)} COMMENT {literal(description.comment or '')} TBLPROPERTIES ({properties})"
+    )
 
 
 def describe_table(spark: SparkSession, table: str) -> Description:

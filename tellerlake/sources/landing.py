@@ -2,7 +2,8 @@
 
 Files are read as text, so a large one is split over many tasks and no column layout is assumed. A file is known by
 its base name, and it arrived when it was last modified. A sender can state both instead, and cut a large file into
-pieces that each repeat the header, by using the folders `arrived=<epoch microseconds>/piece=<n>_<URL-encoded name>/`.
+pieces, by using the folders `arrived=<epoch microseconds>/piece=<number>_<label>/`. Each piece starts with the header,
+preceded by the file's URL-encoded name and a comma. The name can thus be longer than any file system would allow.
 """
 
 from __future__ import annotations
@@ -17,16 +18,28 @@ ARRIVAL_FOLDER = "arrived"
 PIECE_FOLDER = "piece"
 FILES_PER_BATCH = 10_000
 
+_LINE_COLUMNS = (
+    "value AS line",
+    "_metadata.file_path AS file_path",
+    "_metadata.file_modification_time AS modified_at",
+    "_metadata.file_block_start AS block_start",
+)
+
 
 def landing_stream(folder: Location, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """The lines of the files that the stream's checkpoint has not seen. A batch holds whole files."""
-    lines = file_stream(folder).option("maxFilesPerTrigger", files_per_batch).text(folder.uri)
-    return lines.selectExpr(
-        "value AS line",
-        "_metadata.file_path AS file_path",
-        "_metadata.file_modification_time AS modified_at",
-        "_metadata.file_block_start AS block_start",
-    )
+    return file_stream(folder).option("maxFilesPerTrigger", files_per_batch).text(folder.uri).selectExpr(*_LINE_COLUMNS)
+
+
+def landed_lines(folder: Location) -> DataFrame:
+    """The lines of all the files that are there now."""
+    return folder.spark.read.text(folder.uri, recursiveFileLookup=True).selectExpr(*_LINE_COLUMNS)
+
+
+def hidden_files(folder: Location) -> list[Location]:
+    """What Spark will not read because its name starts with an underscore or a dot, down to four levels."""
+    hidden = (entry for depth in range(4) for entry in folder.children("*/" * depth + "[_.]*"))
+    return [entry for entry in hidden if entry.name != "_SUCCESS"]
 
 
 def with_positions(batch: DataFrame) -> DataFrame:
@@ -38,20 +51,24 @@ def with_positions(batch: DataFrame) -> DataFrame:
 
 
 def piece_label(piece: Column, file_name: Column) -> Column:
-    return F.concat(piece.cast("string"), F.lit("_"), F.url_encode(file_name))
+    return F.concat(piece.cast("string"), F.lit("_"), F.sha2(file_name, 256))
 
 
-def _percent_decode(text: Column) -> Column:
-    return F.try_url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
+def piece_opening(file_name: Column, header: Column) -> Column:
+    return F.concat(F.url_encode(file_name), F.lit(","), header)
 
 
-def file_name_of(path: Column) -> Column:
-    """The name that a piece's folder states, or else the base name."""
-    label = F.regexp_extract(path, rf"/{PIECE_FOLDER}=(\d+_[^/]*)/[^/]+$", 1)
-    # Spark escapes a label once as a folder name, and once more when it reports the path as a URL.
-    stated = F.try_url_decode(F.regexp_replace(_percent_decode(_percent_decode(label)), r"^\d+_", ""))
-    base_name = F.substring_index(path, "/", -1)
-    return F.coalesce(F.when(label != "", stated), _percent_decode(base_name), base_name)
+def with_file_names(first_lines: DataFrame) -> DataFrame:
+    """Add `file_name`: the one that a piece states, which is cut from its first `line`, or else the base name."""
+    is_piece = rf"file_path RLIKE r'/{PIECE_FOLDER}=\d+_[^/]*/[^/]+$'"
+    base_name = "substring_index(file_path, '/', -1)"
+    encoded = f"if({is_piece}, substring_index(line, ',', 1), replace({base_name}, '+', '%2B'))"
+    return first_lines.withColumns(
+        {
+            "file_name": F.expr(f"coalesce(try_url_decode({encoded}), {base_name})"),
+            "line": F.expr(f"if({is_piece}, substr(line, instr(line, ',') + 1), line)"),
+        }
+    )
 
 
 def arrival_time_of(path: Column, modified_at: Column) -> Column:

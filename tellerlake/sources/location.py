@@ -2,18 +2,44 @@
 
 from __future__ import annotations
 
+import os
+import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import cached_property
+from urllib.parse import unquote, urlsplit
 
 from pyspark.sql import SparkSession
 
+# The folders that this run has made under random names, wherever they have been moved since. No other is removed.
+_MADE_IN_THIS_RUN: set[str] = set()
+
+
+def reported_path(url: str) -> str:
+    """The path of a file that Spark reports as a URL, spelled the same way whichever function reported it."""
+    return unquote(url).replace(":///", ":/", 1)
+
+
+def literally(path: str) -> str:
+    """The pattern that only this path fits."""
+    return re.sub(r"[][{}*?,\\]", r"\\\g<0>", path)
+
+
+def any_of(patterns: Sequence[str]) -> str:
+    """One pattern that stands for several qualified ones, for readers that take no list."""
+    if len(patterns) == 1:
+        return patterns[0]
+    if len({urlsplit(pattern)[:2] for pattern in patterns}) > 1:
+        raise ValueError("one pattern cannot span several file systems")
+    shared = os.path.commonprefix(patterns).rpartition("/")[0] + "/"
+    return shared + "{" + ",".join(pattern.removeprefix(shared) for pattern in patterns) + "}"
+
 
 @dataclass(frozen=True)
 class Location:
-    """A file or folder, reached through the session's Hadoop file systems. It deletes only its temporary folders."""
+    """A file or folder, reached through the session's Hadoop file systems."""
 
     spark: SparkSession
     uri: str
@@ -21,6 +47,19 @@ class Location:
     def __truediv__(self, name: str) -> Location:
         return Location(self.spark, f"{self.uri.rstrip('/')}/{name}")
 
+    @property
+    def name(self) -> str:
+        return self.uri.rpartition("/")[2]
+
+    @property
+    def parent(self) -> Location:
+        return Location(self.spark, self.uri.rpartition("/")[0])
+
+    @cached_property
+    def qualified(self) -> str:
+        """The absolute path with its file system."""
+        return self._files.makeQualified(self._path).toString()
+
     @cached_property
     def _path(self):
         return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.uri)
@@ -36,33 +75,47 @@ class Location:
         self._files.mkdirs(self._path)
         return self
 
+    def new_subfolder(self, purpose: str) -> Location:
+        """A path under a new random name, for the caller to fill. It counts as made in this run."""
+        made = self / f"{purpose}-{uuid.uuid4().hex}"
+        _MADE_IN_THIS_RUN.add(made.uri)
+        return made
+
+    @property
+    def _is_own(self) -> bool:
+        return self.uri in _MADE_IN_THIS_RUN or self.parent.uri in _MADE_IN_THIS_RUN
+
+    def remove_if_own(self) -> bool:
+        """Remove the folder if this run made it, and say whether it is gone."""
+        removed = self._is_own and self._files.delete(self._path, True)
+        _MADE_IN_THIS_RUN.discard(self.uri)
+        return removed
+
     @contextmanager
     def temporary_subfolder(self, purpose: str) -> Iterator[Location]:
         """Make a subfolder under a new random name, and remove it when the block ends."""
-        made = (self / f"{purpose}-{uuid.uuid4().hex}").make_folder()
+        made = self.new_subfolder(purpose).make_folder()
         try:
             yield made
         finally:
-            made._files.delete(made._path, True)
+            made.remove_if_own()
 
-    def children(self, pattern: str) -> list[Location]:
-        """The files and subfolders whose names fit a glob pattern."""
-        return [self / entry.getPath().getName() for entry in self._files.globStatus((self / pattern)._path)]
+    def _matches(self, pattern: str):
+        return self._files.globStatus((self / pattern)._path) or []
 
-    def _matches(self, column: str):
-        return self._files.globStatus((self / f"{column}=*")._path)
+    def children(self, pattern: str) -> list[Location]:
+        """The files and folders below this one that fit a glob pattern of one or more levels."""
+        levels = pattern.count("/") + 1
+        paths = (entry.getPath().toString() for entry in self._matches(pattern))
+        return [self / "/".join(path.split("/")[-levels:]) for path in paths]
 
     def partitions(self, column: str) -> dict[str, Location]:
-        """The subfolders named `<column>=<value>`, by value."""
-        names = [entry.getPath().getName() for entry in self._matches(column)]
-        return {name.removeprefix(f"{column}="): self / name for name in names}
+        """The entries named `<column>=<value>`, by value."""
+        return {child.name.removeprefix(f"{column}="): child for child in self.children(f"{column}=*")}
 
     def count_partitions(self, column: str) -> int:
         """How many there are. Unlike `partitions`, this does not ask the JVM about each."""
-        return len(self._matches(column))
-
-    def size_in_bytes(self) -> int:
-        return self._files.getContentSummary(self._path).getLength()
+        return len(self._matches(f"{column}=*"))
 
     def move_to(self, target: Location) -> None:
         """Rename in one step, so that readers of `target` see all of it or nothing. Never overwrites."""
@@ -71,6 +124,9 @@ class Location:
             raise FileExistsError(target.uri)
         if not self._files.rename(self._path, target._path):
             raise OSError(f"could not rename {self.uri} to {target.uri}")
+        if self._is_own:
+            _MADE_IN_THIS_RUN.add(target.uri)
+        _MADE_IN_THIS_RUN.discard(self.uri)
 
     def read_text(self) -> str:
         stream = self._files.open(self._path)
@@ -81,7 +137,7 @@ class Location:
 
     def write_text(self, text: str) -> None:
         """Create a small file. It appears only once it is complete."""
-        draft = Location(self.spark, f"{self.uri}.{uuid.uuid4().hex}")
+        draft = self.parent / f"_draft-{uuid.uuid4().hex}"
         stream = self._files.create(draft._path, False)
         try:
             stream.write(text.encode())

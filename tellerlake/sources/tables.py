@@ -2,21 +2,55 @@
 
 Every write is a commit: Spark writes a hidden draft folder, which is then renamed to carry the commit's number.
 Readers never see half of one, and writing the same commit again does nothing. Each table has one writer at a time
-and needs a file system that renames folders atomically. Nothing is overwritten or deleted.
+and needs a file system that renames folders atomically. Nothing is overwritten.
+
+A table that grows with the data is partitioned into blocks of keys, so that a batch can leave most of it unread.
 """
 
 from __future__ import annotations
 
+import json
 import math
+import re
 import uuid
-from collections.abc import Callable, Sequence
+from abc import ABC, abstractmethod
+from collections.abc import Callable, Collection, Iterable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from tellerlake.operators.joins import having_keys_of, join_null_safe
-from tellerlake.sources.location import Location
+from tellerlake.operators.unions import union_all
+from tellerlake.sources.location import Location, any_of, literally, reported_path
+
+BLOCK = "key_block"
+# Neighbouring keys share a block. Block numbers wrap around, which bounds the folders however far apart keys lie.
+IDS_PER_BLOCK = 2**22
+DAYS_PER_BLOCK = 16
+BLOCK_COUNT = 1024
+
+# The column that marks the rows for which a table is rewritten.
+HIT = "_hit"
+
+Step = Callable[[DataFrame], DataFrame]
+
+_ADOPTED = "commit=adopted"
+_COMMIT_OF_FILE = rf"/commit=([^/]+)/(?:{BLOCK}=\d+/)?[^/]+$"
+
+
+def id_blocks(column: str, ids_per_block: int = IDS_PER_BLOCK) -> str:
+    """The SQL for the block of a numeric key. Null and other keys lie in block 0."""
+    return f"pmod(coalesce(try_cast({column} AS BIGINT), 0) DIV {ids_per_block}, {BLOCK_COUNT})"
+
+
+def day_blocks(column: str) -> str:
+    return id_blocks(f"unix_date(to_date({column}))", DAYS_PER_BLOCK)
+
+
+def without_hits(marked: DataFrame) -> DataFrame:
+    return marked.where(f"{HIT} IS NOT TRUE")
 
 
 def file_stream(folder: Location) -> DataStreamReader:
@@ -24,195 +58,283 @@ def file_stream(folder: Location) -> DataStreamReader:
     return folder.make_folder().spark.readStream.options(recursiveFileLookup=True, maxFileAge="36500d")
 
 
-class Table:
-    """What all kinds of table share: publishing a folder and reading folders."""
+def scan(spark: SparkSession, schema: StructType, patterns: Collection[str]) -> DataFrame:
+    """The Parquet files at or below the patterns, of which there may be none. A column that a file lacks is null."""
+    if not patterns:
+        return spark.range(0).select(*(F.lit(None).cast(field.dataType).alias(field.name) for field in schema))
+    return spark.read.option("recursiveFileLookup", True).schema(schema).parquet(*patterns)
 
-    def __init__(self, location: Location):
+
+class Table(ABC):
+    """What all kinds of table share. `blocks` is the SQL for a row's block, if the table is partitioned."""
+
+    def __init__(self, location: Location, blocks: str | None = None):
         self.location = location
-        self._schema: StructType | None = None
+        self.blocks = blocks
 
-    def _publish(self, name: str, rows: DataFrame) -> None:
-        target = self.location / name
-        if target.exists():
-            return
-        draft = self.location / "_drafts" / uuid.uuid4().hex
-        rows.write.parquet(draft.uri)
-        draft.move_to(target)
-        self._schema = rows.schema
+    @abstractmethod
+    def version(self) -> int:
+        """A number that grows with every commit."""
+
+    @abstractmethod
+    def _content(self) -> list[str]:
+        """Qualified patterns for the present rows; none before the first commit."""
+
+    def exists(self) -> bool:
+        return bool(self._content())
+
+    def pattern(self) -> str:
+        """One path pattern for the present rows, as a catalog or another engine needs it."""
+        return any_of(self._content())
+
+    def read(self) -> DataFrame:
+        if not (content := self._content()):
+            raise FileNotFoundError(f"nothing has been committed to {self.location.uri}")
+        return self._scan(content)
+
+    def rewrite_count(self) -> int:
+        """How often committed rows have been changed afterwards."""
+        return (self.location / "_rewrites").count_partitions("rewrite")
+
+    def superseded(self) -> list[Location]:
+        """Folders that no new read and no repeated batch needs, while nothing is writing."""
+        return self.location.children("_drafts/*")
+
+    @property
+    def schema(self) -> StructType:
+        """The columns of the widest commit. They are kept apart, since a partitioned write of no rows has no file."""
+        stored = (self.location / "_columns").children("[0-9]*")
+        return StructType.fromJson(json.loads(max(stored, key=lambda file: int(file.name)).read_text()))
+
+    def widen(self, schema: StructType) -> None:
+        """Give the table these columns, if they are more than it has. Earlier rows are null in the new ones."""
+        if not (file := self.location / "_columns" / str(len(schema))).exists():
+            file.write_text(schema.json())
+
+    def _scan(self, patterns: Collection[str]) -> DataFrame:
+        return scan(self.location.spark, self.schema, patterns)
 
-    def _scan(self, *folders: Location) -> DataFrame:
-        reader = self.location.spark.read.option("recursiveFileLookup", True)
-        if self._schema is not None:
-            return reader.schema(self._schema).parquet(*(folder.uri for folder in folders))
-        rows = reader.parquet(*(folder.uri for folder in folders))
-        self._schema = rows.schema
-        return rows
+    def _draft(self, rows: DataFrame, *folders: str) -> Location:
+        draft = (self.location / "_drafts").new_subfolder("draft")
+        if self.blocks:
+            rows, folders = rows.selectExpr("*", f"{self.blocks} AS {BLOCK}"), (*folders, BLOCK)
+        rows.write.parquet(draft.uri, partitionBy=list(folders) or None)
+        return draft
 
 
 class AppendTable(Table):
-    """A table that only grows. Any Parquet reader can read its folder."""
+    """A table that loads only add to. Unless it has adopted files, any Parquet reader can read its folder."""
 
     def version(self) -> int:
-        """A number that grows with every commit."""
         return self.location.count_partitions("commit")
 
-    def exists(self) -> bool:
-        return self.version() > 0
+    def _content(self) -> list[str]:
+        if not self.version():
+            return []
+        return [f"{self.location.qualified}/commit=*", *map(literally, self._adopted_files())]
 
     def append(self, commit: int | str, rows: DataFrame) -> None:
         """Add rows. A stream numbers its commits; other writers name theirs, so the two never collide."""
-        self._publish(f"commit={commit}", rows)
-
-    def read(self) -> DataFrame:
-        if not self.exists():
-            raise FileNotFoundError(f"nothing has been committed to {self.location.uri}")
-        return self._scan(self.location / "commit=*")
-
-    def before(self, commit: int | str) -> DataFrame | None:
-        """The rows of all other commits, if there are any. A repeated batch thus sees what it saw the first time."""
-        if not (self.location / f"commit={commit}").exists():
-            return self.read() if self.exists() else None
-        others = [folder for name, folder in self.location.partitions("commit").items() if name != str(commit)]
-        return self._scan(*others) if others else None
+        if not (target := self.location / f"commit={commit}").exists():
+            self.widen(rows.schema)
+            self._draft(rows).move_to(target)
+
+    def adopt(self, files: Collection[str]) -> None:
+        """Count Parquet files that lie elsewhere as part of the table, once. They are only ever read."""
+        if not (self.location / _ADOPTED).exists():
+            draft = (self.location / "_drafts").new_subfolder("draft")
+            (draft / "_files").write_text(json.dumps(sorted(files)))
+            draft.move_to(self.location / _ADOPTED)
+
+    def _adopted_files(self) -> list[str]:
+        listed = self.location / _ADOPTED / "_files"
+        return json.loads(listed.read_text()) if listed.exists() else []
+
+    def before(self, commit: int | str, blocks: Iterable[int] | None = None) -> DataFrame | None:
+        """The rows of all other commits, in the given blocks. A repeated batch thus sees what it saw the first time."""
+        pattern = "commit=*" if blocks is None else f"commit=*/{BLOCK}={{{','.join(map(str, blocks))}}}"
+        own = self.location / f"commit={commit}"
+        others = [folder.uri for folder in self.location.children(pattern) if own not in (folder, folder.parent)]
+        return self._scan(others) if others else None
 
     def read_commit(self, commit: int | str) -> DataFrame:
-        return self._scan(self.location / f"commit={commit}")
+        return self.read_parts([f"commit={commit}"])
+
+    def read_parts(self, parts: Collection[str]) -> DataFrame:
+        """The rows of commits, given by the names of their folders, and of adopted files or what has replaced them."""
+        folders = {part if part.startswith("commit=") else _ADOPTED for part in parts}
+        files = set(parts).intersection(self._adopted_files()) if _ADOPTED in folders else ()
+        return self._scan([*((self.location / name).uri for name in folders), *map(literally, files)])
+
+    def stream(self, **options: object) -> DataFrame:
+        """The table as a stream of its files, for readers to whom the borders of loads do not matter."""
+        return file_stream(self.location).options(**options).schema(self.schema).parquet(self.pattern())
+
+    def rewrite(self, mark: Step, change: Step = without_hits) -> None:
+        """Write anew the commits and adopted files in which `mark` sets `HIT`, by default without those rows."""
+        self.finish_rewrite()
+        hits = mark(self.read().selectExpr("*", "_metadata.file_path AS _file")).where(HIT)
+        touched = {reported_path(file) for (file,) in hits.select("_file").distinct().collect()}
+        if not touched:
+            return
+        adopted = set(self._adopted_files())
+        commits = {"adopted" if file in adopted else re.search(_COMMIT_OF_FILE, file)[1] for file in touched}
+        own = self.read_parts([f"commit={commit}" for commit in commits])
+        own = own.withColumn("commit", F.regexp_extract("_metadata.file_path", _COMMIT_OF_FILE, 1))
+        foreign = self._scan([literally(file) for file in touched & adopted]).withColumn("commit", F.lit("adopted"))
+
+        draft = self._draft(change(mark(own.union(foreign))).drop(HIT), "commit")
+        for commit in commits:
+            (draft / f"commit={commit}").make_folder()
+        if "adopted" in commits:
+            (draft / _ADOPTED / "_files").write_text(json.dumps(sorted(adopted - touched)))
+        draft.move_to(self.location / "_rewrites" / f"rewrite={self.rewrite_count()}")
+        self.finish_rewrite()
+
+    def finish_rewrite(self) -> None:
+        """Put rewritten commits in the place of the former ones, also if an earlier run stopped halfway through."""
+        for rewritten in self.location.children("_rewrites/*/commit=*"):
+            if (former := self.location / rewritten.name).exists():
+                former.move_to(self.location / "_replaced" / uuid.uuid4().hex)
+            rewritten.move_to(former)
 
-    def stream(self) -> DataFrame:
-        """The table as a stream whose batches hold whole commits."""
-        return file_stream(self.location).schema(self._schema or self.read().schema).parquet(self.location.uri)
+    def superseded(self) -> list[Location]:
+        return [*super().superseded(), *self.location.children("_replaced/*")]
 
 
 class SnapshotTable(Table):
     """A table that each commit replaces whole."""
 
-    def _numbered(self, kind: str, before: float = math.inf) -> dict[int, Location]:
-        folders = {int(number): folder for number, folder in self.location.partitions(kind).items()}
-        return {commit: folders[commit] for commit in sorted(folders) if commit < before}
-
-    def _last_snapshot(self, before: float) -> tuple[int, Location]:
-        snapshots = self._numbered("snapshot", before)
-        if not snapshots:
-            raise FileNotFoundError(f"nothing has been committed to {self.location.uri}")
-        return snapshots.popitem()
+    def __init__(self, location: Location):
+        super().__init__(location)
+        self._written: StructType | None = None
 
     def commits(self) -> list[int]:
-        return list(self._numbered("snapshot"))
+        return sorted(map(int, self.location.partitions("snapshot")))
 
     def version(self) -> int:
-        """A number that grows with every commit."""
         return max(self.commits(), default=-1) + 1
 
-    def exists(self) -> bool:
-        return bool(self._numbered("snapshot"))
+    def _content(self, before: float = math.inf) -> list[str]:
+        return [f"{self.location.qualified}/snapshot={commit}" for commit in self.commits() if commit < before][-1:]
+
+    @property
+    def schema(self) -> StructType:
+        return self._written or self.location.spark.read.parquet(self.pattern()).schema
 
     def replace(self, commit: int, rows: DataFrame) -> None:
-        self._publish(f"snapshot={commit}", rows)
+        if not (target := self.location / f"snapshot={commit}").exists():
+            self._draft(rows).move_to(target)
+            self._written = rows.schema
 
     def refresh(self, rows: DataFrame) -> DataFrame:
         """Replace the content in the next free commit, and return it as stored."""
         self.replace(self.version(), rows)
         return self.read()
 
-    def read(self) -> DataFrame:
-        return self._content(math.inf)
-
     def before(self, commit: int) -> DataFrame | None:
         """The content before a commit, if there was any. A repeated batch thus sees what it saw the first time."""
-        return self._content(commit) if self._numbered("snapshot", commit) else None
+        return self._scan(content) if (content := self._content(commit)) else None
 
-    def _content(self, before: float) -> DataFrame:
-        return self._scan(self._last_snapshot(before)[1])
-
-    def superseded(self) -> list[Location]:
-        """Folders older than the last two snapshots. No new read and no repeated batch needs them."""
-        oldest_needed = min(list(self._numbered("snapshot"))[-2:], default=-math.inf)
-        return [folder for kind in ("snapshot", "patch") for folder in self._numbered(kind, oldest_needed).values()]
+    def superseded(self, keep: int = 2) -> list[Location]:
+        """All but the last snapshots. A flow that may repeat a batch needs two."""
+        return [*super().superseded(), *(self.location / f"snapshot={commit}" for commit in self.commits()[:-keep])]
 
 
-class KeyedTable(SnapshotTable):
+class KeyedTable(Table):
     """A table whose commits replace the rows of some keys. A key may have several rows, and null is a key.
 
-    A large table is not rewritten for each commit. The rows of the changed keys go into a patch, which hides their
-    older rows from readers, and after `max_patches` of those the next commit writes a fresh snapshot.
-
-    A row for which the SQL condition `deleted` holds takes its key out of the table.
+    A commit reads the blocks that hold its keys and writes them whole into its own folder. The table is the newest
+    folder of each block, so reading it is a plain scan.
     """
 
-    max_patches = 15
-    patch_above_bytes = 64 * 2**20
-
-    def __init__(self, location: Location, keys: Sequence[str], deleted: str = "false"):
-        super().__init__(location)
+    def __init__(self, location: Location, keys: Sequence[str], blocks: str | None = None):
+        super().__init__(location, blocks or id_blocks(keys[0]))
         self.keys = list(keys)
-        self.deleted = deleted
 
-    def _layers(self, before: float) -> tuple[Location, list[Location]]:
-        base_commit, base = self._last_snapshot(before)
-        return base, [folder for commit, folder in self._numbered("patch", before).items() if commit > base_commit]
+    @staticmethod
+    def _number(commit: Location) -> tuple[int, int]:
+        """A folder `commit=<batch>.<repairs>` tells the last batch in it, and how many repairs the table has had."""
+        batch, repairs = commit.name.removeprefix("commit=").split(".")
+        return int(batch), int(repairs)
 
-    def commits(self) -> list[int]:
-        return sorted([*self._numbered("snapshot"), *self._numbered("patch")])
+    def _commits(self) -> list[tuple[int, int]]:
+        return sorted(map(self._number, self.location.children("commit=*")))
+
+    def version(self) -> int:
+        return sum(max(self._commits(), default=(-1, 0))) + 1
 
-    def _content(self, before: float) -> DataFrame:
-        base, patches = self._layers(before)
-        rows = self._scan(base)
-        if patches:
-            commit = r"bigint(regexp_extract(_metadata.file_path, r'/patch=(\d+)/[^/]+$', 1)) AS _commit"
-            patched = self._scan(*patches)
-            newest = self._newest(patched.selectExpr("*", commit))
-            rows = join_null_safe(rows, patched, self.keys, "left_anti").unionByName(newest)
-        return rows.where(f"({self.deleted}) IS NOT TRUE")
+    def _newest(self, before: float = math.inf, blocks: Iterable[int] | None = None) -> list[Location]:
+        wanted = "*" if blocks is None else f"{{{','.join(map(str, blocks))}}}"
+        folders = sorted(self.location.children(f"commit=*/{BLOCK}={wanted}"), key=lambda it: self._number(it.parent))
+        return list({folder.name: folder for folder in folders if self._number(folder.parent)[0] < before}.values())
 
-    def _newest(self, rows: DataFrame) -> DataFrame:
-        """Of each key, the rows with its greatest `_commit`."""
-        newest = f"max(_commit) OVER (PARTITION BY {', '.join(self.keys)}) AS _newest"
-        return rows.selectExpr("*", newest).where("_commit = _newest").drop("_commit", "_newest")
+    def _content(self) -> list[str]:
+        return [f"{self.location.qualified}/{folder.parent.name}/{folder.name}" for folder in self._newest()]
 
-    def rows_of(self, wanted: DataFrame) -> DataFrame:
-        """The stored rows of the keys that occur in `wanted`."""
-        return having_keys_of(self.read(), wanted, self.keys)
+    def blocks_of(self, rows: DataFrame) -> list[int]:
+        return [block for (block,) in rows.selectExpr(self.blocks).distinct().collect()]
 
-    def upsert(self, commit: int, rows: DataFrame) -> None:
-        """Let `rows` take the place of all stored rows of their keys."""
+    def before(self, commit: float, blocks: Iterable[int] | None = None) -> DataFrame | None:
+        """The given blocks as they were before a commit. A repeated batch thus sees what it saw the first time."""
+        if not any(batch < commit for batch, _ in self._commits()):
+            return None
+        return self._scan([folder.uri for folder in self._newest(commit, blocks)])
 
-        def rewritten() -> DataFrame:
-            stored, new = self.read().selectExpr("*", "0 AS _commit"), rows.selectExpr("*", "1 AS _commit")
-            return self._newest(stored.unionByName(new))
+    def near(self, wanted: DataFrame, before: float = math.inf) -> DataFrame | None:
+        """The blocks in which the keys of `wanted` lie, if the table has had any commit."""
+        return self.before(before, self.blocks_of(wanted)) if self._commits() else None
 
-        self._commit(commit, first=lambda: rows, patch=lambda: rows, rewritten=rewritten)
+    def rows_of(self, wanted: DataFrame, before: float = math.inf) -> DataFrame | None:
+        """Of those blocks, the rows of the keys that occur in `wanted`."""
+        stored = self.near(wanted, before)
+        return None if stored is None else having_keys_of(stored, wanted, self.keys)
 
-    def merge(self, commit: int, rows: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> None:
+    def merge(self, commit: int, rows: DataFrame, combine: Step) -> None:
         """Store what `combine` makes of new and stored rows together.
 
         `combine` must work key by key and leave rows that it has already combined as they are.
         """
+        self._commit(commit, rows, lambda stored: combine(union_all([stored, rows])))
+
+    def upsert(self, commit: int, rows: DataFrame, keys: DataFrame | None = None) -> None:
+        """Let `rows` take the place of all stored rows of `keys`, which by default are their own."""
+        keys = rows if keys is None else keys
+        self._commit(commit, keys, lambda stored: self._replaced(stored, keys, rows))
+
+    def repair(self, rows: DataFrame, keys: DataFrame) -> None:
+        """Like `upsert`, but between two batches of the flow that writes the table."""
+        batch, repairs = self._commits()[-1]
+        self._write((batch, repairs + 1), keys, lambda stored: self._replaced(stored, keys, rows))
+
+    def _replaced(self, stored: DataFrame | None, keys: DataFrame, rows: DataFrame) -> DataFrame:
+        if stored is None:
+            return rows
+        return union_all([rows, join_null_safe(stored, keys.select(*self.keys), self.keys, "left_anti")])
+
+    def _commit(self, commit: int, keys: DataFrame, rewritten: Callable[[DataFrame | None], DataFrame]) -> None:
+        commits = self._commits()
+        last, repairs = commits[-1] if commits else (-math.inf, 0)
+        if commit > last:
+            self._write((commit, repairs), keys, rewritten)
+        elif all(commit != batch for batch, _ in commits):
+            raise ValueError(f"commit {commit} is older than the content of {self.location.uri}")
 
-        def with_stored(stored: DataFrame) -> DataFrame:
-            return combine(stored.unionByName(rows, allowMissingColumns=True))
-
-        self._commit(
-            commit,
-            first=lambda: combine(rows),
-            patch=lambda: with_stored(self.rows_of(rows)),
-            rewritten=lambda: with_stored(self.read()),
-        )
-
-    def _commit(
-        self,
-        commit: int,
-        first: Callable[[], DataFrame],
-        patch: Callable[[], DataFrame],
-        rewritten: Callable[[], DataFrame],
+    def _write(
+        self, number: tuple[int, int], keys: DataFrame, rewritten: Callable[[DataFrame | None], DataFrame]
     ) -> None:
-        commits = self.commits()
-        if not commits:
-            self.replace(commit, first())
-        elif commit > commits[-1]:
-            base, patches = self._layers(commit)
-            if len(patches) < self.max_patches and base.size_in_bytes() > self.patch_above_bytes:
-                self._publish(f"patch={commit}", patch())
-            else:
-                self.replace(commit, rewritten())
-        elif commit not in commits:
-            raise ValueError(f"commit {commit} is older than the content of {self.location.uri}")
+        blocks = self.blocks_of(keys) if self._commits() else [0]
+        rows = rewritten(self.before(math.inf, blocks))
+        self.widen(rows.schema)
+        # Rebalancing gives each block few files, and still splits a large one among tasks.
+        draft = self._draft(rows.withColumn(BLOCK, F.expr(self.blocks)).hint("rebalance", BLOCK).drop(BLOCK))
+        for block in blocks:
+            (draft / f"{BLOCK}={block}").make_folder()
+        draft.move_to(self.location / "commit={}.{}".format(*number))
+
+    def superseded(self) -> list[Location]:
+        batches = [batch for batch, _ in self._commits()[-2:]]
+        may_repeat = len(set(batches)) == 2
+        needed = {*self._newest(), *(self._newest(before=batches[-1]) if may_repeat else ())}
+        outdated = (folder for folder in self.location.children(f"commit=*/{BLOCK}=*") if folder not in needed)
+        return [*super().superseded(), *outdated]

@@ -6,28 +6,45 @@ batch has several of a key, and would not know of rows that a backfill has added
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# A batch of at most this many rows has its keys broadcast.
-SMALL_BATCH_ROWS = 1_000_000
-# That pays only if the stored keys that it may repeat are this many times more.
-NARROWING_GAIN = 20
+from tellerlake.sources.tables import AppendTable
 
 
-def unseen(rows: DataFrame, stored: DataFrame | None, offered: DataFrame) -> DataFrame:
-    """The rows, one per key, whose key is not in `stored`. `offered` is the numeric key column of their whole batch.
+def unseen(rows: DataFrame, memory: AppendTable, commit: int | str, offered: DataFrame) -> DataFrame:
+    """The rows, one per key, whose key no other commit of `memory` has. `offered` is the key column of their batch.
 
-    `stored` may hold years of keys. Only its key column is read, and only from row groups within the batch's key
-    range. A small batch with a wide range picks out its own keys during that scan, so that history is not shuffled.
+    `memory` may hold years of numeric keys, in blocks. Only its key column is read, only in the blocks that the batch
+    touches, and there only in the row groups within the batch's range of that block.
     """
-    if stored is None:
+    if not memory.version():
         return rows
     (key,) = offered.columns
-    size, least, greatest = offered.selectExpr(f"count({key})", f"min({key})", f"max({key})").first()
-    if not size:
+    touched = offered.dropna().groupBy(F.expr(memory.blocks)).agg(F.min(key), F.max(key)).collect()
+    stored = memory.before(commit, [block for block, *_ in touched])
+    if stored is None:
         return rows
-    known = stored.select(key).where(f"{key} BETWEEN {least} AND {greatest}")
-    if size <= SMALL_BATCH_ROWS and greatest - least > size * NARROWING_GAIN:
-        known = known.join(F.broadcast(offered), key, "left_semi")
-    return rows.join(known, key, "left_anti")
+    ranges = _disjoint((least, greatest) for _, least, greatest in touched)
+    return rows.join(stored.select(key).where(_in_ranges(key, ranges)), key, "left_anti")
+
+
+def _disjoint(ranges: Iterable[tuple[int, int]]) -> list[tuple[int, int]]:
+    merged: list[tuple[int, int]] = []
+    for least, greatest in sorted(ranges):
+        if merged and least <= merged[-1][1]:
+            merged[-1] = merged[-1][0], max(merged[-1][1], greatest)
+        else:
+            merged.append((least, greatest))
+    return merged
+
+
+def _in_ranges(key: str, ranges: list[tuple[int, int]]) -> str:
+    """A condition that Parquet can check against its statistics, and that halves the ranges with each comparison."""
+    if len(ranges) == 1:
+        return "{} BETWEEN {} AND {}".format(key, *ranges[0])
+    lower, upper = ranges[: len(ranges) // 2], ranges[len(ranges) // 2 :]
+    border = upper[0][0]
+    return f"({key} < {border} AND {_in_ranges(key, lower)} OR {key} >= {border} AND {_in_ranges(key, upper)})"

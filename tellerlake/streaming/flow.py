@@ -8,14 +8,15 @@ from datetime import timedelta
 from typing import Self
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tellerlake.session import configure
 from tellerlake.sources.location import Location
-from tellerlake.sources.tables import AppendTable, SnapshotTable
+from tellerlake.sources.tables import AppendTable, Table, scan
+from tellerlake.streaming.backlog import Backlog
 
 BatchHook = Callable[[int], None]
+Source = DataFrame | Backlog
 
 # Spark numbers batches from 0, which leaves this commit free for creating tables before any data has come.
 _EMPTY_COMMIT = -1
@@ -28,14 +29,14 @@ class Flow(ABC):
     already have that commit ignore the repeat. Tables and checkpoint share one folder, as neither is valid alone.
     """
 
-    table: AppendTable | SnapshotTable
+    table: Table
 
     def __init__(self, location: Location):
         self.location = location
         self.spark = configure(location.spark)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        """The row-by-row steps, which run in the stream itself."""
+        """The row-by-row steps, which run in the stream itself, or on each batch of a backlog."""
         return stream
 
     @abstractmethod
@@ -46,39 +47,37 @@ class Flow(ABC):
         """The result so far."""
         return self.table.read()
 
-    def run(self, stream: DataFrame, after_batch: BatchHook | None = None) -> Self:
+    def run(self, source: Source, after_batch: BatchHook | None = None) -> Self:
         """Process what has come since the last run, then stop.
 
         `after_batch` is called when a batch has been written, before Spark records it as done.
         """
-        prepared = self.prepare(stream)
-        query = self._start(prepared, {"availableNow": True}, after_batch)
+        query = self._start(source, {"availableNow": True}, after_batch)
         try:
             query.awaitTermination()
         finally:
             query.stop()
-        self._create_if_missing(prepared)
+        if not self.table.exists():
+            no_rows = source.read([]) if isinstance(source, Backlog) else scan(self.spark, source.schema, [])
+            self.apply(self.prepare(no_rows), _EMPTY_COMMIT)
         return self
 
-    def follow(self, stream: DataFrame, every: timedelta) -> StreamingQuery:
+    def follow(self, source: Source, every: timedelta) -> StreamingQuery:
         """Keep processing in the background, looking for new input at the given interval."""
-        interval = f"{every // timedelta(milliseconds=1)} milliseconds"
-        return self._start(self.prepare(stream), {"processingTime": interval})
+        return self._start(source, {"processingTime": f"{every // timedelta(milliseconds=1)} milliseconds"})
+
+    def _start(self, source: Source, trigger: dict, after_batch: BatchHook | None = None) -> StreamingQuery:
+        is_backlog = isinstance(source, Backlog)
 
-    def _start(self, prepared: DataFrame, trigger: dict, after_batch: BatchHook | None = None) -> StreamingQuery:
         def write(batch: DataFrame, commit: int) -> None:
-            self.apply(batch, commit)
+            self.apply(self.prepare(source.rows(batch)) if is_backlog else batch, commit)
             if after_batch:
                 after_batch(commit)
 
-        writer = prepared.writeStream.foreachBatch(write).trigger(**trigger)
+        stream = source.notices() if is_backlog else self.prepare(source)
+        writer = stream.writeStream.foreachBatch(write).trigger(**trigger)
         return writer.option("checkpointLocation", (self.location / "checkpoint").uri).start()
 
-    def _create_if_missing(self, prepared: DataFrame) -> None:
-        if not self.table.exists():
-            columns = [F.lit(None).cast(field.dataType).alias(field.name) for field in prepared.schema]
-            self.apply(self.spark.range(0).select(*columns), _EMPTY_COMMIT)
-
 
 class AppendFlow(Flow):
     """Appends a stream to a table as it is."""

@@ -3,26 +3,46 @@
 from __future__ import annotations
 
 import json
+import warnings
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from tellerlake.functions.text import quoted
 from tellerlake.operators.inference import infer_types
-from tellerlake.operators.records import LINEAGE, RESCUE_COLUMNS, Schema, bind_records, file_headers, file_records
+from tellerlake.operators.records import (
+    LINEAGE,
+    RESCUE_COLUMNS,
+    Schema,
+    as_headers,
+    bind_records,
+    file_records,
+    first_lines,
+)
 from tellerlake.session import cached
-from tellerlake.sources.landing import arrival_time_of, file_name_of, with_positions
+from tellerlake.sources.landing import (
+    FILES_PER_BATCH,
+    arrival_time_of,
+    hidden_files,
+    landed_lines,
+    landing_stream,
+    with_file_names,
+    with_positions,
+)
 from tellerlake.sources.location import Location
 from tellerlake.sources.tables import AppendTable
+from tellerlake.streaming.backlog import FollowedTable
 from tellerlake.streaming.flow import Flow
 
 _FILE = ("file_path", "modified_at", "batch_time")
 
 
 class IngestFlow(Flow):
-    """Appends the records of a `landing_stream` to a bronze table, with lineage and rescued data.
+    """Appends the records of a landing folder to a bronze table, with lineage and rescued data.
 
-    The first batch stores the schema: the one given, or else the one inferred from its files, in which `type_hints`
-    overrule inferred types. The stored schema then stands, and whatever does not fit it is rescued.
+    The first run stores the schema: the one given, or else the one inferred from all the files that are there, in
+    which `type_hints` overrule inferred types. The stored schema then stands, and whatever does not fit it is rescued.
 
     `ingest_datetime` is the file's arrival time, or with `wall_clock` the time at which its batch started. Both stay
     the same when a batch is repeated. The table `files` logs the header and record count of everything read.
@@ -36,40 +56,57 @@ class IngestFlow(Flow):
         wall_clock: bool = False,
     ):
         super().__init__(location)
-        self.table = AppendTable(location / "data")
+        self.table = FollowedTable(location / "data")
         self.files = AppendTable(location / "files")
-        self._schema_file = location / "schema.json"
+        self._schemas = location / "schema"
         self._initial_schema = schema
         self._type_hints = type_hints or {}
         self._wall_clock = wall_clock
+        self._landing: Location | None = None
+
+    def watch(self, landing: Location, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+        """The stream of a landing folder for this flow to run on. Warns of files that Spark will not read."""
+        if hidden := hidden_files(landing):
+            names = ", ".join(entry.uri for entry in hidden[:20])
+            warnings.warn(f"{len(hidden)} not loaded until renamed to start without _ or .: {names}", stacklevel=2)
+        self._landing = landing
+        return landing_stream(landing, files_per_batch)
 
     def stored_schema(self) -> Schema | None:
-        return json.loads(self._schema_file.read_text()) if self._schema_file.exists() else None
+        versions = self._schemas.count_partitions("version")
+        return json.loads((self._schemas / f"version={versions}").read_text()) if versions else None
+
+    def store_schema(self, schema: Schema) -> None:
+        """Bind later files to this schema, which must start with the columns of the stored one."""
+        columns = {**schema, **dict.fromkeys(RESCUE_COLUMNS, "string"), **dict(zip(LINEAGE, ("string", "timestamp")))}
+        self.table.widen(StructType.fromDDL(", ".join(f"{quoted(name)} {kind}" for name, kind in columns.items())))
+        version = self._schemas.count_partitions("version") + 1
+        (self._schemas / f"version={version}").write_text(json.dumps(dict(schema), indent=2))
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return stream.withColumn("batch_time", F.current_timestamp())
 
     def apply(self, batch: DataFrame, commit: int) -> None:
         lines = with_positions(batch)
-        path = F.col("file_path")
-        stamp = F.col("batch_time") if self._wall_clock else arrival_time_of(path, F.col("modified_at"))
-        headers = file_headers(lines, _FILE).withColumns({"file_name": file_name_of(path), "ingest_datetime": stamp})
+        stamp = F.col("batch_time") if self._wall_clock else arrival_time_of(F.col("file_path"), F.col("modified_at"))
+        headers = as_headers(with_file_names(first_lines(lines, _FILE))).withColumn("ingest_datetime", stamp)
         with cached(headers):
             # Filling the cache tells Spark the true size of the headers, so it broadcasts them where they fit.
             self.files.append(commit, headers.select("file_path", *LINEAGE, "header", "record_count"))
-            if schema := self.stored_schema() or self._store_schema(lines, headers):
+            if not (schema := self.stored_schema()) and (schema := self._initial_schema or self._infer_schema()):
+                self.store_schema(schema)
+            if schema:
                 self.table.append(commit, bind_records(lines, headers, _FILE, schema, keep=LINEAGE))
 
-    def _store_schema(self, lines: DataFrame, headers: DataFrame) -> Schema:
-        schema = self._initial_schema or self._infer_schema(lines, headers)
-        if schema:
-            self._schema_file.write_text(json.dumps(dict(schema), indent=2))
-        return schema
-
-    def _infer_schema(self, lines: DataFrame, headers: DataFrame) -> Schema:
-        columns = infer_types(file_records(lines, headers, _FILE), headers)
+    def _infer_schema(self) -> Schema:
+        """One pass over the whole landing folder, since a batch may hold only some of its files."""
+        if self._landing is None:
+            raise ValueError("without a schema, the flow must run on the stream that `watch` returns")
+        lines = with_positions(landed_lines(self._landing))
+        with cached(as_headers(with_file_names(first_lines(lines, ["file_path"])))) as headers:
+            columns = infer_types(file_records(lines, headers, ["file_path"]), headers).collect()
         return {
             name: self._type_hints.get(name, inferred_type)
-            for _, name, inferred_type, _ in sorted(columns.collect())
+            for _, name, inferred_type, _ in sorted(columns)
             if name not in (*RESCUE_COLUMNS, *LINEAGE)
         }

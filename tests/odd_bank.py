@@ -166,12 +166,31 @@ def _landing_lines(pick: random.Random) -> list[list]:
     return rows
 
 
+def _later_landing_lines(earlier: list[list]) -> list[list]:
+    """Files that send an earlier one again: whole, in another order or layout, in part, and under its own name."""
+    lines = [row[3] for row in sorted(earlier) if row[:2] == ["first.csv", "accounts"] and row[3].strip()]
+    header, *records = lines
+    files = {
+        "shuffled.csv": [header.upper(), *reversed(records)],
+        "mirrored.csv": [csv_line(fields[::-1], csv.QUOTE_ALL) for fields in csv.reader(lines)],
+        "short.csv": [header, *records[:2]],
+        "doubled.csv": [*lines, records[0]],
+        "first.csv": lines,
+    }
+    return [
+        [name, "accounts", number, line, datetime(2025, 7, 20)]
+        for name, texts in files.items()
+        for number, line in enumerate(texts, start=1)
+    ]
+
+
 def write_tables(folder: Path, **tables: Iterable[Sequence]) -> str:
-    """Write the five source tables from lists of rows. Those not given are empty."""
+    """Write the source tables from lists of rows. Those not given are empty."""
     types = {"string": pa.string(), "bigint": pa.int64(), "timestamp": pa.timestamp("us")}
     lineage = {"file_name": "string", "ingest_datetime": "timestamp"}
     schemas = {feed.bronze_name: {**feed.schema, **lineage} for feed in FEEDS}
-    schemas["landing_lines"] = {
+    schemas["erasure_requests"] = {"customer_id": "bigint", "requested_at": "timestamp"}
+    schemas["landing_lines"] = schemas["later_landing_lines"] = {
         "file_name": "string",
         "dataset": "string",
         "line_no": "bigint",
@@ -188,4 +207,5 @@ def write_tables(folder: Path, **tables: Iterable[Sequence]) -> str:
 def write_odd_bank(folder: Path, seed: int = 7) -> str:
     pick = random.Random(seed)
     bronze = {feed.bronze_name: _bronze_rows(pick, feed.name) for feed in FEEDS}
-    return write_tables(folder, landing_lines=_landing_lines(pick), **bronze)
+    lines = _landing_lines(pick)
+    return write_tables(folder, landing_lines=lines, later_landing_lines=_later_landing_lines(lines), **bronze)

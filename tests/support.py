@@ -20,7 +20,6 @@ from tellerlake.plans.feeds import Feed
 from tellerlake.specs import with_specs
 from tellerlake.streaming.flow import Flow
 
-SOURCE_TABLES = ("raw_transactions", "raw_accounts", "raw_customers", "raw_branches", "landing_lines")
 # The least that a bronze row of any feed needs to be valid.
 VALID_VALUES = {
     "txn_id": 1,
@@ -36,12 +35,11 @@ VALID_STATUS = {"transactions": "SUCCESS", "accounts": "ACTIVE"}
 
 
 def connect(data_dir: str | Path) -> duckdb.DuckDBPyConnection:
-    """An in-memory DuckDB with a view of each source table."""
+    """An in-memory DuckDB with a view of each table of the folder."""
     connection = duckdb.connect()
-    for name in SOURCE_TABLES:
-        path = Path(data_dir) / f"{name}.parquet"
+    for path in Path(data_dir).glob("*.parquet"):
         files = path / "*.parquet" if path.is_dir() else path
-        connection.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{files}')")
+        connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM read_parquet('{files}')")
     return connection
 
 
@@ -62,7 +60,8 @@ def computed_together(request: pytest.FixtureRequest, compute: Callable) -> Iter
     """
     cases = [item.callspec.params for item in request.session.items if request.fixturename in item.fixturenames]
     pool = ThreadPoolExecutor(max_workers=5)
-    futures = {frozenset(case.items()): pool.submit(compute, **case) for case in cases}
+    distinct = {frozenset(case.items()): case for case in cases}
+    futures = {key: pool.submit(compute, **case) for key, case in distinct.items()}
     yield lambda **case: futures[frozenset(case.items())].result()
     pool.shutdown(cancel_futures=True)
 

@@ -99,3 +99,20 @@ def test_an_archived_file_restored_in_pieces_loads_as_one_file(spark, tmp_path,
     assert not Path(base_path).exists()
     assert flow.files.read().count() > 30
     assert_same_rows(flow.read(), run_spec("ingest_transactions", odd_bank))
+
+
+def test_the_schema_is_inferred_from_all_files_of_the_first_run_however_many_batches_they_make(folder, inbox):
+    for number, text in enumerate(["id\n1\n", "id\n2\n", "id,extra\n70000000000,x\n"]):
+        (inbox / f"{number}.csv").write_text(text)
+        os.utime(inbox / f"{number}.csv", (0, 1000 + number))
+    flow = IngestFlow(folder / "bronze")
+    flow.run(flow.watch(folder / "things", files_per_batch=2))
+    assert flow.table.version() == 2 and flow.stored_schema() == {"id": "bigint", "extra": "string"}
+    assert_same_rows(flow.read().select("id", "rescued_data"), [(1, None), (2, None), (70_000_000_000, None)])
+
+
+def test_a_file_that_spark_takes_for_hidden_is_reported(inbox, load):
+    (inbox / "_x.csv").write_text("id,name\n1,x\n")
+    (inbox / "_SUCCESS").touch()
+    with pytest.warns(UserWarning, match=r"^1 not loaded.*_x\.csv"):
+        load(SCHEMA)

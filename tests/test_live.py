@@ -6,8 +6,9 @@ from datetime import datetime, timedelta
 
 from tellerlake.plans.feeds import TRANSACTIONS
 from tellerlake.plans.live.marts import CustomerMartFlow
-from tellerlake.plans.live.monitors import ChannelHealthFlow
+from tellerlake.plans.live.monitors import ChannelHealthFlow, DebitBurstFlow
 from tellerlake.plans.live.redeliveries import BoundedDedupFlow, SettlementFlow
+from tellerlake.sources.tables import IDS_PER_BLOCK
 from tellerlake.streaming.flow import Flow
 from tests.support import assert_same_rows, bronze_rows
 
@@ -60,8 +61,7 @@ def test_a_row_from_the_future_makes_no_other_row_late(folder):
 
 
 def test_activity_waits_for_its_account_and_moves_with_it(spark, folder):
-    flow = CustomerMartFlow(folder)
-    flow.table.patch_above_bytes = 0
+    flow, far = CustomerMartFlow(folder), IDS_PER_BLOCK
 
     def apply(commit: int, **rows: list[dict]) -> None:
         parts = {feed: bronze_rows(spark, feed, *rows.get(feed.name, [])) for feed in flow.FEEDS}
@@ -70,10 +70,21 @@ def test_activity_waits_for_its_account_and_moves_with_it(spark, folder):
     def figures(mart):
         return mart.select("customer_id", "total_transactions", "last_transaction_date")
 
-    apply(0, customers=[{"customer_id": key} for key in (1, 2, 3)], transactions=[{"txn_timestamp": "2025-01-01"}])
+    apply(0, customers=[{"customer_id": key} for key in (1, 2, far)], transactions=[{"txn_timestamp": "2025-01-01"}])
     apply(1, accounts=[{"customer_id": 1, "ingest_datetime": day(1)}])
-    assert_same_rows(figures(flow.read()), [("1", 1, day(0)), ("2", 0, None), ("3", 0, None)])
+    assert_same_rows(figures(flow.read()), [("1", 1, day(0)), ("2", 0, None), (str(far), 0, None)])
 
     apply(2, accounts=[{"customer_id": 2, "ingest_datetime": day(2)}])
-    rewritten = spark.read.parquet((flow.table.location / "patch=2").uri)
+    rewritten = spark.read.parquet((flow.table.location / "commit=2.0").uri)
     assert_same_rows(figures(rewritten), [("1", 0, None), ("2", 1, day(0))])
+
+
+def test_a_stray_date_rewrites_only_its_own_days_and_a_late_debit_joins_sessions_across_midnight(spark, folder):
+    def debits(first_id: int, *times: datetime) -> list[dict]:
+        return [{"txn_id": key, "txn_type": "DEBIT", "txn_timestamp": str(at)} for key, at in enumerate(times, first_id)]
+
+    flow, minute = DebitBurstFlow(folder, least_debits=3), timedelta(minutes=1)
+    history = debits(10, *map(day, range(0, 200, 40)), day(300) - 6 * minute, day(300) + 4 * minute)
+    apply_batches(flow, history, debits(1, datetime(1970, 1, 1), day(300) - minute))
+    assert_same_rows(flow.read().select("burst_start", "debit_count"), [(day(300) - 6 * minute, 3)])
+    assert spark.read.parquet((flow.table.location / "commit=1.0").uri).count() == 3

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from datetime import UTC, datetime, timedelta
+from datetime import UTC, date, datetime, timedelta
 from pathlib import Path
 
 import pyarrow as pa
@@ -14,15 +14,15 @@ import pytest
 from tellerlake.jobs import all_jobs
 from tellerlake.operators.records import RESCUE_COLUMNS
 from tellerlake.plans.bronze.ingest import ingest_archive
-from tellerlake.plans.changes.transaction_feed import FeedConsumer, NumberedLoadsFlow
+from tellerlake.plans.changes.transaction_feed import FeedConsumer, NumberedLoadsFlow, transaction_change_feed
 from tellerlake.plans.feeds import CUSTOMERS, FEEDS, TRANSACTIONS
-from tellerlake.plans.gold.marts import MARTS
+from tellerlake.plans.gold.marts import MARTS, customer_360
 from tellerlake.plans.medallion import loads
 from tellerlake.plans.medallion.continuous import ContinuousLoad
 from tellerlake.plans.medallion.lake import CONTROL_COLUMNS, Lake, load_lake
 from tellerlake.plans.medallion.publishing import layer_table_catalog
 from tellerlake.plans.periods import REPORT_DATE
-from tellerlake.plans.silver.backfill import backfill_renamed_column
+from tellerlake.plans.silver.backfill import backfill_renamed_column, rescued_amount_backfill
 from tellerlake.plans.silver.flows import FirstSeenFlow
 from tellerlake.sources.archive import land, read_archive, restored_files
 from tests.odd_bank import write_tables
@@ -86,11 +86,33 @@ def test_a_run_without_new_files_writes_nothing(loaded):
     assert set(Path(lake.root.uri).rglob("*.parquet")) == before
 
 
-@pytest.mark.parametrize("name", ["customer_360_current", "file_lineage_audit", "transactions_point_in_time"])
+@pytest.mark.parametrize(
+    "name",
+    [
+        "customer_360_current",
+        "file_lineage_audit",
+        "transactions_point_in_time",
+        "account_change_feed",
+        "customer_change_feed",
+        "stage_branches",
+        "stream_transaction_summary",
+    ],
+)
 def test_jobs_read_a_lake_as_they_read_raw_tables(spark, loaded, landed_bronze, name):
     assert_same_rows(all_jobs()[name](spark, loaded[0].root.uri), run_spec(name, landed_bronze))
 
 
+@pytest.mark.parametrize("name", ["rescued_values", "schema_drift_report", "infer_file_schemas"])
+def test_a_lake_tells_of_its_files_what_their_archive_does(spark, loaded, odd_bank, name):
+    expected = run_spec(name, odd_bank).filter(pc.field("dataset") != "loans")
+    assert_same_rows(all_jobs()[name](spark, loaded[0].root.uri), expected)
+
+
+def test_ages_on_a_lake_are_taken_on_the_date_asked_for(spark, loaded, landed_bronze):
+    on_lake, on_tables = (customer_360(spark, it, date(2040, 6, 30)) for it in (loaded[0].root.uri, str(landed_bronze)))
+    assert_same_rows(on_lake, on_tables)
+
+
 def test_the_full_load_returns_the_customer_mart(spark, odd_bank, landed_bronze):
     assert_same_rows(loads.medallion_full_load(spark, odd_bank), run_spec("customer_360", landed_bronze))
 
@@ -135,6 +157,18 @@ def test_a_backfill_leaves_silver_rows_alone_and_adds_nothing_the_second_time(sp
     assert_same_rows(silver.read(), before.union(first.drop("process_datetime")))
 
 
+def test_a_backfill_on_a_lake_reaches_its_marts_and_a_consumer_of_it_resumes(spark, tmp_path):
+    (tmp_path / "transactions").mkdir()
+    lake, position = Lake(spark, str(tmp_path / "lake"), marts=["transaction_summary"]), str(tmp_path / "position")
+    (tmp_path / "transactions" / "a.csv").write_text("txn_id,account_id,amount,status\n1,1,5,SUCCESS\n")
+    (tmp_path / "transactions" / "b.csv").write_text("txn_id,account_id,txn_amount,status\n2,1,7,SUCCESS\n")
+    assert tuples(rescued_amount_backfill(spark, lake.load(str(tmp_path)).root.uri).select("txn_id")) == [(2,)]
+    assert tuples(lake.gold["transaction_summary"].read().select("total_transaction_amount")) == [(12,)]
+    for _ in range(2):
+        received = transaction_change_feed(spark, lake.root.uri, table_path=position)
+        assert tuples(received.select("txn_id", "read_no")) == [(1, 1)]
+
+
 def test_a_consumer_receives_each_commit_once(spark, folder):
     source = NumberedLoadsFlow(folder / "source")
     received = []
@@ -145,7 +179,15 @@ def test_a_consumer_receives_each_commit_once(spark, folder):
     assert received == [[(1, 1)], [], [(2, 3)]]
 
 
-def test_publishing_again_replaces_the_rows_and_keeps_the_tags(spark, empty_bank, odd_bank):
+@pytest.fixture
+def free_names(spark):
+    yield
+    for layer in ("bronze", "silver", "gold"):
+        for table in spark.sql(f"SHOW TABLES IN {layer}").where("NOT isTemporary").collect():
+            spark.sql(f"DROP TABLE {layer}.{table.tableName}")
+
+
+def test_publishing_again_replaces_the_rows_and_keeps_the_tags(spark, empty_bank, odd_bank, free_names):
     layer_table_catalog(spark, empty_bank)
     catalog = layer_table_catalog(spark, odd_bank).toArrow()
     tags = {"bronze": ("bronze", "bronze", "csv"), "silver": ("silver", "silver", None), "gold": (None, None, None)}
@@ -155,8 +197,11 @@ def test_publishing_again_replaces_the_rows_and_keeps_the_tags(spark, empty_bank
     assert_same_rows(spark.table("gold.customer_360"), run_spec("customer_360", odd_bank))
 
 
-def test_the_largest_tables_of_a_lake_are_published_without_a_copy(spark, loaded, landed_bronze):
+def test_the_tables_of_a_lake_are_published_whole_and_without_a_copy(spark, loaded, landed_bronze, free_names):
     path = loaded[0].root.uri
     catalog = layer_table_catalog(spark, path).select("layer", "table_name", "row_count")
     assert_same_rows(catalog, [row[:3] for row in expected_control_totals(landed_bronze)])
-    assert all(path in file for file in spark.table("silver.clean_transactions").inputFiles())
+    for layer, name, _ in tuples(catalog):
+        assert all(path in file for file in spark.table(f"{layer}.{name}").inputFiles())
+    assert set(RESCUE_COLUMNS) < set(spark.table("bronze.raw_accounts").columns)
+    assert all("process_datetime" in spark.table(f"silver.{name}").columns for name in SILVER)

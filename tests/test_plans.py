@@ -7,11 +7,14 @@ import re
 import pytest
 from pyspark.sql import DataFrame
 
+from tellerlake.operators.records import file_headers
+from tellerlake.plans.audits.deliveries import repeated_transactions
 from tellerlake.plans.bank import Bank, open_bank
-from tellerlake.plans.feeds import FEEDS
+from tellerlake.plans.feeds import FEEDS, TRANSACTIONS
 from tellerlake.plans.gold.marts import CURRENT_MARTS, MARTS, build_mart, customer_360_as_of
 from tellerlake.plans.reports.estimates import approx_heavy_accounts
-from tellerlake.sources.tables import AppendTable
+from tellerlake.sources.archive import ARCHIVE_FILE, read_archive
+from tellerlake.sources.tables import AppendTable, id_blocks
 from tellerlake.streaming.dedup import unseen
 
 
@@ -50,8 +53,17 @@ def test_finding_heavy_accounts_reads_one_column(spark, odd_bank, plan_of):
 
 
 def test_deduplication_reads_only_the_stored_keys_in_the_range_of_the_batch(spark, folder, plan_of):
-    history = AppendTable(folder)
+    history = AppendTable(folder, id_blocks("id"))
     history.append(0, spark.range(100).selectExpr("id", "'payload' AS other"))
     batch = spark.range(90, 120)
-    plan = plan_of(unseen(batch, history.read(), batch), "formatted")
+    plan = plan_of(unseen(batch, history, 1, batch), "formatted")
     assert "ReadSchema: struct<id:bigint>" in plan and "GreaterThanOrEqual(id,90)" in plan
+
+
+def test_finding_headers_sorts_no_lines(spark, odd_bank, plan_of):
+    assert "Sort" not in plan_of(file_headers(read_archive(spark, odd_bank), ARCHIVE_FILE))
+
+
+def test_exact_copies_are_counted_before_the_join_of_the_duplicate_audit(bank, plan_of):
+    below_join = plan_of(repeated_transactions(bank.raw(TRANSACTIONS))).split("Join", 1)[1]
+    assert "partial_count" in below_join

@@ -1,7 +1,7 @@
 """Streaming jobs give the same tables however their input is cut up, and wherever they are stopped.
 
 Each job is resumed at one table path while the odd bank arrives in instalments. Every batch is written twice, since
-its first try is broken off before Spark records it, and keyed tables behave as large ones do.
+its first try is broken off before Spark records it.
 """
 
 from __future__ import annotations
@@ -17,7 +17,6 @@ from pyspark.errors import StreamingQueryException
 
 from tellerlake.jobs import all_jobs
 from tellerlake.plans.feeds import FEEDS, TRANSACTIONS
-from tellerlake.sources.tables import KeyedTable
 from tellerlake.streaming.flow import Flow
 from tests.odd_bank import LOADS
 from tests.support import assert_same_rows, computed_together, run_spec, stop_after_writing
@@ -66,7 +65,6 @@ def unreliable_runs():
 
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(Flow, "run", run_after_a_stop)
-        patch.setattr(KeyedTable, "patch_above_bytes", 0)
         yield
 
 

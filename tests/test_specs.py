@@ -3,12 +3,19 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from tellerlake.jobs import all_jobs
 from tellerlake.specs import has_spec
 from tests.support import assert_same_rows, computed_together, run_spec
 
 JOBS = all_jobs()
+MART_TYPES = {
+    "transaction_summary": "int int string string bigint bigint bigint decimal(20,2) decimal(14,6)",
+    "account_summary": "string string string string bigint bigint decimal(18,2) decimal(18,2) bigint decimal(18,2)",
+    "branch_summary": "string string string string bigint bigint bigint decimal(28,2) decimal(30,2) bigint",
+    "customer_360": "string string bigint string bigint decimal(28,2)" + " bigint" * 4 + " decimal(20,2) timestamp",
+}
 
 
 @pytest.fixture(scope="module")
@@ -34,3 +41,17 @@ def test_job_matches_its_specification(result_of, banks, name, bank):
 def test_job_finds_nothing_in_nothing(result_of, name, bank):
     rows = result_of(name=name, bank=bank).to_pylist()
     assert [row for row in rows if row.get("row_count") != 0] == []
+
+
+@pytest.mark.parametrize("bank", ["small"])
+@pytest.mark.parametrize("name", ["branch_summary", "branch_summary_current"])
+def test_branch_marts_ascend_by_branch_code(result_of, name, bank):
+    codes = result_of(name=name, bank=bank)["branch_code"].to_pylist()
+    assert len(codes) > 100 and codes == sorted(codes)
+
+
+@pytest.mark.parametrize("bank", ["empty", "small"])
+@pytest.mark.parametrize("name", MART_TYPES)
+def test_marts_keep_their_column_types(result_of, name, bank):
+    columns = from_arrow_schema(result_of(name=name, bank=bank).schema)
+    assert " ".join(column.dataType.simpleString() for column in columns) == MART_TYPES[name]

@@ -2,17 +2,34 @@
 
 from __future__ import annotations
 
+from datetime import datetime
 from functools import partial
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from tellerlake.operators.totals import add_up
+from tellerlake.sources.catalog import Description, declare_table
+from tellerlake.sources.location import Location, reported_path
 from tellerlake.sources.scratch import materialize, shared_folder
-from tellerlake.sources.tables import AppendTable, KeyedTable, SnapshotTable
+from tellerlake.sources.tables import BLOCK_COUNT, HIT, AppendTable, KeyedTable, SnapshotTable, id_blocks
+from tellerlake.streaming.backlog import Backlog
 from tellerlake.streaming.dedup import unseen
-from tests.support import assert_same_rows, frame
+from tellerlake.streaming.flow import AppendFlow
+from tests.support import assert_same_rows, frame, tuples
+
+TENS = id_blocks("key", ids_per_block=10)
+
+
+def spoil_block(folder: Location, block: int) -> None:
+    """Overwrite a block's files with made-up bytes, so that any read of them fails."""
+    files = list(Path(folder.uri).glob(f"commit=*/key_block={block}/*.parquet"))
+    assert files
+    for file in files:
+        file.write_text("spoiled")
 
 
 @pytest.fixture
@@ -54,23 +71,33 @@ def test_a_refresh_does_not_disturb_a_reader_of_the_former_content(folder, rows)
     assert table.superseded() == [folder / "snapshot=0"]
 
 
-@pytest.mark.parametrize("is_large", [False, True])
-def test_a_keyed_table_gives_the_same_rows_with_and_without_patches(folder, rows, is_large):
-    table = KeyedTable(folder, ["key"], deleted="value IS NULL")
-    if is_large:
-        table.patch_above_bytes, table.max_patches = 0, 2
+@pytest.mark.parametrize("ids_per_block", [1, 100])
+def test_a_keyed_table_gives_the_same_rows_however_it_is_partitioned(folder, rows, ids_per_block):
+    table = KeyedTable(folder, ["key"], id_blocks("key", ids_per_block))
     add = partial(add_up, keys=["key"])
 
     table.merge(0, rows((1, 1), (1, 1), (None, 5), (3, 3)), add)
     for _ in range(2):
         table.merge(1, rows((1, 10), (None, 1)), add)
-    table.upsert(2, rows((3, None), (4, 4)))
+    table.upsert(2, rows((4, 4)), keys=rows((3, None), (4, None)))
     assert_same_rows(table.read(), [(1, 12), (None, 6), (4, 4)])
     assert_same_rows(table.before(2), [(1, 12), (None, 6), (3, 3)])
 
     table.merge(3, rows((3, 7)), add)
+    table.merge(4, rows(), add)
     assert_same_rows(table.read(), [(1, 12), (None, 6), (3, 7), (4, 4)])
-    assert sorted(folder.partitions("patch")) == (["1", "2"] if is_large else [])
+    assert_same_rows(folder.spark.read.parquet(table.pattern()), table.read())
+
+
+def test_a_merge_neither_reads_nor_rewrites_the_blocks_of_other_keys(folder, rows):
+    table = KeyedTable(folder, ["key"], TENS)
+    table.upsert(0, rows((11, 1), (12, 1), (25, 1)))
+    spoil_block(folder, 2)
+    for commit in (1, 2):
+        table.merge(commit, rows((11, 1)), partial(add_up, keys=["key"]))
+    assert list((folder / "commit=2.0").partitions("key_block")) == ["1"]
+    assert_same_rows(table.near(rows((19, None))), [(11, 3), (12, 1)])
+    assert table.superseded() == [folder / "commit=0.0/key_block=1"]
 
 
 def test_a_keyed_table_refuses_a_commit_from_the_past(folder, rows):
@@ -80,11 +107,61 @@ def test_a_keyed_table_refuses_a_commit_from_the_past(folder, rows):
         table.upsert(4, rows((1, 2)))
 
 
-@pytest.mark.parametrize("keys", [[2, 3, 4], [2, 3, 10**12], [None]], ids=["narrow", "wide", "keyless"])
-def test_stored_keys_are_left_out_whatever_the_range_of_the_batch(rows, keys):
-    batch = rows(*((key, 0) for key in keys))
-    new = unseen(batch, rows((1, 0), (2, 0), (9, 0)), batch.select("key"))
-    assert_same_rows(new, [(key, 0) for key in keys if key != 2])
+@pytest.mark.parametrize(
+    "keys", [[2, 3, 4], [2, 3, 15, 10 * BLOCK_COUNT, 10**12, -7], [None]], ids=["narrow", "wide", "keyless"]
+)
+def test_stored_keys_are_left_out_whatever_the_range_of_the_batch(folder, rows, keys):
+    memory, batch = AppendTable(folder, TENS), rows(*((key, 0) for key in keys))
+    memory.append(0, rows((1, 0), (2, 0), (9, 0), (15, 0), (10 * BLOCK_COUNT, 0)))
+    new = unseen(batch, memory, 1, batch.select("key"))
+    assert_same_rows(new, [(key, 0) for key in keys if key not in (2, 15, 10 * BLOCK_COUNT)])
+
+
+def test_one_very_old_resend_does_not_make_dedup_read_the_blocks_in_between(folder, rows):
+    memory, batch = AppendTable(folder, TENS), rows((3, 0), (39, 0), (40, 0), (41, 0))
+    memory.append(0, rows(*((key, 0) for key in range(40))))
+    for block in (1, 2):
+        spoil_block(folder, block)
+    assert_same_rows(unseen(batch, memory, 1, batch.select("key")), [(40, 0), (41, 0)])
+
+
+def test_a_rewrite_touches_only_the_files_with_hits_and_can_be_finished_later(folder, rows, monkeypatch):
+    given = folder / "given [1], é"
+    by_key = rows((1, 1), (1, 2), (2, 1)).coalesce(1).withColumn("part", F.col("key"))
+    by_key.write.parquet(given.uri, partitionBy="part")
+    files = sorted(f"file:{file}" for file in Path(given.uri).rglob("*.parquet"))
+    table = AppendTable(folder / "table")
+    table.append(0, rows((3, 2)))
+    table.append(1, rows((4, 1)))
+    table.adopt(files)
+
+    with monkeypatch.context() as stopped:
+        stopped.setattr(table, "finish_rewrite", lambda: None)
+        table.rewrite(lambda stored: stored.withColumn(HIT, stored.value == 2))
+    assert table.read().count() == 5
+    table.finish_rewrite()
+    assert_same_rows(table.read(), [(1, 1), (2, 1), (4, 1)])
+    assert set(files) & set(map(reported_path, table.read().inputFiles())) == {files[1]}
+    assert len(table.superseded()) == 2 and len(list(Path(given.uri).rglob("*.parquet"))) == 2
+
+
+@pytest.mark.parametrize(("loads", "batches"), [(2, [[0, 1]]), (6, [[0, 1], [2, 3], [4, 5]])])
+def test_a_backlog_has_more_batches_for_more_rows_and_splits_no_load(spark, folder, loads, batches):
+    one_row_each = [(at, datetime(2025, 1, at + 1)) for at in range(loads)]
+    table = frame(spark, "load int, ingest_datetime timestamp", one_row_each * 3)
+    table.repartition(2).write.parquet((folder / "table").uri)
+    files = set(map(reported_path, spark.read.parquet((folder / "table").uri).inputFiles()))
+    backlog = Backlog(folder / "backlog", lambda parts: spark.read.parquet(*parts), rows_per_notice=6)
+    flow = AppendFlow(folder / "flow").run(backlog.announce_new(files).announce_new(files))
+    taken = [tuples(flow.table.read_commit(commit).select("load")) for commit in range(flow.table.version())]
+    assert [sorted(batch) for batch in taken] == [sorted(zip(batch * 3)) for batch in batches]
+    assert not list(Path(backlog.folder.uri).rglob("*.parquet"))
+
+
+def test_a_name_is_never_taken_from_another_keeper(spark, folder, rows):
+    declare_table("contested", rows().schema, Description(), folder, keeper="one")
+    with pytest.raises(ValueError, match="another table"):
+        declare_table("contested", rows().schema, Description(), folder, keeper="other")
 
 
 def test_a_move_never_overwrites(folder):
