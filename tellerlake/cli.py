@@ -1,4 +1,4 @@
-"""The command line: load a lake, look into it, and run jobs on it."""
+"""The command line: load a lake, look into it, repair and replicate it, and run jobs on it."""
 
 from __future__ import annotations
 
@@ -9,13 +9,17 @@ from dataclasses import replace
 from datetime import date, timedelta
 
 from tellerlake.jobs import all_jobs
-from tellerlake.plans.feeds import CUSTOMERS, FEEDS
+from tellerlake.plans.feeds import CUSTOMERS, FEEDS, Feed
 from tellerlake.plans.feeds.customers import REDACTED_CUSTOMERS
 from tellerlake.plans.gold.marts import CURRENT_MARTS, MARTS
 from tellerlake.plans.medallion.continuous import ContinuousLoad
 from tellerlake.plans.medallion.lake import Lake
+from tellerlake.plans.medallion.repairs import adopt_columns, erase_customers, loaded_between, withdraw_loads
+from tellerlake.plans.medallion.replication import Replica
 from tellerlake.session import build_session
 
+_FEEDS_BY_NAME = {feed.name: feed for feed in FEEDS}
+
 
 def _list_jobs(arguments: argparse.Namespace) -> None:
     for name, job in all_jobs().items():
@@ -31,8 +35,12 @@ def _run_job(arguments: argparse.Namespace) -> None:
         result.show(truncate=40)
 
 
-def _load(arguments: argparse.Namespace) -> None:
+def _variants(arguments: argparse.Namespace) -> list[Feed]:
     feeds = [REDACTED_CUSTOMERS if arguments.redact and feed is CUSTOMERS else feed for feed in FEEDS]
+    return [replace(feed, strict=arguments.strict) for feed in feeds]
+
+
+def _load(arguments: argparse.Namespace) -> None:
     lake = Lake(
         build_session(arguments.master),
         arguments.lake,
@@ -40,7 +48,8 @@ def _load(arguments: argparse.Namespace) -> None:
         wall_clock=arguments.wall_clock or arguments.every is not None,
         infer_schemas=arguments.infer_schemas,
         marts=arguments.marts,
-        variants=[replace(feed, strict=arguments.strict) for feed in feeds],
+        variants=_variants(arguments),
+        prefix=arguments.prefix,
     )
     if arguments.every is None:
         lake.load(arguments.base_path)
@@ -49,6 +58,30 @@ def _load(arguments: argparse.Namespace) -> None:
         load.wait()
 
 
+def _lake_to_repair(arguments: argparse.Namespace) -> Lake:
+    return Lake.existing(build_session(arguments.master), arguments.lake, arguments.as_of, _variants(arguments))
+
+
+def _withdraw(arguments: argparse.Namespace) -> None:
+    feeds = [_FEEDS_BY_NAME[name] for name in arguments.feeds]
+    withdraw_loads(_lake_to_repair(arguments), loaded_between(arguments.first_day, arguments.last_day), feeds)
+
+
+def _add_columns(arguments: argparse.Namespace) -> None:
+    columns = {name: data_type or "string" for name, _, data_type in (it.partition(":") for it in arguments.columns)}
+    adopt_columns(_lake_to_repair(arguments), {_FEEDS_BY_NAME[arguments.feed]: columns})
+
+
+def _erase(arguments: argparse.Namespace) -> None:
+    lake = _lake_to_repair(arguments)
+    for folder in erase_customers(lake, lake.spark.read.parquet(arguments.requests)):
+        print(folder.uri)
+
+
+def _replicate(arguments: argparse.Namespace) -> None:
+    Replica(Lake.existing(build_session(arguments.master), arguments.lake), arguments.replica).poll()
+
+
 def _status(arguments: argparse.Namespace) -> None:
     lake = Lake.existing(build_session(arguments.master), arguments.lake)
     lake.control_totals().show(truncate=False)
@@ -80,25 +113,40 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("--master", help="the Spark master, unless spark-submit gives one")
     commands = parser.add_subparsers(required=True)
 
-    load = commands.add_parser("load", help="carry new CSV files through bronze, silver and gold")
+    rules = argparse.ArgumentParser(add_help=False)
+    rules.add_argument("--as-of", type=date.fromisoformat, help="take ages on this date instead of today")
+    rules.add_argument("--strict", action="store_true", help="fail on an unreadable value instead of making it null")
+    rules.add_argument("--redact", action="store_true", help="redact tax ids and phone numbers that fit no mask")
+
+    load = commands.add_parser("load", parents=[rules], help="carry new CSV files through bronze, silver and gold")
     load.add_argument("base_path", help="the folder that has a subfolder of CSV files per feed")
     load.add_argument("lake", help="the folder of the tables; created if it does not exist")
-    load.add_argument("--as-of", type=date.fromisoformat, help="take ages on this date instead of today")
     load.add_argument("--wall-clock", action="store_true", help="stamp rows with the load's time, not their file's")
     load.add_argument("--infer-schemas", action="store_true", help="type bronze columns by each feed's first files")
-    load.add_argument("--strict", action="store_true", help="fail on an unreadable value instead of making it null")
-    load.add_argument("--redact", action="store_true", help="redact tax ids and phone numbers that fit no mask")
     load.add_argument("--marts", nargs="+", choices=[*MARTS, *CURRENT_MARTS], default=list(MARTS))
+    load.add_argument("--prefix", help="keep the tables current in the namespaces <prefix>bronze, silver and gold")
     load.add_argument("--every", type=float, metavar="SECONDS", help="keep running, on the wall clock")
     load.set_defaults(command=_load)
 
-    for name, command, purpose in (
-        ("status", _status, "show a lake's row counts, control totals and quality results"),
-        ("superseded", _superseded, "list the folders of a lake that are no longer needed"),
+    on_lake = {}
+    for name, command, parents, purpose in (
+        ("status", _status, [], "show a lake's row counts, control totals and quality results"),
+        ("superseded", _superseded, [], "list the folders of a lake that are no longer needed"),
+        ("replicate", _replicate, [], "bring copies of the bronze and silver tables up to date"),
+        ("withdraw", _withdraw, [rules], "undo the loads of some days in all layers"),
+        ("add-columns", _add_columns, [rules], "widen a feed's schema and fill the new columns from rescued data"),
+        ("erase", _erase, [rules], "erase customers, and list the superseded folders that still hold their rows"),
     ):
-        inspection = commands.add_parser(name, help=purpose)
-        inspection.add_argument("lake")
-        inspection.set_defaults(command=command)
+        on_lake[name] = commands.add_parser(name, parents=parents, help=purpose)
+        on_lake[name].add_argument("lake")
+        on_lake[name].set_defaults(command=command)
+    on_lake["replicate"].add_argument("replica", help="the folder of the copies")
+    on_lake["withdraw"].add_argument("first_day", type=date.fromisoformat)
+    on_lake["withdraw"].add_argument("last_day", type=date.fromisoformat)
+    on_lake["withdraw"].add_argument("--feeds", nargs="+", choices=_FEEDS_BY_NAME, default=list(_FEEDS_BY_NAME))
+    on_lake["add-columns"].add_argument("feed", choices=_FEEDS_BY_NAME)
+    on_lake["add-columns"].add_argument("columns", nargs="+", metavar="NAME[:TYPE]")
+    on_lake["erase"].add_argument("requests", help="a Parquet table with the column customer_id")
 
     commands.add_parser("jobs", help="list the jobs").set_defaults(command=_list_jobs)
     _add_job_parsers(commands.add_parser("run", help="run one job"))

@@ -61,6 +61,21 @@ def test_a_strict_load_stops_at_an_unreadable_value_and_a_lenient_one_resumes_it
     assert tuples(silver["clean_customers"].select("pan_number", "phone_number")) == [("ABC******F", "REDACTED")]
 
 
+def test_a_named_lake_is_widened_erased_from_and_replicated(spark, landing, tmp_path):
+    lake, requests = str(tmp_path / "lake"), str(tmp_path / "requests")
+    main(["load", str(landing), lake, "--prefix", "typed_", "--marts", "account_summary"])
+    main(["add-columns", lake, "customers", "tier", "rating:int"])
+    assert tuples(spark.table("typed_silver.clean_customers").select("tier", "rating")) == [("gold", None)]
+
+    spark.sql("SELECT 7 AS customer_id").write.parquet(requests)
+    main(["erase", lake, requests])
+    main(["withdraw", lake, "2000-01-01", "2999-12-31", "--feeds", "accounts"])
+    assert spark.table("typed_silver.clean_customers").isEmpty() and spark.table("typed_gold.account_summary").isEmpty()
+
+    main(["replicate", lake, str(tmp_path / "replica")])
+    assert pq.read_table(tmp_path / "replica" / "clean_transactions" / "data").num_rows == 1
+
+
 def test_every_job_is_listed_and_documented(capsys):
     main(["jobs"])
     assert [line.split()[0] for line in capsys.readouterr().out.splitlines()] == list(all_jobs())
