@@ -109,7 +109,7 @@ class CustomerMartFlow(Flow):
     @classmethod
     def combine(cls, streams: Mapping[Feed, DataFrame]) -> DataFrame:
         """The three bronze streams as one, with a struct column per feed, so that the mart has a single writer."""
-        return union_all(streams[feed].select(F.struct("*").alias(feed.name)) for feed in cls.FEEDS)
+        return union_all(streams[feed].select(F.struct("*").alias(feed.name), "ingest_datetime") for feed in cls.FEEDS)
 
     def apply(self, batch: DataFrame, commit: int) -> None:
         def rows_of(feed: Feed) -> DataFrame:
