@@ -64,9 +64,9 @@ def codec(request, piece_model):
 @settings(max_examples=150, deadline=None)
 @given(texts=st.lists(AWKWARD_TEXT, min_size=1))
 def test_any_text_gets_the_ids_of_the_original_library(codec, texts):
-    encoder, tokenizer, reference = codec
+    encoder, tokenizer, library = codec
     ids, has_parity = encoder.encode(pa.array(texts))
-    assert ids.to_pylist() == reference.encode(texts) == [encoding.ids for encoding in tokenizer.encode_batch(texts)]
+    assert ids.to_pylist() == library.encode(texts) == [encoding.ids for encoding in tokenizer.encode_batch(texts)]
     assert has_parity.all()
 
 
@@ -80,6 +80,17 @@ def test_documents_are_encoded_whole_and_decode_to_their_text(spark, piece_model
         assert list(rows[at].values()) == [at, ids, len(ids), True, True, text]
 
 
+def test_a_character_map_is_applied_as_the_original_library_applies_it():
+    rules = sentencepiece.SentencePieceNormalizer(
+        rule_name="nmt_nfkc", add_dummy_prefix=True, escape_whitespaces=True, remove_extra_whitespaces=True
+    )
+    model = PieceModel.parse(unigram_file(True, True) + rules.serialized_model_proto())
+    texts = ["  ａｂ\tthe\u00a0 ﬁ ½ ", "\n", "e\u0301 ｶﾞ"]
+    ids, has_parity = Encoder(model, model.segmenter()).encode(pa.array(texts))
+    assert has_parity.tolist() == [own == original(model).encode(text) for own, text in zip(ids.to_pylist(), texts)]
+    assert has_parity[0] and Decoder(model).decode(ids).to_pylist()[:2] == ["ab the fi 1⁄2", ""]
+
+
 def test_a_wrongly_rebuilt_model_loses_parity_only_where_it_matters():
     model = PieceModel.parse(unigram_file(True, False))
     wrong = replace(model, pieces=tuple(p._replace(score=-99.0) if p.text == "▁the" else p for p in model.pieces))
@@ -88,10 +99,10 @@ def test_a_wrongly_rebuilt_model_loses_parity_only_where_it_matters():
 
 
 def test_decoding_copes_with_nulls_controls_and_broken_bytes(spark, piece_model):
-    reference = original(piece_model)
-    odd = [1, *reference.encode("ab"), *reference.piece_to_id(["<0xE2>", "<0x82>"]), 0, 2]
+    library = original(piece_model)
+    odd = [1, *library.encode("ab"), *library.piece_to_id(["<0xE2>", "<0x82>"]), 0, 2]
     decoded = evaluate(spark, decode_pieces("value", piece_model), [None, [], [None], odd], "array<int>")
-    assert decoded == [None, "", "", reference.decode(odd)]
+    assert decoded == [None, "", "", library.decode(odd)]
 
 
 def test_the_exported_tokenizer_decodes_as_the_bulk_decoder_does(piece_model):
