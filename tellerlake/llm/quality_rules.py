@@ -119,6 +119,13 @@ def _features(statistics: pa.StructArray, prior: dict[str, float]) -> np.ndarray
     return np.column_stack([padded(part) / padded(whole) for part, whole in RATIOS])
 
 
+def _draw(measured: DataFrame, most: int) -> pa.StructArray:
+    """The statistics of at most so many rows. They are thinned out first, so that no task has to sort many more."""
+    lot = F.xxhash64("doc_id", "statistics") / 2.0**64 + 0.5
+    drawn = measured.where(lot * measured.count() <= most).orderBy(lot).limit(most)
+    return drawn.select("statistics").toArrow()["statistics"].combine_chunks()
+
+
 def _scores(statistics: pa.StructArray, forest: IsolationForest | None, prior: dict[str, float] | None) -> np.ndarray:
     return np.zeros(len(statistics)) if forest is None else forest.scores(_features(statistics, prior))
 
@@ -136,8 +143,7 @@ class AnomalyModel:
         """Learn from the `doc_id` and `statistics` of those labelled documents that pass the base rules."""
         verdicts = labels.groupBy("doc_id").agg((F.min("quality") > 0).alias("good")).dropna()
         labelled = measured.where(~_base_failed()).join(verdicts, "doc_id")
-        drawn = labelled.where("good").orderBy(F.xxhash64("doc_id"), "statistics").limit(max_training_rows)
-        sample = drawn.select("statistics").toArrow()["statistics"].combine_chunks()
+        sample = _draw(labelled.where("good"), max_training_rows)
         if len(sample) < 2:
             return cls()
         totals = {name: float(sample.field(name).to_numpy().sum()) for name in STATISTICS}
