@@ -103,7 +103,8 @@ class Table(ABC):
     @property
     def schema(self) -> StructType:
         """The columns of the widest commit. They are kept apart, since a partitioned write of no rows has no file."""
-        stored = (self.location / "_columns").children("[0-9]*")
+        if not (stored := (self.location / "_columns").children("[0-9]*")):
+            raise FileNotFoundError(f"nothing has been committed to {self.location.uri}")
         return StructType.fromJson(json.loads(max(stored, key=lambda file: int(file.name)).read_text()))
 
     def widen(self, schema: StructType) -> None:
