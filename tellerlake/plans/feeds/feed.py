@@ -139,7 +139,8 @@ class Feed:
 
     def delivery_order(self, rows: DataFrame) -> list[str]:
         """Load time, file name, then the values. It leaves no ties, so a retried task picks the same rows."""
-        leading = ["ingest_datetime", "file_name", *self.schema]
+        protected = (name for name in self._protected_columns if name in rows.columns)
+        leading = list(dict.fromkeys(["ingest_datetime", "file_name", *self.schema, *protected]))
         others = [quoted(name) for name in rows.columns if name not in (*leading, *VALIDITY)]
         return [name for name in leading if name != self.key] + others
 

@@ -81,7 +81,8 @@ def test_activity_waits_for_its_account_and_moves_with_it(spark, folder):
 
 def test_a_stray_date_rewrites_only_its_own_days_and_a_late_debit_joins_sessions_across_midnight(spark, folder):
     def debits(first_id: int, *times: datetime) -> list[dict]:
-        return [{"txn_id": key, "txn_type": "DEBIT", "txn_timestamp": str(at)} for key, at in enumerate(times, first_id)]
+        numbered = enumerate(times, first_id)
+        return [{"txn_id": key, "txn_type": "DEBIT", "txn_timestamp": str(at)} for key, at in numbered]
 
     flow, minute = DebitBurstFlow(folder, least_debits=3), timedelta(minutes=1)
     history = debits(10, *map(day, range(0, 200, 40)), day(300) - 6 * minute, day(300) + 4 * minute)

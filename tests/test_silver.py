@@ -14,7 +14,7 @@ from tellerlake.sources.tables import AppendTable, KeyedTable
 from tellerlake.streaming.flow import AppendFlow
 from tests.support import assert_same_rows, bronze_rows, tuples
 
-# The tax id is made up for the test.
+# The tax ids in this file are made up for the tests.
 DELIVERIES = {
     ACCOUNTS: [{}, {"account_id": None}, {"status": "FROZEN"}],
     CUSTOMERS: [{"kyc_status": "verified", "pan_number": "ABCDE1234F"}, {"customer_id": None, "kyc_status": "PENDING"}],
@@ -62,3 +62,9 @@ def test_merging_late_rows_again_leaves_the_table_unchanged(spark, folder, feed,
     once = table.read()
     assert_same_rows(merge(table, late).select("outcome"), zip(outcomes))
     assert_same_rows(table.read(), once)
+
+
+def test_an_adopted_column_breaks_only_the_ties_that_the_standard_ones_leave(spark):
+    rows = bronze_rows(spark, CUSTOMERS, {"pan_number": "ABCDE1234F"}, {"pan_number": "ABC001234F"})
+    widened = rows.selectExpr("*", "if(pan_number = 'ABCDE1234F', 'a', 'z') AS address")
+    assert tuples(CUSTOMERS.reduce(CUSTOMERS.stage(widened)).select("is_pan_valid", "address")) == [(1, "a")]
