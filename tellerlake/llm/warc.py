@@ -25,7 +25,7 @@ from tellerlake.sources.scratch import materialize, workspace
 
 T = TypeVar("T")
 
-# Below this size, a reference would be longer than the payload it saves.
+# Below this size, a revisit's extra fields would be longer than the payload it saves.
 MIN_REVISIT_BYTES = 100
 # Tasks hand records to Spark in bundles of about this size, and an archive is closed after so many bundles.
 BUNDLE_BYTES = 2**20
