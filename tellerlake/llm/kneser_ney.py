@@ -5,7 +5,8 @@ everything that its probability needs, besides the unigram, into one shard: the
 that it backs off to. A frequent middle word spans several shards, among which the word before it decides.
 
 Scoring is thus a single join of the corpus's trigrams with the shards. Both sides travel as packets of sorted,
-compressed keys, at about five bytes per word, where a Spark row per trigram would take several times that.
+compressed keys, at about five bytes per word, where a Spark row per trigram would take several times that. Each
+packet of the corpus is answered by one packet of losses, and those of a block of texts are added up together.
 """
 
 from __future__ import annotations
@@ -16,7 +17,6 @@ from functools import partial, reduce
 from itertools import pairwise
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import zstandard
 from pyspark import Broadcast
@@ -38,7 +38,7 @@ WORDS_PER_SHARD = 1_000_000
 # A shard that the corpus asks more often than this is copied, and its packets are dealt among the copies.
 LOOKUPS_PER_SALT = 5_000_000
 # A task packs the trigrams of this much text at a time.
-BLOCK_BYTES = 6 * 2**20
+BLOCK_BYTES = 4 * 2**20
 # The shards are joined in this many passes. Each reads the texts again and needs only its part of the shuffle space.
 PASSES = 3
 
@@ -89,6 +89,20 @@ def _by_shard(shards: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
         yield shards[order[start]], order[start:end]
 
 
+def _find(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray, default: np.ndarray | float) -> np.ndarray:
+    """The values of the wanted keys among ascending ones. It is fastest if the wanted ones ascend too."""
+    if not len(keys):
+        return np.full(len(wanted), default)
+    at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
+    return np.where(keys[at] == wanted, values[at], default)
+
+
+def _words_of(texts: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes of all words, and how many each text has."""
+    parts = (split_words(part["text"]) for part in slices([texts]))
+    return tuple(map(np.concatenate, zip(*((words.hashes.view(np.int64), np.diff(words.offsets)) for words in parts))))
+
+
 def _last_word(keys: np.ndarray) -> np.ndarray:
     return keys & (ID_COUNT - 1)
 
@@ -102,30 +116,32 @@ def _bigram_of(trigrams: np.ndarray) -> np.ndarray:
 class Lexicon:
     """Gives words their ids and n-grams their shards.
 
-    `hashes` lists the words with own ids. `starts` lays all ids end to end on a line, each as long as its word is
-    frequent, and the shards are equal stretches of that line.
+    `own_ids` has the ascending hashes of the words with own ids, and those ids. `starts` lays all ids end to end on a
+    line, each as long as its word is frequent, and the shards are equal stretches of that line.
     """
 
-    hashes: Broadcast
+    own_ids: Broadcast
     starts: Broadcast
     words_per_shard: int
 
+    def ids(self, hashes: np.ndarray) -> np.ndarray:
+        listed, own_ids = self.own_ids.value
+        shared_from, order = FIRST_WORD + len(listed), np.argsort(hashes)
+        ids, ascending = np.empty_like(hashes), hashes[order]
+        ids[order] = _find(listed, own_ids, ascending, shared_from + ascending % (ID_COUNT - shared_from))
+        return ids
+
     def trigrams(self, texts: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
         """The key of the trigram at each word and at the end of each text, and the number of that text."""
-        parts = [split_words(part["text"]) for part in slices([texts])]
-        hashes = np.concatenate([words.hashes for words in parts])
-        sizes = np.concatenate([np.diff(words.offsets) for words in parts]) + 1
-        shared_from = FIRST_WORD + len(self.hashes.value)
-        ids = self.hashes.value.get_indexer(hashes.view(np.int64)) + FIRST_WORD
-        unlisted = np.flatnonzero(ids < FIRST_WORD)
-        ids[unlisted] = shared_from + hashes[unlisted] % (ID_COUNT - shared_from)
+        hashes, sizes = _words_of(texts)
+        sizes += 1
 
         def before(words: np.ndarray) -> np.ndarray:
             earlier = np.roll(words, 1)
             earlier[np.cumsum(sizes) - sizes] = START
             return earlier
 
-        last = np.insert(ids, np.cumsum(sizes - 1), END)
+        last = np.insert(self.ids(hashes), np.cumsum(sizes - 1), END)
         middle = before(last)
         return middle << 2 * ID_BITS | before(middle) << ID_BITS | last, np.repeat(np.arange(len(sizes)), sizes)
 
@@ -151,14 +167,7 @@ class _Order:
 
     def interpolate(self, keys: np.ndarray, lower: np.ndarray | float) -> np.ndarray:
         """The probabilities of n-grams, given those of the next shorter ones. An unseen context hands down all."""
-        return self._find(*self._own, keys, 0.0) + self._find(*self._handed_down, keys >> ID_BITS, 1.0) * lower
-
-    @staticmethod
-    def _find(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray, default: float) -> np.ndarray:
-        if not len(keys):
-            return np.full(len(wanted), default)
-        at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
-        return np.where(keys[at] == wanted, values[at], default)
+        return _find(*self._own, keys, 0.0) + _find(*self._handed_down, keys >> ID_BITS, 1.0) * lower
 
 
 def estimate_discounts(once: int, twice: int, thrice: int, four_times: int) -> tuple[float, ...]:
@@ -216,11 +225,11 @@ class KneserNey:
 
         def losses(turn: int) -> DataFrame:
             pack = partial(_pack_lookups, lexicon=lexicon, turn=turn, passes=passes)
-            lookups = busy.scatter(texts.mapInArrow(pack, f"{_PACKET}, tickets binary"), "shard")
+            lookups = busy.scatter(texts.mapInArrow(pack, f"{_PACKET}, tickets binary, block long"), "shard")
             shards = busy.replicate(counts.where(F.col("shard") % passes == turn), "shard")
             joined = lookups.groupBy("shard", SALT).cogroup(shards.groupBy("shard", SALT))
-            parts = joined.applyInArrow(score, "ticket long, loss long, events long")
-            return store(parts.groupBy("ticket").agg(F.sum("loss").alias("loss"), F.sum("events").alias("events")))
+            answers = joined.applyInArrow(score, "block long, tickets binary, loss binary, events binary")
+            return store(answers.groupBy("block").applyInArrow(_add_answers, "ticket long, loss long, events long"))
 
         totals = reduce(DataFrame.union, map(losses, range(passes))).groupBy("ticket")
         return totals.agg(F.exp(F.sum("loss") * _LOSS_UNIT / F.sum("events")).alias("perplexity"))
@@ -241,14 +250,14 @@ def _build_lexicon(texts: DataFrame, store: Store, words_per_shard: int) -> Lexi
     lengths = np.full(ID_COUNT, 1 + unlisted_words // (ID_COUNT - shared_from))
     lengths[START] += texts.count()
     lengths[FIRST_WORD:shared_from] = listed["frequency"].to_numpy()
-    share = texts.sparkSession.sparkContext.broadcast
-    return Lexicon(share(pd.Index(listed["hash"].to_numpy())), share(np.append(0, np.cumsum(lengths))), words_per_shard)
+    hashes, share = listed["hash"].to_numpy(), texts.sparkSession.sparkContext.broadcast
+    own_ids = np.sort(hashes), FIRST_WORD + np.argsort(hashes).astype(np.int32)
+    return Lexicon(share(own_ids), share(np.append(0, np.cumsum(lengths))), words_per_shard)
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for block in slices(batches, BLOCK_BYTES):
-        hashes = np.concatenate([split_words(part["text"]).hashes for part in slices([block])])
-        yield pa.record_batch(list(np.unique(hashes.view(np.int64), return_counts=True)), ["hash", "count"])
+        yield pa.record_batch(list(np.unique(_words_of(block)[0], return_counts=True)), ["hash", "count"])
 
 
 def _count_trigrams(batches: Iterator[pa.RecordBatch], lexicon: Lexicon) -> Iterator[pa.RecordBatch]:
@@ -301,8 +310,9 @@ def _pack_lookups(
         due = np.flatnonzero(shards % passes == turn)
         due = due[np.argsort(keys[due])]
         for shard, own in _by_shard(shards[due]):
-            numbers, texts = pd.factorize(owners[due[own]])
-            yield _packet(shard, keys[due[own]], numbers, tickets=block["ticket"].to_numpy()[texts])
+            texts, numbers = np.unique(owners[due[own]], return_inverse=True)
+            packet = _packet(shard, keys[due[own]], numbers, tickets=block["ticket"].to_numpy()[texts])
+            yield packet.append_column("block", block["ticket"][:1])
 
 
 def _score_shard(
@@ -310,9 +320,17 @@ def _score_shard(
 ) -> pa.Table:
     lengths = counts["length"].to_numpy()
     bigrams, trigrams = (_Order(*_summed(counts.filter(lengths == length)), discounts[length]) for length in (2, 3))
-    parts = [np.empty((3, 0), np.int64)]
-    for (keys, owners), tickets in zip(_opened(lookups), lookups["tickets"]):
+    losses, events = [], []
+    for keys, owners in _opened(lookups):
         lower = bigrams.interpolate(_bigram_of(keys), unigram_probabilities[_last_word(keys)])
-        losses = np.bincount(owners, np.rint(-np.log(trigrams.interpolate(keys, lower)) / _LOSS_UNIT))
-        parts.append(np.array([_unpack(tickets.as_py()), losses.astype(np.int64), np.bincount(owners)]))
-    return pa.table(list(np.concatenate(parts, axis=1)), ["ticket", "loss", "events"])
+        losses.append(_pack(np.bincount(owners, np.rint(-np.log(trigrams.interpolate(keys, lower)) / _LOSS_UNIT))))
+        events.append(_pack(np.bincount(owners)))
+    answers = lookups.select(["block", "tickets"]).append_column("loss", pa.array(losses, pa.binary()))
+    return answers.append_column("events", pa.array(events, pa.binary()))
+
+
+def _add_answers(answers: pa.Table) -> pa.Table:
+    names = ["tickets", "loss", "events"]
+    parts = pa.table([np.concatenate([_unpack(packed.as_py()) for packed in answers[name]]) for name in names], names)
+    totals = parts.group_by("tickets", use_threads=False).aggregate([("loss", "sum"), ("events", "sum")])
+    return totals.rename_columns({"tickets": "ticket", "loss_sum": "loss", "events_sum": "events"})
