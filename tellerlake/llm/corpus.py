@@ -12,11 +12,15 @@ from pyspark.sql import functions as F
 from tellerlake.session import configure
 from tellerlake.sources.scratch import Store, workspace
 
+# Both the JVM and a Python worker hold a few batches outside the heap. Spark's default suits short rows, not texts.
+ARROW_BATCH_BYTES = 4 * 2**20
+
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return configure(spark).read.parquet(f"{data_dir}/{name}.parquet")
+    configure(spark).conf.set("spark.sql.execution.arrow.maxBytesPerBatch", ARROW_BATCH_BYTES)
+    return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
 def or_empty(column: str) -> Column:
