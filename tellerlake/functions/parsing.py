@@ -54,7 +54,7 @@ def read_time(text: Column) -> Column:
 
 def read_date(text: Column) -> Column:
     """The day of a readable time, as written: an offset does not move it."""
-    return F.when(read_time(text).isNotNull(), text.try_cast("date"))
+    return F.when(_is(text, _DAY) | read_time(text).isNotNull(), text.try_cast("date"))
 
 
 def read_as(text: Column, data_type: str) -> Column:

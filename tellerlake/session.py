@@ -23,6 +23,8 @@ RUNTIME_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Keeps a small cached micro-batch from being written as one file per shuffle partition.
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    # A batch mostly falls into very few blocks of a table. A task then writes those at once, instead of sorting first.
+    "spark.sql.maxConcurrentOutputFileWriters": "4",
 }
 
 STARTUP_SETTINGS = {

@@ -324,6 +324,7 @@ class KeyedTable(Table):
     def _write(
         self, number: tuple[int, int], keys: DataFrame, rewritten: Callable[[DataFrame | None], DataFrame]
     ) -> None:
+        # A block gets a folder even if no row is left in it. A new table has nothing to look up, and starts with one.
         blocks = self.blocks_of(keys) if self._commits() else [0]
         rows = rewritten(self.before(math.inf, blocks))
         self.widen(rows.schema)
