@@ -21,6 +21,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tellerlake.llm.bloom import BlockedBloomFilter
 from tellerlake.llm.corpus import or_empty, row_key, stepwise, whole_row
 from tellerlake.llm.order_minhash import OrderMinHash, label_occurrences
 from tellerlake.llm.words import slices, split_words
@@ -64,8 +65,7 @@ def _classes(docs: DataFrame, method: OrderMinHash) -> DataFrame:
         nodes = store(nodes.selectExpr("first.place.row AS node", "digest", "copies", "first.*"))
 
         members, crowded = _shared_buckets(nodes, store)
-        involved = nodes.join(members, "node", "left_semi").select("node", "place.key")
-        texts = store(keyed.join(store(involved), "key").dropDuplicates(["key"]).select("node", "text"))
+        texts = store(_texts_of(store(nodes.join(members, "node", "left_semi").select("node", "place.key")), keyed))
 
         linker = _Linker(method, texts, store)
         classes = linker.merge(texts.selectExpr("node", "node AS class"), linker.central_pairs(members, crowded))
@@ -91,6 +91,12 @@ def _shared_buckets(nodes: DataFrame, store: Store) -> tuple[DataFrame, HotKeys]
     return store(lookup(entries, sizes, "bucket", crowded, "inner").withColumn("centrality", centrality)), crowded
 
 
+def _texts_of(nodes: DataFrame, keyed: DataFrame) -> DataFrame:
+    """The `text` of each `node`. Most texts share no bucket, and a Bloom filter keeps those out of the shuffle."""
+    wanted = BlockedBloomFilter.build(nodes.select("key"))
+    return keyed.where(wanted.might_contain("key")).join(nodes, "key").dropDuplicates(["key"]).select("node", "text")
+
+
 def _unsettled(members: DataFrame, classes: DataFrame, crowded: HotKeys) -> DataFrame:
     """The `node`, `n` and `class` of each member of a bucket that may have an unaligned pair from different classes."""
     members = members.where("size > 2").join(classes, "node").select("bucket", "node", "n", "class")
