@@ -29,8 +29,9 @@ from tellerlake.operators.components import connected_components
 from tellerlake.operators.skew import HotKeys, lookup
 from tellerlake.sources.scratch import Store, materialize
 
-# An alignment costs about as much as joining a thousand rows, so a text's partners are spread early.
-ALIGNMENTS_PER_SALT = 2_000
+# A key is salted from a quarter of an average task's documents, within these bounds. The upper one is low because a
+# row may stand for an alignment, which costs as much as joining a thousand rows.
+LEAST_ROWS_PER_SALT, MOST_ROWS_PER_SALT = 32, 2_000
 # A pair is needed only at the first k-mer it shares. Looking back this far finds most pairs that had an earlier one.
 _LOOK_BACK = 8
 
@@ -58,16 +59,18 @@ def _classes(docs: DataFrame, method: OrderMinHash) -> DataFrame:
     with stepwise(docs.sparkSession, "near-dedup") as store:
         rows = keyed.mapInArrow(partial(_sketch, method=method), schema)
         rows = store(rows.withColumn("row", F.monotonically_increasing_id()))
+        per_task = rows.count() // int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        rows_per_salt = min(max(per_task // 4, LEAST_ROWS_PER_SALT), MOST_ROWS_PER_SALT)
         rows = rows.withColumn("place", F.struct(F.isnull("key.doc_id").alias("lacks_id"), "key", "row"))
 
         first = F.min(F.struct("place", "n", "buckets")).alias("first")
         nodes = rows.groupBy("digest").agg(first, F.count("*").alias("copies"))
         nodes = store(nodes.selectExpr("first.place.row AS node", "digest", "copies", "first.*"))
 
-        members, crowded = _shared_buckets(nodes, store)
+        members, crowded = _shared_buckets(nodes, store, rows_per_salt)
         texts = store(_texts_of(store(nodes.join(members, "node", "left_semi").select("node", "place.key")), keyed))
 
-        linker = _Linker(method, texts, store)
+        linker = _Linker(method, texts, store, rows_per_salt)
         classes = linker.merge(texts.selectExpr("node", "node AS class"), linker.central_pairs(members, crowded))
         unsettled = store(_unsettled(members, classes, crowded))
         if not unsettled.isEmpty():
@@ -75,18 +78,19 @@ def _classes(docs: DataFrame, method: OrderMinHash) -> DataFrame:
 
         nodes = nodes.join(classes, "node", "left").withColumn("class", F.coalesce("class", "node"))
         leaders = store(nodes.groupBy("class").agg(F.min("place").alias("leader"), F.sum("copies").alias("class_size")))
-        led = lookup(nodes.select("digest", "class"), leaders, "class", HotKeys.from_sizes(leaders.drop("leader")))
-        much_copied = HotKeys.from_sizes(nodes.select("digest", "copies"))
+        large_classes = HotKeys.from_sizes(leaders.drop("leader"), rows_per_salt)
+        led = lookup(nodes.select("digest", "class"), leaders, "class", large_classes)
+        much_copied = HotKeys.from_sizes(nodes.select("digest", "copies"), rows_per_salt)
         rows = lookup(rows.select("key", "row", "digest"), led, "digest", much_copied)
         result = rows.selectExpr("key", "leader.key.doc_id AS class_id", "class_size", "row = leader.row AS kept")
         return materialize(result, "near-classes")
 
 
-def _shared_buckets(nodes: DataFrame, store: Store) -> tuple[DataFrame, HotKeys]:
+def _shared_buckets(nodes: DataFrame, store: Store, rows_per_salt: int) -> tuple[DataFrame, HotKeys]:
     """The members of buckets with several, and the crowded buckets. `centrality` counts a node's bucket mates."""
     entries = nodes.select("node", "n", F.explode("buckets").alias("bucket"))
     sizes = store(entries.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1"))
-    crowded = HotKeys.from_sizes(sizes)
+    crowded = HotKeys.from_sizes(sizes, rows_per_salt)
     centrality = F.sum(F.col("size") - 1).over(Window.partitionBy("node"))
     return store(lookup(entries, sizes, "bucket", crowded, "inner").withColumn("centrality", centrality)), crowded
 
@@ -111,6 +115,7 @@ class _Linker:
     method: OrderMinHash
     texts: DataFrame
     store: Store
+    rows_per_salt: int
 
     def _is_enough(self, shared: str, length: str) -> Column:
         """Whether so many shared k-mers are enough for a text of that length to reach the threshold."""
@@ -129,7 +134,7 @@ class _Linker:
         sizes = rare.groupBy("kmer", "class").count().groupBy("kmer")
         sizes = sizes.agg(F.sum("count").alias("size"), F.max(F.struct("count", "class")).alias("largest"))
         sizes = self.store(sizes.where("largest.count < size"))
-        hot = HotKeys.from_sizes(sizes.drop("largest"), ALIGNMENTS_PER_SALT)
+        hot = HotKeys.from_sizes(sizes.drop("largest"), self.rows_per_salt)
 
         # The largest class at a k-mer stands on one side of the join only, so it never meets itself.
         outsiders = lookup(rare, sizes, "kmer", hot, "inner").where("class != largest.class")
@@ -152,7 +157,7 @@ class _Linker:
         rarest_first = Window.partitionBy("node").orderBy("frequency", "kmer")
         whole_text = rarest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
         return (
-            lookup(kmers, spread, "kmer", HotKeys.from_sizes(spread), "inner")
+            lookup(kmers, spread, "kmer", HotKeys.from_sizes(spread, self.rows_per_salt), "inner")
             .withColumn("remaining", F.count("*").over(whole_text) - F.row_number().over(rarest_first) + 1)
             .where(self._is_enough("remaining", "n"))
             .withColumn("rarer", F.collect_list("kmer").over(rarest_first.rowsBetween(-_LOOK_BACK, -1)))
@@ -162,14 +167,15 @@ class _Linker:
         """Align the pairs of `node` and `other`, and unite the classes of those that are similar."""
         pairs = self.store(pairs.distinct())
         ends = pairs.select(F.explode(F.array("node", "other")).alias("node"))
-        hot = HotKeys.count(ends, "node", ALIGNMENTS_PER_SALT)
+        hot = HotKeys.count(ends, "node", self.rows_per_salt)
         texts = self.texts.join(classes, "node").select("node", "class", "text")
         pairs = lookup(pairs, texts, "node", hot, "inner")
         pairs = lookup(pairs, texts.toDF("other", "other_class", "other_text"), "other", hot, "inner")
         links = pairs.mapInArrow(partial(_align, method=self.method), "class long, other_class long")
 
-        united = self.store(connected_components(links, self.store).selectExpr("node AS class", "component"))
-        classes = lookup(classes, united, "class", HotKeys.count(classes, "class"))
+        components = connected_components(links, self.store, self.rows_per_salt)
+        united = self.store(components.selectExpr("node AS class", "component"))
+        classes = lookup(classes, united, "class", HotKeys.count(classes, "class", self.rows_per_salt))
         return self.store(classes.selectExpr("node", "coalesce(component, class) AS class"))
 
 
