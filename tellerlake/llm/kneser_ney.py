@@ -14,7 +14,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
-from itertools import pairwise
+from itertools import pairwise, starmap
 
 import numpy as np
 import pyarrow as pa
@@ -46,6 +46,7 @@ PASSES = 3
 _FALLBACK_DISCOUNTS = (0.0, 0.5, 1.0, 1.5)
 # Losses are summed as whole millionths, so that the order in which shards report does not change the sum.
 _LOSS_UNIT = 1e-6
+_DIRECTORY_SHIFT = 64 - ID_BITS
 _PACKET = "shard long, keys binary, numbers binary"
 
 
@@ -84,7 +85,7 @@ def _summed(packets: pa.Table) -> tuple[np.ndarray, np.ndarray]:
 
 def _by_shard(shards: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
     """Each shard with the places at which it occurs, in their order."""
-    order = np.argsort(shards, kind="stable")
+    order = np.argsort(shards.astype(np.min_scalar_type(shards.max(initial=0))), kind="stable")
     for start, end in pairwise([*_run_starts(shards[order]), len(order)]):
         yield shards[order[start]], order[start:end]
 
@@ -97,12 +98,6 @@ def _find(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray, default: np.
     return np.where(keys[at] == wanted, values[at], default)
 
 
-def _words_of(texts: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-    """The hashes of all words, and how many each text has."""
-    parts = (split_words(part["text"]) for part in slices([texts]))
-    return tuple(map(np.concatenate, zip(*((words.hashes.view(np.int64), np.diff(words.offsets)) for words in parts))))
-
-
 def _last_word(keys: np.ndarray) -> np.ndarray:
     return keys & (ID_COUNT - 1)
 
@@ -112,12 +107,23 @@ def _bigram_of(trigrams: np.ndarray) -> np.ndarray:
     return trigrams >> 2 * ID_BITS << ID_BITS | _last_word(trigrams)
 
 
+def _hash_table(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Ascending hashes, their ids, and by a hash's leading bits the place from which to look for it.
+
+    Negative hashes index the directory from its end. A last entry ends every search, and holds the first shared id.
+    """
+    hashes = np.append(hashes, np.iinfo(np.int64).max)
+    order = np.argsort(hashes)
+    directory = np.searchsorted(hashes[order], np.arange(ID_COUNT) << _DIRECTORY_SHIFT)
+    return hashes[order], (FIRST_WORD + order).astype(np.int32), directory.astype(np.int32)
+
+
 @dataclass(frozen=True)
 class Lexicon:
     """Gives words their ids and n-grams their shards.
 
-    `own_ids` has the ascending hashes of the words with own ids, and those ids. `starts` lays all ids end to end on a
-    line, each as long as its word is frequent, and the shards are equal stretches of that line.
+    `own_ids` is the `_hash_table` of the words with own ids. `starts` lays all ids end to end on a line, each as long
+    as its word is frequent, and the shards are equal stretches of that line.
     """
 
     own_ids: Broadcast
@@ -125,17 +131,26 @@ class Lexicon:
     words_per_shard: int
 
     def ids(self, hashes: np.ndarray) -> np.ndarray:
-        listed, own_ids = self.own_ids.value
-        shared_from, order = FIRST_WORD + len(listed), np.argsort(hashes)
-        ids, ascending = np.empty_like(hashes), hashes[order]
-        ids[order] = _find(listed, own_ids, ascending, shared_from + ascending % (ID_COUNT - shared_from))
+        listed, own_ids, directory = self.own_ids.value
+        at = directory[hashes >> _DIRECTORY_SHIFT].astype(np.intp)
+        behind = np.flatnonzero(listed[at] < hashes)
+        while len(behind):
+            at[behind] += 1
+            behind = behind[listed[at[behind]] < hashes[behind]]
+        ids, unlisted, shared_from = own_ids[at].astype(np.int64), listed[at] != hashes, int(own_ids[-1])
+        ids[unlisted] = shared_from + hashes[unlisted] % (ID_COUNT - shared_from)
         return ids
 
-    def trigrams(self, texts: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-        """The key of the trigram at each word and at the end of each text, and the number of that text."""
-        hashes, sizes = _words_of(texts)
-        sizes += 1
+    def trigrams(self, texts: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Slice by slice, the key of the trigram at each word and at each text's end, and the number of that text."""
+        passed = 0
+        for part in slices([texts]):
+            words = split_words(part["text"])
+            sizes = np.diff(words.offsets) + 1
+            yield self._keys(words.hashes.view(np.int64), sizes), np.repeat(np.arange(len(part)) + passed, sizes)
+            passed += len(part)
 
+    def _keys(self, hashes: np.ndarray, sizes: np.ndarray) -> np.ndarray:
         def before(words: np.ndarray) -> np.ndarray:
             earlier = np.roll(words, 1)
             earlier[np.cumsum(sizes) - sizes] = START
@@ -143,13 +158,14 @@ class Lexicon:
 
         last = np.insert(self.ids(hashes), np.cumsum(sizes - 1), END)
         middle = before(last)
-        return middle << 2 * ID_BITS | before(middle) << ID_BITS | last, np.repeat(np.arange(len(sizes)), sizes)
+        return middle << 2 * ID_BITS | before(middle) << ID_BITS | last
 
     def shards(self, pairs: np.ndarray) -> np.ndarray:
         """The shard for each key of two words. The first gives a stretch of the line, the second a place in it."""
-        starts, words = self.starts.value, pairs >> ID_BITS
-        places = (scramble(pairs.view(np.uint64)) >> 1).view(np.int64) % (starts[words + 1] - starts[words])
-        return (starts[words] + places) // self.words_per_shard
+        words = pairs >> ID_BITS
+        first, beyond = self.starts.value[words], self.starts.value[words + 1]
+        places = (scramble(pairs.view(np.uint64)) >> 1).view(np.int64) % (beyond - first)
+        return (first + places) // self.words_per_shard
 
     def shard_spans(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         starts = self.starts.value
@@ -250,19 +266,19 @@ def _build_lexicon(texts: DataFrame, store: Store, words_per_shard: int) -> Lexi
     lengths = np.full(ID_COUNT, 1 + unlisted_words // (ID_COUNT - shared_from))
     lengths[START] += texts.count()
     lengths[FIRST_WORD:shared_from] = listed["frequency"].to_numpy()
-    hashes, share = listed["hash"].to_numpy(), texts.sparkSession.sparkContext.broadcast
-    own_ids = np.sort(hashes), FIRST_WORD + np.argsort(hashes).astype(np.int32)
+    own_ids, share = _hash_table(listed["hash"].to_numpy()), texts.sparkSession.sparkContext.broadcast
     return Lexicon(share(own_ids), share(np.append(0, np.cumsum(lengths))), words_per_shard)
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for block in slices(batches, BLOCK_BYTES):
-        yield pa.record_batch(list(np.unique(_words_of(block)[0], return_counts=True)), ["hash", "count"])
+        hashes = np.concatenate([split_words(part["text"]).hashes for part in slices([block])])
+        yield pa.record_batch(list(np.unique(hashes.view(np.int64), return_counts=True)), ["hash", "count"])
 
 
 def _count_trigrams(batches: Iterator[pa.RecordBatch], lexicon: Lexicon) -> Iterator[pa.RecordBatch]:
     for block in slices(batches, BLOCK_BYTES):
-        keys, counts = np.unique(lexicon.trigrams(block)[0], return_counts=True)
+        keys, counts = np.unique(np.concatenate([keys for keys, _ in lexicon.trigrams(block)]), return_counts=True)
         for shard, own in _by_shard(lexicon.shards(keys >> ID_BITS)):
             yield _packet(shard, keys[own], counts[own])
 
@@ -296,7 +312,7 @@ def _copy_to_spanned_shards(batches: Iterator[pa.RecordBatch], lexicon: Lexicon)
 
 def _count_lookups(batches: Iterator[pa.RecordBatch], lexicon: Lexicon) -> Iterator[pa.RecordBatch]:
     for block in slices(batches, BLOCK_BYTES):
-        counts = np.bincount(lexicon.shards(lexicon.trigrams(block)[0] >> ID_BITS))
+        counts = np.bincount(np.concatenate([lexicon.shards(keys >> ID_BITS) for keys, _ in lexicon.trigrams(block)]))
         yield pa.record_batch({"shard": np.flatnonzero(counts), "count": counts[counts > 0]})
 
 
@@ -304,14 +320,19 @@ def _pack_lookups(
     batches: Iterator[pa.RecordBatch], lexicon: Lexicon, turn: int, passes: int
 ) -> Iterator[pa.RecordBatch]:
     """Packets of trigrams whose numbers point into the packet's `tickets`, for the shards whose turn it is."""
-    for block in slices(batches, BLOCK_BYTES):
-        keys, owners = lexicon.trigrams(block)
+
+    def due(keys: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray, ...]:
         shards = lexicon.shards(keys >> ID_BITS)
-        due = np.flatnonzero(shards % passes == turn)
-        due = due[np.argsort(keys[due])]
-        for shard, own in _by_shard(shards[due]):
-            texts, numbers = np.unique(owners[due[own]], return_inverse=True)
-            packet = _packet(shard, keys[due[own]], numbers, tickets=block["ticket"].to_numpy()[texts])
+        chosen = np.flatnonzero(shards % passes == turn)
+        return keys[chosen], owners[chosen], shards[chosen]
+
+    for block in slices(batches, BLOCK_BYTES):
+        keys, owners, shards = map(np.concatenate, zip(*starmap(due, lexicon.trigrams(block))))
+        for shard, own in _by_shard(shards):
+            own = own[np.argsort(keys[own])]
+            asks = np.bincount(owners[own], minlength=len(block)) > 0
+            numbers = (np.cumsum(asks) - 1)[owners[own]]
+            packet = _packet(shard, keys[own], numbers, tickets=block["ticket"].to_numpy()[asks])
             yield packet.append_column("block", block["ticket"][:1])
 
 
