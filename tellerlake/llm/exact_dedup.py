@@ -14,8 +14,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tellerlake.llm.corpus import or_empty, whole_row
-from tellerlake.sources.scratch import materialize, workspace
+from tellerlake.llm.bloom import BlockedBloomFilter
+from tellerlake.llm.corpus import or_empty, stepwise, whole_row
+from tellerlake.sources.scratch import materialize
 
 # A digest is heavy if it has more than one in this many rows, so fewer than this many winners are ever broadcast.
 HEAVY_SHARE = 20_000
@@ -60,7 +61,7 @@ def heavy_winners(digests: DataFrame, heavy_share: int = HEAVY_SHARE) -> DataFra
 
 
 def _numbered(digests: DataFrame) -> DataFrame:
-    return digests.toDF("id", "digest").withColumn("row", F.monotonically_increasing_id())
+    return digests.toDF("id", "digest", *digests.columns[2:]).withColumn("row", F.monotonically_increasing_id())
 
 
 def first_of_equal(digests: DataFrame, heavy_share: int = HEAVY_SHARE) -> DataFrame:
@@ -91,11 +92,26 @@ def exact_duplicate_groups(docs: DataFrame, heavy_share: int = HEAVY_SHARE) -> D
     return first_of_equal(docs.select("doc_id", text_digest()), heavy_share).withColumnRenamed("id", "doc_id")
 
 
+def _copied_spellings(digests: DataFrame, winners: DataFrame) -> DataFrame:
+    """The `spelling` of each text whose group has several rows. Identical texts share one, however many they are."""
+    heavy, light = (digests.select("digest", "spelling").join(winners, "digest", how) for how in ("semi", "anti"))
+    light = light.withColumn("copies", F.count("*").over(Window.partitionBy("digest"))).where("copies > 1")
+    return heavy.select("spelling").union(light.select("spelling")).distinct()
+
+
 def drop_exact_duplicates(docs: DataFrame, heavy_share: int = HEAVY_SHARE) -> DataFrame:
-    """The rows that `exact_duplicate_groups` keeps, unchanged. A hash of the text settles ties between equal ids."""
-    with workspace(docs.sparkSession, "digests") as store:
-        winners = heavy_winners(store(_numbered(docs.select("doc_id", text_digest()))), heavy_share)
-    marked = docs.select(whole_row(), text_digest()).join(F.broadcast(winners), "digest", "left")
+    """The rows that `exact_duplicate_groups` keeps, unchanged. A hash of the text settles ties between equal ids.
+
+    The digests tell which texts have copies, and a Bloom filter of those lets all others pass without a shuffle. A
+    false positive is shuffled, finds itself alone in its group, and stays.
+    """
+    spelling = F.xxhash64(or_empty("text")).alias("spelling")
+    with stepwise(docs.sparkSession, "digests") as store:
+        digests = store(_numbered(docs.select("doc_id", text_digest(), spelling)))
+        winners = F.broadcast(heavy_winners(digests, heavy_share))
+        may_have_copies = BlockedBloomFilter.build(store(_copied_spellings(digests, winners))).might_contain(spelling)
+    marked = docs.where(may_have_copies).select(whole_row(), text_digest()).join(winners, "digest", "left")
     undecided = marked.where("group_size IS NULL OR whole.doc_id <=> keep_id")
     in_order = Window.partitionBy("digest").orderBy(F.asc_nulls_last("whole.doc_id"), F.xxhash64("whole.text"))
-    return undecided.withColumn("place", F.row_number().over(in_order)).where("place = 1").select("whole.*")
+    firsts = undecided.withColumn("place", F.row_number().over(in_order)).where("place = 1")
+    return docs.where(~may_have_copies).union(firsts.select("whole.*"))
