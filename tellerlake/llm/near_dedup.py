@@ -47,10 +47,15 @@ def near_duplicate_classes(docs: DataFrame, method: OrderMinHash = OrderMinHash(
 
 
 def drop_near_duplicates(docs: DataFrame, method: OrderMinHash = OrderMinHash()) -> DataFrame:
-    """The rows that `near_duplicate_classes` keeps, unchanged."""
-    kept = docs.select(whole_row(), row_key()).join(_classes(docs, method).where("kept"), "key", "left_semi")
-    repeats = Window.partitionBy("key").orderBy("key")
-    return kept.withColumn("repeat", F.row_number().over(repeats)).where("repeat = 1").select("whole.*")
+    """The rows that `near_duplicate_classes` keeps, unchanged.
+
+    A Bloom filter of the rows that go lets the others pass without a shuffle. Its hits are looked up exactly.
+    """
+    classes = _classes(docs, method)
+    may_go = BlockedBloomFilter.build(classes.where("NOT kept").select("key")).might_contain(row_key())
+    repeat = F.row_number().over(Window.partitionBy("key").orderBy("key"))
+    hits = docs.where(may_go).select(whole_row(), row_key()).withColumn("repeat", repeat).where("repeat = 1")
+    return docs.where(~may_go).union(hits.join(classes.where("kept").select("key"), "key").select("whole.*"))
 
 
 def _classes(docs: DataFrame, method: OrderMinHash) -> DataFrame:

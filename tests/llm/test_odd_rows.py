@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
+from tellerlake.llm.bloom import BlockedBloomFilter
 from tellerlake.llm.exact_dedup import exact_duplicate_groups
 from tellerlake.llm.line_dedup import remove_boilerplate
 from tellerlake.llm.mixing import damped_weights, schedule_sources
@@ -112,6 +114,12 @@ def test_a_stage_hands_on_whole_rows(spark, docs, rows, data_dir, stage, kept):
     assert_same_rows(result, [(*row, *CLASHING) for row in rows and kept])
 
 
+@pytest.mark.parametrize("stage", ["exact_dedup", "near_dedup"])
+def test_an_overfull_bloom_filter_changes_no_row(spark, docs, rows, data_dir, stage, monkeypatch):
+    monkeypatch.setattr(BlockedBloomFilter, "might_contain", lambda self, key: F.lit(True))
+    assert_same_rows(STAGES[stage](spark, docs, data_dir), [(*row, *CLASHING) for row in rows and FIRST_OF_EACH_TEXT])
+
+
 def test_every_row_is_tokenized(spark, docs, rows, data_dir):
     encoded = STAGES["tokenize"](spark, docs, data_dir)
     checks = encoded.selectExpr("doc_id", "n_pieces > 0", "has_parity AND round_trips")
