@@ -14,8 +14,9 @@ from __future__ import annotations
 import math
 from collections.abc import Mapping
 from dataclasses import dataclass
+from itertools import accumulate
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tellerlake.llm.corpus import literal_table, whole_row
@@ -137,7 +138,12 @@ def _scheduled(docs: DataFrame, weights: TargetWeights, block_size: int, seed: i
     first_missing = streams.where(f"queue != {pool}").withColumnRenamed("blocks", "block")
     end = with_slot(first_missing).agg(F.min("slot")).first()[0]
 
-    ranked = _ranked(rows, sizes).join(F.broadcast(streams), "queue", "left")
+    def before_end(slot: str) -> Column:
+        return F.expr(f"({slot}) IS NOT NULL" if end is None else f"({slot} < {end}) IS TRUE")
+
+    ranges = _in_ranges(rows, sizes).join(F.broadcast(streams), "queue", "left")
+    in_range = F.row_number().over(Window.partitionBy("queue", "range").orderBy("draw")) - 1
+    ranked = ranges.withColumn("rank", F.col("before") + in_range)
     blocks = ranked.withColumn("block", F.expr(f"if(weight IS NULL, NULL, rank DIV {block_size})"))
     return with_slot(blocks).withColumns(
         {
@@ -145,20 +151,28 @@ def _scheduled(docs: DataFrame, weights: TargetWeights, block_size: int, seed: i
             "release": F.expr(f"block * {period} DIV weight"),
             "deadline": F.expr(f"((block + 1) * {period} + weight - 1) DIV weight"),
             "position": F.expr(f"slot * {block_size} + rank % {block_size}"),
-            "selected": F.expr("slot IS NOT NULL" if end is None else f"(slot < {end}) IS TRUE"),
+            "selected": before_end("slot"),
         }
     )
 
 
-def _ranked(rows: DataFrame, sizes: Mapping[int, int]) -> DataFrame:
-    """Add `rank`, from 0 within each `queue`. A window covers one range, and only the ranges' sizes meet."""
+def _in_ranges(rows: DataFrame, sizes: Mapping[int, int]) -> DataFrame:
+    """Add each row's `range` of its `queue`, and how many rows the ranges `before` it have.
+
+    Only the ranges' sizes are collected: at most `RANGES_PER_PARTITION` per shuffle partition, and one per queue.
+    """
     spark = rows.sparkSession
     range_size = sum(sizes.values()) / (RANGES_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions")))
-    counts = ({"queue": queue, "ranges": math.ceil(size / range_size)} for queue, size in sizes.items())
+    ranges = {queue: math.ceil(size / range_size) for queue, size in sizes.items()}
+    counts = ({"queue": queue, "ranges": count} for queue, count in ranges.items())
     rows = rows.join(F.broadcast(literal_table(spark, counts, "queue int, ranges int")), "queue")
-    rows = rows.withColumn("range", F.pmod("draw", "ranges"))
+    rows = rows.withColumn("range", F.pmod("draw", "ranges").cast("int"))
 
-    before = F.sum("count").over(Window.partitionBy("queue").orderBy("range")) - F.col("count")
-    offsets = rows.groupBy("queue", "range").count().select("queue", "range", before.alias("before"))
-    in_range = F.row_number().over(Window.partitionBy("queue", "range").orderBy("draw")) - 1
-    return rows.join(F.broadcast(offsets), ["queue", "range"]).withColumn("rank", F.col("before") + in_range)
+    filled = {(queue, number): size for queue, number, size in rows.groupBy("queue", "range").count().collect()}
+    starts = (
+        {"queue": queue, "starts": [0, *accumulate(filled.get((queue, number), 0) for number in range(count - 1))]}
+        for queue, count in ranges.items()
+    )
+    offsets = literal_table(spark, starts, "queue int, starts array<long>")
+    offsets = offsets.select("queue", F.posexplode("starts").alias("range", "before"))
+    return rows.join(F.broadcast(offsets), ["queue", "range"])
