@@ -103,7 +103,9 @@ def schedule_sources(docs: DataFrame, weights: TargetWeights, block_size: int =
 
 def mix_sources(docs: DataFrame, weights: TargetWeights, block_size: int = BLOCK_SIZE, seed: int = 0) -> DataFrame:
     """The rows that `schedule_sources` selects, unchanged and in the order of the mixture."""
-    return _scheduled(docs, weights, block_size, seed).where("selected").orderBy("position").select("whole.*")
+    # Unlike `selected`, `in_reach` needs no rank, so Spark applies it before the texts are shuffled.
+    selected = _scheduled(docs, weights, block_size, seed).where("in_reach AND selected")
+    return selected.orderBy("position").select("whole.*")
 
 
 def _scheduled(docs: DataFrame, weights: TargetWeights, block_size: int, seed: int) -> DataFrame:
@@ -142,7 +144,8 @@ def _scheduled(docs: DataFrame, weights: TargetWeights, block_size: int, seed: i
         return F.expr(f"({slot}) IS NOT NULL" if end is None else f"({slot} < {end}) IS TRUE")
 
     ranges = _in_ranges(rows, sizes).join(F.broadcast(streams), "queue", "left")
-    in_range = F.row_number().over(Window.partitionBy("queue", "range").orderBy("draw")) - 1
+    ranges = ranges.withColumn("in_reach", before_end(f"(before DIV {block_size}) * {period} DIV weight"))
+    in_range = F.row_number().over(Window.partitionBy("queue", "range", "in_reach").orderBy("draw")) - 1
     ranked = ranges.withColumn("rank", F.col("before") + in_range)
     blocks = ranked.withColumn("block", F.expr(f"if(weight IS NULL, NULL, rank DIV {block_size})"))
     return with_slot(blocks).withColumns(

@@ -56,6 +56,14 @@ def test_large_sources_are_damped_and_tiny_ones_cannot_end_the_mixture(spark):
     assert kept["a"] == 200 and 800 <= kept["hot"] <= 804 and kept["tiny"] == kept[None] == 1
 
 
+def test_surplus_ranges_are_left_out_before_any_text_is_shuffled(spark, capsys):
+    mixed = mix_sources(corpus(spark, {"hot": 2000, "a": 16}), TargetWeights({"hot": 1, "a": 1}))
+    mixed.explain()
+    below_the_ranking = capsys.readouterr().out.partition("Exchange hashpartitioning(queue")[2]
+    assert any("Filter" in line and "before#" in line for line in below_the_ranking.splitlines())
+    assert dict(mixed.groupBy("source").count().collect()) == {"hot": 16, "a": 16}
+
+
 @pytest.mark.parametrize("weight", [-1, 0.5, 10**6])
 def test_unusable_weights_are_refused(weight):
     with pytest.raises(ValueError):
