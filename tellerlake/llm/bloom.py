@@ -14,6 +14,9 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tellerlake.llm.corpus import whole_row
+from tellerlake.sources.scratch import materialize
+
 # Lets about one absent key in a thousand through.
 BITS_PER_KEY = 16
 # Bounds what is collected and broadcast. More keys than fit only raise the share of false positives.
@@ -22,6 +25,37 @@ MAX_FILTER_BYTES = 64 * 2**20
 _WORDS = 8
 _BLOCK_BYTES = 4 * _WORDS
 _BIT_CHOICE = 5
+# For each word of a block, the SQL for the bit that `hash` picks in it.
+_BITS = {f"word{at}": f"shiftleft(1, int(shiftright(hash, {_BIT_CHOICE * at}) & 31))" for at in range(_WORDS)}
+
+
+def _block_count(keys: DataFrame, max_bytes: int) -> int:
+    wanted_bytes = min(keys.count() * BITS_PER_KEY / 8, max_bytes)
+    return max(math.ceil(wanted_bytes / _BLOCK_BYTES), 1)
+
+
+def _block(block_count: int) -> Column:
+    return F.expr(f"int(shiftrightunsigned(hash, {_BIT_CHOICE * _WORDS}) % {block_count})").alias("block")
+
+
+def _filled_blocks(keys: DataFrame, block_count: int) -> DataFrame:
+    words = (F.expr(f"bit_or({bit}) AS {word}") for word, bit in _BITS.items())
+    return keys.select(F.xxhash64(keys[0]).alias("hash")).groupBy(_block(block_count)).agg(*words)
+
+
+def sift(
+    rows: DataFrame, key: Column, keys: DataFrame, max_bytes: int = MAX_FILTER_BYTES
+) -> tuple[DataFrame, DataFrame]:
+    """Without a shuffle: the rows whose `key` is surely not in the only column of `keys`, and all the others.
+
+    This suits wide rows. The filter is probed by a broadcast join, so they do not queue up for a Python worker.
+    """
+    block_count = _block_count(keys, max_bytes)
+    blocks = F.broadcast(materialize(_filled_blocks(keys, block_count), "bloom-filter"))
+    hashed = rows.select(whole_row(), F.xxhash64(key).alias("hash")).select("*", _block(block_count))
+    probed = hashed.join(blocks, "block", "left")
+    all_set = " AND ".join(f"({word} & {bit}) != 0" for word, bit in _BITS.items())
+    return probed.where(f"({all_set}) IS NOT TRUE").select("whole.*"), probed.where(all_set).select("whole.*")
 
 
 @dataclass(frozen=True)
@@ -31,13 +65,8 @@ class BlockedBloomFilter:
     @classmethod
     def build(cls, keys: DataFrame, max_bytes: int = MAX_FILTER_BYTES) -> BlockedBloomFilter:
         """A filter of the values in the only column of `keys`."""
-        wanted_bytes = min(keys.count() * BITS_PER_KEY / 8, max_bytes)
-        block_count = max(math.ceil(wanted_bytes / _BLOCK_BYTES), 1)
-        block = F.expr(f"int(shiftrightunsigned(hash, {_BIT_CHOICE * _WORDS}) % {block_count})")
-        words = (
-            F.expr(f"bit_or(shiftleft(1, int(shiftright(hash, {_BIT_CHOICE * word}) & 31)))") for word in range(_WORDS)
-        )
-        numbers, *filled = keys.select(F.xxhash64(keys[0]).alias("hash")).groupBy(block).agg(*words).toArrow().columns
+        block_count = _block_count(keys, max_bytes)
+        numbers, *filled = _filled_blocks(keys, block_count).toArrow().columns
         blocks = np.zeros((block_count, _WORDS), np.int32)
         blocks[numbers.to_numpy()] = np.column_stack([word.to_numpy() for word in filled])
         return cls(keys.sparkSession.sparkContext.broadcast(blocks.view(np.uint32)))

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tellerlake.llm.bloom import BlockedBloomFilter
+from tellerlake.llm.bloom import sift
 from tellerlake.llm.corpus import or_empty, stepwise, whole_row
 from tellerlake.sources.scratch import materialize
 
@@ -109,9 +109,9 @@ def drop_exact_duplicates(docs: DataFrame, heavy_share: int = HEAVY_SHARE) -> Da
     with stepwise(docs.sparkSession, "digests") as store:
         digests = store(_numbered(docs.select("doc_id", text_digest(), spelling)))
         winners = F.broadcast(heavy_winners(digests, heavy_share))
-        may_have_copies = BlockedBloomFilter.build(store(_copied_spellings(digests, winners))).might_contain(spelling)
-    marked = docs.where(may_have_copies).select(whole_row(), text_digest()).join(winners, "digest", "left")
+        unique, suspects = sift(docs, spelling, store(_copied_spellings(digests, winners)))
+    marked = suspects.select(whole_row(), text_digest()).join(winners, "digest", "left")
     undecided = marked.where("group_size IS NULL OR whole.doc_id <=> keep_id")
     in_order = Window.partitionBy("digest").orderBy(F.asc_nulls_last("whole.doc_id"), F.xxhash64("whole.text"))
     firsts = undecided.withColumn("place", F.row_number().over(in_order)).where("place = 1")
-    return docs.where(~may_have_copies).union(firsts.select("whole.*"))
+    return unique.union(firsts.select("whole.*"))

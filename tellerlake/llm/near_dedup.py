@@ -21,7 +21,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tellerlake.llm.bloom import BlockedBloomFilter
+from tellerlake.llm.bloom import BlockedBloomFilter, sift
 from tellerlake.llm.corpus import or_empty, row_key, stepwise, whole_row
 from tellerlake.llm.order_minhash import OrderMinHash, label_occurrences
 from tellerlake.llm.words import slices, split_words
@@ -52,10 +52,10 @@ def drop_near_duplicates(docs: DataFrame, method: OrderMinHash = OrderMinHash())
     A Bloom filter of the rows that go lets the others pass without a shuffle. Its hits are looked up exactly.
     """
     classes = _classes(docs, method)
-    may_go = BlockedBloomFilter.build(classes.where("NOT kept").select("key")).might_contain(row_key())
+    staying, suspects = sift(docs, row_key(), classes.where("NOT kept").select("key"))
     repeat = F.row_number().over(Window.partitionBy("key").orderBy("key"))
-    hits = docs.where(may_go).select(whole_row(), row_key()).withColumn("repeat", repeat).where("repeat = 1")
-    return docs.where(~may_go).union(hits.join(classes.where("kept").select("key"), "key").select("whole.*"))
+    hits = suspects.select(whole_row(), row_key()).withColumn("repeat", repeat).where("repeat = 1")
+    return staying.union(hits.join(classes.where("kept").select("key"), "key").select("whole.*"))
 
 
 def _classes(docs: DataFrame, method: OrderMinHash) -> DataFrame:

@@ -3,10 +3,8 @@
 from __future__ import annotations
 
 import pytest
-from pyspark.sql import functions as F
 
 import corpus_pipeline
-from tellerlake.llm.bloom import BlockedBloomFilter
 from tellerlake.llm.exact_dedup import exact_duplicate_groups
 from tellerlake.llm.line_dedup import remove_boilerplate
 from tellerlake.llm.mixing import damped_weights, schedule_sources
@@ -116,7 +114,7 @@ def test_a_stage_hands_on_whole_rows(spark, docs, rows, data_dir, stage, kept):
 
 @pytest.mark.parametrize("stage", ["exact_dedup", "near_dedup"])
 def test_an_overfull_bloom_filter_changes_no_row(spark, docs, rows, data_dir, stage, monkeypatch):
-    monkeypatch.setattr(BlockedBloomFilter, "might_contain", lambda self, key: F.lit(True))
+    monkeypatch.setattr(f"tellerlake.llm.{stage}.sift", lambda docs, key, keys: (docs.limit(0), docs))
     assert_same_rows(STAGES[stage](spark, docs, data_dir), [(*row, *CLASHING) for row in rows and FIRST_OF_EACH_TEXT])
 
 
