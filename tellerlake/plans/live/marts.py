@@ -34,7 +34,7 @@ from tellerlake.plans.live.follower import (
     transaction_memory,
 )
 from tellerlake.plans.periods import REPORT_DATE
-from tellerlake.session import in_parallel
+from tellerlake.session import cached, in_parallel
 from tellerlake.sources.location import Location
 from tellerlake.sources.scratch import materialize, scratch, workspace
 from tellerlake.sources.tables import AppendTable, KeyedTable
@@ -93,7 +93,7 @@ class CustomerMartFlow(Flow):
 
     Activity is stored per account id, not per owner. It can therefore wait for an account that has not come yet,
     and it moves with an account that changes hands. Each batch recomputes the mart rows of only the customers that
-    it concerns. Finding their accounts takes one scan of that table; of all others only the touched blocks are read.
+    it concerns. Accounts are stored a second time in blocks of owners, so that no table is ever read whole.
     """
 
     FEEDS = (CUSTOMERS, ACCOUNTS, TRANSACTIONS)
@@ -103,6 +103,7 @@ class CustomerMartFlow(Flow):
         self.as_of = as_of
         self.table = KeyedTable(location / "data", ["customer_id"])
         self._latest = {feed: KeyedTable(location / feed.name, [feed.key]) for feed in (CUSTOMERS, ACCOUNTS)}
+        self._by_owner = KeyedTable(location / "accounts_by_owner", ["customer_id", "account_id"])
         self._seen = transaction_memory(location / "seen")
         self._activity = KeyedTable(location / "activity", ["account_id"])
 
@@ -122,9 +123,9 @@ class CustomerMartFlow(Flow):
             add = partial(add_up, keys=["account_id"], greatest=["last_transaction_at"])
             self._activity.merge(commit, activity_per_account(new_rows), add)
 
-        upserts = (partial(table.merge, commit, valid[feed], feed.latest) for feed, table in self._latest.items())
-        in_parallel(self.spark, [*upserts, add_activity])
         customers, accounts, activity = self._latest[CUSTOMERS], self._latest[ACCOUNTS], self._activity
+        store_customers = partial(customers.merge, commit, valid[CUSTOMERS], CUSTOMERS.latest)
+        in_parallel(self.spark, [store_customers, partial(self._store_accounts, valid[ACCOUNTS], commit), add_activity])
         if self.table.before(commit) is None:
             self.table.upsert(commit, self._mart_rows(customers.read(), accounts.read(), activity.read()))
             return
@@ -134,10 +135,21 @@ class CustomerMartFlow(Flow):
         former_owners = having_keys_of(with_numeric_id(accounts.near(touched, before=commit)), touched, ["account_id"])
         with workspace(self.spark, "affected") as store:
             affected = store(union_all(it.select("customer_id") for it in (former_owners, *valid.values())).distinct())
-            owned = store(accounts.read().join(affected, "customer_id", "left_semi"))
+            owned = store(self._by_owner.near(affected).join(affected, "customer_id", "left_semi"))
             rows = self._mart_rows(customers.rows_of(affected), owned, activity.near(owned))
             self.table.upsert(commit, rows, affected)
 
+    def _store_accounts(self, delivered: DataFrame, commit: int) -> None:
+        """Merge account records, and move each of these accounts from its former owner's block to its present one's."""
+        accounts = self._latest[ACCOUNTS]
+        accounts.merge(commit, delivered, ACCOUNTS.latest)
+        if self._by_owner.before(commit, blocks=[0]) is None:
+            self._by_owner.upsert(commit, accounts.read())
+            return
+        with cached(delivered.select("account_id").distinct()) as ids:
+            former, present = accounts.rows_of(ids, before=commit), accounts.rows_of(ids)
+            self._by_owner.upsert(commit, present, union_all([former, present]))
+
     def _mart_rows(self, customers: DataFrame, accounts: DataFrame, activity: DataFrame) -> DataFrame:
         return summarize_customers(CUSTOMERS.classify(customers, self.as_of), ACCOUNTS.classify(accounts), activity)
 

@@ -79,6 +79,28 @@ def test_activity_waits_for_its_account_and_moves_with_it(spark, folder):
     assert_same_rows(figures(rewritten), [("1", 0, None), ("2", 1, day(0))])
 
 
+def test_a_batch_reads_no_block_of_customers_or_accounts_that_it_does_not_concern(spark, folder, tmp_path):
+    flow, far = CustomerMartFlow(folder), IDS_PER_BLOCK
+
+    def apply(commit: int, **rows: list[dict]) -> None:
+        parts = {feed: bronze_rows(spark, feed, *rows.get(feed.name, [])) for feed in flow.FEEDS}
+        flow.apply(flow.combine(parts), commit)
+
+    accounts = [{"account_id": key, "customer_id": key} for key in (1, 2, far)]
+    apply(0, customers=[{"customer_id": key} for key in (1, 2, far)], accounts=accounts)
+    # The far block's files are spoiled on purpose, so that reading any of them fails.
+    far_files = list(tmp_path.glob("*/commit=0.0/key_block=1/*.parquet"))
+    assert {file.parents[2].name for file in far_files} >= {"accounts", "accounts_by_owner", "customers", "data"}
+    for file in far_files:
+        file.write_text("spoiled")
+
+    moved = {"account_id": 1, "customer_id": 2, "ingest_datetime": day(1)}
+    apply(1, accounts=[moved], transactions=[{"account_id": 1}])
+    rewritten = spark.read.parquet((flow.table.location / "commit=1.0").uri)
+    figures = rewritten.select("customer_id", "account_count", "total_transactions")
+    assert_same_rows(figures, [("1", 0, 0), ("2", 2, 1)])
+
+
 def test_a_stray_date_rewrites_only_its_own_days_and_a_late_debit_joins_sessions_across_midnight(spark, folder):
     def debits(first_id: int, *times: datetime) -> list[dict]:
         numbered = enumerate(times, first_id)
