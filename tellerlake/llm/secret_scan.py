@@ -80,8 +80,9 @@ def find_candidates(index: DataFrame, queries: Mapping[int, Query]) -> DataFrame
 
 
 def find_secrets(docs: DataFrame, rules: Sequence[SecretRule] = RULES, index: DataFrame | None = None) -> DataFrame:
-    """One row per row of `docs`: `doc_id` and `spans`, each with `start`, `end` and `kind`.
+    """One row per row of `docs`: `doc_id` and `spans`, each with `start`, `end`, `kind` and `secret_start`.
 
+    A span is a whole match, such as a name with its value. The part to mask runs from `secret_start` to `end`.
     Offsets count code points from 0, and `end` is exclusive. Spans are ordered by start and then by rule, and those
     of different rules may overlap. `index` is a stored `trigram_index` of the same documents, if there is one.
 
@@ -107,16 +108,20 @@ def _spans(rule: SecretRule, number: int) -> Column:
     """A rule's spans in `text`, or null without a match. Matches and the gaps before them add up to their ends."""
     pattern = F.lit(rule.pattern)
 
-    def span(end: Column, secret: Column) -> Column:
-        start = (end - F.length(secret)).alias("start")
+    def span(end: Column, match: Column) -> Column:
+        start = (end - F.length(match)).alias("start")
         return F.struct(start, F.lit(number).alias("rule"), end.alias("end"), F.lit(rule.kind).alias("kind"))
 
+    def with_secret(found: Column, secret: Column) -> Column:
+        return found.withField("secret_start", found.end - F.length(secret))
+
     def locate(matches: Column) -> Column:
         gaps = F.slice(F.split("text", pattern), 1, F.size(matches))
         ends = _running_sums(F.zip_with(gaps, matches, lambda gap, match: F.length(gap) + F.length(match)))
         secrets = F.regexp_extract_all("text", pattern, rule.group) if rule.group else matches
-        spans = F.filter(F.zip_with(ends, secrets, span), lambda found: found.end - found.start >= rule.min_length)
-        return F.when(F.size(matches) > 0, spans)
+        spans = F.zip_with(F.zip_with(ends, matches, span), secrets, with_secret)
+        long_enough = F.filter(spans, lambda found: found.end - found.secret_start >= rule.min_length)
+        return F.when(F.size(matches) > 0, long_enough)
 
     return let(F.regexp_extract_all("text", pattern, 0), locate)
 

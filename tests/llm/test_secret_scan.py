@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import re
 
+import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -36,12 +37,12 @@ TEXTS = [
 
 def scan_plainly(text: str | None, rules=RULES) -> list[dict]:
     found = [
-        (match.start(rule.group), number, match.end(), rule.kind)
+        (match.start(), number, match.end(), rule.kind, match.start(rule.group))
         for number, rule in enumerate(rules)
         for match in re.finditer(rule.pattern, text or "", re.ASCII)
         if len(match[rule.group]) >= rule.min_length
     ]
-    return [{"start": start, "end": end, "kind": kind} for start, _, end, kind in sorted(found)]
+    return [{"start": start, "end": end, "kind": kind, "secret_start": at} for start, _, end, kind, at in sorted(found)]
 
 
 def satisfies(query: Query | str, text: str) -> bool:
@@ -59,13 +60,28 @@ def test_spans_equal_those_of_a_full_scan(spark):
 def test_the_report_counts_and_digests_the_base_spans(spark, tmp_path):
     documents(spark, [None, TEXTS[4], TEXTS[12]]).write.parquet(str(tmp_path / "documents.parquet"))
     report = by_id(document_secrets(spark, str(tmp_path)))
-    base = "assign:12:44,hex:12:44,assign:59:66"
+    base = "assign:3:44,hex:12:44,assign:50:66"
     nothing = hashlib.sha256(b"").hexdigest()
     assert list(report[0].values()) == [0, 0, 0, 0, nothing, ""]
     assert list(report[1].values()) == [1, 2, 0, 1, hashlib.sha256(base.encode()).hexdigest(), base]
     assert list(report[2].values()) == [2, 0, 0, 0, nothing, "web_token:0:27"]
 
 
+def test_a_span_shows_the_name_and_tells_where_the_value_starts(spark):
+    text = TEXTS[4]
+    span = by_id(find_secrets(documents(spark, [text])))[0]["spans"][-1]
+    assert [text[span[field] : span["end"]] for field in ("start", "secret_start")] == ["PassWord:hunter2", "hunter2"]
+
+
+def test_the_report_on_a_whole_corpus_equals_a_full_scan(spark, small_corpus):
+    expected = {
+        row["doc_id"]: ",".join("{kind}:{start}:{end}".format(**span) for span in scan_plainly(row["text"]))
+        for row in pq.read_table(f"{small_corpus}/documents.parquet").to_pylist()
+    }
+    assert any(expected.values())
+    assert dict(document_secrets(spark, small_corpus).select("doc_id", "spans").collect()) == expected
+
+
 def test_only_documents_with_all_trigrams_of_an_alternative_are_candidates(spark):
     index = trigram_index(documents(spark, ["a TOKEN", "tok ken", "oke tok ken", "secre", "secret"]))
     candidates = find_candidates(index, {7: trigram_query("(?i)token|secret")})
