@@ -7,7 +7,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from tokenizers import Regex, Tokenizer, decoders, models, normalizers
+from tokenizers import AddedToken, Regex, Tokenizer, decoders, models, normalizers
 
 MARKER = "▁"
 
@@ -41,6 +41,11 @@ def _fields(message: bytes) -> Iterator[tuple[int, int | bytes]]:
         yield number, value
 
 
+def _merged(parts: list[tuple[int, int | bytes]], wanted: int) -> dict[int, int | bytes]:
+    """The fields of a nested message. One that is given several times has those of all, and later ones override."""
+    return dict(_fields(b"".join(value for number, value in parts if number == wanted)))
+
+
 def _piece(fields: dict[int, int | bytes]) -> Piece:
     return Piece(fields[1].decode(), struct.unpack("<f", fields.get(2, bytes(4)))[0], fields.get(3, NORMAL))
 
@@ -62,12 +67,12 @@ class PieceModel:
         try:
             parts = list(_fields(serialized))
             pieces = [_piece(dict(_fields(value))) for number, value in parts if number == 1]
-            trainer, normalizer = (dict(_fields(dict(parts).get(number, b""))) for number in (2, 3))
+            trainer, normalizer = _merged(parts, 2), _merged(parts, 3)
         except (LookupError, TypeError, struct.error) as error:
             raise ValueError("not a SentencePiece model") from error
         kinds = {piece.kind for piece in pieces}
-        if trainer.get(3, UNIGRAM) not in (UNIGRAM, BPE) or kinds & {USER_DEFINED, UNUSED} or UNKNOWN not in kinds:
-            raise ValueError("only unigram and BPE models without user-defined or unused pieces are supported")
+        if trainer.get(3, UNIGRAM) not in (UNIGRAM, BPE) or UNUSED in kinds or UNKNOWN not in kinds:
+            raise ValueError("only unigram and BPE models without unused pieces are supported")
         if trainer.get(24) or not normalizer.get(5, True) or all(piece.text != MARKER for piece in pieces):
             raise ValueError("only models that mark spaces at the start of words are supported")
         return cls(
@@ -86,6 +91,11 @@ class PieceModel:
         """Whether no piece reaches from one word into the next, so that words can be encoded one by one."""
         return all(MARKER not in piece.text.lstrip(MARKER) for piece in self.pieces)
 
+    @property
+    def user_defined(self) -> list[str]:
+        """The pieces that are taken whole wherever a text has them, such as the tags of a chat format."""
+        return [piece.text for piece in self.pieces if piece.kind == USER_DEFINED]
+
     def without_normalizer(self) -> bytes:
         """The model file for text that is already normalized. In a protocol buffer, later fields override earlier."""
         no_map_no_prefix_no_squeezing = bytes([2 << 3 | 2, 0, 3 << 3, 0, 4 << 3, 0])
@@ -101,10 +111,17 @@ class PieceModel:
 
     def segmenter(self) -> Tokenizer:
         """A tokenizer for text that is normalized and has its markers."""
-        return Tokenizer(self._unigram() if self.model_type == UNIGRAM else self._byte_pairs())
+        segmenter = Tokenizer(self._unigram() if self.model_type == UNIGRAM else self._byte_pairs())
+        segmenter.add_tokens([AddedToken(text, normalized=True) for text in self.user_defined])
+        return segmenter
 
     def tokenizer(self) -> Tokenizer:
-        """The complete tokenizer, which can be saved as `tokenizer.json` for a trainer or a model server."""
+        """The complete tokenizer, which can be saved as `tokenizer.json` for a trainer or a model server.
+
+        Loading that file normalizes the user-defined pieces too, so this raises `ValueError` if it could change them.
+        """
+        if self.user_defined and (self.adds_prefix or self.cleaning_steps()):
+            raise ValueError("a saved tokenizer cannot keep user-defined pieces from being normalized")
         tokenizer = self.segmenter()
         prefix = [normalizers.Prepend(MARKER)] if self.adds_prefix else []
         tokenizer.normalizer = normalizers.Sequence([*self.cleaning_steps(), *prefix, normalizers.Replace(" ", MARKER)])

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer, normalizers
 
 from tellerlake.llm.corpus import or_empty
-from tellerlake.llm.piece_model import BYTE, CONTROL, MARKER, NORMAL, UNKNOWN, PieceModel
+from tellerlake.llm.piece_model import BYTE, CONTROL, MARKER, NORMAL, UNKNOWN, USER_DEFINED, PieceModel
 from tellerlake.llm.words import slices, utf8_bytes
 
 # Larger batches have fewer distinct words for their size, and need about twenty times their bytes in memory.
@@ -71,8 +71,9 @@ class Encoder:
         self._cleaner = normalizers.Sequence(steps) if (steps := model.cleaning_steps()) else None
         self._prefix = " " if model.adds_prefix else ""
         self._by_word = model.keeps_words_apart
-        self._starts_marked = np.array([p.kind == NORMAL and p.text.startswith(MARKER) for p in model.pieces])
-        self._ends_marked = np.array([p.kind == NORMAL and p.text.endswith(MARKER) for p in model.pieces])
+        spelled = [piece.text if piece.kind in (NORMAL, USER_DEFINED) else "" for piece in model.pieces]
+        self._starts_marked = np.array([text.startswith(MARKER) for text in spelled])
+        self._ends_marked = np.array([text.endswith(MARKER) for text in spelled])
         self._known = self._segment(pa.array([" "], pa.large_string()))
 
     def encode(self, texts: pa.Array) -> tuple[pa.ListArray, np.ndarray]:

@@ -10,8 +10,9 @@ import pytest
 import sentencepiece
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from tokenizers import Tokenizer
 
-from tellerlake.llm.piece_model import BYTE, CONTROL, NORMAL, UNKNOWN, USER_DEFINED, Piece, PieceModel
+from tellerlake.llm.piece_model import BYTE, CONTROL, NORMAL, UNKNOWN, UNUSED, USER_DEFINED, Piece, PieceModel
 from tellerlake.llm.pieces import Decoder, Encoder, decode_pieces, encode_documents
 from tests.llm.corpora import by_id, documents, prose
 from tests.support import evaluate
@@ -28,25 +29,34 @@ TEXTS = [
     prose(1, 100_000),
 ]
 AWKWARD_TEXT = st.lists(st.sampled_from([*"  ▁abthe\né<>s𐍈", " the"])).map("".join) | st.text()
+TAGGED_TEXT = st.lists(st.sampled_from([*" ab\n@<>", " the", "<turn>", "turn", " @@"])).map("".join)
 
 
 def original(model: PieceModel) -> sentencepiece.SentencePieceProcessor:
     return sentencepiece.SentencePieceProcessor(model_proto=model.serialized)
 
 
-def unigram_file(byte_fallback: bool, squeezes: bool, *more: Piece) -> bytes:
-    """A model file of hand-picked pieces and scores."""
+def field(number: int, content: bytes) -> bytes:
+    return bytes([number << 3 | 2, len(content)]) + content
+
+
+def piece_fields(pieces: list[Piece]) -> bytes:
+    parts = (field(1, it.text.encode()) + struct.pack("<BfBB", 2 << 3 | 5, it.score, 3 << 3, it.kind) for it in pieces)
+    return b"".join(field(1, part) for part in parts)
 
-    def field(number: int, content: bytes) -> bytes:
-        return bytes([number << 3 | 2, len(content)]) + content
 
+def with_user_defined(file: bytes) -> bytes:
+    return file + piece_fields([Piece(text, 0, USER_DEFINED) for text in ("<turn>", "<turn>\n", "▁@@")])
+
+
+def unigram_file(byte_fallback: bool, squeezes: bool, *more: Piece) -> bytes:
+    """A model file of hand-picked pieces and scores."""
     scores = {"▁": -2.1, "a": -3.3, "b": -3.7, "t": -4.1, "h": -4.6, "e": -3.05, "ab": -4.4, "▁the": -5.2}
     pieces = [Piece("<unk>", 0, UNKNOWN), Piece("<s>", 0, CONTROL), Piece("</s>", 0, CONTROL), *more]
     pieces += [Piece(f"<0x{byte:02X}>", 0, BYTE) for byte in range(256 * byte_fallback)]
     pieces += [Piece(text, score, NORMAL) for text, score in scores.items()]
-    parts = (field(1, it.text.encode()) + struct.pack("<BfBB", 2 << 3 | 5, it.score, 3 << 3, it.kind) for it in pieces)
     trainer, normalizer = b"\x98\x02" + bytes([byte_fallback]), bytes([4 << 3, squeezes])
-    return b"".join(field(1, part) for part in parts) + field(2, trainer) + field(3, normalizer)
+    return piece_fields(pieces) + field(2, trainer) + field(3, normalizer)
 
 
 @pytest.fixture(scope="module", params=["bpe", "unigram", "squeezing unigram without bytes", "unigram across words"])
@@ -70,6 +80,32 @@ def test_any_text_gets_the_ids_of_the_original_library(codec, texts):
     assert has_parity.all()
 
 
+@pytest.fixture(scope="module", params=["bpe", "unigram"])
+def tagged_codec(request, piece_model):
+    file = piece_model.serialized if request.param == "bpe" else unigram_file(True, False)
+    model = PieceModel.parse(with_user_defined(file))
+    return Encoder(model, Tokenizer.from_str(model.segmenter().to_str())), Decoder(model), original(model)
+
+
+@settings(max_examples=300, deadline=None)
+@given(texts=st.lists(TAGGED_TEXT))
+def test_user_defined_pieces_are_taken_whole(tagged_codec, texts):
+    encoder, decoder, library = tagged_codec
+    texts = ["a<turn>b", *texts]
+    ids, has_parity = encoder.encode(pa.array(texts))
+    assert library.piece_to_id("<turn>") in ids[0].as_py()
+    assert ids.to_pylist() == library.encode(texts) and has_parity.all()
+    assert decoder.decode(ids).to_pylist() == texts
+
+
+def test_user_defined_pieces_are_exported_only_where_normalizing_leaves_them_alone(piece_model):
+    file, no_prefix = with_user_defined(piece_model.serialized), field(3, bytes([3 << 3, 0]))
+    model, text = PieceModel.parse(file + no_prefix), "<turn>\nthe<turn> a @@b"
+    assert Tokenizer.from_str(model.tokenizer().to_str()).encode(text).ids == original(model).encode(text)
+    with pytest.raises(ValueError, match="user-defined"):
+        PieceModel.parse(file).tokenizer()
+
+
 def test_documents_are_encoded_whole_and_decode_to_their_text(spark, piece_model):
     encoded = encode_documents(documents(spark, [*TEXTS, "a▁b"]), piece_model)
     rows = by_id(encoded.withColumn("decoded", decode_pieces("piece_ids", piece_model)))
@@ -111,7 +147,7 @@ def test_the_exported_tokenizer_decodes_as_the_bulk_decoder_does(piece_model):
     assert tokenizer.decode_batch(ids) == Decoder(piece_model).decode(pa.array(ids)).to_pylist() == texts
 
 
-@pytest.mark.parametrize("content", [b"", b"not a model", unigram_file(True, False, Piece("<x>", 0, USER_DEFINED))])
+@pytest.mark.parametrize("content", [b"", b"not a model", unigram_file(True, False, Piece("<x>", 0, UNUSED))])
 def test_a_file_that_cannot_be_rebuilt_is_refused(content):
     with pytest.raises(ValueError):
         PieceModel.parse(content)
