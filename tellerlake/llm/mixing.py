@@ -1,6 +1,6 @@
 """Interleaving sources at target weights by Pfair scheduling (Baruah and others, 1996). Built-in functions only.
 
-Each source is shuffled and cut into blocks of equally many documents, and each slot of the mixture takes one block.
+Each source is shuffled and cut into blocks of equally many documents or tokens, and each slot takes one block.
 With a share `w`, block `k` of a source is released at slot `floor(k / w)` and due before slot `ceil((k + 1) / w)`.
 Every slot goes to the released block with the earliest deadline. No deadline is then missed, so after any number of
 slots each source is less than one block away from its share.
@@ -60,12 +60,19 @@ class TargetWeights:
             raise ValueError(f"weights must be whole numbers, not negative, and add up to at most {MAX_PERIOD}")
 
 
-def damped_weights(docs: DataFrame, exponent: float = 0.5, resolution: int = RESOLUTION) -> TargetWeights:
+def _units(length: str | None) -> Column:
+    return F.greatest(F.lit(1), F.col(length) if length else F.lit(1)).cast("long").alias("units")
+
+
+def damped_weights(
+    docs: DataFrame, exponent: float = 0.5, resolution: int = RESOLUTION, length: str | None = None
+) -> TargetWeights:
     """Weights under which a source of `r` times the mean size counts as `r ** exponent` times it, if `r` is over 1.
 
-    Smaller sources keep their size. Those with less than one part in `resolution` are weighted together.
+    Smaller sources keep their size. Those with less than one part in `resolution` are weighted together. Sizes
+    count documents, or else add up the column `length`, as in `schedule_sources`.
     """
-    sizes = docs.groupBy(F.col("source").cast("string")).count().toDF("source", "size")
+    sizes = docs.groupBy(F.col("source").cast("string")).agg(F.sum(_units(length))).toDF("source", "size")
     mean = sizes.agg(F.avg("size")).first()[0]
     if mean is None:
         return TargetWeights({})
@@ -86,41 +93,54 @@ def one_period(spark: SparkSession, weights: list[int]) -> DataFrame:
     return slots.withColumn("turn", F.row_number().over(Window.partitionBy("stream").orderBy("period_slot")) - 1)
 
 
-def schedule_sources(docs: DataFrame, weights: TargetWeights, block_size: int = BLOCK_SIZE, seed: int = 0) -> DataFrame:
+def schedule_sources(
+    docs: DataFrame, weights: TargetWeights, block_size: int = BLOCK_SIZE, seed: int = 0, length: str | None = None
+) -> DataFrame:
     """One row per row of `docs`: `doc_id`, `source`, its `share`, `block`, the block's `release`, `deadline` and
     `slot`, the document's `position` in the order, and whether it is `selected` for the mixture.
 
     Nothing is repeated, so the mixture ends at the first slot whose source has run out, and later blocks are surplus.
     The pool of other sources does not end it, but leaves its slots empty. A source's last block may be short.
 
+    Shares and `block_size` count documents, unless `length` names a column such as a number of tokens. A document then
+    counts as that many, or as one if that is null or less. It stays whole in the block where it starts, so a source
+    may be ahead by that document besides.
+
     Sources without documents lose their weight. Documents of sources without weight are not selected and have no
     schedule. A null source is a source like any other. Rows with equal or null ids get neighbouring ranks. Texts are
     not read. An empty table gives an empty result.
     """
-    scheduled = _scheduled(docs.select("doc_id", "source"), weights, block_size, seed)
+    drawn = _drawn(docs, F.struct("doc_id", "source").alias("whole"), seed, length)
+    scheduled = _scheduled(drawn, weights, block_size)
     return scheduled.select("whole.*", "share", "block", "release", "deadline", "slot", "position", "selected")
 
 
-def mix_sources(docs: DataFrame, weights: TargetWeights, block_size: int = BLOCK_SIZE, seed: int = 0) -> DataFrame:
+def mix_sources(
+    docs: DataFrame, weights: TargetWeights, block_size: int = BLOCK_SIZE, seed: int = 0, length: str | None = None
+) -> DataFrame:
     """The rows that `schedule_sources` selects, unchanged and in the order of the mixture."""
     # Unlike `selected`, `in_reach` needs no rank, so Spark applies it before the texts are shuffled.
-    selected = _scheduled(docs, weights, block_size, seed).where("in_reach AND selected")
+    selected = _scheduled(_drawn(docs, whole_row(), seed, length), weights, block_size).where("in_reach AND selected")
     return selected.orderBy("position").select("whole.*")
 
 
-def _scheduled(docs: DataFrame, weights: TargetWeights, block_size: int, seed: int) -> DataFrame:
-    spark = docs.sparkSession
+def _drawn(docs: DataFrame, whole: Column, seed: int, length: str | None) -> DataFrame:
+    """What scheduling needs of a document, with the `draw` that shuffles its source, and the columns to carry along."""
+    draw = F.xxhash64("doc_id", F.lit(seed)).alias("draw")
+    return docs.select(whole, F.col("source").cast("string"), draw, _units(length))
+
+
+def _scheduled(drawn: DataFrame, weights: TargetWeights, block_size: int) -> DataFrame:
+    spark = drawn.sparkSession
     names = sorted(weights.by_source, key=lambda name: (name is None, name))
     weight_of = [*(weights.by_source[name] for name in names), weights.others]
     pool = len(names)
     queues = ({"name": name, "queue": at} for at, name in enumerate(names))
-    rows = (
-        docs.select(whole_row(), F.col("source").cast("string"), F.xxhash64("doc_id", F.lit(seed)).alias("draw"))
-        .join(F.broadcast(literal_table(spark, queues, "name string, queue int")), F.expr("source <=> name"), "left")
-        .select("whole", "draw", F.coalesce("queue", F.lit(pool)).alias("queue"))
-    )
+    named = F.broadcast(literal_table(spark, queues, "name string, queue int"))
+    rows = drawn.join(named, F.expr("source <=> name"), "left")
+    rows = rows.select("whole", "draw", "units", F.coalesce("queue", F.lit(pool)).alias("queue"))
 
-    sizes = dict(rows.groupBy("queue").count().collect())
+    sizes = dict(rows.groupBy("queue").sum("units").collect())
     served = [queue for queue in sorted(sizes) if weight_of[queue]]
     period = sum(weight_of[queue] for queue in served)
     streams = literal_table(
@@ -145,7 +165,8 @@ def _scheduled(docs: DataFrame, weights: TargetWeights, block_size: int, seed: i
 
     ranges = _in_ranges(rows, sizes).join(F.broadcast(streams), "queue", "left")
     ranges = ranges.withColumn("in_reach", before_end(f"(before DIV {block_size}) * {period} DIV weight"))
-    in_range = F.row_number().over(Window.partitionBy("queue", "range", "in_reach").orderBy("draw")) - 1
+    as_drawn = Window.partitionBy("queue", "range", "in_reach").orderBy("draw", "units")
+    in_range = F.sum("units").over(as_drawn.rowsBetween(Window.unboundedPreceding, Window.currentRow)) - F.col("units")
     ranked = ranges.withColumn("rank", F.col("before") + in_range)
     blocks = ranked.withColumn("block", F.expr(f"if(weight IS NULL, NULL, rank DIV {block_size})"))
     return with_slot(blocks).withColumns(
@@ -160,7 +181,7 @@ def _scheduled(docs: DataFrame, weights: TargetWeights, block_size: int, seed: i
 
 
 def _in_ranges(rows: DataFrame, sizes: Mapping[int, int]) -> DataFrame:
-    """Add each row's `range` of its `queue`, and how many rows the ranges `before` it have.
+    """Add each row's `range` of its `queue`, and how many units the ranges `before` it have.
 
     Only the ranges' sizes are collected: at most `RANGES_PER_PARTITION` per shuffle partition, and one per queue.
     """
@@ -171,7 +192,7 @@ def _in_ranges(rows: DataFrame, sizes: Mapping[int, int]) -> DataFrame:
     rows = rows.join(F.broadcast(literal_table(spark, counts, "queue int, ranges int")), "queue")
     rows = rows.withColumn("range", F.pmod("draw", "ranges").cast("int"))
 
-    filled = {(queue, number): size for queue, number, size in rows.groupBy("queue", "range").count().collect()}
+    filled = {(queue, number): size for queue, number, size in rows.groupBy("queue", "range").sum("units").collect()}
     starts = (
         {"queue": queue, "starts": [0, *accumulate(filled.get((queue, number), 0) for number in range(count - 1))]}
         for queue, count in ranges.items()

@@ -48,6 +48,24 @@ def test_no_prefix_of_the_mixture_is_a_block_away_from_any_target(spark, like_a_
     assert mixed["doc_id"].to_pylist() == [row["doc_id"] for row in mixture] and mixed.schema.names == docs.columns
 
 
+def test_shares_of_tokens_hold_although_sources_differ_in_length(spark, like_a_cluster):
+    length = "CASE WHEN source = 'books' THEN 40 + doc_id % 21 WHEN doc_id % 50 != 0 THEN doc_id % 9 END AS units"
+    docs = corpus(spark, {"books": 200, "posts": 1000}).selectExpr("*", length)
+    mixed = mix_sources(docs, TargetWeights({"books": 1, "posts": 1}), block_size=100, length="units").collect()
+    tokens, taken = Counter(), Counter()
+    for row in mixed:
+        tokens[row.source] += row.units or 1
+        taken[row.source] += 1
+        short_last_block = -tokens["posts"] % 100 if taken["posts"] == 1000 else 0
+        assert abs(tokens["books"] - tokens["posts"] - short_last_block) < 100 + 60
+    assert taken["posts"] == 1000 and taken["books"] < 100
+
+
+def test_damping_goes_by_tokens_when_asked(spark):
+    docs = corpus(spark, {"books": 10, "posts": 100}).selectExpr("*", "if(source = 'books', 10, 1) AS n_pieces")
+    assert damped_weights(docs, resolution=10, length="n_pieces") == TargetWeights({"books": 5, "posts": 5})
+
+
 def test_large_sources_are_damped_and_tiny_ones_cannot_end_the_mixture(spark):
     docs = corpus(spark, {"hot": 1600, "a": 200, "b": 198, "tiny": 1, None: 1})
     weights = damped_weights(docs, resolution=60)
