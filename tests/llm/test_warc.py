@@ -16,7 +16,7 @@ from tellerlake.llm.jobs import archived_pages
 from tellerlake.llm.warc import index_archives, read_archives, write_archives
 from tellerlake.llm.warc_format import Gap, Record, gzip_member, record_bytes, salvage
 from tests.llm.corpora import prose, with_clashing_columns
-from tests.support import assert_same_rows, frame
+from tests.support import assert_same_rows, frame, run_spec
 
 PAGES = "page_id long, url string, html string"
 
@@ -39,6 +39,10 @@ def capture(page_id: int | None, html: str | None, refers_to: int | None = None)
     return page_id, len(payload), hashlib.sha256(payload).hexdigest(), kind, refers_to
 
 
+def test_the_job_matches_its_specification(spark, small_corpus):
+    assert_same_rows(archived_pages(spark, small_corpus), run_spec("archived_pages", small_corpus))
+
+
 def test_pages_come_back_with_revisits_for_equal_payloads(spark, tmp_path):
     common, at_limit, small = prose(1), "é" * 50, "x" * 99
     huge, tricky = "long " * 4_000_000, "\r\n\r\nWARC/1.1\r\n\0" * 20
