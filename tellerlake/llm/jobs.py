@@ -1,7 +1,8 @@
 """Each corpus operator with its production settings, as a function of a session and a folder of Parquet tables.
 
 The folder has `documents.parquet` (`doc_id`, `text`, `lang`, `source`), `labels.parquet` (`doc_id`, `quality`,
-`toxic`) and `pages.parquet` (`page_id`, `url`, `html`).
+`toxic`), `pages.parquet` (`page_id`, `url`, `html`), `url_rules.parquet` (`host`, `path`, `verdict`) and
+`blocked_urls.parquet` (`url`). A job needs only the tables that it reads.
 """
 
 from __future__ import annotations
@@ -21,6 +22,7 @@ from tellerlake.llm.perplexity_filter import judge_perplexity
 from tellerlake.llm.pieces import encode_documents, load_model
 from tellerlake.llm.quality_rules import judge_quality
 from tellerlake.llm.secret_scan import BASE_RULES, find_secrets
+from tellerlake.llm.url_filter import judge_urls
 from tellerlake.llm.warc import index_archives, read_archives, write_archives
 from tellerlake.sources.scratch import temporary
 
@@ -50,6 +52,11 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each page is allowed or blocked, by the folder's rules and its list of blocked URLs."""
+    return judge_urls(*(read_table(spark, data_dir, name) for name in ("pages", "url_rules", "blocked_urls")))
+
+
 def document_pieces(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
     """Each document's SentencePiece ids, checked against the original library and by decoding them again."""
     model = load_model(spark, model_path or default_piece_model())
