@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import atexit
+import shutil
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator
@@ -22,13 +24,19 @@ Store = Callable[[DataFrame], DataFrame]
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder named by `spark.checkpoint.dir`. Only a local session may do without one."""
+    """The folder named by `spark.checkpoint.dir`.
+
+    Only a local session may do without one. It gets a private folder, which may come to hold unmasked records and is
+    therefore removed when the process ends.
+    """
     context = spark.sparkContext
     if folder := spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir():
         return folder
     if not context.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="tellerlake-"))
+    private = tempfile.mkdtemp(prefix="tellerlake-")
+    atexit.register(shutil.rmtree, private, ignore_errors=True)
+    context.setCheckpointDir(private)
     return context.getCheckpointDir()
 
 
