@@ -7,6 +7,9 @@ that it backs off to. A frequent middle word spans several shards, among which t
 Scoring is thus a single join of the corpus's trigrams with the shards. Both sides travel as packets of sorted,
 compressed keys, at about five bytes per word, where a Spark row per trigram would take several times that. Each
 packet of the corpus is answered by one packet of losses, and those of a block of texts are added up together.
+
+Frequent words are listed in a broadcast, with short ids and their unigrams. Any other word's id is its whole 64-bit
+hash, and its unigram lies in the shards. Which words are listed changes the size of the packets, but no probability.
 """
 
 from __future__ import annotations
@@ -27,12 +30,13 @@ from tellerlake.llm.words import scramble, slices, split_words
 from tellerlake.operators.skew import SALT, HotKeys
 from tellerlake.sources.scratch import Store
 
-# Three ids fit one 64-bit key. The most frequent words have their own, and all others share the rest by hash. This
-# bounds the vocabulary and the unigram table, which are the only parts of the model that are broadcast.
+# Three short ids fit one 64-bit key. `OWN_IDS` bounds the broadcast, not the vocabulary: in a key, `_UNLISTED` stands
+# for a word whose hash travels beside it.
 ID_BITS = 21
 ID_COUNT = 2**ID_BITS
 OWN_IDS = 3 * ID_COUNT // 4
-START, END, FIRST_WORD = range(3)
+START, END, UNSEEN, FIRST_WORD = range(4)
+_UNLISTED = ID_COUNT - 1
 
 WORDS_PER_SHARD = 1_000_000
 # A shard that the corpus asks more often than this is copied, and its packets are dealt among the copies.
@@ -47,7 +51,11 @@ _FALLBACK_DISCOUNTS = (0.0, 0.5, 1.0, 1.5)
 # Losses are summed as whole millionths, so that the order in which shards report does not change the sum.
 _LOSS_UNIT = 1e-6
 _DIRECTORY_SHIFT = 64 - ID_BITS
-_PACKET = "shard long, keys binary, numbers binary"
+# A shard numbers its own words and contexts, and two such numbers fit one key.
+_LOCAL_BITS = 32
+_PACKET = "shard long, keys binary, hashes binary, numbers binary"
+# N-grams are the columns of an array of ids: the middle, first and last word of a trigram, or these two for a bigram.
+_BIGRAM = slice(None, None, 2)
 
 
 def _pack(values: np.ndarray) -> bytes:
@@ -59,28 +67,48 @@ def _unpack(packed: bytes) -> np.ndarray:
     return np.frombuffer(zstandard.decompress(packed), np.uint8).reshape(8, -1).T.copy().view("<i8")[:, 0]
 
 
-def _packet(shard: int, keys: np.ndarray, numbers: np.ndarray, **more: np.ndarray) -> pa.RecordBatch:
-    """One row for a shard: ascending keys, and a number for each."""
-    columns = {"keys": np.diff(keys, prepend=0), "numbers": numbers, **more}
+def _short(ids: np.ndarray) -> np.ndarray:
+    return np.minimum(ids.view(np.uint64), _UNLISTED).view(np.int64)
+
+
+def _unlisted(ids: np.ndarray) -> np.ndarray:
+    return ids.view(np.uint64) >= _UNLISTED
+
+
+def _packet(shard: int, ngrams: np.ndarray, numbers: np.ndarray, **more: np.ndarray) -> pa.RecordBatch:
+    """One row for a shard: n-grams as ascending keys and the hashes of their unlisted words, and a number for each."""
+    keys = reduce(lambda key, ids: key << ID_BITS | ids, map(_short, ngrams))
+    order = np.argsort(keys)
+    hashes = np.concatenate([ids[order[_unlisted(ids)[order]]] for ids in ngrams])
+    columns = {"keys": np.diff(keys[order], prepend=0), "hashes": hashes, "numbers": numbers[order], **more}
     return pa.record_batch({"shard": [int(shard)], **{name: [_pack(values)] for name, values in columns.items()}})
 
 
-def _opened(packets: pa.RecordBatch | pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    for keys, numbers in zip(packets["keys"], packets["numbers"]):
-        yield np.cumsum(_unpack(keys.as_py())), _unpack(numbers.as_py())
+def _opened(packets: pa.RecordBatch | pa.Table, width: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    shifts = ID_BITS * np.arange(width)[::-1, None]
+    for keys, hashes, numbers in zip(packets["keys"], packets["hashes"], packets["numbers"]):
+        ngrams = np.cumsum(_unpack(keys.as_py())) >> shifts
+        ngrams &= ID_COUNT - 1
+        ngrams[ngrams == _UNLISTED] = _unpack(hashes.as_py())
+        yield ngrams, _unpack(numbers.as_py())
+
+
+def _gathered(packets: pa.Table, width: int) -> tuple[np.ndarray, np.ndarray]:
+    ngrams, numbers = zip((np.empty((width, 0), np.int64), np.empty(0, np.int64)), *_opened(packets, width))
+    return np.hstack(ngrams), np.hstack(numbers)
 
 
 def _run_starts(ascending: np.ndarray) -> np.ndarray:
     return np.flatnonzero(np.diff(ascending, prepend=-1))
 
 
-def _summed(packets: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct keys of the packets in ascending order, and the total of each one's numbers."""
-    nothing = np.empty(0, np.int64)
-    keys, counts = map(np.concatenate, zip((nothing, nothing), *_opened(packets)))
-    order = np.argsort(keys, kind="stable")
-    starts = _run_starts(keys[order])
-    return keys[order][starts], np.add.reduceat(counts[order], starts)
+def _summed(ngrams: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct n-grams, and the total of each one's counts."""
+    order = np.lexsort(ngrams[::-1])
+    is_new = np.arange(len(order)) == 0
+    for ids in ngrams:
+        is_new[1:] |= np.diff(ids[order]) != 0
+    return ngrams.take(order[is_new], axis=1), np.add.reduceat(counts[order], np.flatnonzero(is_new))
 
 
 def _by_shard(shards: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
@@ -98,19 +126,10 @@ def _find(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray, default: np.
     return np.where(keys[at] == wanted, values[at], default)
 
 
-def _last_word(keys: np.ndarray) -> np.ndarray:
-    return keys & (ID_COUNT - 1)
-
-
-def _bigram_of(trigrams: np.ndarray) -> np.ndarray:
-    """A trigram's key has its middle, first and last word in that order. A bigram's has the middle and the last."""
-    return trigrams >> 2 * ID_BITS << ID_BITS | _last_word(trigrams)
-
-
 def _hash_table(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Ascending hashes, their ids, and by a hash's leading bits the place from which to look for it.
 
-    Negative hashes index the directory from its end. A last entry ends every search, and holds the first shared id.
+    Negative hashes index the directory from its end. A last entry ends every search, and holds the first unused id.
     """
     hashes = np.append(hashes, np.iinfo(np.int64).max)
     order = np.argsort(hashes)
@@ -123,10 +142,13 @@ class Lexicon:
     """Gives words their ids and n-grams their shards.
 
     `own_ids` is the `_hash_table` of the words with own ids. `starts` lays all ids end to end on a line, each as long
-    as its word is frequent, and the shards are equal stretches of that line.
+    as its word is frequent, and the shards are equal stretches of that line. Unlisted words are dealt over the part
+    of the unused ids, which decides only where their counts lie. `unlisted_bits` has a bit set for each of them. A word
+    without its bit has no counts, so it travels as `UNSEEN` and spares its hash.
     """
 
     own_ids: Broadcast
+    unlisted_bits: Broadcast
     starts: Broadcast
     words_per_shard: int
 
@@ -137,20 +159,21 @@ class Lexicon:
         while len(behind):
             at[behind] += 1
             behind = behind[listed[at[behind]] < hashes[behind]]
-        ids, unlisted, shared_from = own_ids[at].astype(np.int64), listed[at] != hashes, int(own_ids[-1])
-        ids[unlisted] = shared_from + hashes[unlisted] % (ID_COUNT - shared_from)
+        ids, unlisted, bits = own_ids[at].astype(np.int64), listed[at] != hashes, self.unlisted_bits.value
+        others = hashes[unlisted]
+        ids[unlisted] = np.where(bits[(others >> 6) % len(bits)] >> (others & 63) & 1, others, UNSEEN)
         return ids
 
     def trigrams(self, texts: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Slice by slice, the key of the trigram at each word and at each text's end, and the number of that text."""
+        """Slice by slice, the trigram at each word and at each text's end, and the number of that text."""
         passed = 0
         for part in slices([texts]):
             words = split_words(part["text"])
             sizes = np.diff(words.offsets) + 1
-            yield self._keys(words.hashes.view(np.int64), sizes), np.repeat(np.arange(len(part)) + passed, sizes)
+            yield self._trigrams(words.hashes.view(np.int64), sizes), np.repeat(np.arange(len(part)) + passed, sizes)
             passed += len(part)
 
-    def _keys(self, hashes: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    def _trigrams(self, hashes: np.ndarray, sizes: np.ndarray) -> np.ndarray:
         def before(words: np.ndarray) -> np.ndarray:
             earlier = np.roll(words, 1)
             earlier[np.cumsum(sizes) - sizes] = START
@@ -158,32 +181,65 @@ class Lexicon:
 
         last = np.insert(self.ids(hashes), np.cumsum(sizes - 1), END)
         middle = before(last)
-        return middle << 2 * ID_BITS | before(middle) << ID_BITS | last
+        return np.stack([middle, before(middle), last])
+
+    def _stretches(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        at, unlisted, unused_from = words.copy(), _unlisted(words), int(self.own_ids.value[1][-1])
+        at[unlisted] = unused_from + words[unlisted] % (ID_COUNT - unused_from)
+        return self.starts.value[at], self.starts.value[at + 1]
 
-    def shards(self, pairs: np.ndarray) -> np.ndarray:
-        """The shard for each key of two words. The first gives a stretch of the line, the second a place in it."""
-        words = pairs >> ID_BITS
-        first, beyond = self.starts.value[words], self.starts.value[words + 1]
+    def shards(self, ngrams: np.ndarray) -> np.ndarray:
+        """The shard for each n-gram. Its first id gives a stretch of the line, its second a place in it."""
+        first, beyond = self._stretches(ngrams[0])
+        pairs = ngrams[0] << ID_BITS ^ ngrams[1]
         places = (scramble(pairs.view(np.uint64)) >> 1).view(np.int64) % (beyond - first)
         return (first + places) // self.words_per_shard
 
     def shard_spans(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        starts = self.starts.value
-        return starts[words] // self.words_per_shard, (starts[words + 1] - 1) // self.words_per_shard
+        first, beyond = self._stretches(words)
+        return first // self.words_per_shard, (beyond - 1) // self.words_per_shard
+
+    def packets(self, ngrams: np.ndarray, numbers: np.ndarray) -> Iterator[pa.RecordBatch]:
+        for shard, own in _by_shard(self.shards(ngrams)):
+            yield _packet(shard, ngrams.take(own, axis=1), numbers[own])
 
 
 class _Order:
     """The discounted counts of n-grams of one length, complete for each context that they have."""
 
     def __init__(self, keys: np.ndarray, counts: np.ndarray, discounts: tuple[float, ...]) -> None:
-        starts = _run_starts(keys >> ID_BITS)
+        order = np.argsort(keys, kind="stable")
+        keys, counts = keys[order], counts[order]
+        starts = _run_starts(keys >> _LOCAL_BITS)
         held_back, totals = np.array(discounts)[np.minimum(counts, 3)], np.add.reduceat(counts, starts)
         self._own = keys, (counts - held_back) / np.repeat(totals, np.diff(starts, append=len(keys)))
-        self._handed_down = keys[starts] >> ID_BITS, np.add.reduceat(held_back, starts) / totals
+        self._handed_down = keys[starts] >> _LOCAL_BITS, np.add.reduceat(held_back, starts) / totals
 
     def interpolate(self, keys: np.ndarray, lower: np.ndarray | float) -> np.ndarray:
         """The probabilities of n-grams, given those of the next shorter ones. An unseen context hands down all."""
-        return _find(*self._own, keys, 0.0) + _find(*self._handed_down, keys >> ID_BITS, 1.0) * lower
+        return _find(*self._own, keys, 0.0) + _find(*self._handed_down, keys >> _LOCAL_BITS, 1.0) * lower
+
+
+@dataclass(frozen=True)
+class _Unigrams:
+    """Turns the number of distinct words seen before a word into its probability."""
+
+    discounts: tuple[float, ...]
+    total: int
+    unseen: float
+
+    @classmethod
+    def fit(cls, endings: DataFrame) -> _Unigrams:
+        """What the discounts hold back goes evenly to all words and an unknown one, or to `ID_COUNT` if fewer."""
+        levels = endings.groupBy("count").agg(F.count("*").alias("words")).toArrow().sort_by("count")
+        counts, words = (column.to_numpy() for column in levels.columns)
+        discounts = estimate_discounts(*(int(words[counts == times].sum()) for times in (1, 2, 3, 4)))
+        total = int(counts @ words)
+        held_back = np.array(discounts)[np.minimum(counts, 3)] @ words / total if total else 1.0
+        return cls(discounts, max(total, 1), held_back / max(ID_COUNT, words.sum() + 1))
+
+    def probabilities(self, counts: np.ndarray) -> np.ndarray:
+        return (counts - np.array(self.discounts)[np.minimum(counts, 3)]) / self.total + self.unseen
 
 
 def estimate_discounts(once: int, twice: int, thrice: int, four_times: int) -> tuple[float, ...]:
@@ -201,13 +257,18 @@ def _counts_of_counts(counts: np.ndarray) -> list[int]:
 
 @dataclass(frozen=True)
 class KneserNey:
-    """`trigrams` counts occurrences. `bigrams` counts, as the smoothing asks, the distinct words seen before each."""
+    """`trigrams` counts occurrences. `bigrams` counts, as the smoothing asks, the distinct words seen before each.
+
+    So does `unlisted_unigrams`, which files each unlisted word under itself and under every word seen before it.
+    """
 
     lexicon: Lexicon
     trigrams: DataFrame
     bigrams: DataFrame
+    unlisted_unigrams: DataFrame
     discounts: dict[int, tuple[float, ...]]
-    unigram_probabilities: Broadcast
+    unigrams: _Unigrams
+    listed_probabilities: Broadcast
 
     @classmethod
     def train(cls, texts: DataFrame, store: Store, words_per_shard: int = WORDS_PER_SHARD) -> KneserNey:
@@ -217,27 +278,32 @@ class KneserNey:
         tables, discounts = {}, {}
         for order, pack in ((3, _count_trigrams), (2, _count_continuations)):
             packets = tables.get(3, texts).mapInArrow(partial(pack, lexicon=lexicon), _PACKET)
-            merged = store(packets.groupBy("shard").applyInArrow(_merge, f"{_PACKET}, seen array<long>"))
+            merged = store(_merged(packets, order))
             tables[order] = merged.drop("seen")
             discounts[order] = estimate_discounts(*merged.agg(*(F.sum(merged.seen[at]) for at in range(4))).first())
 
-        endings = tables[2].mapInArrow(_count_endings, "word long, count long").groupBy("word").sum("count")
-        words, counts = (column.to_numpy() for column in endings.toArrow().sort_by("word").columns)
-        unigrams = _Order(words, counts, estimate_discounts(*_counts_of_counts(counts)))
-        probabilities = unigrams.interpolate(np.arange(ID_COUNT), 1 / ID_COUNT)
-        return cls(lexicon, tables[3], tables[2], discounts, texts.sparkSession.sparkContext.broadcast(probabilities))
+        endings = tables[2].mapInArrow(_count_endings, "word long, count long").groupBy("word")
+        endings = store(endings.agg(F.sum("count").alias("count")))
+        unigrams = _Unigrams.fit(endings)
+        listed = endings.where(F.col("word").between(0, _UNLISTED - 1)).toArrow()
+        counts = np.bincount(listed["word"].to_numpy(), listed["count"].to_numpy(), FIRST_WORD).astype(np.int64)
+        probabilities = texts.sparkSession.sparkContext.broadcast(unigrams.probabilities(counts))
+        unlisted = store(_unlisted_unigrams(tables[2], lexicon))
+        return cls(lexicon, tables[3], tables[2], unlisted, discounts, unigrams, probabilities)
 
     def perplexities(self, texts: DataFrame, store: Store, passes: int = PASSES) -> DataFrame:
         """The `perplexity` of each `ticket`, a long, over the words and the end of every `text` under it."""
         lexicon, texts = self.lexicon, texts.select("ticket", "text")
         demand = texts.mapInArrow(partial(_count_lookups, lexicon=lexicon), "shard long, count long")
         busy = HotKeys.from_sizes(demand.groupBy("shard").sum("count"), LOOKUPS_PER_SALT)
-        bigrams = self.bigrams.mapInArrow(partial(_copy_to_spanned_shards, lexicon=lexicon), _PACKET)
-        counts = self.trigrams.withColumn("length", F.lit(3)).union(bigrams.withColumn("length", F.lit(2)))
-        discounts, unigram_probabilities = self.discounts, self.unigram_probabilities
+        counts = self.trigrams.withColumn("length", F.lit(3))
+        for length, pairs in ((2, self.bigrams), (1, self.unlisted_unigrams)):
+            copies = pairs.mapInArrow(partial(_copy_to_spanned_shards, lexicon=lexicon), _PACKET)
+            counts = counts.union(copies.withColumn("length", F.lit(length)))
+        discounts, unigrams, listed_probabilities = self.discounts, self.unigrams, self.listed_probabilities
 
         def score(lookups: pa.Table, counts: pa.Table) -> pa.Table:
-            return _score_shard(lookups, counts, discounts, unigram_probabilities.value)
+            return _answer(lookups, _Shard(counts, discounts, unigrams, listed_probabilities.value))
 
         def losses(turn: int) -> DataFrame:
             pack = partial(_pack_lookups, lexicon=lexicon, turn=turn, passes=passes)
@@ -258,16 +324,28 @@ def _build_lexicon(texts: DataFrame, store: Store, words_per_shard: int) -> Lexi
     # N words have fewer than the square root of 2N distinct frequencies.
     levels = frequencies.groupBy("frequency").count().toArrow().sort_by([("frequency", "descending")])
     too_rare = levels["frequency"].to_numpy()[np.cumsum(levels["count"].to_numpy()) > OWN_IDS]
-    listed = frequencies.where(F.col("frequency") > int(too_rare.max(initial=0))).toArrow()
-    listed = listed.sort_by([("frequency", "descending"), ("hash", "ascending")])
+    is_listed = F.col("frequency") > int(too_rare.max(initial=0))
+    listed = frequencies.where(is_listed).toArrow().sort_by([("frequency", "descending"), ("hash", "ascending")])
+    bits = _hash_bits(frequencies.where(~is_listed), int(levels["count"].to_numpy().sum()) - len(listed))
 
-    shared_from = FIRST_WORD + len(listed)
+    unused_from = FIRST_WORD + len(listed)
     unlisted_words = levels["frequency"].to_numpy() @ levels["count"].to_numpy() - listed["frequency"].to_numpy().sum()
-    lengths = np.full(ID_COUNT, 1 + unlisted_words // (ID_COUNT - shared_from))
+    lengths = np.full(ID_COUNT, 1 + unlisted_words // (ID_COUNT - unused_from))
     lengths[START] += texts.count()
-    lengths[FIRST_WORD:shared_from] = listed["frequency"].to_numpy()
+    # New text has about as many unseen words as the counted one has words that occur once.
+    lengths[UNSEEN] += levels["count"].to_numpy()[levels["frequency"].to_numpy() == 1].sum()
+    lengths[FIRST_WORD:unused_from] = listed["frequency"].to_numpy()
     own_ids, share = _hash_table(listed["hash"].to_numpy()), texts.sparkSession.sparkContext.broadcast
-    return Lexicon(share(own_ids), share(np.append(0, np.cumsum(lengths))), words_per_shard)
+    return Lexicon(share(own_ids), share(bits), share(np.append(0, np.cumsum(lengths))), words_per_shard)
+
+
+def _hash_bits(words: DataFrame, count: int) -> np.ndarray:
+    """One bit for each `hash`, in at most 16 MiB. As they fill up, more hashes are shuffled to the same result."""
+    bits = np.zeros(min(count + 1, ID_COUNT), np.int64)
+    cells = words.groupBy(F.expr(f"pmod(shiftright(hash, 6), {len(bits)})").alias("cell"))
+    filled = cells.agg(F.expr("bit_or(shiftleft(1L, int(hash & 63))) AS bits")).toArrow()
+    bits[filled["cell"].to_numpy()] = filled["bits"].to_numpy()
+    return bits
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -278,41 +356,63 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _count_trigrams(batches: Iterator[pa.RecordBatch], lexicon: Lexicon) -> Iterator[pa.RecordBatch]:
     for block in slices(batches, BLOCK_BYTES):
-        keys, counts = np.unique(np.concatenate([keys for keys, _ in lexicon.trigrams(block)]), return_counts=True)
-        for shard, own in _by_shard(lexicon.shards(keys >> ID_BITS)):
-            yield _packet(shard, keys[own], counts[own])
+        trigrams = np.hstack([trigrams for trigrams, _ in lexicon.trigrams(block)])
+        yield from lexicon.packets(*_summed(trigrams, np.ones_like(trigrams[0])))
 
 
 def _count_continuations(batches: Iterator[pa.RecordBatch], lexicon: Lexicon) -> Iterator[pa.RecordBatch]:
-    for trigrams, _ in (packet for batch in batches for packet in _opened(batch)):
-        keys, counts = np.unique(_bigram_of(trigrams), return_counts=True)
-        for shard, own in _by_shard(lexicon.shards(keys)):
-            yield _packet(shard, keys[own], counts[own])
+    for trigrams, counts in (packet for batch in batches for packet in _opened(batch, 3)):
+        yield from lexicon.packets(*_summed(trigrams[_BIGRAM], np.ones_like(counts)))
 
 
 def _count_endings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for bigrams, _ in (packet for batch in batches for packet in _opened(batch)):
-        yield pa.record_batch(list(np.unique(_last_word(bigrams), return_counts=True)), ["word", "count"])
+    for (_, last), _ in (packet for batch in batches for packet in _opened(batch, 2)):
+        yield pa.record_batch(list(np.unique(last, return_counts=True)), ["word", "count"])
+
+
+def _merged(packets: DataFrame, width: int) -> DataFrame:
+    """One packet per shard, and how many of its n-grams were `seen` one to four times."""
+
+    def merge(own: pa.Table) -> pa.Table:
+        ngrams, counts = _summed(*_gathered(own, width))
+        merged = _packet(own["shard"][0].as_py(), ngrams, counts)
+        return pa.table(merged.append_column("seen", pa.array([_counts_of_counts(counts)])))
+
+    return packets.groupBy("shard").applyInArrow(merge, f"{_PACKET}, seen array<long>")
+
 
+def _unlisted_unigrams(bigrams: DataFrame, lexicon: Lexicon) -> DataFrame:
+    """Bring together the bigrams that end in an unlisted word, and send their number to the shards of both words."""
 
-def _merge(packets: pa.Table) -> pa.Table:
-    keys, counts = _summed(packets)
-    merged = _packet(packets["shard"][0].as_py(), keys, counts)
-    return pa.table(merged.append_column("seen", pa.array([_counts_of_counts(counts)])))
+    def by_last_word(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for pairs, counts in (packet for batch in batches for packet in _opened(batch, 2)):
+            chosen = np.flatnonzero(_unlisted(pairs[1]))
+            for shard, own in _by_shard(lexicon.shard_spans(pairs[1, chosen])[0]):
+                yield _packet(shard, pairs.take(chosen[own], axis=1), counts[chosen[own]])
+
+    def count(packets: pa.Table) -> pa.Table:
+        pairs, _ = _gathered(packets, 2)
+        words, places, counts = np.unique(pairs[1], return_inverse=True, return_counts=True)
+        differ = pairs[0] != pairs[1]
+        filed = np.hstack([[words, words], pairs[:, differ]]), np.append(counts, counts[places[differ]])
+        return pa.Table.from_batches(lexicon.packets(*filed))
+
+    counted = bigrams.mapInArrow(by_last_word, _PACKET).groupBy("shard").applyInArrow(count, _PACKET)
+    return _merged(counted, 2).drop("seen")
 
 
 def _copy_to_spanned_shards(batches: Iterator[pa.RecordBatch], lexicon: Lexicon) -> Iterator[pa.RecordBatch]:
-    """Give each shard all the bigrams of its middle words, also of those that it shares with other shards."""
-    for keys, counts in (packet for batch in batches for packet in _opened(batch)):
-        first, last = lexicon.shard_spans(keys >> ID_BITS)
-        for shard in range(first[0], last[-1] + 1):
-            own = slice(np.searchsorted(last, shard), np.searchsorted(first, shard, "right"))
-            yield _packet(shard, keys[own], counts[own])
+    """Give each shard all the pairs of its middle words, also of those that it shares with other shards."""
+    for pairs, counts in (packet for batch in batches for packet in _opened(batch, 2)):
+        first, last = lexicon.shard_spans(pairs[0])
+        for shard in range(first.min(), last.max() + 1):
+            own = np.flatnonzero((first <= shard) & (shard <= last))
+            yield _packet(shard, pairs.take(own, axis=1), counts[own])
 
 
 def _count_lookups(batches: Iterator[pa.RecordBatch], lexicon: Lexicon) -> Iterator[pa.RecordBatch]:
     for block in slices(batches, BLOCK_BYTES):
-        counts = np.bincount(np.concatenate([lexicon.shards(keys >> ID_BITS) for keys, _ in lexicon.trigrams(block)]))
+        counts = np.bincount(np.concatenate([lexicon.shards(trigrams) for trigrams, _ in lexicon.trigrams(block)]))
         yield pa.record_batch({"shard": np.flatnonzero(counts), "count": counts[counts > 0]})
 
 
@@ -321,30 +421,74 @@ def _pack_lookups(
 ) -> Iterator[pa.RecordBatch]:
     """Packets of trigrams whose numbers point into the packet's `tickets`, for the shards whose turn it is."""
 
-    def due(keys: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray, ...]:
-        shards = lexicon.shards(keys >> ID_BITS)
+    def due(trigrams: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray, ...]:
+        shards = lexicon.shards(trigrams)
         chosen = np.flatnonzero(shards % passes == turn)
-        return keys[chosen], owners[chosen], shards[chosen]
+        return trigrams.take(chosen, axis=1), owners[chosen], shards[chosen]
 
     for block in slices(batches, BLOCK_BYTES):
-        keys, owners, shards = map(np.concatenate, zip(*starmap(due, lexicon.trigrams(block))))
+        trigrams, owners, shards = map(np.hstack, zip(*starmap(due, lexicon.trigrams(block))))
         for shard, own in _by_shard(shards):
-            own = own[np.argsort(keys[own])]
             asks = np.bincount(owners[own], minlength=len(block)) > 0
             numbers = (np.cumsum(asks) - 1)[owners[own]]
-            packet = _packet(shard, keys[own], numbers, tickets=block["ticket"].to_numpy()[asks])
+            packet = _packet(shard, trigrams.take(own, axis=1), numbers, tickets=block["ticket"].to_numpy()[asks])
             yield packet.append_column("block", block["ticket"][:1])
 
 
-def _score_shard(
-    lookups: pa.Table, counts: pa.Table, discounts: dict[int, tuple[float, ...]], unigram_probabilities: np.ndarray
-) -> pa.Table:
-    lengths = counts["length"].to_numpy()
-    bigrams, trigrams = (_Order(*_summed(counts.filter(lengths == length)), discounts[length]) for length in (2, 3))
+class _Shard:
+    """The part of the model that some middle words need. It numbers its unlisted words on from the short ids."""
+
+    def __init__(
+        self, packets: pa.Table, discounts: dict[int, tuple[float, ...]], unigrams: _Unigrams, listed: np.ndarray
+    ) -> None:
+        lengths = packets["length"].to_numpy()
+        (_, words), word_counts = _gathered(packets.filter(lengths == 1), 2)
+        trigrams, counts = _gathered(packets.filter(lengths == 3), 3)
+        hashes = np.union1d(words, trigrams[1, _unlisted(trigrams[1])])
+        self._words = hashes, ID_COUNT + np.arange(len(hashes))
+        self._listed, self._others = listed, np.full(len(hashes) + 1, unigrams.unseen)
+        self._others[self._renumber(words) - _UNLISTED] = unigrams.probabilities(word_counts)
+
+        self._renumber(trigrams)
+        contexts = np.sort(trigrams[0] << _LOCAL_BITS | trigrams[1])
+        contexts = contexts[_run_starts(contexts)]
+        self._contexts = contexts, np.arange(len(contexts))
+        trigrams = self._keys(*trigrams)
+        self._trigrams = _Order(trigrams, counts, discounts[3])
+        bigrams, counts = _gathered(packets.filter(lengths == 2), 2)
+        middle, last = self._renumber(bigrams)
+        self._bigrams = _Order(middle << _LOCAL_BITS | last, counts, discounts[2])
+
+    def _renumber(self, ids: np.ndarray) -> np.ndarray:
+        """Replace hashes in place. Those that the shard has not counted get a number that matches nothing."""
+        unlisted = _unlisted(ids)
+        ids[unlisted] = _find(*self._words, ids[unlisted], _UNLISTED)
+        return ids
+
+    def _keys(self, middle: np.ndarray, first: np.ndarray, last: np.ndarray) -> np.ndarray:
+        return _find(*self._contexts, middle << _LOCAL_BITS | first, -1) << _LOCAL_BITS | last
+
+    def _unlisted_unigram(self, words: np.ndarray) -> np.ndarray:
+        return np.where(_unlisted(words), self._others.take(words - _UNLISTED, mode="clip"), 1.0)
+
+    def losses(self, trigrams: np.ndarray) -> np.ndarray:
+        """A loss for each trigram, such that those of a text add up to its negative log probability.
+
+        The shard may lack the unigram of an unlisted last word, but only if their bigram is unseen, and then the
+        unigram is a mere factor. So it is divided out here, and charged to the next trigram, whose middle word it is.
+        """
+        middle, first, last = self._renumber(trigrams)
+        deferred = self._unlisted_unigram(last)
+        unigram = np.where(_unlisted(last), deferred, self._listed.take(last, mode="clip"))
+        bigram = self._bigrams.interpolate(middle << _LOCAL_BITS | last, unigram)
+        trigram = self._trigrams.interpolate(self._keys(middle, first, last), bigram)
+        return -np.log(trigram / deferred * self._unlisted_unigram(middle))
+
+
+def _answer(lookups: pa.Table, shard: _Shard) -> pa.Table:
     losses, events = [], []
-    for keys, owners in _opened(lookups):
-        lower = bigrams.interpolate(_bigram_of(keys), unigram_probabilities[_last_word(keys)])
-        losses.append(_pack(np.bincount(owners, np.rint(-np.log(trigrams.interpolate(keys, lower)) / _LOSS_UNIT))))
+    for trigrams, owners in _opened(lookups, 3):
+        losses.append(_pack(np.bincount(owners, np.rint(shard.losses(trigrams) / _LOSS_UNIT))))
         events.append(_pack(np.bincount(owners)))
     answers = lookups.select(["block", "tickets"]).append_column("loss", pa.array(losses, pa.binary()))
     return answers.append_column("events", pa.array(events, pa.binary()))

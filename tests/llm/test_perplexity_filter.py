@@ -62,6 +62,23 @@ def test_perplexities_equal_those_of_the_formulas(spark, words_per_shard, passes
     assert scores == pytest.approx({at: textbook.perplexity(text) for at, text in enumerate(texts)}, rel=1e-5)
 
 
+@pytest.mark.parametrize(("own_ids", "words_per_shard"), [(0, 10**7), (40, 50_000)])
+def test_words_beyond_the_broadcast_keep_their_own_counts(spark, monkeypatch, own_ids, words_per_shard):
+    monkeypatch.setattr("tellerlake.llm.kneser_ney.OWN_IDS", own_ids)
+    pick = random.Random(2)
+    long_tail = [str(int(pick.paretovariate(0.2))) for _ in range(4_000)]
+    trusted = [" of the ".join(words(seed, 30)) for seed in range(100)] + [" ".join(long_tail)]
+    # The junk is made up for the test.
+    junk = " ".join(f"junk{at}" for at in range(3_000))
+    texts = [trusted[0], trusted[-1], " ".join(reversed(long_tail)), junk, "", "of junk1 the 7 7"]
+    with workspace(spark, "model") as store:
+        model = KneserNey.train(documents(spark, trusted), store, words_per_shard)
+        tickets = documents(spark, texts).withColumnRenamed("doc_id", "ticket")
+        scores = dict(model.perplexities(tickets, store, passes=1).collect())
+    textbook = TextbookModel(trusted)
+    assert scores == pytest.approx({at: textbook.perplexity(text) for at, text in enumerate(texts)}, rel=1e-5)
+
+
 def test_too_few_counts_give_fixed_discounts():
     assert estimate_discounts(5, 0, 0, 0) == estimate_discounts(1, 1, 50, 1) == (0, 0.5, 1, 1.5)
 
