@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from itertools import accumulate
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -13,6 +15,7 @@ from tellerlake.sources.scratch import materialize
 QUANTILE = 0.995
 # A model flatters the texts it was trained on, so one trusted text in this many is held out to set the thresholds.
 HOLD_OUT = 5
+# A language's own quantile gains weight with each held-out text, and has all of it from this many on.
 MIN_HELD_OUT = 30
 # Up to this many trusted ids are broadcast, which spares shuffling the texts. More are joined by a shuffle.
 MAX_BROADCAST_IDS = 2_000_000
@@ -27,11 +30,12 @@ def judge_perplexity(
 
     `trusted` lists the `doc_id` of good documents, whose `role` is "training" or "held_out"; copies of a text share
     theirs. `percentile` is the share of the language's documents that are no more surprising. A language's threshold
-    is the `quantile` of its held-out documents, or of all its documents if under `MIN_HELD_OUT` are held out.
+    is the `quantile` of its held-out documents. Under `MIN_HELD_OUT` of them understate it, so it is then raised
+    towards that of all languages' held-out documents, the more the fewer they are. Without any it is that one.
 
     Texts are scored whole, and a null or empty one by its end alone. Null is a language like any other. Rows that
-    share an id are scored together, and a row without an id on its own. Without trusted text all documents score
-    alike and are kept. An empty table gives an empty result.
+    share an id are scored together, and a row without an id on its own. If no trusted text at all is held out, the
+    threshold is null and all documents are kept. An empty table gives an empty result.
     """
     with stepwise(docs.sparkSession, "language-model") as store:
         trusted = store(trusted.select("doc_id", F.lit(True).alias("trusted")).distinct())
@@ -55,7 +59,7 @@ def judge_perplexity(
         "perplexity",
         "percentile",
         f"exp(last_step * {STEP}D) AS threshold",
-        "level.step <= last_step AS kept",
+        "(level.step <= last_step) IS NOT FALSE AS kept",
     )
 
 
@@ -66,7 +70,17 @@ def _standings(scored: DataFrame, quantile: float) -> DataFrame:
     up_to_here = language.orderBy("level.step")
     percentile = F.sum("size").over(up_to_here) / F.sum("size").over(language)
     held_out = F.sum("held_out").over(language)
-    standing = F.when(held_out >= MIN_HELD_OUT, F.sum("held_out").over(up_to_here) / held_out).otherwise(percentile)
-    levels = levels.select("level", percentile.alias("percentile"), standing.alias("standing"))
-    last_step = F.min(F.when(F.col("standing") >= quantile, F.col("level.step"))).over(language)
+    standing = F.try_divide(F.sum("held_out").over(up_to_here), held_out)
+    doubt = F.greatest(1 - held_out / MIN_HELD_OUT, F.lit(0))
+    levels = levels.select("level", percentile.alias("percentile"), standing.alias("standing"), doubt.alias("doubt"))
+    own = F.min(F.when(F.col("standing") >= quantile, F.col("level.step"))).over(language)
+    pooled = F.lit(_pooled_step(scored, quantile)).cast("long")
+    last_step = F.coalesce(own + F.ceil(F.col("doubt") * F.greatest(pooled - own, F.lit(0))), pooled)
     return levels.select("level", "percentile", last_step.alias("last_step"))
+
+
+def _pooled_step(scored: DataFrame, quantile: float) -> int | None:
+    """The step at the `quantile` of the held-out documents of all languages, if there are any."""
+    steps = dict(sorted(scored.where("role = 'held_out'").groupBy("level.step").count().collect()))
+    total = sum(steps.values())
+    return next((step for step, passed in zip(steps, accumulate(steps.values())) if passed / total >= quantile), None)

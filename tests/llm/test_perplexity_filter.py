@@ -10,7 +10,7 @@ import pytest
 
 from tellerlake.llm.corpus import read_table
 from tellerlake.llm.kneser_ney import ID_COUNT, KneserNey, estimate_discounts
-from tellerlake.llm.perplexity_filter import STEP, judge_perplexity
+from tellerlake.llm.perplexity_filter import MIN_HELD_OUT, STEP, judge_perplexity
 from tellerlake.sources.scratch import workspace
 from tests.llm.corpora import by_id, document_rows, documents, words
 from tests.support import frame
@@ -98,6 +98,18 @@ def test_each_language_is_held_to_the_quantile_of_its_own_held_out_texts(spark):
     assert (rows[600]["kept"], rows[600]["percentile"], rows[600]["role"]) == (False, 1, None)
 
 
+def test_junk_is_rejected_in_languages_with_little_or_no_trusted_text(spark):
+    good = [(at, " ".join(words(at, 60)), "common" if at < 300 else "rare", None) for at in range(340)]
+    unlabelled = [(at, " ".join(words(at, 60)), None, None) for at in range(340, 360)]
+    # The junk is made up for the test.
+    junk = [(at, " ".join(words(at, 60)).upper(), "rare" if at % 2 else None, None) for at in range(360, 420)]
+    docs = document_rows(spark, [*good, *unlabelled, *junk])
+    rows = by_id(judge_perplexity(docs, frame(spark, "doc_id long", zip(range(340))), passes=1))
+    assert 0 < sum(rows[at]["role"] == "held_out" for at in range(300, 340)) < MIN_HELD_OUT
+    assert not any(rows[at]["kept"] for at in range(360, 420))
+    assert sum(rows[at]["kept"] for at in range(300, 360)) >= 54
+
+
 def test_the_filter_agrees_with_held_out_labels(spark, test_data):
     docs, labels = (read_table(spark, str(test_data / "sf0.1"), name) for name in ("documents", "labels"))
     judged = judge_perplexity(docs, labels.where("quality = 1 AND doc_id % 4 != 0"), passes=1)
