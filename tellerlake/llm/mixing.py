@@ -6,7 +6,8 @@ Every slot goes to the released block with the earliest deadline. No deadline is
 slots each source is less than one block away from its share.
 
 Whole-number weights make the schedule repeat after as many slots as they add up to. One period is worked out, and
-every document finds its slot from that and from its rank in its source.
+every document finds its slot from that and from its rank in its source. Target sizes are weights in whole blocks, so
+their period is the whole mixture.
 """
 
 from __future__ import annotations
@@ -16,35 +17,20 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tellerlake.llm.corpus import literal_table, whole_row
+from tellerlake.llm.pfair import one_period
+from tellerlake.sources.scratch import materialize
 
 BLOCK_SIZE = 8
-# The period of derived weights, and the longest one allowed. The latter bounds what is collected and broadcast.
-RESOLUTION = 2_000
+# Bounds the weights that are listed by name, and broadcast. `TargetSizes` have no such bound.
 MAX_PERIOD = 20_000
 # Sources are ranked in this many ranges per shuffle partition, so that a large source is spread over all tasks.
 RANGES_PER_PARTITION = 8
 
-_ONE_PERIOD = """
-aggregate(
-    sequence(0, period - 1),
-    named_struct('served', transform(weights, weight -> 0), 'streams', CAST(array() AS array<int>)),
-    (state, slot) -> transform(
-        array(array_min(transform(weights, (weight, stream) -> if(
-            state.served[stream] * period DIV weight <= slot,
-            named_struct('deadline', ceil((state.served[stream] + 1) * period / weight), 'stream', stream),
-            NULL
-        ))).stream),
-        chosen -> named_struct(
-            'served', transform(state.served, (blocks, stream) -> blocks + int(stream = chosen)),
-            'streams', array_append(state.streams, chosen)
-        )
-    )[0]
-).streams
-"""
+_POOL = -1
 
 
 @dataclass(frozen=True)
@@ -60,23 +46,35 @@ class TargetWeights:
             raise ValueError(f"weights must be whole numbers, not negative, and add up to at most {MAX_PERIOD}")
 
 
+@dataclass(frozen=True)
+class TargetSizes:
+    """A table with one row per `source`, and the `target` number of documents or tokens that it is to contribute."""
+
+    table: DataFrame
+
+
 def _units(length: str | None) -> Column:
     return F.greatest(F.lit(1), F.col(length) if length else F.lit(1)).cast("long").alias("units")
 
 
 def damped_weights(
-    docs: DataFrame, exponent: float = 0.5, resolution: int = RESOLUTION, length: str | None = None
-) -> TargetWeights:
-    """Weights under which a source of `r` times the mean size counts as `r ** exponent` times it, if `r` is over 1.
+    docs: DataFrame, exponent: float = 0.5, resolution: int | None = None, length: str | None = None
+) -> TargetSizes | TargetWeights:
+    """Targets under which a source of `r` times the mean size counts as `r ** exponent` times it, if `r` is over 1.
+
+    Smaller sources keep their size. Sizes count documents, or else add up the column `length`, as in
+    `schedule_sources`.
 
-    Smaller sources keep their size. Those with less than one part in `resolution` are weighted together. Sizes
-    count documents, or else add up the column `length`, as in `schedule_sources`.
+    A `resolution` asks for a short recipe instead: weights rounded down to whole parts of it, with the sources under
+    one part weighted together. Mixing by rounded weights thins out smaller sources too.
     """
     sizes = docs.groupBy(F.col("source").cast("string")).agg(F.sum(_units(length))).toDF("source", "size")
     mean = sizes.agg(F.avg("size")).first()[0]
     if mean is None:
         return TargetWeights({})
     targets = sizes.select("source", F.least("size", mean * F.pow(F.col("size") / mean, exponent)).alias("target"))
+    if resolution is None:
+        return TargetSizes(targets)
     part = targets.agg(F.sum(F.ceil("target"))).first()[0] / resolution
     named = F.col("target") >= part
     pooled = targets.groupBy(named, F.when(named, F.col("source"))).agg(F.floor(F.sum("target") / part)).collect()
@@ -86,21 +84,19 @@ def damped_weights(
     )
 
 
-def one_period(spark: SparkSession, weights: list[int]) -> DataFrame:
-    """For each `period_slot`: the `stream` it serves, by its place in `weights`, and which `turn` of it that is."""
-    given = literal_table(spark, [{"weights": weights, "period": sum(weights)}], "weights array<int>, period int")
-    slots = given.where("period > 0").select(F.posexplode(F.expr(_ONE_PERIOD)).alias("period_slot", "stream"))
-    return slots.withColumn("turn", F.row_number().over(Window.partitionBy("stream").orderBy("period_slot")) - 1)
-
-
 def schedule_sources(
-    docs: DataFrame, weights: TargetWeights, block_size: int = BLOCK_SIZE, seed: int = 0, length: str | None = None
+    docs: DataFrame,
+    weights: TargetSizes | TargetWeights,
+    block_size: int = BLOCK_SIZE,
+    seed: int = 0,
+    length: str | None = None,
 ) -> DataFrame:
     """One row per row of `docs`: `doc_id`, `source`, its `share`, `block`, the block's `release`, `deadline` and
     `slot`, the document's `position` in the order, and whether it is `selected` for the mixture.
 
     Nothing is repeated, so the mixture ends at the first slot whose source has run out, and later blocks are surplus.
     The pool of other sources does not end it, but leaves its slots empty. A source's last block may be short.
+    Target sizes are rounded up to whole blocks, and the mixture ends when all are reached, at the latest.
 
     Shares and `block_size` count documents, unless `length` names a column such as a number of tokens. A document then
     counts as that many, or as one if that is null or less. It stays whole in the block where it starts, so a source
@@ -116,7 +112,11 @@ def schedule_sources(
 
 
 def mix_sources(
-    docs: DataFrame, weights: TargetWeights, block_size: int = BLOCK_SIZE, seed: int = 0, length: str | None = None
+    docs: DataFrame,
+    weights: TargetSizes | TargetWeights,
+    block_size: int = BLOCK_SIZE,
+    seed: int = 0,
+    length: str | None = None,
 ) -> DataFrame:
     """The rows that `schedule_sources` selects, unchanged and in the order of the mixture."""
     # Unlike `selected`, `in_reach` needs no rank, so Spark applies it before the texts are shuffled.
@@ -130,41 +130,68 @@ def _drawn(docs: DataFrame, whole: Column, seed: int, length: str | None) -> Dat
     return docs.select(whole, F.col("source").cast("string"), draw, _units(length))
 
 
-def _scheduled(drawn: DataFrame, weights: TargetWeights, block_size: int) -> DataFrame:
+def _weighted_streams(drawn: DataFrame, weights: TargetWeights) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The rows with their `queue`, `stream` and `weight`, the streams with their `size`, and their turns."""
     spark = drawn.sparkSession
     names = sorted(weights.by_source, key=lambda name: (name is None, name))
-    weight_of = [*(weights.by_source[name] for name in names), weights.others]
-    pool = len(names)
+    weight_of = {**{at: weights.by_source[name] for at, name in enumerate(names)}, _POOL: weights.others}
     queues = ({"name": name, "queue": at} for at, name in enumerate(names))
-    named = F.broadcast(literal_table(spark, queues, "name string, queue int"))
+    named = F.broadcast(literal_table(spark, queues, "name string, queue long"))
     rows = drawn.join(named, F.expr("source <=> name"), "left")
-    rows = rows.select("whole", "draw", "units", F.coalesce("queue", F.lit(pool)).alias("queue"))
+    rows = rows.select("whole", "draw", "units", F.coalesce("queue", F.lit(_POOL)).alias("queue"))
 
     sizes = dict(rows.groupBy("queue").sum("units").collect())
-    served = [queue for queue in sorted(sizes) if weight_of[queue]]
-    period = sum(weight_of[queue] for queue in served)
+    served = [queue for queue, weight in weight_of.items() if weight and queue in sizes]
     streams = literal_table(
         spark,
         (
-            {"stream": at, "queue": queue, "weight": weight_of[queue], "blocks": math.ceil(sizes[queue] / block_size)}
+            {"stream": at, "queue": queue, "weight": weight_of[queue], "size": sizes[queue]}
             for at, queue in enumerate(served)
         ),
-        "stream int, queue int, weight long, blocks long",
+        "stream long, queue long, weight long, size long",
     )
-    turns = F.broadcast(one_period(spark, [weight_of[queue] for queue in served]))
+    turns = one_period(spark, [weight_of[queue] for queue in served])
+    return rows.join(F.broadcast(streams), "queue", "left"), streams, turns
+
+
+def _sized_streams(drawn: DataFrame, targets: TargetSizes, block_size: int) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Like `_weighted_streams`, with the sources in a table and a stream for each."""
+    wanted = targets.table.selectExpr("string(source) AS name", f"bigint(ceil(target / {block_size})) AS weight")
+    sizes = drawn.groupBy("source").agg(F.sum("units").alias("size"))
+    sources = materialize(sizes.join(wanted.where("weight > 0"), F.expr("source <=> name")).drop("source"), "sources")
+    # Weights that add up to N have fewer than the square root of 2N distinct values.
+    members = dict(sorted(sources.groupBy("weight").count().collect()))
+    firsts = ({"weight": weight, "first": at} for weight, at in zip(members, accumulate(members.values(), initial=0)))
+    sources = sources.join(F.broadcast(literal_table(drawn.sparkSession, firsts, "weight long, first long")), "weight")
+    stream = F.col("first") + F.row_number().over(Window.partitionBy("weight").orderBy("name")) - 1
+    streams = materialize(sources.select("name", "weight", "size", stream.alias("stream")), "streams")
+
+    queue = F.coalesce("stream", F.lit(_POOL))
+    rows = drawn.join(streams, F.expr("source <=> name"), "left")
+    turns = one_period(drawn.sparkSession, list(members), list(members.values()))
+    return rows.withColumn("queue", queue), streams.withColumn("queue", queue), turns
+
+
+def _scheduled(drawn: DataFrame, weights: TargetSizes | TargetWeights, block_size: int) -> DataFrame:
+    sized = isinstance(weights, TargetSizes)
+    rows, streams, turns = _sized_streams(drawn, weights, block_size) if sized else _weighted_streams(drawn, weights)
+    turns = materialize(turns, "turns")
+    period = turns.count()
 
     def with_slot(blocks: DataFrame) -> DataFrame:
         placed = blocks.withColumn("turn", F.expr("block % weight")).join(turns, ["stream", "turn"], "left")
         return placed.withColumn("slot", F.expr(f"(block DIV weight) * {period} + period_slot"))
 
-    first_missing = streams.where(f"queue != {pool}").withColumnRenamed("blocks", "block")
+    blocks_held = F.expr(f"(size + {block_size} - 1) DIV {block_size}")
+    first_missing = streams.where(f"queue != {_POOL}").withColumn("block", blocks_held)
     end = with_slot(first_missing).agg(F.min("slot")).first()[0]
+    if sized and period:
+        end = min(end, period)
 
     def before_end(slot: str) -> Column:
         return F.expr(f"({slot}) IS NOT NULL" if end is None else f"({slot} < {end}) IS TRUE")
 
-    ranges = _in_ranges(rows, sizes).join(F.broadcast(streams), "queue", "left")
-    ranges = ranges.withColumn("in_reach", before_end(f"(before DIV {block_size}) * {period} DIV weight"))
+    ranges = _in_ranges(rows).withColumn("in_reach", before_end(f"(before DIV {block_size}) * {period} DIV weight"))
     as_drawn = Window.partitionBy("queue", "range", "in_reach").orderBy("draw", "units")
     in_range = F.sum("units").over(as_drawn.rowsBetween(Window.unboundedPreceding, Window.currentRow)) - F.col("units")
     ranked = ranges.withColumn("rank", F.col("before") + in_range)
@@ -180,23 +207,26 @@ def _scheduled(drawn: DataFrame, weights: TargetWeights, block_size: int) -> Dat
     )
 
 
-def _in_ranges(rows: DataFrame, sizes: Mapping[int, int]) -> DataFrame:
+def _in_ranges(rows: DataFrame) -> DataFrame:
     """Add each row's `range` of its `queue`, and how many units the ranges `before` it have.
 
-    Only the ranges' sizes are collected: at most `RANGES_PER_PARTITION` per shuffle partition, and one per queue.
+    Only queues of several ranges have their sizes collected: at most twice `RANGES_PER_PARTITION` per partition.
     """
     spark = rows.sparkSession
-    range_size = sum(sizes.values()) / (RANGES_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions")))
-    ranges = {queue: math.ceil(size / range_size) for queue, size in sizes.items()}
+    total = rows.agg(F.sum("units")).first()[0] or 1
+    range_size = total / (RANGES_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions")))
+    large = rows.groupBy("queue").agg(F.sum("units").alias("size")).where(F.col("size") > range_size)
+    ranges = {queue: math.ceil(size / range_size) for queue, size in large.collect()}
     counts = ({"queue": queue, "ranges": count} for queue, count in ranges.items())
-    rows = rows.join(F.broadcast(literal_table(spark, counts, "queue int, ranges int")), "queue")
-    rows = rows.withColumn("range", F.pmod("draw", "ranges").cast("int"))
+    rows = rows.join(F.broadcast(literal_table(spark, counts, "queue long, ranges int")), "queue", "left")
+    rows = rows.withColumn("range", F.expr("int(pmod(draw, coalesce(ranges, 1)))"))
 
-    filled = {(queue, number): size for queue, number, size in rows.groupBy("queue", "range").sum("units").collect()}
+    sizes = rows.dropna(subset="ranges").groupBy("queue", "range").sum("units")
+    filled = {(queue, number): size for queue, number, size in sizes.collect()}
     starts = (
         {"queue": queue, "starts": [0, *accumulate(filled.get((queue, number), 0) for number in range(count - 1))]}
         for queue, count in ranges.items()
     )
-    offsets = literal_table(spark, starts, "queue int, starts array<long>")
+    offsets = literal_table(spark, starts, "queue long, starts array<long>")
     offsets = offsets.select("queue", F.posexplode("starts").alias("range", "before"))
-    return rows.join(F.broadcast(offsets), ["queue", "range"])
+    return rows.join(F.broadcast(offsets), ["queue", "range"], "left").fillna({"before": 0})

@@ -6,7 +6,8 @@ from fractions import Fraction
 
 import pytest
 
-from tellerlake.llm.mixing import TargetWeights, damped_weights, mix_sources, one_period, schedule_sources
+from tellerlake.llm.mixing import TargetWeights, damped_weights, mix_sources, schedule_sources
+from tellerlake.llm.pfair import one_period
 from tests.llm.corpora import by_id, document_rows
 
 
@@ -29,6 +30,27 @@ def test_one_period_repeats_into_the_whole_schedule(spark, weights):
     assert period * 3 == earliest_deadline_first(weights, 3 * sum(weights))
 
 
+@pytest.mark.parametrize("slots_per_range", [1, 7])
+def test_ranges_of_slots_join_into_the_same_schedule(spark, monkeypatch, slots_per_range):
+    monkeypatch.setattr("tellerlake.llm.pfair.SLOTS_PER_RANGE", slots_per_range)
+    weights, members = [1, 2, 97, 3, 7, 13, 40], [9, 4, 1, 5, 2, 3, 1]
+    each = [weight for weight, count in zip(weights, members) for _ in range(count)]
+    order = earliest_deadline_first(each, sum(each))
+    expected = [(slot, stream, order[:slot].count(stream)) for slot, stream in enumerate(order)]
+    assert sorted(one_period(spark, weights, members).collect()) == expected
+
+
+def test_each_of_many_undamped_sources_keeps_all_its_documents(spark):
+    sizes = {f"site{at}": 16 + at % 17 for at in range(1_000)} | {"tiny": 1, None: 2}
+    docs = corpus(spark, {**sizes, "hot": 12_000})
+    mixture = by_id(schedule_sources(docs, damped_weights(docs)).where("selected")).values()
+    hot_blocks = math.ceil(math.sqrt(12_000 * (12_000 + sum(sizes.values())) / (len(sizes) + 1)) / 8)
+    assert Counter(row["source"] for row in mixture) == {**sizes, "hot": 8 * hot_blocks}
+    assert all(row["release"] <= row["slot"] < row["deadline"] for row in mixture)
+    slots = sorted(slot for slot, *_ in {(row["slot"], row["source"], row["block"]) for row in mixture})
+    assert slots == list(range(len(slots)))
+
+
 def test_no_prefix_of_the_mixture_is_a_block_away_from_any_target(spark, like_a_cluster):
     weights = {"hot": 10, "a": 3, "b": 2, None: 1, "absent": 50, "unwanted": 0}
     docs = corpus(spark, {"hot": 900, "a": 100, "b": 42, None: 60, "unwanted": 5, "unknown": 5})
