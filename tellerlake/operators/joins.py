@@ -4,9 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# A key filter has at most this many rows of four 64-bit words, so its broadcast is bounded however many keys it holds.
+FILTER_SLOTS = 2**18
+_FILTER_WORDS = ("_word_0", "_word_1", "_word_2", "_word_3")
+
 
 def join_on(
     left: DataFrame, right: DataFrame, keys: Sequence[str], null_safe: Sequence[str], how: str, where: str = "true"
@@ -29,3 +33,23 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
 def having_keys_of(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose keys occur in `wanted`, where a key may repeat any number of times."""
     return join_null_safe(rows, wanted.select(*keys).distinct(), keys, "left_semi")
+
+
+def narrowed_to(rows: DataFrame, key: Column, wanted: DataFrame, slots: int = FILTER_SLOTS) -> DataFrame:
+    """Every row whose `key` occurs in the one column of `wanted`, and some others, without shuffling `rows`.
+
+    This is a Bloom filter, to go before an exact join. The more keys are wanted, the more other rows pass.
+    """
+
+    def places(value: Column) -> tuple[Column, dict[str, Column]]:
+        hashed = F.xxhash64(value)
+        bits = {word: F.shiftright(hashed, 40 + 6 * at).bitwiseAND(63) for at, word in enumerate(_FILTER_WORDS)}
+        return F.pmod(hashed, F.lit(slots)), {word: bit.cast("int") for word, bit in bits.items()}
+
+    slot, bits = places(F.col("_key").try_cast(rows.select(key).schema[0].dataType))
+    words = (F.expr(f"bit_or(shiftleft(1L, {word})) AS {word}") for word in _FILTER_WORDS)
+    known = wanted.toDF("_key").withColumns(bits).groupBy(slot.alias("_slot")).agg(*words)
+
+    slot, bits = places(key)
+    passes = [slot == F.col("_slot"), *(F.getbit(word, bit) == 1 for word, bit in bits.items())]
+    return rows.join(F.broadcast(known), passes, "left_semi")

@@ -15,6 +15,7 @@ from tellerlake.functions.parsing import or_fail
 from tellerlake.functions.text import quoted
 from tellerlake.operators.expectations import Rule, enforce, survival_condition
 from tellerlake.operators.history import VALIDITY, version_history
+from tellerlake.operators.joins import narrowed_to
 from tellerlake.operators.records import LINEAGE, RESCUE_COLUMNS, Schema
 from tellerlake.operators.winners import first_per_key, last_per_key
 
@@ -122,6 +123,10 @@ class Feed:
                 rows = rows.withColumn(name, F.expr(f"explode(array({name}))"))
         return rows.where(self.required)
 
+    def accept_keys(self, raw: DataFrame, keys: DataFrame) -> DataFrame:
+        """The accepted rows of some keys. Most other rows are left out before they are parsed or shuffled."""
+        return self.accept(narrowed_to(raw, self._standard_columns[self.key], keys)).join(keys, self.key, "left_semi")
+
     def validate(self, raw: DataFrame) -> DataFrame:
         """The standardized rows that may enter silver."""
         return enforce(self.accept(raw), self.rules)

@@ -7,7 +7,6 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from tellerlake.operators.totals import add_up
-from tellerlake.operators.unions import union_all
 from tellerlake.plans.gold.rollups import MART_INPUTS, TRANSACTION_GROUP, activity_per_account, transaction_totals
 from tellerlake.session import in_parallel
 from tellerlake.sources.location import Location
@@ -45,5 +44,4 @@ class SubtotalsFlow(Flow):
         """Add everything up anew, after a repair has taken transactions out of silver."""
         self.run(silver.backlog())
         totals = {self.table: transaction_totals(silver.read()), self.per_account: activity_per_account(silver.read())}
-        repairs = (partial(table.repair, rows, union_all([table.read(), rows])) for table, rows in totals.items())
-        in_parallel(self.spark, repairs)
+        in_parallel(self.spark, (partial(table.repair_all, rows) for table, rows in totals.items()))

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from tellerlake.functions.dates import midnight
 from tellerlake.functions.text import upper_code
 from tellerlake.jobs import job
+from tellerlake.operators.joins import narrowed_to
 from tellerlake.operators.records import Schema, adopt_rescued, adoptable_names, rescued_fields
 from tellerlake.operators.unions import union_all, union_labelled
 from tellerlake.plans.bank import open_bank
@@ -177,17 +178,22 @@ def load_rollback(
     lake = Lake(spark, scratch(spark, "lake").uri, REPORT_DATE).adopt(open_bank(spark, data_dir))
     is_withdrawn = loaded_between(first_day, last_day)
 
-    def records(feed: Feed) -> DataFrame:
-        silver = lake.silver[feed].read()
+    def records(feed: Feed, silver: DataFrame) -> DataFrame:
         return silver.select(record_columns(feed, feed.silver_name, silver))
 
     def at_stake(feed: Feed) -> DataFrame:
-        keys = records(feed).where(is_withdrawn).select("record_key")
-        return materialize(records(feed).join(keys, "record_key", "left_semi"), "before")
+        silver = lake.silver[feed].read()
+        rows = silver.where(is_withdrawn)
+        if feed.keeps_history:
+            rows = silver.join(rows.select(feed.key), feed.key, "left_semi")
+        return materialize(records(feed, rows), "before")
+
+    def repaired(feed: Feed) -> DataFrame:
+        return records(feed, narrowed_to(lake.silver[feed].read(), F.col(feed.key), before[feed].select("record_key")))
 
     before = dict(zip(FEEDS, in_parallel(spark, (partial(at_stake, feed) for feed in FEEDS))))
     withdraw_loads(lake, is_withdrawn)
-    effects = {feed.silver_name: rollback_effects(feed, before[feed], records(feed)) for feed in FEEDS}
+    effects = {feed.silver_name: rollback_effects(feed, before[feed], repaired(feed)) for feed in FEEDS}
     return union_labelled("table_name", effects)
 
 

@@ -10,6 +10,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tellerlake.functions.dates import month_start
 from tellerlake.functions.text import quoted
 from tellerlake.operators.changes import history_changes, upsert_changes
 from tellerlake.operators.expectations import count_results, dropped_by, enforce
@@ -19,7 +20,7 @@ from tellerlake.plans.feeds import Feed
 from tellerlake.session import cached, in_parallel
 from tellerlake.sources.location import Location
 from tellerlake.sources.scratch import workspace
-from tellerlake.sources.tables import HIT, AppendTable, KeyedTable, id_blocks
+from tellerlake.sources.tables import BLOCK, HIT, AppendTable, KeyedTable, id_blocks
 from tellerlake.streaming.backlog import FollowedTable
 from tellerlake.streaming.dedup import unseen
 from tellerlake.streaming.flow import Flow
@@ -71,7 +72,7 @@ class FirstSeenFlow(SilverFlow):
 
     def apply(self, batch: DataFrame, commit: int | str) -> None:
         firsts = self.feed.reduce(self.feed.accept(batch))
-        self.store(self._stage(unseen(firsts, self.table, commit, self.feed.keys_of(batch))), commit)
+        self._store_unseen(firsts, commit, self.feed.keys_of(batch))
         # This is the largest feed. Reading a few of the stored columns back costs far less than caching the batch.
         self._count(union_all([self.table.read_commit(commit), self._newly_dropped(firsts, commit)]), commit)
 
@@ -80,10 +81,21 @@ class FirstSeenFlow(SilverFlow):
 
     def rebuild(self, keys: DataFrame, bronze: DataFrame, still_valid: Column) -> None:
         """Take the rows of some distinct keys from `bronze` anew, except for stored rows that are `still_valid`."""
-        self.table.rewrite(lambda rows: self._marked(rows, keys).withColumn(HIT, F.col(HIT) & ~still_valid))
-        commit = f"repair-{self.table.version()}"
-        firsts = self.feed.reduce(self.feed.accept(bronze).join(keys, self.feed.key, "left_semi"))
-        self.store(self._stage(unseen(firsts, self.table, commit, keys)), commit)
+
+        def mark(rows: DataFrame) -> DataFrame:
+            staying = rows.where(F.coalesce(still_valid, F.lit(True)))
+            return union_all([self._marked(rows.where(~still_valid), keys), staying])
+
+        self.table.rewrite(mark)
+        with workspace(self.spark, "rebuild") as store:
+            firsts = store(self.feed.reduce(self.feed.accept_keys(bronze, keys)))
+            self._store_unseen(firsts, f"repair-{self.table.version()}", firsts.select(self.feed.key))
+
+    def _store_unseen(self, firsts: DataFrame, commit: int | str, offered: DataFrame) -> None:
+        """Rows of one block and month of loading are written together, so that a load lies in few of the files."""
+        places = {BLOCK: F.expr(self.table.blocks), "_load_month": month_start("ingest_datetime")}
+        new = unseen(firsts, self.table, commit, offered).withColumns(places)
+        self.store(self._stage(new.hint("rebalance", *places).drop(*places)), commit)
 
     def _newly_dropped(self, firsts: DataFrame, commit: int | str) -> DataFrame:
         """The rows that the rules remove. The null key is not stored, so earlier counts tell whether it is new."""
@@ -173,7 +185,7 @@ class ChangeFeedFlow(MergeFlow):
         The changes of these keys are recorded anew as well, as if bronze had always been what it is now.
         """
         staying = self.table.rows_of(keys).where(still_valid)
-        staged = self._stage(self.feed.accept(bronze).join(keys, self.feed.key, "left_semi"))
+        staged = self._stage(self.feed.accept_keys(bronze, keys))
         rows = union_all([staged.join(staying, [self.feed.key, "ingest_datetime"], "left_anti"), staying])
         with workspace(self.spark, "rebuild") as store:
             rows = store(rows.select(*map(quoted, staged.columns)))

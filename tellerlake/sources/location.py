@@ -15,6 +15,8 @@ from pyspark.sql import SparkSession
 
 # The folders that this run has made under random names, wherever they have been moved since. No other is removed.
 _MADE_IN_THIS_RUN: set[str] = set()
+# The folders of this run that have taken over files of an earlier one, and so no longer count as made in it.
+_HOLDING_OLDER_FILES: set[str] = set()
 
 
 def reported_path(url: str) -> str:
@@ -83,7 +85,8 @@ class Location:
 
     @property
     def _is_own(self) -> bool:
-        return self.uri in _MADE_IN_THIS_RUN or self.parent.uri in _MADE_IN_THIS_RUN
+        is_made = self.uri in _MADE_IN_THIS_RUN or self.parent.uri in _MADE_IN_THIS_RUN
+        return is_made and self.uri not in _HOLDING_OLDER_FILES
 
     def remove_if_own(self) -> bool:
         """Remove the folder if this run made it, and say whether it is gone."""
@@ -128,6 +131,14 @@ class Location:
             _MADE_IN_THIS_RUN.add(target.uri)
         _MADE_IN_THIS_RUN.discard(self.uri)
 
+    def take_over(self, former: Location, names: Sequence[str]) -> None:
+        """Move the named files from below `former` to the same places below this folder, unless they are there."""
+        if names and not former._is_own:
+            _HOLDING_OLDER_FILES.add(self.uri)
+        for name in names:
+            if not (target := self / name).exists():
+                (former / name).move_to(target)
+
     def read_text(self) -> str:
         stream = self._files.open(self._path)
         try:

@@ -14,6 +14,7 @@ import math
 import re
 import uuid
 from abc import ABC, abstractmethod
+from collections import defaultdict
 from collections.abc import Callable, Collection, Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -172,21 +173,27 @@ class AppendTable(Table):
         return file_stream(self.location).options(**options).schema(self.schema).parquet(self.pattern())
 
     def rewrite(self, mark: Step, change: Step = without_hits) -> None:
-        """Write anew the commits and adopted files in which `mark` sets `HIT`, by default without those rows."""
+        """Write anew the files, own or adopted, in which `mark` sets `HIT`, by default without those rows."""
         self.finish_rewrite()
-        hits = mark(self.read().selectExpr("*", "_metadata.file_path AS _file")).where(HIT)
+        stored = self.read()
+        hits = mark(stored.selectExpr("*", "_metadata.file_path AS _file")).where(HIT)
         touched = {reported_path(file) for (file,) in hits.select("_file").distinct().collect()}
         if not touched:
             return
         adopted = set(self._adopted_files())
         commits = {"adopted" if file in adopted else re.search(_COMMIT_OF_FILE, file)[1] for file in touched}
-        own = self.read_parts([f"commit={commit}" for commit in commits])
-        own = own.withColumn("commit", F.regexp_extract("_metadata.file_path", _COMMIT_OF_FILE, 1))
-        foreign = self._scan([literally(file) for file in touched & adopted]).withColumn("commit", F.lit("adopted"))
-
-        draft = self._draft(change(mark(own.union(foreign))).drop(HIT), "commit")
+        rows = self._scan([literally(file) for file in touched & adopted]).withColumn("commit", F.lit("adopted"))
+        if own := [literally(file) for file in touched - adopted]:
+            commit_of_row = "substring_index(substring_index(_metadata.file_path, '/commit=', -1), '/', 1)"
+            rows = self._scan(own).withColumn("commit", F.expr(commit_of_row)).union(rows)
+
+        draft = self._draft(change(mark(rows)).drop(HIT), "commit")
+        kept = defaultdict(list)
+        for file in sorted(set(map(reported_path, stored.inputFiles())) - adopted - touched):
+            commit, _, name = file.rpartition("/commit=")[2].partition("/")
+            kept[commit].append(name)
         for commit in commits:
-            (draft / f"commit={commit}").make_folder()
+            (draft / f"commit={commit}" / "_kept").write_text(json.dumps(kept[commit]))
         if "adopted" in commits:
             (draft / _ADOPTED / "_files").write_text(json.dumps(sorted(adopted - touched)))
         draft.move_to(self.location / "_rewrites" / f"rewrite={self.rewrite_count()}")
@@ -195,7 +202,9 @@ class AppendTable(Table):
     def finish_rewrite(self) -> None:
         """Put rewritten commits in the place of the former ones, also if an earlier run stopped halfway through."""
         for rewritten in self.location.children("_rewrites/*/commit=*"):
-            if (former := self.location / rewritten.name).exists():
+            former, kept = self.location / rewritten.name, rewritten / "_kept"
+            rewritten.take_over(former, json.loads(kept.read_text()) if kept.exists() else [])
+            if former.exists():
                 former.move_to(self.location / "_replaced" / uuid.uuid4().hex)
             rewritten.move_to(former)
 
@@ -308,6 +317,11 @@ class KeyedTable(Table):
         batch, repairs = self._commits()[-1]
         self._write((batch, repairs + 1), keys, lambda stored: self._replaced(stored, keys, rows))
 
+    def repair_all(self, rows: DataFrame) -> None:
+        """Let `rows` take the place of all stored rows, between two batches of the flow that writes the table."""
+        batch, repairs = self._commits()[-1]
+        self._write((batch, repairs + 1), self.read(), lambda _: rows)
+
     def _replaced(self, stored: DataFrame | None, keys: DataFrame, rows: DataFrame) -> DataFrame:
         if stored is None:
             return rows

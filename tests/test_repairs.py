@@ -10,15 +10,18 @@ from pathlib import Path
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
+from tellerlake.operators.joins import narrowed_to
 from tellerlake.plans.feeds import ACCOUNTS, BRANCHES, CUSTOMERS, FEEDS, TRANSACTIONS
 from tellerlake.plans.medallion import repairs
 from tellerlake.plans.medallion.lake import CONTROL_COLUMNS, Lake
 from tellerlake.plans.medallion.replication import Replica
 from tellerlake.plans.periods import REPORT_DATE
+from tellerlake.plans.silver.flows import silver_flow
 from tellerlake.sources.location import Location
 from tests.odd_bank import write_tables
-from tests.support import assert_same_rows, frame, run_spec, tuples
+from tests.support import assert_same_rows, bronze_rows, frame, run_spec, tuples
 
 HEADERS = {
     BRANCHES: "branch_code,branch_name",
@@ -134,6 +137,25 @@ def test_a_folder_of_an_earlier_run_is_never_removed(spark, tmp_path):
     assert not moved.remove_if_own() and moved.exists()
 
 
+def test_withdrawing_a_month_leaves_the_transaction_files_of_other_months(spark, folder, like_a_cluster):
+    deliveries = ({"txn_id": key, "ingest_datetime": datetime(2025, key % 6 + 1, 2)} for key in range(300))
+    bronze, flow = bronze_rows(spark, TRANSACTIONS, *deliveries), silver_flow(TRANSACTIONS, folder)
+    flow.apply(bronze, 0)
+    files = set(flow.read().inputFiles())
+    march = repairs.loaded_between(date(2025, 3, 1), date(2025, 3, 31))
+    flow.rebuild(bronze.where(march).select("txn_id"), bronze.where(~march), ~march)
+    assert_same_rows(flow.read().select("txn_id"), [(key,) for key in range(300) if key % 6 != 2])
+    assert len(files - set(flow.read().inputFiles())) == 1 < len(files)
+
+
+def test_a_key_filter_drops_most_other_rows_and_loses_none_however_full(spark):
+    rows, wanted = spark.range(-5000, 5000), spark.range(-5000, 5000, 10)
+    as_text = wanted.selectExpr("string(id)")
+    assert narrowed_to(rows, F.col("id"), as_text).count() < 1100
+    for slots in (1, 64):
+        assert wanted.exceptAll(narrowed_to(rows, F.col("id"), as_text, slots)).isEmpty()
+
+
 def test_a_rollback_reports_the_difference_to_tables_without_those_loads(spark, odd_bank, tmp_path):
     first_day, last_day = date(2024, 12, 25), date(2025, 1, 1)
     write_tables(tmp_path)

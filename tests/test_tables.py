@@ -145,6 +145,42 @@ def test_a_rewrite_touches_only_the_files_with_hits_and_can_be_finished_later(fo
     assert len(table.superseded()) == 2 and len(list(Path(given.uri).rglob("*.parquet"))) == 2
 
 
+def without_twos(table: AppendTable) -> None:
+    table.rewrite(lambda stored: stored.withColumn(HIT, stored.value == 2))
+
+
+def file_names(table: AppendTable) -> set[str]:
+    return {file.rpartition("/commit=")[2] for file in table.read().inputFiles()}
+
+
+def test_a_rewrite_keeps_the_other_files_of_a_commit_even_if_stopped_among_them(folder, rows, monkeypatch):
+    table = AppendTable(folder, TENS)
+    table.append(0, rows((1, 1), (2, 2), (11, 1), (21, 1)).coalesce(1))
+    others = {name for name in file_names(table) if "key_block=0" not in name}
+    move = Location.move_to
+
+    def stop_at_last_block(source: Location, target: Location) -> None:
+        if "key_block=2" in source.uri:
+            raise InterruptedError
+        move(source, target)
+
+    with monkeypatch.context() as stopped, pytest.raises(InterruptedError):
+        stopped.setattr(Location, "move_to", stop_at_last_block)
+        without_twos(table)
+    table.finish_rewrite()
+    assert_same_rows(table.read(), [(1, 1), (11, 1), (21, 1)])
+    assert len(others) == 2 and others < file_names(table)
+
+
+def test_files_kept_from_an_earlier_run_never_become_removable(folder, rows):
+    table, earlier = AppendTable(folder), rows((1, 2), (2, 1)).coalesce(1)
+    earlier.write.option("maxRecordsPerFile", 1).parquet((folder / "commit=0").uri)
+    table.widen(earlier.schema)
+    without_twos(table)
+    table.rewrite(lambda stored: stored.withColumn(HIT, F.lit(True)))
+    assert [former.remove_if_own() for former in table.superseded()] == [False, False]
+
+
 @pytest.mark.parametrize(("loads", "batches"), [(2, [[0, 1]]), (6, [[0, 1], [2, 3], [4, 5]])])
 def test_a_backlog_has_more_batches_for_more_rows_and_splits_no_load(spark, folder, loads, batches):
     one_row_each = [(at, datetime(2025, 1, at + 1)) for at in range(loads)]
