@@ -18,7 +18,7 @@ from tellerlake.plans.gold.rollups import activity_per_account, transaction_tota
 from tellerlake.plans.layout import bronze_folder, silver_folder
 from tellerlake.plans.periods import REPORT_DATE
 from tellerlake.plans.silver.flows import silver_flow
-from tellerlake.session import configure
+from tellerlake.session import configure, sized_session
 from tellerlake.sources.location import Location, literally, reported_path
 from tellerlake.sources.tables import scan
 from tellerlake.streaming.backlog import Backlog
@@ -53,6 +53,11 @@ class Bank:
         reader = self.spark.readStream.option("maxBytesPerTrigger", BYTES_PER_BATCH)
         return reader.schema(feed.bronze_ddl).parquet(pattern.uri)
 
+    def session_for(self, feed: Feed) -> SparkSession:
+        """A session in which no task grows with the feed's bronze table."""
+        stored_bytes = sum(Location(self.spark, file).file_size() for file in self.raw_files(feed))
+        return sized_session(self.spark, self.raw(feed).count(), stored_bytes)
+
     def raw_loads(self, feed: Feed, reader: Location, least_batches: int = 1) -> Backlog:
         """The bronze rows in whole loads and in load order, for the flow whose folder is `reader`."""
         backlog = Backlog(reader / "backlog", partial(self.raw_from, feed))

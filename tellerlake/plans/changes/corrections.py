@@ -35,7 +35,8 @@ class LatestStatusFlow(Flow):
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         valid = TRANSACTIONS.validate(stream)
-        return valid.withColumn("first_delivery", F.struct(*TRANSACTIONS.delivery_order(valid)))
+        # A new row is its own first delivery. Null says so, as in the table, and keeps a second copy out of the sort.
+        return valid.withColumn("first_delivery", F.when(F.lit(False), F.struct(*TRANSACTIONS.delivery_order(valid))))
 
     def apply(self, batch: DataFrame, commit: int) -> None:
         self.table.merge(commit, batch, _latest_and_first)
@@ -53,5 +54,7 @@ class LatestStatusFlow(Flow):
 @job
 def transactions_latest_status(spark: SparkSession, data_dir: str, table_path: str | None = None) -> DataFrame:
     """Keep each transaction at its latest outcome and amount. A final status never returns to pending."""
-    flow = LatestStatusFlow(scratch(spark, "latest_transactions", table_path))
-    return flow.run(open_bank(spark, data_dir).raw_stream(TRANSACTIONS)).read()
+    folder = scratch(spark, "latest_transactions", table_path)
+    sized = open_bank(spark, data_dir).session_for(TRANSACTIONS)
+    LatestStatusFlow(Location(sized, folder.uri)).run(open_bank(sized, data_dir).raw_stream(TRANSACTIONS))
+    return LatestStatusFlow(folder).read()

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+import re
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -35,6 +37,14 @@ STARTUP_SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
+# What one task sorts or counts in a `sized_session`. A million rows of a feed take a few hundred MB.
+ROWS_PER_TASK = 1_000_000
+SHUFFLED_BYTES_PER_TASK = 16 * 2**20
+
+_SPLIT_SIZE = "spark.sql.files.maxPartitionBytes"
+_MERGED_SIZE = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+_SHUFFLE_WIDTH = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+
 
 def configure(spark: SparkSession) -> SparkSession:
     """Apply the settings that the library depends on to a running session."""
@@ -51,6 +61,30 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return configure(builder.getOrCreate())
 
 
+def sized_session(spark: SparkSession, row_count: int, stored_bytes: int) -> SparkSession:
+    """A session like `spark` that scans and shuffles a table of this size in tasks of about `ROWS_PER_TASK` or fewer.
+
+    Spark cuts files by their compressed size and shuffles into a fixed number of partitions, so the memory of a task
+    would grow with the table. Finer settings are kept, and other jobs in `spark` are not affected.
+    """
+    tasks = math.ceil(row_count / ROWS_PER_TASK)
+    if tasks <= 1:
+        return spark
+    sized, settings = spark.newSession(), spark.conf.getAll
+    width = settings.get(_SHUFFLE_WIDTH) or spark.conf.get("spark.sql.shuffle.partitions")
+    settings[_SHUFFLE_WIDTH] = str(max(int(width), tasks))
+    for name, most in {_SPLIT_SIZE: math.ceil(stored_bytes / tasks), _MERGED_SIZE: SHUFFLED_BYTES_PER_TASK}.items():
+        settings[name] = str(min(_as_bytes(spark.conf.get(name)), most))
+    for name, value in settings.items() - sized.conf.getAll.items():
+        sized.conf.set(name, value)
+    return sized
+
+
+def _as_bytes(size: str) -> int:
+    number, unit = re.match(r"(\d+)([bkmgtp]?)", size.strip().lower()).groups()
+    return int(number) * 1024 ** "bkmgtp".index(unit)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache rows for the length of a block. Lineage is kept, so lost partitions are recomputed."""

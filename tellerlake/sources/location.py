@@ -73,6 +73,9 @@ class Location:
     def exists(self) -> bool:
         return self._files.exists(self._path)
 
+    def file_size(self) -> int:
+        return self._files.getFileStatus(self._path).getLen()
+
     def make_folder(self) -> Location:
         self._files.mkdirs(self._path)
         return self
