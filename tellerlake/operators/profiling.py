@@ -23,6 +23,8 @@ def profile_columns(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
     value, count = F.col("value"), F.col("count")
     top = F.min(F.when(value.isNotNull(), F.struct((-count).alias("negated_count"), value)))
+    # Beside a collecting aggregate, Spark keeps the minimum of a struct in a hash table. Alone, it sorts all values.
+    max_length = F.array_max(F.collect_set(F.length(value)))
     return (
         counts.unionByName(zero_counts, allowMissingColumns=True)
         .groupBy("column_name")
@@ -31,7 +33,7 @@ def profile_columns(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
             total(count, where=value.isNull()).alias("null_count"),
             total(count, where=is_blank(value)).alias("blank_count"),
             F.count(value).alias("distinct_count"),
-            F.max(F.length(value)).alias("max_length"),
+            max_length.alias("max_length"),
             top["value"].alias("top_value"),
             or_zero(-top["negated_count"]).alias("top_count"),
         )

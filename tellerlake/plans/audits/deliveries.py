@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -13,6 +15,7 @@ from tellerlake.operators.skew import HotKeys, lookup
 from tellerlake.operators.unions import union_labelled
 from tellerlake.plans.bank import open_bank
 from tellerlake.plans.feeds import ACCOUNTS, FEEDS, TRANSACTIONS, Feed
+from tellerlake.session import in_parallel
 from tellerlake.sources.scratch import materialize
 
 # A load is compared with this many loads before it.
@@ -139,7 +142,12 @@ def bronze_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     Values count exactly as delivered, and all figures are exact. Of equally frequent values the least is shown.
     """
     bank = open_bank(spark, data_dir)
-    return union_labelled("dataset", {feed.name: profile_columns(bank.raw(feed), list(feed.schema)) for feed in FEEDS})
+
+    def profile(feed: Feed) -> tuple[str, DataFrame]:
+        per_column = profile_columns(open_bank(bank.session_for(feed), data_dir).raw(feed), list(feed.schema))
+        return feed.name, spark.createDataFrame(per_column.toArrow(), per_column.schema)
+
+    return union_labelled("dataset", dict(in_parallel(spark, (partial(profile, feed) for feed in FEEDS))))
 
 
 @job

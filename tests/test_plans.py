@@ -7,6 +7,7 @@ import re
 import pytest
 from pyspark.sql import DataFrame
 
+from tellerlake.operators.profiling import profile_columns
 from tellerlake.operators.records import file_headers
 from tellerlake.plans.audits.deliveries import repeated_transactions
 from tellerlake.plans.bank import Bank, open_bank
@@ -64,6 +65,10 @@ def test_finding_headers_sorts_no_lines(spark, odd_bank, plan_of):
     assert "Sort" not in plan_of(file_headers(read_archive(spark, odd_bank), ARCHIVE_FILE))
 
 
+def test_profiling_sorts_no_values(bank, plan_of):
+    assert "Sort" not in plan_of(profile_columns(bank.raw(TRANSACTIONS), list(TRANSACTIONS.schema)))
+
+
 def test_exact_copies_are_counted_before_the_join_of_the_duplicate_audit(bank, plan_of):
     below_join = plan_of(repeated_transactions(bank.raw(TRANSACTIONS))).split("Join", 1)[1]
     assert "partial_count" in below_join

@@ -9,6 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from tellerlake import session
+from tellerlake.plans.audits.deliveries import bronze_column_profile
 from tellerlake.plans.changes.corrections import transactions_latest_status
 from tellerlake.plans.feeds import TRANSACTIONS
 from tests.odd_bank import write_tables
@@ -51,6 +52,10 @@ def test_corrections_are_sorted_in_tasks_of_bounded_size(spark, large_bank):
     assert_right_in_small_tasks(spark, transactions_latest_status, large_bank)
 
 
+def test_columns_are_profiled_in_tasks_of_bounded_size(spark, large_bank):
+    assert_right_in_small_tasks(spark, bronze_column_profile, large_bank)
+
+
 def test_a_sized_session_widens_shuffles_and_keeps_other_and_finer_settings(spark, like_a_cluster):
     sized = session.sized_session(spark, 500 * session.ROWS_PER_TASK, 500 * 1024)
     for it in (sized, session.sized_session(sized, 2 * session.ROWS_PER_TASK, 2**30)):
