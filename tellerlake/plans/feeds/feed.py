@@ -110,6 +110,10 @@ class Feed:
         """The key column alone, as silver types it, of valid and invalid rows."""
         return raw.select(self._standard_columns[self.key].alias(self.key))
 
+    def without_key(self, raw: DataFrame) -> DataFrame:
+        """The rows whose key is null as silver types it."""
+        return raw.where(self._standard_columns[self.key].isNull())
+
     def standardize(self, raw: DataFrame) -> DataFrame:
         """Type, clean and mask every row."""
         return self.unmasked(raw).withColumns(self._protected_columns)

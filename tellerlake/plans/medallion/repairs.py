@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tellerlake.functions.dates import midnight
+from tellerlake.functions.measures import total
 from tellerlake.functions.text import upper_code
 from tellerlake.jobs import job
 from tellerlake.operators.joins import narrowed_to
@@ -232,17 +233,14 @@ def customer_erasure(spark: SparkSession, data_dir: str) -> DataFrame:
     requests = spark.read.schema("customer_id bigint, requested_at timestamp")
     requests = requests.parquet(f"{data_dir}/erasure_requests.parquet")
 
-    def rows_per_customer(when: str) -> DataFrame:
-        ids = {f"{name}_{when}": it.read().select(F.col("customer_id").cast("bigint")) for name, it in tables.items()}
-        return union_labelled("figure", ids).groupBy("customer_id", "figure").count()
+    def tallies(when: str) -> DataFrame:
+        own_id = F.col("customer_id").cast("bigint")
+        return union_all(it.read().select(own_id, F.lit(1).alias(f"{name}_{when}")) for name, it in tables.items())
 
-    def total(figure: str) -> Column:
-        return F.expr(f"sum(if(figure = '{figure}', count, 0))")
-
-    before = materialize(rows_per_customer("before"), "before")
+    before = materialize(tallies("before"), "before")
     erase_customers(lake, requests)
     return (
-        union_all([before, rows_per_customer("left"), requests.dropna(subset="customer_id")])
+        union_all([before, tallies("left"), requests.dropna(subset="customer_id")])
         .groupBy("customer_id")
         .agg(
             F.min("requested_at").alias("requested_at"),

@@ -74,7 +74,7 @@ class FirstSeenFlow(SilverFlow):
         firsts = self.feed.reduce(self.feed.accept(batch))
         self._store_unseen(firsts, commit, self.feed.keys_of(batch))
         # This is the largest feed. Reading a few of the stored columns back costs far less than caching the batch.
-        self._count(union_all([self.table.read_commit(commit), self._newly_dropped(firsts, commit)]), commit)
+        self._count(union_all([self.table.read_commit(commit), self._newly_dropped(batch, commit)]), commit)
 
     def store(self, staged: DataFrame, commit: int | str) -> None:
         self.table.append(commit, staged)
@@ -97,14 +97,26 @@ class FirstSeenFlow(SilverFlow):
         new = unseen(firsts, self.table, commit, offered).withColumns(places)
         self.store(self._stage(new.hint("rebalance", *places).drop(*places)), commit)
 
-    def _newly_dropped(self, firsts: DataFrame, commit: int | str) -> DataFrame:
+    def _newly_dropped(self, batch: DataFrame, commit: int | str) -> DataFrame:
         """The rows that the rules remove. The null key is not stored, so earlier counts tell whether it is new."""
         key_rule, *other_rules = self.feed.rules
         counts = self.quality.before(commit)
         is_key_failure = (F.col("rule_name") == key_rule.name) & (F.col("failed_count") > 0)
+        keyed = dropped_by(self.feed.reduce(self.feed.accept(batch)).dropna(subset=self.feed.key), other_rules)
         if counts is None or counts.where(is_key_failure).isEmpty():
-            return dropped_by(firsts, self.feed.rules)
-        return dropped_by(firsts.dropna(subset=self.feed.key), other_rules)
+            return union_all([keyed, self._first_keyless(batch)])
+        return keyed
+
+    def _first_keyless(self, batch: DataFrame) -> DataFrame | None:
+        """The first accepted row without a key. Later loads are read only if the earliest one yields none."""
+        keyless = self.feed.without_key(batch)
+        count, earliest = keyless.selectExpr("count(*)", "unix_micros(min(ingest_datetime))").first()
+        if not count:
+            return None
+        is_later = F.col("ingest_datetime") > F.timestamp_micros(F.lit(earliest))
+        accepted = self.feed.accept(keyless.where(~is_later | F.isnull("ingest_datetime")))
+        first = self.feed.reduce(self.feed.accept(keyless) if accepted.isEmpty() else accepted)
+        return dropped_by(first, self.feed.rules)
 
 
 class DimensionFlow(SilverFlow):

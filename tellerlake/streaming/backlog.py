@@ -56,15 +56,20 @@ class Backlog:
         """`announce` those of a table's files that no notice names yet."""
         notices = (json.loads(notice.read_text()) for notice in self.folder.children("loads-*/*.json"))
         known = {file for notice in notices for file in notice["parts"]}
-        return self.announce(set(files) - known, F.lit(True), least_batches)
+        new = set(files) - known
+        if new and least_batches == 1:
+            # What fits into one batch is not cut, so nobody needs to know which load lies in which file.
+            span = self._load_times(new).selectExpr("count(*)", "min(loaded_at)", "max(loaded_at)")
+            count, first, last = span.first()
+            if count <= self.rows_per_notice:
+                return self._post([{"parts": sorted(new), "first": first, "last": last}] if count else [])
+        return self.announce(new, F.lit(True), least_batches)
 
     def announce(self, files: Collection[str], wanted: Column, least_batches: int = 1) -> Backlog:
         """Cut the `wanted` loads of Parquet files into batches of similar size, each naming only the files it needs."""
         if not files:
             return self
-        rows = scan(self.folder.spark, _LOAD_TIME, [literally(file) for file in files]).where(wanted)
-        loads = rows.selectExpr("unix_micros(ingest_datetime) AS loaded_at", "_metadata.file_path AS file")
-        loads = loads.groupBy("loaded_at", "file").count().groupBy("loaded_at")
+        loads = self._load_times(files).where(wanted).groupBy("loaded_at", "file").count().groupBy("loaded_at")
         loads = sorted(loads.agg(F.sum("count"), F.collect_list("file")).collect())
         size = min(math.ceil(sum(count for _, count, _ in loads) / least_batches), self.rows_per_notice)
         batches, passed = defaultdict(dict), 0
@@ -72,13 +77,22 @@ class Backlog:
             batches[passed // size][loaded_at] = paths
             passed += count
 
-        draft = self.folder.new_subfolder("_loads")
-        for number, batch in enumerate(batches.values()):
+        notices = []
+        for batch in batches.values():
             parts = sorted({reported_path(path) for paths in batch.values() for path in paths})
-            notice = {"parts": parts, "first": min(batch), "last": max(batch)}
+            notices.append({"parts": parts, "first": min(batch), "last": max(batch)})
+        return self._post(notices)
+
+    def _load_times(self, files: Collection[str]) -> DataFrame:
+        rows = scan(self.folder.spark, _LOAD_TIME, [literally(file) for file in files])
+        return rows.selectExpr("*", "unix_micros(ingest_datetime) AS loaded_at", "_metadata.file_path AS file")
+
+    def _post(self, notices: list[dict]) -> Backlog:
+        draft = self.folder.new_subfolder("_loads")
+        for number, notice in enumerate(notices):
             time.sleep(_CLOCK_TICK_SECONDS)
             (draft / f"{number:08}.json").write_text(json.dumps(notice))
-        if batches:
+        if notices:
             draft.move_to(self.folder / draft.name.removeprefix("_"))
         return self
 

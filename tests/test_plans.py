@@ -13,6 +13,7 @@ from tellerlake.plans.audits.deliveries import repeated_transactions
 from tellerlake.plans.bank import Bank, open_bank
 from tellerlake.plans.feeds import FEEDS, TRANSACTIONS
 from tellerlake.plans.gold.marts import CURRENT_MARTS, MARTS, build_mart, customer_360_as_of
+from tellerlake.plans.medallion.repairs import customer_erasure
 from tellerlake.plans.reports.estimates import approx_heavy_accounts
 from tellerlake.sources.archive import ARCHIVE_FILE, read_archive
 from tellerlake.sources.tables import AppendTable, id_blocks
@@ -69,6 +70,10 @@ def test_profiling_sorts_no_values(bank, plan_of):
     assert "Sort" not in plan_of(profile_columns(bank.raw(TRANSACTIONS), list(TRANSACTIONS.schema)))
 
 
+def test_an_erasure_adds_up_its_counts_in_one_shuffle(spark, empty_bank, plan_of):
+    assert plan_of(customer_erasure(spark, empty_bank)).count("Exchange") == 1
+
+
 def test_exact_copies_are_counted_before_the_join_of_the_duplicate_audit(bank, plan_of):
     below_join = plan_of(repeated_transactions(bank.raw(TRANSACTIONS))).split("Join", 1)[1]
     assert "partial_count" in below_join

@@ -148,6 +148,15 @@ def test_withdrawing_a_month_leaves_the_transaction_files_of_other_months(spark,
     assert len(files - set(flow.read().inputFiles())) == 1 < len(files)
 
 
+@pytest.mark.parametrize(("amounts", "failures"), [(["1", "2"], 1), (["n/a", "2"], 1), (["n/a"], 0), ([], 0)])
+def test_the_missing_key_fails_once_whichever_load_first_has_it_accepted(spark, folder, amounts, failures):
+    keyless = ({"txn_id": None, "amount": it, "ingest_datetime": july(day)} for day, it in enumerate(amounts, 1))
+    flow = silver_flow(TRANSACTIONS, folder)
+    flow.apply(bronze_rows(spark, TRANSACTIONS, {}, *keyless), 0)
+    counts = flow.rule_counts().where("rule_action = 'drop'").select("passed_count", "failed_count")
+    assert tuples(counts) == [(1, failures)]
+
+
 def test_a_key_filter_drops_most_other_rows_and_loses_none_however_full(spark):
     rows, wanted = spark.range(-5000, 5000), spark.range(-5000, 5000, 10)
     as_text = wanted.selectExpr("string(id)")
