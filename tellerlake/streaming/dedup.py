@@ -11,6 +11,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tellerlake.operators.joins import narrowed_to
 from tellerlake.sources.tables import AppendTable
 
 
@@ -18,7 +19,8 @@ def unseen(rows: DataFrame, memory: AppendTable, commit: int | str, offered: Dat
     """The rows, one per key, whose key no other commit of `memory` has. `offered` is the key column of their batch.
 
     `memory` may hold years of numeric keys, in blocks. Only its key column is read, only in the blocks that the batch
-    touches, and there only in the row groups within the batch's range of that block.
+    touches, and there only in the row groups within the batch's range of that block. Scattered resends stretch those
+    ranges over all history, so the stored keys are also narrowed to about those of the batch before they are joined.
     """
     if not memory.version():
         return rows
@@ -28,7 +30,8 @@ def unseen(rows: DataFrame, memory: AppendTable, commit: int | str, offered: Dat
     if stored is None:
         return rows
     ranges = _disjoint((least, greatest) for _, least, greatest in touched)
-    return rows.join(stored.select(key).where(_in_ranges(key, ranges)), key, "left_anti")
+    known = narrowed_to(stored.select(key).where(_in_ranges(key, ranges)), F.col(key), offered)
+    return rows.join(known, key, "left_anti")
 
 
 def _disjoint(ranges: Iterable[tuple[int, int]]) -> list[tuple[int, int]]:

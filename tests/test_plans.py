@@ -62,6 +62,15 @@ def test_deduplication_reads_only_the_stored_keys_in_the_range_of_the_batch(spar
     assert "ReadSchema: struct<id:bigint>" in plan and "GreaterThanOrEqual(id,90)" in plan
 
 
+def test_deduplication_narrows_the_stored_keys_before_it_shuffles_them(spark, folder, plan_of, like_a_cluster):
+    history = AppendTable(folder, id_blocks("id"))
+    history.append(0, spark.range(100))
+    batch = spark.range(0, 200, 99)
+    new = unseen(batch, history, 1, batch)
+    assert "LeftSemi" in plan_of(new).split("FileScan")[0].rsplit("Exchange", 1)[1]
+    assert [row.id for row in new.collect()] == [198]
+
+
 def test_finding_headers_sorts_no_lines(spark, odd_bank, plan_of):
     assert "Sort" not in plan_of(file_headers(read_archive(spark, odd_bank), ARCHIVE_FILE))
 
